@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.dates import DAY_SECONDS, has_time, utc_date
 from aislewise.operators.ordering import with_previous
+from aislewise.operators.skew import salted_join
 from aislewise.schema import REVIEWER
 
+SESSION_GAP_SECONDS = 1_800
+
 
 def reviewer_profiles(measured: DataFrame) -> DataFrame:
     """One row per customer: activity, main category, ratings, helpfulness and active dates."""
@@ -56,3 +59,31 @@ def next_purchase_flow(deduped: DataFrame) -> DataFrame:
     leaving = F.sum("move_count").over(Window.partitionBy("from_category"))
     share = (F.col("move_count") / leaving).alias("share")
     return flows.select("from_category", "to_category", "move_count", share, "avg_gap_days")
+
+
+def reviewer_sessions(messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Each customer's sittings: runs of dated messages no more than `gap_seconds` apart.
+
+    Messages within one gap-long slot of the clock always share a session, so sessions are cut from
+    slots. A customer's window then has at most one row per slot, however much they write.
+    """
+    time = F.col("unixReviewTime")
+    slotted = messages.withColumn("slot", F.floor(time / gap_seconds))
+    slots = slotted.groupBy("reviewerID", "slot").agg(
+        F.min(time).alias("first"), F.max(time).alias("last")
+    )
+    timeline = Window.partitionBy("reviewerID").orderBy("slot")
+    pause = F.col("first") - F.lag("last").over(timeline)
+    starts = slots.withColumn(
+        "opening", F.when(pause.isNull() | (pause > gap_seconds), F.col("first"))
+    ).select("reviewerID", "slot", F.max("opening").over(timeline).alias("start_time"))
+    return (
+        salted_join(slotted, starts, ["reviewerID", "slot"])
+        .groupBy("reviewerID", "start_time")
+        .agg(
+            F.max(time).alias("end_time"),
+            F.count("*").alias("message_count"),
+            F.count_distinct("asin").alias("product_count"),
+            F.count_distinct("category").alias("category_count"),
+        )
+    )

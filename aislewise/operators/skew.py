@@ -25,6 +25,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions of a shuffle that Spark has not narrowed."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of a table's oversized keys, and into how many parts to split each.

@@ -12,12 +12,10 @@ def locate(spark: SparkSession, address: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    system, path = locate(spark, folder)
-    if not system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+def count_files(spark: SparkSession, pattern: str) -> int:
+    """How many files match a pattern such as `folder/*.json`."""
+    system, path = locate(spark, pattern)
+    return len(system.globStatus(path) or ())
 
 
 def read_text(spark: SparkSession, address: str) -> str:

@@ -40,38 +40,35 @@ class VersionedTable:
         self.root = root
         self._commits: dict[int, Commit] = {}
 
-    def versions(self) -> list[int]:
-        """The committed step numbers, ascending."""
-        names = files.list_names(self.spark, f"{self.root}/_commits")
-        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
-
     def next_version(self) -> int:
-        """The number after the last committed one; 0 for a new table."""
-        return max(self.versions(), default=-1) + 1
+        """The number of committed steps. They are numbered from 0 without gaps."""
+        return files.count_files(self.spark, f"{self.root}/_commits/*.json")
+
+    def append(self, version: int, rows: DataFrame) -> None:
+        """Commit rows as step `version`."""
+        self._write(version, rows)
 
-    def append(self, version: int, rows: DataFrame) -> DataFrame:
-        """Commit rows as step `version`, and return that step's rows as stored."""
-        return self._write(version, rows)
+    def replace(self, version: int, rows: DataFrame) -> None:
+        """Commit rows as the whole table from step `version` on."""
+        self._write(version, rows, full=True)
 
-    def replace(self, version: int, rows: DataFrame) -> DataFrame:
-        """Commit rows as the whole table from step `version` on, and return them as stored."""
-        return self._write(version, rows, full=True)
+    def step(self, version: int) -> DataFrame:
+        """The rows that one step wrote."""
+        return self._scan([version])
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table after step `as_of`, by default the last."""
         return self._scan(self._live_versions(as_of))
 
-    def _live_versions(self, as_of: int | None) -> list[int]:
+    def _live_versions(self, as_of: int | None) -> range:
         """The steps that make up the table: the last full one and all after it."""
-        live = []
-        for version in reversed(self.versions()):
-            if as_of is None or version <= as_of:
-                live.append(version)
-                if self._commit(version).full:
-                    break
-        if not live:
-            raise FileNotFoundError(f"nothing is committed in {self.root}")
-        return live[::-1]
+        committed = self.next_version()
+        first = last = committed - 1 if as_of is None else as_of
+        if not 0 <= last < committed:
+            raise FileNotFoundError(f"step {max(last, 0)} of {self.root} is not committed")
+        while first > 0 and not self._commit(first).full:
+            first -= 1
+        return range(first, last + 1)
 
     def _commit(self, version: int) -> Commit:
         if version not in self._commits:
@@ -87,19 +84,19 @@ class VersionedTable:
 
     def _write(
         self, version: int, rows: DataFrame, full: bool = False, categories: Sequence[str] = ()
-    ) -> DataFrame:
-        committed = self.versions()
-        if version not in committed:
-            if committed and version < committed[-1]:
-                raise ValueError(f"step {version} comes after step {committed[-1]} of {self.root}")
-            folder = f"step-{version}-{uuid4().hex[:12]}"
-            writer = rows.write.partitionBy("category") if categories else rows.write
-            writer.parquet(f"{self.root}/{folder}")
-            commit = Commit(folder, rows.schema.jsonValue(), full, categories)
-            record = json.dumps(asdict(commit))
-            files.publish_text(self.spark, f"{self.root}/_commits/{version}.json", record)
-            self._commits[version] = commit
-        return self._scan([version])
+    ) -> None:
+        expected = self.next_version()
+        if version < expected:
+            return
+        if version > expected:
+            raise ValueError(f"{self.root} needs step {expected} before step {version}")
+        folder = f"step-{version}-{uuid4().hex[:12]}"
+        writer = rows.write.partitionBy("category") if categories else rows.write
+        writer.parquet(f"{self.root}/{folder}")
+        commit = Commit(folder, rows.schema.jsonValue(), full, categories)
+        record = json.dumps(asdict(commit))
+        files.publish_text(self.spark, f"{self.root}/_commits/{version}.json", record)
+        self._commits[version] = commit
 
 
 class CategoryTable(VersionedTable):
@@ -115,7 +112,7 @@ class CategoryTable(VersionedTable):
             current = set(self._commit(version).categories) - replaced
             replaced |= current
             if current or not parts:
-                parts.append(self._scan([version]).where(F.col("category").isin(sorted(current))))
+                parts.append(self.step(version).where(F.col("category").isin(sorted(current))))
         return reduce(DataFrame.unionByName, parts)
 
 
@@ -134,7 +131,7 @@ class _FoldedTable(VersionedTable):
 
     def merge(self, version: int, changes: DataFrame) -> None:
         """Commit changes as step `version`."""
-        steps = self._steps(None) if self.versions() else []
+        steps = self._steps(None) if self.next_version() else []
         if len(steps) < self.compact_every:
             self.append(version, changes)
         else:
@@ -145,7 +142,7 @@ class _FoldedTable(VersionedTable):
         return self._fold(base, changes) if changes else base
 
     def _steps(self, as_of: int | None) -> list[DataFrame]:
-        return [self._scan([version]) for version in self._live_versions(as_of)]
+        return [self.step(version) for version in self._live_versions(as_of)]
 
     def _fold(self, base: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
         raise NotImplementedError
