@@ -59,7 +59,7 @@ def _accepted_types(data_type: DataType) -> str | None:
 def typed_field(record: ColumnOrName, field: StructField) -> Column:
     """A field of a JSON object; null if it is absent or mistyped, such as "5" for a number."""
     path = f'$["{field.name}"]'
-    value = F.try_variant_get(record, path, field.dataType.simpleString())
+    value = F.try_variant_get(record, path, field.dataType.json())
     accepted = _accepted_types(field.dataType)
     if accepted is None:
         return value

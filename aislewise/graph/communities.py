@@ -1,32 +1,40 @@
 """Sub-markets: groups of products within a category that the same reviewers buy.
 
-Communities are grown by raising bipartite modularity (Barber and Clark, 2009): a link counts for a
-community only as far as it exceeds what chance would give, so a bestseller that everybody buys does
-not swallow its category. Moving single members gets stuck on many small communities, so between
-sweeps each community may also join a larger one. All categories are worked on at once.
+Communities are grown by raising bipartite modularity (Barber and Clark, 2009): links count for a
+community only as far as they exceed what chance would give, so a bestseller that everybody buys
+does not swallow its category. Moving single members gets stuck on many small communities, so after
+each sweep every community may also join a larger one. All categories are worked on at once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.graph.links import Links, Side, degrees
 from aislewise.operators.prepare import filter_identified
 from aislewise.operators.scorecard import headline_figures
-from aislewise.operators.skew import salted_join
+from aislewise.operators.skew import HotKeys
 from aislewise.schema import KEY, PRODUCT, REVIEWER
-from aislewise.sources.scratch import stage
+from aislewise.sources.scratch import discard, stage
+
+MAX_SWEEPS = 10
+# The search ends when merging would move no more than this share of any category's links.
+SETTLED = 0.03
 
 _COMMUNITY = ("category", "community")
-_DEGREE = {REVIEWER: "reviewer_links", PRODUCT: "product_links"}
 
 
-def taste_communities(measured: DataFrame, merges: int = 2) -> DataFrame:
+def taste_communities(measured: DataFrame, max_sweeps: int = MAX_SWEEPS) -> DataFrame:
     """Each sub-market, named after its most-reviewed product, with its size and satisfaction.
 
     Every product is in exactly one, so a category's communities add up to its volume.
     """
     reviews = Links(filter_identified(measured).select(*KEY, "overall", "voted", "word_count"))
-    members = stage(product_communities(reviews, merges))
+    found = _Search(reviews).run(max_sweeps)
+    members = (
+        degrees(reviews.table, PRODUCT)
+        .join(found, list(PRODUCT), "left")
+        .withColumn("community", F.coalesce("community", _alone()))
+    )
     ranges = members.groupBy(*_COMMUNITY).agg(
         F.min_by("asin", F.struct(-F.col("degree"), "asin")).alias("top_asin"),
         F.count("*").alias("product_count"),
@@ -35,89 +43,97 @@ def taste_communities(measured: DataFrame, merges: int = 2) -> DataFrame:
     return ranges.join(figures, list(_COMMUNITY)).drop("community", "positive_count")
 
 
-def product_communities(links: Links, merges: int = 2) -> DataFrame:
-    """Every product with its `degree` and the number of its `community`."""
-    # A reviewer of one product says nothing about which products go together.
-    regulars = degrees(links.table, REVIEWER, "reviewer_links").where("reviewer_links > 1")
-    graph = links.join(regulars, REVIEWER)
-    products = degrees(graph, PRODUCT, "product_links")
-    totals = regulars.groupBy("category").agg(F.sum("reviewer_links").alias("all_links"))
-    products = products.join(totals, "category")
-    graph = stage(links.join(products, PRODUCT, rows=graph))
+def _alone() -> Column:
+    """The number of the community in which a product starts, on its own."""
+    return F.xxhash64("asin")
+
+
+def _volumes(members: DataFrame, name: str = "volume") -> DataFrame:
+    return members.groupBy(*_COMMUNITY).agg(F.sum("links").cast("double").alias(name))
+
+
+class _Search:
+    """The steps of the search, and what they share. All tables count their edges in `links`."""
+
+    def __init__(self, reviews: Links) -> None:
+        self.reviews = reviews
+        # A reviewer of one product says nothing about which products go together.
+        regulars = degrees(reviews.table, REVIEWER).where("degree > 1")
+        self.graph = stage(reviews.join(regulars, REVIEWER).select(*KEY, "degree"))
+        totals = self.graph.groupBy("category").count().collect()
+        by_category = F.create_map(*[F.lit(value) for row in totals for value in row])
+        self.all_links = by_category.cast("map<string,bigint>")[F.col("category")]
+        self.large = HotKeys()
+
+    def run(self, max_sweeps: int) -> DataFrame:
+        """The `community` of every product that shares a reviewer with another."""
+        products = degrees(self.graph, PRODUCT, "links").withColumn("community", _alone())
+        for _ in range(max_sweeps):
+            audiences = stage(self._audiences(products))
+            self.large = HotKeys.find(audiences, _COMMUNITY)
+            products = stage(self._move_products(products, audiences))
+            products = stage(self._merge(products, audiences))
+            discard(audiences)
+            moved = F.sum(F.col("links") * F.col("moved").cast("int")) / F.sum("links")
+            shares = products.groupBy("category").agg(moved).collect()
+            if all(share <= SETTLED for _, share in shares):
+                break
+        return products.select(*PRODUCT, "community")
+
+    def _favourites(self, options: DataFrame, side: Side) -> DataFrame:
+        """For each member, the community to which it has the most links beyond chance."""
+        gain = F.col("links") - F.col("degree") * F.col("volume") / self.all_links
+        return options.groupBy(*side).agg(
+            F.max_by("community", F.struct(gain, "community")).alias("community"),
+            F.max("degree").alias("links"),
+        )
 
-    def adopt(neighbours: DataFrame, source: Side, target: Side) -> DataFrame:
-        """Move each member of `target` to the community that its links favour most over chance."""
-        degree = F.max(_DEGREE[target])
+    def _audiences(self, products: DataFrame) -> DataFrame:
+        """Move the reviewers, then count each product's links to the reviewers of each community."""
+        sized = self.large.join(products, _volumes(products), _COMMUNITY)
         options = (
-            links.join(_with_community_share(neighbours), source, rows=graph)
-            .groupBy(*target, "community")
-            .agg(
-                (F.count("*") - degree * F.max("volume").cast("double") / F.max("all_links")).alias(
-                    "gain"
-                ),
-                degree.alias("degree"),
-            )
+            self.reviews.join(sized, PRODUCT, rows=self.graph)
+            .groupBy(*REVIEWER, "degree", "community", "volume")
+            .agg(F.count("*").alias("links"))
         )
-        best = F.max_by("community", F.struct("gain", "community")).alias("community")
-        return stage(options.groupBy(*target).agg(best, F.max("degree").alias("degree")))
-
-    alone = F.xxhash64("asin")
-    products = stage(degrees(graph, PRODUCT).withColumn("community", alone))
-    for level in range(merges + 1):
-        reviewers = adopt(products, PRODUCT, REVIEWER)
-        products = adopt(reviewers, REVIEWER, PRODUCT)
-        if level < merges:
-            homes = reviewers.select(*REVIEWER, F.col("community").alias("home"))
-            labelled = links.join(products, PRODUCT, rows=links.join(homes, REVIEWER, rows=graph))
-            products = stage(_merge_communities(products, labelled))
-
-    return (
-        degrees(links.table, PRODUCT)
-        .join(products.drop("degree"), list(PRODUCT), "left")
-        .withColumn("community", F.coalesce("community", alone))
-    )
-
-
-def _with_community_share(members: DataFrame) -> DataFrame:
-    """Add `volume`: the links of all members of the community on this side."""
-    volumes = members.groupBy(*_COMMUNITY).agg(F.sum("degree").alias("volume"))
-    return salted_join(members.drop("degree"), volumes, _COMMUNITY)
-
-
-def _merge_communities(products: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Let each community join the larger one with which it shares most links beyond chance."""
-
-    def end(own: str, other: str, outgoing: int) -> F.Column:
-        return F.struct(
-            F.col(own).alias("community"), F.col(other).alias("other"), F.lit(outgoing).alias("out")
+        homes = self.reviews.join(self._favourites(options, REVIEWER), REVIEWER, rows=self.graph)
+        return degrees(homes, (*PRODUCT, "community"), "links")
+
+    def _move_products(self, products: DataFrame, audiences: DataFrame) -> DataFrame:
+        sized = self.large.join(audiences, _volumes(audiences), _COMMUNITY)
+        own = products.select(*PRODUCT, F.col("links").alias("degree"))
+        return self._favourites(self.reviews.join(own, PRODUCT, rows=sized), PRODUCT)
+
+    def _merge(self, products: DataFrame, audiences: DataFrame) -> DataFrame:
+        """Let each community join the larger one to which it has the most links beyond chance."""
+        sizes = (
+            _volumes(products, "products")
+            .join(_volumes(audiences, "reviewers"), list(_COMMUNITY))
+            .select(*_COMMUNITY, F.struct("products", "reviewers", "community").alias("size"))
         )
-
-    between = stage(
-        labelled.select(
-            "category",
-            "all_links",
-            F.inline(F.array(end("home", "community", 1), end("community", "home", 0))),
+        sellers = self.large.join(products, sizes, _COMMUNITY).select(
+            *PRODUCT, F.col("size").alias("other")
+        )
+        buyers = self.large.join(audiences, sizes, _COMMUNITY)
+        small, large = F.col("small"), F.col("large")
+        by_chance = small.products * large.reviewers + large.products * small.reviewers
+        targets = (
+            self.reviews.join(sellers, PRODUCT, rows=buyers)
+            .where(F.col("size") != F.col("other"))
+            .groupBy(
+                "category",
+                F.least("size", "other").alias("small"),
+                F.greatest("size", "other").alias("large"),
+            )
+            .agg(F.sum("links").alias("links"))
+            .withColumn("gain", F.col("links") - by_chance / self.all_links)
+            .where("gain > 0")
+            .groupBy("category", small.community.alias("community"))
+            .agg(F.max_by(large.community, F.struct("gain", large)).alias("target"))
+        )
+        return self.large.join(products, targets, _COMMUNITY, "left").select(
+            *PRODUCT,
+            "links",
+            F.coalesce("target", "community").alias("community"),
+            F.col("target").isNotNull().alias("moved"),
         )
-        .groupBy(*_COMMUNITY, "other", "all_links")
-        .agg(F.count("*").alias("links"), F.sum("out").alias("out"))
-    )
-    volumes = between.groupBy(*_COMMUNITY).agg(
-        F.struct(
-            F.sum("links").alias("size"),
-            "community",
-            F.sum("out").cast("double").alias("out"),
-            F.sum(F.col("links") - F.col("out")).cast("double").alias("into"),
-        ).alias("own")
-    )
-    theirs = volumes.select("category", F.col("community").alias("other"), F.col("own").alias("to"))
-    pairs = salted_join(between, volumes, _COMMUNITY).join(theirs, ["category", "other"])
-    by_chance = F.col("own.out") * F.col("to.into") + F.col("to.out") * F.col("own.into")
-    targets = (
-        pairs.withColumn("gain", F.col("links") - by_chance / F.col("all_links"))
-        .where((F.col("gain") > 0) & (F.col("to") > F.col("own")))
-        .groupBy(*_COMMUNITY)
-        .agg(F.max_by("other", F.struct("gain", "other")).alias("target"))
-    )
-    return salted_join(products, targets, _COMMUNITY, "left").select(
-        *PRODUCT, "degree", F.coalesce("target", "community").alias("community")
-    )

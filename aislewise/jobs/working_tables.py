@@ -24,7 +24,8 @@ def build_voted_table(deduped: DataFrame, name: str, more_than: int = VOTE_THRES
     """
     table = materialize(helpfulness_ratio(unpack_votes(deduped)), name)
     table = materialize(project_reviews(table, drop=["helpful"]), name)
-    return materialize(filter_by_votes(table, more_than), name)
+    materialize(filter_by_votes(table, more_than), name)
+    return deduped.sparkSession.table(name)
 
 
 def word_count_trial(

@@ -16,7 +16,10 @@ def join_on_key(
 ) -> DataFrame:
     """An inner or left equi-join in which null keys match, as they do when repeats are removed."""
     aliases = {name: f"_right_{name}" for name in on}
-    matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    matches = [
+        F.equal_null(name, alias) if left.schema[name].nullable else F.col(name) == F.col(alias)
+        for name, alias in aliases.items()
+    ]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 

@@ -8,20 +8,33 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_cached: dict[tuple[SparkSession, str], DataFrame] = {}
+
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Compute the rows now and keep them under a name.
+    """Compute the rows now, keep them under a name, and return them.
 
     A table may be replaced by one derived from it: the new rows are computed from the old cache,
-    which Spark releases when the name moves on.
+    which is then released.
     """
-    df.persist().count()
+    previous = _cached.pop((df.sparkSession, name), None)
+    if previous is not None and previous.sameSemantics(df):
+        previous.unpersist()
+        previous = None
+    # Moving a name drops every cache whose plan mentions it, so the name moves first.
     df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+    _cached[df.sparkSession, name] = df.persist()
+    try:
+        df.count()
+    finally:
+        if previous is not None:
+            previous.unpersist()
+    return df
 
 
 def release(spark: SparkSession, name: str) -> None:
     """Forget a named table and free its cache."""
+    _cached.pop((spark, name), None)
     spark.catalog.dropTempView(name)
 
 

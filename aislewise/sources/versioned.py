@@ -106,6 +106,10 @@ class CategoryTable(VersionedTable):
         """Make `rows` the content of these categories; one without rows becomes empty."""
         self._write(version, rows, categories=sorted(categories))
 
+    def step(self, version: int) -> DataFrame:
+        # Spark files an empty name under the partition for null, and no category is null.
+        return super().step(version).fillna("", ["category"])
+
     def read(self, as_of: int | None = None) -> DataFrame:
         parts, replaced = [], set()
         for version in reversed(self._live_versions(as_of)):

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ STREAM_DEFAULTS = {
     # No job waits for a watermark before it emits, so a batch without data has nothing to write.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_starting = Lock()
 
 
 class StreamJob:
@@ -67,7 +69,7 @@ class StreamJob:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-        with _stream_defaults(stream.sparkSession):
+        with _starting, _stream_defaults(stream.sparkSession):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
 

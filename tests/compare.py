@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from datetime import datetime
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.schema import TABLE_SCHEMAS
 
@@ -59,3 +59,14 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
         columns = list(zip(expected.columns, types))
         assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
         assert_rows(actual, expected.fetchall())
+
+
+def table_names(spark: SparkSession) -> set[str]:
+    """The session's named tables."""
+    names = spark._jsparkSession.sessionState().catalog().getTempViewNames()
+    return set(names.mkString(" ").split())
+
+
+def cached_tables(spark: SparkSession) -> set[int]:
+    """The ids of everything that is cached."""
+    return set(spark.sparkContext._jsc.getPersistentRDDs())
