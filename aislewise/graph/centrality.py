@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.graph.links import JOINS_PER_STAGE, Links, degrees, distinct_links
-from aislewise.schema import PRODUCT, REVIEWER
+from aislewise.graph.links import (
+    JOINS_PER_STAGE,
+    PRODUCT_NUMBER,
+    REVIEWER_NUMBER,
+    Graph,
+    distinct_links,
+)
+from aislewise.schema import PRODUCT
 from aislewise.sources.scratch import stage
 
 
@@ -17,14 +23,16 @@ def product_centrality(
     reviewers' scores one iteration earlier, those on the products' before that, and so on. Only
     this chain is computed: one side per iteration, which is half the usual work.
     """
-    links = Links(distinct_links(reviews))
-    side, other = (REVIEWER, PRODUCT) if iterations % 2 else (PRODUCT, REVIEWER)
+    graph = Graph(distinct_links(reviews))
+    side, other, members = PRODUCT_NUMBER, REVIEWER_NUMBER, graph.products
+    if iterations % 2:
+        side, other, members = other, side, graph.reviewers
     # Scores are carried times N, the category's number of members, so N is needed only at the end.
-    scores = degrees(links.table, side).withColumn("score", F.lit(1.0))
+    scores = members.withColumn("score", F.lit(1.0))
     for iteration in range(1, iterations + 1):
         shares = scores.select(*side, (F.col("score") / F.col("degree")).alias("share"))
         scores = (
-            links.join(shares, side)
+            graph.join(shares, side)
             .groupBy(*other)
             .agg(
                 F.count("*").alias("degree"),
@@ -35,9 +43,10 @@ def product_centrality(
         if iteration % JOINS_PER_STAGE == 0:
             scores = stage(scores)
 
-    members = scores.select("category").union(degrees(links.table, REVIEWER).select("category"))
-    sizes = members.groupBy("category").agg(F.count("*").alias("members"))
-    return scores.join(sizes, "category").select(
+    everyone = graph.products.select("category").union(graph.reviewers.select("category"))
+    sizes = everyone.groupBy("category").agg(F.count("*").alias("members"))
+    products = graph.products.join(scores.select("product", "score"), "product")
+    return products.join(F.broadcast(sizes), "category").select(
         *PRODUCT,
         F.col("degree").alias("reviewer_count"),
         (F.col("score") / F.col("members")).alias("score"),

@@ -6,21 +6,21 @@ does not swallow its category. Moving single members gets stuck on many small co
 each sweep every community may also join a larger one. All categories are worked on at once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.graph.links import Links, Side, degrees
+from aislewise.graph.links import PRODUCT_NUMBER, REVIEWER_NUMBER, Graph, Side, degrees
 from aislewise.operators.prepare import filter_identified
-from aislewise.operators.scorecard import headline_figures
+from aislewise.operators.scorecard import voted_figures
 from aislewise.operators.skew import HotKeys
-from aislewise.schema import KEY, PRODUCT, REVIEWER
+from aislewise.schema import KEY, PRODUCT
 from aislewise.sources.scratch import discard, stage
 
 MAX_SWEEPS = 10
-# The search ends when merging would move no more than this share of any category's links.
+# The search ends once merging moves no more than this share of the links.
 SETTLED = 0.03
 
-_COMMUNITY = ("category", "community")
+_COMMUNITY = ("community",)
 
 
 def taste_communities(measured: DataFrame, max_sweeps: int = MAX_SWEEPS) -> DataFrame:
@@ -28,112 +28,118 @@ def taste_communities(measured: DataFrame, max_sweeps: int = MAX_SWEEPS) -> Data
 
     Every product is in exactly one, so a category's communities add up to its volume.
     """
-    reviews = Links(filter_identified(measured).select(*KEY, "overall", "voted", "word_count"))
-    found = _Search(reviews).run(max_sweeps)
-    members = (
-        degrees(reviews.table, PRODUCT)
-        .join(found, list(PRODUCT), "left")
-        .withColumn("community", F.coalesce("community", _alone()))
+    measures = ["overall", "voted", "word_count"]
+    graph = Graph(filter_identified(measured).select(*KEY, *measures), keep=measures)
+    alone = graph.products.withColumn("community", F.xxhash64(*PRODUCT))
+    found = _Search(graph).run(alone, max_sweeps).withColumnRenamed("community", "found")
+    members = alone.join(found, "product", "left").withColumn(
+        "community", F.coalesce("found", "community")
     )
-    ranges = members.groupBy(*_COMMUNITY).agg(
+    ranges = members.groupBy("category", "community").agg(
         F.min_by("asin", F.struct(-F.col("degree"), "asin")).alias("top_asin"),
         F.count("*").alias("product_count"),
     )
-    figures = headline_figures(reviews.join(members, PRODUCT), by=_COMMUNITY)
-    return ranges.join(figures, list(_COMMUNITY)).drop("community", "positive_count")
+    figures = (
+        graph.join(members, PRODUCT_NUMBER)
+        .groupBy("category", "community")
+        .agg(
+            F.count("*").alias("review_count"),
+            F.count_distinct("reviewer").alias("reviewer_count"),
+            *voted_figures(),
+        )
+    )
+    return ranges.join(figures, ["category", "community"]).drop("community", "positive_count")
 
 
-def _alone() -> Column:
-    """The number of the community in which a product starts, on its own."""
-    return F.xxhash64("asin")
+def _volumes(members: DataFrame, name: str = "volume") -> DataFrame:
+    return members.groupBy("community").agg(F.sum("links").cast("double").alias(name))
 
 
-def _volumes(members: DataFrame, name: str = "volume") -> DataFrame:
-    return members.groupBy(*_COMMUNITY).agg(F.sum("links").cast("double").alias(name))
+def _favourites(options: DataFrame, side: Side) -> DataFrame:
+    """For each member, the community to which it has the most links beyond chance."""
+    gain = F.col("links") - F.col("degree") * F.col("volume") / F.col("all_links")
+    return options.groupBy(*side).agg(
+        F.max_by("community", F.struct(gain, "community")).alias("community"),
+        F.max("degree").alias("links"),
+        F.max("all_links").alias("all_links"),
+    )
 
 
 class _Search:
-    """The steps of the search, and what they share. All tables count their edges in `links`."""
+    """The steps of the search. Tables count their edges in `links`, their category's in `all_links`."""
 
-    def __init__(self, reviews: Links) -> None:
-        self.reviews = reviews
-        # A reviewer of one product says nothing about which products go together.
-        regulars = degrees(reviews.table, REVIEWER).where("degree > 1")
-        self.graph = stage(reviews.join(regulars, REVIEWER).select(*KEY, "degree"))
-        totals = self.graph.groupBy("category").count().collect()
-        by_category = F.create_map(*[F.lit(value) for row in totals for value in row])
-        self.all_links = by_category.cast("map<string,bigint>")[F.col("category")]
+    def __init__(self, graph: Graph) -> None:
+        self.graph = graph
         self.large = HotKeys()
-
-    def run(self, max_sweeps: int) -> DataFrame:
-        """The `community` of every product that shares a reviewer with another."""
-        products = degrees(self.graph, PRODUCT, "links").withColumn("community", _alone())
+        # A reviewer of one product says nothing about which products go together.
+        regulars = graph.reviewers.where("degree > 1")
+        totals = regulars.groupBy("category").agg(F.sum("degree").alias("all_links"))
+        edges = graph.join(regulars.join(F.broadcast(totals), "category"), REVIEWER_NUMBER)
+        self.edges = stage(edges.select("reviewer", "product", "degree", "all_links"))
+
+    def run(self, start: DataFrame, max_sweeps: int) -> DataFrame:
+        """From a `start`, the `community` of every product that shares a reviewer with another."""
+        linked = degrees(self.edges, ("product", "all_links"), "links")
+        products = linked.join(start.select("product", "community"), "product")
         for _ in range(max_sweeps):
             audiences = stage(self._audiences(products))
             self.large = HotKeys.find(audiences, _COMMUNITY)
-            products = stage(self._move_products(products, audiences))
-            products = stage(self._merge(products, audiences))
-            discard(audiences)
-            moved = F.sum(F.col("links") * F.col("moved").cast("int")) / F.sum("links")
-            shares = products.groupBy("category").agg(moved).collect()
-            if all(share <= SETTLED for _, share in shares):
+            moved = stage(self._move_products(products, audiences))
+            products = stage(self._merge(moved, audiences))
+            discard(audiences, moved)
+            merged = F.sum(F.when(F.col("merged"), F.col("links"))) / F.sum("links")
+            if (products.agg(merged).first()[0] or 0) <= SETTLED:
                 break
-        return products.select(*PRODUCT, "community")
-
-    def _favourites(self, options: DataFrame, side: Side) -> DataFrame:
-        """For each member, the community to which it has the most links beyond chance."""
-        gain = F.col("links") - F.col("degree") * F.col("volume") / self.all_links
-        return options.groupBy(*side).agg(
-            F.max_by("community", F.struct(gain, "community")).alias("community"),
-            F.max("degree").alias("links"),
-        )
+        return products.select("product", "community")
 
     def _audiences(self, products: DataFrame) -> DataFrame:
         """Move the reviewers, then count each product's links to the reviewers of each community."""
-        sized = self.large.join(products, _volumes(products), _COMMUNITY)
+        sized = self.large.join(products.drop("all_links"), _volumes(products), _COMMUNITY)
         options = (
-            self.reviews.join(sized, PRODUCT, rows=self.graph)
-            .groupBy(*REVIEWER, "degree", "community", "volume")
+            self.graph.join(sized, PRODUCT_NUMBER, rows=self.edges)
+            .groupBy("reviewer", "community", "degree", "volume", "all_links")
             .agg(F.count("*").alias("links"))
         )
-        homes = self.reviews.join(self._favourites(options, REVIEWER), REVIEWER, rows=self.graph)
-        return degrees(homes, (*PRODUCT, "community"), "links")
+        homes = _favourites(options, REVIEWER_NUMBER).select("reviewer", "community")
+        reached = self.graph.join(homes, REVIEWER_NUMBER, rows=self.edges)
+        return degrees(reached, ("product", "community"), "links")
 
     def _move_products(self, products: DataFrame, audiences: DataFrame) -> DataFrame:
         sized = self.large.join(audiences, _volumes(audiences), _COMMUNITY)
-        own = products.select(*PRODUCT, F.col("links").alias("degree"))
-        return self._favourites(self.reviews.join(own, PRODUCT, rows=sized), PRODUCT)
+        own = products.select("product", F.col("links").alias("degree"), "all_links")
+        return _favourites(self.graph.join(own, PRODUCT_NUMBER, rows=sized), PRODUCT_NUMBER)
 
     def _merge(self, products: DataFrame, audiences: DataFrame) -> DataFrame:
         """Let each community join the larger one to which it has the most links beyond chance."""
         sizes = (
             _volumes(products, "products")
-            .join(_volumes(audiences, "reviewers"), list(_COMMUNITY))
-            .select(*_COMMUNITY, F.struct("products", "reviewers", "community").alias("size"))
+            .join(_volumes(audiences, "reviewers"), "community")
+            .select("community", F.struct("products", "reviewers", "community").alias("size"))
         )
         sellers = self.large.join(products, sizes, _COMMUNITY).select(
-            *PRODUCT, F.col("size").alias("other")
+            "product", "all_links", F.col("size").alias("other")
         )
         buyers = self.large.join(audiences, sizes, _COMMUNITY)
         small, large = F.col("small"), F.col("large")
         by_chance = small.products * large.reviewers + large.products * small.reviewers
         targets = (
-            self.reviews.join(sellers, PRODUCT, rows=buyers)
+            self.graph.join(sellers, PRODUCT_NUMBER, rows=buyers)
             .where(F.col("size") != F.col("other"))
             .groupBy(
-                "category",
                 F.least("size", "other").alias("small"),
                 F.greatest("size", "other").alias("large"),
+                "all_links",
             )
             .agg(F.sum("links").alias("links"))
-            .withColumn("gain", F.col("links") - by_chance / self.all_links)
+            .withColumn("gain", F.col("links") - by_chance / F.col("all_links"))
             .where("gain > 0")
-            .groupBy("category", small.community.alias("community"))
+            .groupBy(small.community.alias("community"))
             .agg(F.max_by(large.community, F.struct("gain", large)).alias("target"))
         )
         return self.large.join(products, targets, _COMMUNITY, "left").select(
-            *PRODUCT,
+            "product",
             "links",
+            "all_links",
             F.coalesce("target", "community").alias("community"),
-            F.col("target").isNotNull().alias("moved"),
+            F.col("target").isNotNull().alias("merged"),
         )

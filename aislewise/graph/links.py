@@ -10,9 +10,11 @@ from aislewise.concurrency import side_by_side
 from aislewise.operators.prepare import filter_identified
 from aislewise.operators.skew import HotKeys
 from aislewise.schema import KEY, PRODUCT, REVIEWER
-from aislewise.sources.scratch import stage
+from aislewise.sources.scratch import discard, stage
 
 Side = tuple[str, ...]
+REVIEWER_NUMBER: Side = ("reviewer",)
+PRODUCT_NUMBER: Side = ("product",)
 
 # Iterative jobs stage their values after this many joins, so a lost executor costs at most that.
 JOINS_PER_STAGE = 5
@@ -44,3 +46,32 @@ class Links:
     ) -> DataFrame:
         """The links, or `rows` derived from them, with the `values` of their end on one side."""
         return self._hot[side].join(self.table if rows is None else rows, values, side, how)
+
+
+class Graph(Links):
+    """Links whose ends are the numbers `reviewer` and `product`, plus the columns in `keep`.
+
+    Numbering costs two joins and makes each later one about four times cheaper than on names.
+    `reviewers` and `products` lead back to the names and hold each member's `degree`. The numbers
+    differ from run to run, so no result may depend on their order.
+    """
+
+    def __init__(
+        self, links: DataFrame, reviewer_key: Side = REVIEWER, keep: Sequence[str] = ()
+    ) -> None:
+        named = Links(links, [reviewer_key, PRODUCT])
+
+        def members(key: Side, number: Side) -> DataFrame:
+            numbered = degrees(named.table, key).withColumn(*number, F.monotonically_increasing_id())
+            return stage(numbered)
+
+        self.reviewers, self.products = side_by_side(
+            links.sparkSession,
+            partial(members, reviewer_key, REVIEWER_NUMBER),
+            partial(members, PRODUCT, PRODUCT_NUMBER),
+        )
+        edges = named.join(self.reviewers.drop("degree"), reviewer_key)
+        edges = named.join(self.products.drop("degree"), PRODUCT, rows=edges)
+        sides = [REVIEWER_NUMBER, PRODUCT_NUMBER]
+        super().__init__(edges.select("reviewer", "product", *keep), sides)
+        discard(named.table)

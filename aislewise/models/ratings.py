@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.graph.links import JOINS_PER_STAGE, Links, Side
+from aislewise.graph.links import JOINS_PER_STAGE, PRODUCT_NUMBER, REVIEWER_NUMBER, Graph, Side
 from aislewise.models import DECIMALS
 from aislewise.models.holdout import REGULAR_REVIEWS, hold_out_latest
 from aislewise.operators.prepare import filter_identified
@@ -39,8 +39,8 @@ def fit_offsets(rated: DataFrame, iterations: int, damping: float = DAMPING) ->
     """From offsets of 0, refit all products and then all reviewers, `iterations` times."""
     if iterations < 1:
         raise ValueError(f"there must be at least one iteration, got {iterations!r}")
-    links = Links(rated.select(*KEY, "overall"), [_PERSON, PRODUCT])
-    mean = links.table.agg(F.avg("overall")).first()[0]
+    graph = Graph(rated.select(*KEY, "overall"), reviewer_key=_PERSON, keep=["overall"])
+    mean = graph.table.agg(F.avg("overall")).first()[0]
 
     def refit(reviews: DataFrame, side: Side) -> DataFrame:
         unexplained = F.col("overall") - F.lit(mean) - F.col("offset")
@@ -50,14 +50,18 @@ def fit_offsets(rated: DataFrame, iterations: int, damping: float = DAMPING) ->
             F.avg("overall").alias("avg_rating"),
         )
 
-    fitted = {PRODUCT: refit(links.table.withColumn("offset", F.lit(0.0)), PRODUCT)}
-    side, other = PRODUCT, _PERSON
+    side, other = PRODUCT_NUMBER, REVIEWER_NUMBER
+    fitted = {side: refit(graph.table.withColumn("offset", F.lit(0.0)), side)}
     for join in range(1, 2 * iterations):
         if join % JOINS_PER_STAGE == 0:
             fitted[side] = stage(fitted[side])
-        fitted[other] = refit(links.join(fitted[side].select(*side, "offset"), side), other)
+        fitted[other] = refit(graph.join(fitted[side].select(*side, "offset"), side), other)
         side, other = other, side
-    return Offsets(mean, fitted[PRODUCT], fitted[_PERSON])
+    return Offsets(
+        mean,
+        products=graph.products.join(fitted[PRODUCT_NUMBER], "product"),
+        reviewers=graph.reviewers.join(fitted[REVIEWER_NUMBER], "reviewer"),
+    )
 
 
 def leniency_adjusted_ratings(

@@ -30,10 +30,11 @@ MIN_PRODUCTS = 3
 MIN_DISPERSION = 1.25
 TERMS_SHOWN = 8
 MIN_REVIEWS_PER_TASK = 4_000
+MIN_REVIEWS_PER_UPDATE = 5_000
 
 
 def review_topics(
-    deduped: DataFrame, topics: int = 5, passes: int = 15, seed: int = SAMPLE_SEED
+    deduped: DataFrame, topics: int = 5, updates: int = 15, seed: int = SAMPLE_SEED
 ) -> DataFrame:
     """Each category's themes with their most telling terms, their reviews and their satisfaction.
 
@@ -51,7 +52,7 @@ def review_topics(
         )
     )
     vocabularies = telling_terms(reviews)
-    learner = LDA(k=topics, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
+    learner = LDA(k=topics, maxIter=updates, seed=seed, learningOffset=1.0)
     category = F.col("category")
     fits = [
         partial(_with_topic, reviews.where(category == name), vocabulary, learner.copy())
@@ -91,7 +92,7 @@ def telling_terms(reviews: DataFrame, size: int = VOCABULARY_SIZE) -> dict[str,
     # This form of the statistic needs only the cells that are not empty.
     chi_square = F.col("squares") * F.col("total") / F.col("uses") - F.col("uses")
     telling = (
-        usage.join(categories, "category")
+        usage.join(F.broadcast(categories), "category")
         .withColumn("dispersion", F.try_divide(chi_square, "freedom"))
         .where((F.col("products") >= MIN_PRODUCTS) & (F.col("dispersion") >= MIN_DISPERSION))
     )
@@ -107,8 +108,11 @@ def _with_topic(reviews: DataFrame, vocabulary: list[str], learner: LDA) -> Data
     # A sparse vector keeps the places of its non-zero entries in `indices`.
     has_terms = F.size(F.unwrap_udt("features")["indices"]) > 0
     vectors = counter.transform(reviews)
+    size = reviews.count()
+    # Online LDA learns from mini-batches; together they come to at least one pass over the reviews.
+    learner.setSubsamplingRate(min(max(MIN_REVIEWS_PER_UPDATE / size, 1 / learner.getMaxIter()), 1))
     # The seed acts per partition, so the layout must be the same on every run.
-    width = min(ceil(reviews.count() / MIN_REVIEWS_PER_TASK), shuffle_width(reviews.sparkSession))
+    width = min(ceil(size / MIN_REVIEWS_PER_TASK), shuffle_width(reviews.sparkSession))
     training = vectors.where(has_terms).repartition(width, "review_id")
     model = learner.fit(training.sortWithinPartitions("review_id"))
 

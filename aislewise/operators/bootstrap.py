@@ -93,5 +93,5 @@ def _resample(kinds: DataFrame, resamples: int, seed: int) -> DataFrame:
         )
 
     schema = "category string, resample bigint, voted_count bigint, positive_count bigint"
-    blocks = kinds.join(block_sizes, "category").repartition("category", "block")
+    blocks = kinds.join(F.broadcast(block_sizes), "category")
     return blocks.groupBy("category", "block").applyInPandas(draw, schema)

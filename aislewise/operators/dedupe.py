@@ -2,15 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions import ColumnOrName
 from aislewise.schema import KEY
 
 
+def _position(key: Sequence[str], order_by: Sequence[ColumnOrName]) -> Column:
+    # Spark sorts fastest when the first column tells rows apart, which the category hardly does.
+    category_last = sorted(key, key=lambda name: name == "category")
+    return F.row_number().over(Window.partitionBy(*category_last).orderBy(*order_by))
+
+
 def top_per_key(
-    df: DataFrame, key: Sequence[ColumnOrName], order_by: Sequence[ColumnOrName], n: int
+    df: DataFrame, key: Sequence[str], order_by: Sequence[ColumnOrName], n: int
 ) -> DataFrame:
     """The first `n` rows of each key, numbered from 1 in `position`.
 
@@ -18,16 +24,14 @@ def top_per_key(
     `spark.sql.optimizer.windowGroupLimitThreshold`), so however hot a key is, each task sends on
     at most `n` of its rows.
     """
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order_by))
+    position = _position(key, order_by)
     top = df.withColumn("_position", position).where(F.col("_position") <= n)
     return top.withColumn("position", F.col("_position").cast("bigint")).drop("_position")
 
 
-def first_per_key(
-    df: DataFrame, key: Sequence[ColumnOrName], order_by: Sequence[ColumnOrName]
-) -> DataFrame:
+def first_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key, cut down before the shuffle like `top_per_key`. Nulls match."""
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order_by))
+    position = _position(key, order_by)
     return df.withColumn("_position", position).where("_position = 1").drop("_position")
 
 

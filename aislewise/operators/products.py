@@ -35,7 +35,7 @@ def top_products(deduped: DataFrame, n: int = 10) -> DataFrame:
     volumes = products.groupBy("category").agg(F.sum("review_count").alias("volume"))
     top = top_per_key(products, CATEGORY, [F.desc("review_count"), "asin"], n)
     covered = F.sum("review_count").over(Window.partitionBy("category").orderBy("position"))
-    return top.join(volumes, "category").select(
+    return top.join(F.broadcast(volumes), "category").select(
         "category",
         "position",
         "asin",

@@ -64,7 +64,7 @@ def length_helpfulness_correlation(features: DataFrame) -> DataFrame:
         ((F.sum(weight) + 1) / 2).alias("mean_rank"),
         *[(F.sum(weight * F.col(n)) / F.sum(weight)).alias(f"mean_{n}") for n in quantities],
     )
-    ranked = cells.join(means, "category")
+    ranked = cells.join(F.broadcast(means), "category")
     for name in quantities:
         own = ranks.where(F.col("quantity") == name).select(
             "category", F.col("value").alias(name), mean_rank.alias(f"rank_{name}")

@@ -52,7 +52,7 @@ def praise_complaint_terms(deduped: DataFrame, n: int = 20) -> DataFrame:
     # The gap's numerator is ranked as a whole number, so that equal gaps tie exactly.
     lead = product("positive_reviews", "criticals") - product("critical_reviews", "positives")
     sided = (
-        tokens.join(totals, "category")
+        tokens.join(F.broadcast(totals), "category")
         .withColumn("lead", lead)
         .where(F.col("lead") != 0)
         .withColumn("side", F.when(F.col("lead") > 0, "praise").otherwise("complaint"))

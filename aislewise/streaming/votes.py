@@ -12,6 +12,9 @@ from aislewise.schema import KEY
 from aislewise.sources.versioned import KeyedTable, VersionedTable
 from aislewise.streaming.runtime import StreamJob
 
+# With periods this long, only one message in eight straddles two of them.
+_SPANS_PER_PERIOD = 8
+
 
 class VoteThreshold(StreamJob):
     """Reports when each review first passed the vote threshold, and where its votes stand now.
@@ -84,18 +87,20 @@ class EarlyVotes(StreamJob):
         """Start on a stream of feed messages and one of vote readings."""
         span = self.hours * HOUR_SECONDS * SECOND_MICROS
         # A review's readings are spread over periods and salts, so a much-read review neither fills
-        # one task nor is searched whole. A message waits in the two periods that it can reach.
-        first_period = F.floor(F.unix_micros("received_at") / span)
+        # one task nor is searched whole. A message waits wherever a reading of its span can land.
+        period = _SPANS_PER_PERIOD * span
+        arrival = F.unix_micros("received_at")
+        periods = F.sequence(F.floor(arrival / period), F.floor((arrival + span) / period))
         messages = (
             self._once_each(feed, "delivery_id", "received_at", ["overall"])
-            .withColumn("period", F.explode(F.array(first_period, first_period + 1)))
+            .withColumn("period", F.explode(periods))
             .withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
         )
         measured = helpfulness_ratio(unpack_votes(readings))
         votes = self._once_each(measured, "reading_id", "read_at", ["total_votes", "helpfulness"])
         votes = votes.withColumns(
             {
-                "period": F.floor(F.unix_micros("read_at") / span),
+                "period": F.floor(F.unix_micros("read_at") / period),
                 "salt": F.pmod(F.hash("reading_id"), F.lit(self.salts)),
             }
         )
