@@ -1,17 +1,16 @@
 """For each product, the products that most of its reviewers also reviewed. The result is exact.
 
-Pairing up a reviewer's products costs the square of their number, which the most prolific reviewers
-make unaffordable. They are handled without that:
+Pairing up a reviewer's products costs the square of their number, which prolific reviewers make
+unaffordable. So each product lists its most prolific reviewers in a short `head`, most prolific
+first, and two links that are both in heads are never paired:
 
-* Each gets one bit, and each product a mask of those who reviewed it. What they add to a pair's
-  count is then the number of bits the two masks share.
-* A pair shared by prolific reviewers alone is found through the least prolific of them. To that
-  reviewer, products whose masks agree from their own bit upwards in rank are interchangeable but
-  for their names. Only the first n + 1 of such a class can make anyone's top n, so only those are
-  offered as partners. The top reviewer offers nothing, and the second at most n + 1 products.
+* What they add to a pair's count is the overlap of the two heads.
+* A pair that has nothing else in common must share two head reviewers, and is looked up by them.
+  Products whose heads agree down to the later of the two differ only in name for this purpose, so
+  only the first n + 1 of them can make anyone's top n, and only those are offered as partners.
 
-The remaining reviewers each hold under 1/64 of their category. Their lists are matched in blocks,
-so that no task gets more than a block of any one list.
+A link outside the heads is matched with its reviewer's other links, a block at a time. That
+reviewer has few products, unless the product's head is already full of more prolific ones.
 """
 
 from pyspark.sql import DataFrame
@@ -19,41 +18,38 @@ from pyspark.sql import functions as F
 
 from aislewise.graph.links import Links, degrees, distinct_links
 from aislewise.operators.dedupe import top_per_key
-from aislewise.operators.skew import MAX_SALTS, shuffle_width
-from aislewise.schema import CATEGORY, PRODUCT, REVIEWER
+from aislewise.operators.skew import MAX_SALTS, salted_join, shuffle_width
+from aislewise.schema import PRODUCT, REVIEWER
 from aislewise.sources.scratch import stage
 
-MASK_BITS = 63
-BLOCK_SIZE = 128
+# A reviewer with more products than this is prolific. It is also the size of a block.
+PROLIFIC = 128
+HEAD_SIZE = 32
 
 
 def co_reviewed_products(
-    reviews: DataFrame, n: int = 5, min_shared: int = 2, mask_bits: int = MASK_BITS
+    reviews: DataFrame,
+    n: int = 5,
+    min_shared: int = 2,
+    prolific: int = PROLIFIC,
+    head_size: int = HEAD_SIZE,
 ) -> DataFrame:
-    """Each product's `n` partners in its category with the most, and `min_shared`, reviewers in common."""
-    probes = _marked_links(reviews, min_shared, mask_bits)
-    prolific = F.col("bit") != 0
-    classes = [*REVIEWER, "leading_bits"]
-    offers = probes.where(~prolific).unionByName(
-        top_per_key(probes.where(prolific), classes, ["asin"], n + 1).drop("position")
-    )
-    partners = offers.select(
-        *REVIEWER,
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        *[F.col(name).alias(f"other_{name}") for name in ("asin", "mask", "audience")],
-    )
-    blocked = probes.withColumn("block", F.pmod(F.hash("asin"), "blocks"))
-    # The join multiplies rows, so its width is fixed here; by input size it would be too narrow.
-    width = shuffle_width(reviews.sparkSession)
-    masked = F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
+    """Each product's `n` best partners in its category, by reviewers in common and then by name.
+
+    `prolific` and `head_size` change the cost, never the result.
+    """
+    if min_shared < 2:
+        raise ValueError(f"partners must share at least two reviewers, got {min_shared!r}")
+    links = _links_with_heads(reviews, min_shared, prolific, head_size)
+    in_heads = F.size(F.array_intersect("own.head", "other.head"))
     pairs = (
-        blocked.repartition(width, *REVIEWER, "block")
-        .join(partners, [*REVIEWER, "block"])
-        .where(F.col("asin") != F.col("other_asin"))
-        .groupBy(*PRODUCT, "other_asin")
+        _counted_pairs(links)
+        .unionByName(_head_pairs(links, n))
+        .where(F.col("own.asin") != F.col("other.asin"))
+        .groupBy("category", F.col("own.asin").alias("asin"), F.col("other.asin").alias("other_asin"))
         .agg(
-            (F.count_if(~prolific) + F.max(masked)).alias("shared_reviewers"),
-            F.max(F.col("audience") + F.col("other_audience")).alias("audiences"),
+            (F.sum("counts") + F.max(in_heads)).alias("shared_reviewers"),
+            F.max(F.col("own.audience") + F.col("other.audience")).alias("audiences"),
         )
     )
     shared = F.col("shared_reviewers")
@@ -62,24 +58,69 @@ def co_reviewed_products(
     return best.select(*PRODUCT, "position", "other_asin", "shared_reviewers", jaccard)
 
 
-def _marked_links(reviews: DataFrame, min_shared: int, mask_bits: int) -> DataFrame:
-    """The links that can lead to a pair, with their reviewer's `bit` and their product's `mask`."""
+def _links_with_heads(
+    reviews: DataFrame, min_shared: int, prolific: int, head_size: int
+) -> DataFrame:
+    """The links that can lead to a pair: the product as `own`, and the reviewer's `place` in its
+    head, from 1, or 0 outside it."""
     links = Links(distinct_links(reviews))
-    reviewers = degrees(links.table, REVIEWER).where("degree > 1")
-    bits = top_per_key(reviewers, CATEGORY, [F.desc("degree"), "reviewerID"], mask_bits).select(
-        *REVIEWER, F.expr("shiftleft(1L, int(position) - 1)").alias("bit")
+    reviewers = stage(
+        degrees(links.table, REVIEWER)
+        .where("degree > 1")
+        .withColumn("reviewer", F.monotonically_increasing_id())
     )
-    blocks = F.least(F.ceil(F.col("degree") / BLOCK_SIZE), F.lit(MAX_SALTS)).cast("int")
-    reviewers = reviewers.join(bits, list(REVIEWER), "left").select(
-        *REVIEWER, F.coalesce("bit", F.lit(0)).alias("bit"), blocks.alias("blocks")
+    contenders = links.join(reviewers.where(F.col("degree") > prolific), REVIEWER)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "reviewer")))
+    heads = (
+        top_per_key(contenders, PRODUCT, [F.desc("degree"), "reviewer"], head_size)
+        .groupBy(*PRODUCT)
+        .agg(in_order["reviewer"].alias("head"))
     )
-    marked = links.join(reviewers, REVIEWER, "left")
-    products = marked.groupBy(*PRODUCT).agg(
-        F.count("*").alias("audience"), F.bit_or("bit").alias("mask")
+    products = (
+        degrees(links.table, PRODUCT, "audience")
+        .where(F.col("audience") >= min_shared)
+        .join(heads, list(PRODUCT), "left")
+        .withColumn("head", F.coalesce("head", F.array()))
     )
-    bit = F.col("bit")
+    blocks = F.least(F.ceil(F.col("degree") / prolific), F.lit(MAX_SALTS))
     return stage(
-        links.join(products.where(F.col("audience") >= min_shared), PRODUCT, rows=marked)
-        .withColumn("leading_bits", F.col("mask").bitwiseAND(bit.bitwiseOR(bit - 1)))
-        .where((bit == 0) | (F.bit_count("leading_bits") >= min_shared))
+        links.join(products, PRODUCT, rows=links.join(reviewers, REVIEWER)).select(
+            "category",
+            "reviewer",
+            blocks.alias("blocks"),
+            F.struct("asin", "audience", "head").alias("own"),
+            F.array_position("head", F.col("reviewer")).cast("int").alias("place"),
+        )
+    )
+
+
+def _counted_pairs(links: DataFrame) -> DataFrame:
+    """A row that `counts` 1 for each reviewer whom two products share outside one of their heads."""
+    offers = links.where("place = 0").select(
+        "reviewer",
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        F.col("own").alias("other"),
+    )
+    # The join multiplies rows, so its width is fixed here; by input size it would be too narrow.
+    matched = (
+        links.withColumn("block", F.pmod(F.hash("own.asin"), "blocks"))
+        .repartition(shuffle_width(links.sparkSession), "reviewer", "block")
+        .join(offers, ["reviewer", "block"])
+    )
+    # Links in a head are not offered, so their pairs arise one way only and are mirrored here.
+    forward = F.struct("own", "other")
+    backward = F.struct(F.col("other").alias("own"), F.col("own").alias("other"))
+    ways = F.when(F.col("place") == 0, F.array(forward)).otherwise(F.array(forward, backward))
+    return matched.select("category", F.inline(ways), F.lit(1).alias("counts"))
+
+
+def _head_pairs(links: DataFrame, n: int) -> DataFrame:
+    """A row that `counts` 0 for each pair that could make a top `n` through its heads alone."""
+    later = links.where("place > 1").withColumn("ahead", F.slice("own.head", 1, F.col("place") - 1))
+    earlier = F.explode("ahead").alias("earlier")
+    offers = top_per_key(later, ["reviewer", "ahead"], ["own.asin"], n + 1).select(
+        "reviewer", earlier, F.col("own").alias("other")
     )
+    seekers = later.select("category", "reviewer", earlier, "own")
+    matched = salted_join(seekers, offers, ["reviewer", "earlier"])
+    return matched.select("category", "own", "other", F.lit(0).alias("counts"))

@@ -52,12 +52,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     while not arcs.isEmpty():
         hot = HotKeys.find(arcs, ["node"])
         levels.append(stage(_choose_groups(arcs, hot, seed=len(levels))))
-        renamed = arcs.where(F.col("node") < F.col("other"))
-        for _ in range(2):
-            renamed = hot.join(renamed, levels[-1], ["node"]).select(
-                F.col("other").alias("node"), F.col("group").alias("other")
-            )
-        contracted = stage(_both_ways(renamed))
+        contracted = stage(_contract(arcs, levels[-1], hot))
         discard(arcs)
         arcs = contracted
 
@@ -78,7 +73,17 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.where(a != b).select(F.inline(F.array(*ways))).distinct()
 
 
+def _contract(arcs: DataFrame, groups: DataFrame, hot: HotKeys) -> DataFrame:
+    """The arcs that remain between the groups."""
+    edges = hot.join(arcs.where(F.col("node") < F.col("other")), groups, ["node"])
+    # The first end stays in the row, so that the edges of a hub still scatter in the second join.
+    turned = edges.selectExpr("other AS node", "node AS other", "group AS other_group")
+    return _both_ways(hot.join(turned, groups, ["node"]).select("group", "other_group"))
+
+
 def _choose_groups(arcs: DataFrame, hot: HotKeys, seed: int) -> DataFrame:
+    """For each node, the node of least hash within two steps."""
+
     def ticket(column: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("name"))
 

@@ -9,19 +9,22 @@ from aislewise.concurrency import side_by_side
 from aislewise.operators.dedupe import latest_versions
 from aislewise.operators.prepare import filter_identified
 from aislewise.schema import KEY, STORED_REVIEW_COLUMNS
-from aislewise.sources.versioned import KeyedTable, VersionedTable
+from aislewise.sources.versioned import COMPACT_EVERY, KeyedTable, VersionedTable
 
 
 class ReviewStore:
     """One row per category, reviewer and product, kept under `folder`.
 
-    A merge reads only the keys and times of the stored reviews and writes only the rows it changes.
-    It is all or nothing, and merging the same feed again leaves the reviews as they are.
+    A merge reads only the keys and times of the stored reviews and writes only the rows it changes,
+    except that one in `compact_every` rewrites the table. It is all or nothing, and merging the
+    same feed again leaves the reviews as they are.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, compact_every: int = COMPACT_EVERY
+    ) -> None:
         self.spark = spark
-        self._reviews = KeyedTable(spark, f"{folder}/reviews", KEY)
+        self._reviews = KeyedTable(spark, f"{folder}/reviews", KEY, compact_every)
         self._rejected = VersionedTable(spark, f"{folder}/rejected")
 
     def create(self, deduped: DataFrame) -> None:

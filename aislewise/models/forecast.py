@@ -1,53 +1,68 @@
-"""Monthly purchase volume a year ahead: a straight-line trend times a seasonal index."""
+"""Monthly purchase volume a year ahead: a straight-line trend times a seasonal index.
 
-from pyspark.sql import DataFrame, Window
+Both are fitted on the whole history, with weights that halve as months recede.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions.dates import has_time, month_number, month_start
 from aislewise.models import DECIMALS
 
 FORECAST_YEAR = 2024
-HISTORY_MONTHS = 48
+HALF_LIFE_MONTHS = 24
+# In less than two years a slope cannot be told from the seasons, so the trend is then flat.
+MIN_MONTHS_FOR_SLOPE = 24
 # Reviews added to both sides of a seasonal index, which keeps that of a small category near 1.
 SEASON_PRIOR = 50.0
 
 
 def forecast_review_volume(
-    deduped: DataFrame, year: int = FORECAST_YEAR, history_months: int = HISTORY_MONTHS
+    deduped: DataFrame, year: int = FORECAST_YEAR, half_life: float = HALF_LIFE_MONTHS
 ) -> DataFrame:
     """Forecast each month of `year` from the months before it, beside what actually happened.
 
-    After the monthly count, all categories are fitted at once by windows of a few dozen rows.
+    All categories are fitted at once, by windows that hold one row per calendar month.
     """
-    january = year * 12
-    month = F.col("month")
-    counts = deduped.where(has_time()).groupBy("category", month_number().alias("month")).count()
-    since = F.greatest(F.min(month), F.lit(january - history_months))
-    series = (
-        counts.groupBy("category")
+    time, count, weight = F.col("time"), F.col("actual_count"), F.col("weight")
+    category = Window.partitionBy("category")
+    season = Window.partitionBy("category", F.pmod(time, F.lit(12)))
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value).over(category) / F.sum(weight).over(category)
+
+    centred = F.col("centred")
+    long_enough = F.min(time).over(category) <= -MIN_MONTHS_FOR_SLOPE
+    slope = F.when(long_enough, mean(centred * count) / mean(centred * centred)).otherwise(0)
+    observed = F.sum(weight * count).over(season) + SEASON_PRIOR
+    expected = F.sum(weight * F.col("trend")).over(season) + SEASON_PRIOR
+    return (
+        _monthly_counts(deduped, year)
+        .withColumn("weight", F.when(time < 0, F.pow(2.0, time / half_life)).otherwise(0))
+        .withColumn("centred", time - mean(time))
+        .withColumn("trend", F.greatest(mean(count) + slope * centred, F.lit(0.0)))
+        .withColumn("forecast_count", F.round(F.col("trend") * observed / expected, DECIMALS))
+        .where(time >= 0)
+        .select("category", month_start(time + year * 12).alias("month_start"), count, "forecast_count")
+    )
+
+
+def _monthly_counts(deduped: DataFrame, year: int) -> DataFrame:
+    """Every month from a category's first to the end of `year`, as `time` from that January.
+
+    Categories that begin in the year or later are left out.
+    """
+    time = (month_number() - year * 12).alias("time")
+    return (
+        deduped.where(has_time())
+        .groupBy("category", time)
+        .count()
+        .groupBy("category")
         .agg(
-            since.alias("since"),
-            F.map_from_entries(F.collect_list(F.struct(month, "count"))).alias("by_month"),
+            F.min("time").alias("first"),
+            F.map_from_entries(F.collect_list(F.struct("time", "count"))).alias("counts"),
         )
-        .where(F.col("since") < january)
-        .withColumn("month", F.explode(F.sequence("since", F.lit(january + 11))))
-        .withColumn("actual_count", F.coalesce(F.try_element_at("by_month", month), F.lit(0)))
+        .where(F.col("first") < 0)
+        .withColumn("time", F.explode(F.sequence("first", F.lit(11))))
+        .select("category", "time", F.zeroifnull(F.expr("counts[time]")).alias("actual_count"))
     )
-
-    category = Window.partitionBy("category")
-    past = month < january
-    seen, time = F.when(past, F.col("actual_count")), month - january
-    line = F.regr_intercept(seen, time).over(category) + time * F.regr_slope(seen, time).over(category)
-    # In less than two years a slope cannot be told from the seasons, so the level stands in for it.
-    trend = F.when(F.col("since") <= january - 24, line).otherwise(F.avg(seen).over(category))
-
-    season = Window.partitionBy("category", month % 12)
-    observed = F.coalesce(F.sum(seen).over(season), F.lit(0))
-    expected = F.sum(F.when(past, F.col("trend")).otherwise(0)).over(season)
-    forecast = F.col("trend") * (observed + SEASON_PRIOR) / (expected + SEASON_PRIOR)
-    return series.withColumn("trend", F.greatest(trend, F.lit(0.0))).select(
-        "category",
-        month_start(month).alias("month_start"),
-        "actual_count",
-        F.round(forecast, DECIMALS).alias("forecast_count"),
-    ).where(F.year("month_start") == year)

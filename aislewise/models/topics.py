@@ -23,7 +23,7 @@ from aislewise.operators.skew import salted_join, shuffle_width
 from aislewise.schema import CATEGORY, PRODUCT
 from aislewise.sources.scratch import discard, stage
 
-VOCABULARY_SIZE = 5_000
+VOCABULARY_SIZE = 1_000
 # A term of one or two products is a name rather than a theme.
 MIN_PRODUCTS = 3
 # Chi-square per degree of freedom. A term used alike for all products scores about 1.
@@ -41,14 +41,13 @@ def review_topics(
     Every review counts once, under its strongest `topic`, or under a null one if it uses no term
     of the vocabulary.
     """
-    stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
     reviews = stage(
         deduped.select(
             "review_id",
             *PRODUCT,
             "overall",
             is_voted(total_votes()).alias("voted"),
-            F.coalesce(F.array_except(terms(), stop_words), F.array()).alias("terms"),
+            F.coalesce(F.array_distinct(terms()), F.array()).alias("terms"),
         )
     )
     vocabularies = telling_terms(reviews)
@@ -72,9 +71,10 @@ def review_topics(
 
 
 def telling_terms(reviews: DataFrame, size: int = VOCABULARY_SIZE) -> dict[str, list[str]]:
-    """For each category, up to `size` of its `terms` whose use differs most between products."""
+    """For each category, up to `size` widespread `terms` whose use differs between products."""
     mentions = reviews.dropna(subset=["asin"]).select(*PRODUCT, F.explode("terms").alias("term"))
-    cells = stage(mentions.groupBy(*PRODUCT, "term").count())
+    is_stop_word = F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english"))
+    cells = stage(mentions.where(~is_stop_word).groupBy(*PRODUCT, "term").count())
     count = F.col("count").cast("double")
     products = cells.groupBy(*PRODUCT).agg(F.sum(count).alias("product_total"))
     categories = products.groupBy("category").agg(
@@ -96,7 +96,8 @@ def telling_terms(reviews: DataFrame, size: int = VOCABULARY_SIZE) -> dict[str,
         .withColumn("dispersion", F.try_divide(chi_square, "freedom"))
         .where((F.col("products") >= MIN_PRODUCTS) & (F.col("dispersion") >= MIN_DISPERSION))
     )
-    chosen = top_per_key(telling, CATEGORY, [F.desc("dispersion"), "term"], size)
+    reach = F.col("products") * F.log("dispersion")
+    chosen = top_per_key(telling, CATEGORY, [reach.desc(), "term"], size)
     lists = chosen.groupBy("category").agg(F.sort_array(F.collect_list("term"))).collect()
     discard(cells)
     return dict(sorted(lists))

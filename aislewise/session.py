@@ -17,6 +17,11 @@ SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master and memory are left to `spark-submit`."""
     builder = SparkSession.builder.appName("aislewise")

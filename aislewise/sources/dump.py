@@ -1,9 +1,11 @@
 """Unpacking a dump, a table of (`category`, `line`), into the review files it was taken from."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.sources.files import locate
+from aislewise.concurrency import side_by_side
 
 
 def _folder_name() -> Column:
@@ -12,13 +14,9 @@ def _folder_name() -> Column:
 
 
 def dump_locations(dump: DataFrame, folder: str) -> dict[str, str]:
-    """Make one folder per category of the dump and return them as locations."""
+    """The location under `folder` of each category of the dump."""
     names = dump.select("category").distinct().select("category", _folder_name()).collect()
-    locations = {category: f"{folder}/source={name}" for category, name in names}
-    for location in locations.values():
-        system, path = locate(dump.sparkSession, location)
-        system.mkdirs(path)
-    return locations
+    return {category: f"{folder}/source={name}" for category, name in names}
 
 
 def write_lines(dump: DataFrame, folder: str) -> None:
@@ -29,5 +27,6 @@ def write_lines(dump: DataFrame, folder: str) -> None:
 
 def unpack_dump(dump: DataFrame, folder: str) -> dict[str, str]:
     """Write a whole dump as JSON-lines files and return each category's location."""
-    write_lines(dump, folder)
-    return dump_locations(dump, folder)
+    steps = partial(dump_locations, dump, folder), partial(write_lines, dump, folder)
+    locations, _ = side_by_side(dump.sparkSession, *steps)
+    return locations

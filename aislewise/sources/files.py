@@ -12,6 +12,12 @@ def locate(spark: SparkSession, address: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def make_folder(spark: SparkSession, address: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, path = locate(spark, address)
+    system.mkdirs(path)
+
+
 def count_files(spark: SparkSession, pattern: str) -> int:
     """How many files match a pattern such as `folder/*.json`."""
     system, path = locate(spark, pattern)

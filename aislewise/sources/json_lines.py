@@ -27,7 +27,10 @@ def read_lines(spark: SparkSession, locations: Locations) -> DataFrame:
 
 
 def watch_lines(spark: SparkSession, locations: Locations) -> DataFrame:
-    """`read_lines` as a stream that picks up files as they land in each category's folder."""
+    """`read_lines` as a stream that picks up files as they land in each category's folder.
+
+    A checkpoint belongs to its set of locations: watch a further category with a job of its own.
+    """
     if not locations:
         raise ValueError("there must be at least one folder to watch")
     return _tagged_lines(spark.readStream, locations)

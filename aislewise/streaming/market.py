@@ -91,9 +91,12 @@ class DailyVolume(StreamJob):
         """Start on a stream of feed messages."""
         # Spark's first watermark is 1970-01-01, and it would drop a message stamped no later.
         clock = F.greatest("received_at", F.timestamp_seconds(F.lit(1)))
+        deadline = F.timestamp_seconds(F.col("unixReviewTime") + self.grace_hours * HOUR_SECONDS)
+        # Only late messages are stored, so only they are carried whole.
+        if_late = F.when(F.col("received_at") > deadline, F.struct("*")).alias("if_late")
         messages = (
             feed.where(has_time())
-            .select("delivery_id", *KEY, "overall", "unixReviewTime", "received_at")
+            .select("delivery_id", "category", "overall", "unixReviewTime", "received_at", if_late)
             .withColumn("clock", clock)
             .withWatermark("clock", f"{self.grace_hours} hours")
         )
@@ -102,8 +105,7 @@ class DailyVolume(StreamJob):
 
     def _store(self, number: int, batch: DataFrame) -> None:
         messages = stage(batch)
-        deadline = F.timestamp_seconds(F.col("unixReviewTime") + self.grace_hours * HOUR_SECONDS)
-        late = F.col("received_at") > deadline
+        late = F.col("if_late").isNotNull()
         rating = F.when(~late, F.col("overall"))
         days = messages.groupBy("category", utc_date().alias("review_date")).agg(
             F.count_if(~late).alias("on_time_count"),
@@ -113,7 +115,7 @@ class DailyVolume(StreamJob):
         )
         side_by_side(
             self.spark,
-            partial(self.late.append, number, messages.where(late)),
+            partial(self.late.append, number, messages.where(late).select("if_late.*")),
             partial(self._days.merge, number, days),
         )
         discard(messages)

@@ -12,6 +12,7 @@ from pyspark.sql.types import TimestampType
 
 from aislewise.functions import ColumnOrName, as_column
 from aislewise.sources.dump import dump_locations, write_lines
+from aislewise.sources.files import make_folder
 from aislewise.sources.json_lines import watch_lines
 from aislewise.streaming.runtime import StreamJob
 
@@ -57,6 +58,8 @@ def replay_dump(job: StreamJob, dump: DataFrame, batches: int = BATCHES) -> Data
     """Run a job over a dump of lines, landed as several JSON-lines files per category."""
     inbox = f"{job.folder}/inbox"
     if locations := dump_locations(dump, inbox):
+        for location in locations.values():
+            make_folder(job.spark, location)
         for part in split_batches(dump, F.hash("line"), batches):
             write_lines(part, inbox)
             job.run(watch_lines(job.spark, locations))

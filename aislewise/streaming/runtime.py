@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aislewise.session import is_local
 from aislewise.sources.versioned import VersionedTable
 
 # Used where the session sets nothing else. Jobs that must count late rows never drop state, so it
@@ -76,10 +77,14 @@ class StreamJob:
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are changed only that long."""
-    unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = dict(STREAM_DEFAULTS)
+    if is_local(spark):
+        # Each partition has a state store of its own, and they are never coalesced.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            spark.conf.set(name, STREAM_DEFAULTS[name])
+            spark.conf.set(name, defaults[name])
         yield
     finally:
         for name in unset:

@@ -31,12 +31,13 @@ def skewed_links(seed: int) -> list[tuple[str, str]]:
 
 
 @pytest.mark.parametrize(
-    ("mask_bits", "min_shared", "n"), [(63, 2, 5), (4, 2, 5), (1, 2, 2), (10, 3, 1), (10, 1, 5)]
+    ("prolific", "head_size", "min_shared", "n"),
+    [(128, 32, 2, 5), (1, 90, 2, 5), (10, 3, 2, 5), (1, 1, 2, 2), (5, 6, 3, 1)],
 )
 def test_co_reviewed_products_are_exact_however_prolific_the_reviewers(
-    strained, mask_bits, min_shared, n
+    strained, prolific, head_size, min_shared, n
 ):
-    links = skewed_links(seed=mask_bits)
+    links = skewed_links(seed=head_size)
     buyers = defaultdict(set)
     for reviewer, product in links:
         buyers[product].add(reviewer)
@@ -49,7 +50,7 @@ def test_co_reviewed_products_are_exact_however_prolific_the_reviewers(
             for place, other in enumerate(best, 1)
             if shared[other] >= min_shared
         ]
-    found = co_reviewed_products(reviews_of(strained, links), n, min_shared, mask_bits)
+    found = co_reviewed_products(reviews_of(strained, links), n, min_shared, prolific, head_size)
     assert_rows(found, expected)
 
 
@@ -62,6 +63,17 @@ def test_a_reviewer_of_everything_costs_no_more_than_their_reviews(spark):
     assert_rows(partners, [(2, 5 * size)])
 
 
+def test_hundreds_of_prolific_reviewers_cost_no_more_than_their_reviews(spark):
+    size = 300_000
+    reviews = spark.range(size).selectExpr(
+        "'a' AS category",
+        "explode(array(concat('u', id % 100), concat('v', id div 100 % 100))) AS reviewerID",
+        "string(id) AS asin",
+    )
+    partners = co_reviewed_products(reviews, n=1).groupBy("shared_reviewers").count()
+    assert_rows(partners, [(2, size)])
+
+
 def test_the_core_unravels_along_a_long_chain(strained):
     square = [(reviewer, product) for reviewer in ("u", "v") for product in ("p0", "q")]
     chain = [(f"c{n}", f"p{n + step}") for n in range(12) for step in (0, 1)]

@@ -108,7 +108,7 @@ def test_edits_take_back_what_the_earlier_version_scored(spark, folder, land, cr
 
 def test_messages_past_the_grace_period_are_set_aside_once(spark, folder, land, crash_before):
     just_in_time = message(2, overall=1, received_at=NEW_YEAR + 48 * HOUR)
-    just_late = message(3, received_at=NEW_YEAR + 48 * HOUR + INSTANT)
+    just_late = message(3, reviewText="kept whole", received_at=NEW_YEAR + 48 * HOUR + INSTANT)
     early = message(1, overall=4, received_at=NEW_YEAR - HOUR)
     DailyVolume(spark, folder).run(land(early, just_in_time))
     feed = land(early, just_in_time, just_late, just_late)
@@ -117,7 +117,7 @@ def test_messages_past_the_grace_period_are_set_aside_once(spark, folder, land,
     job = DailyVolume(spark, folder)
     job.run(feed)
     assert_rows(job.result(), [("a", date(2025, 1, 1), 2, 1, 2.5)])
-    assert_rows(job.late.read().select("delivery_id"), [(3,)])
+    assert_rows(job.late.read(), rows_of(table(spark, "review_feed", [just_late])))
 
 
 def test_a_running_job_counts_late_reviewers_once_per_window(spark, folder, land):
