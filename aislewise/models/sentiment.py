@@ -1,7 +1,7 @@
 """Telling satisfied from dissatisfied customers by their words."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,9 @@ from aislewise.sources.scratch import stage
 
 # Terms are hashed into a fixed number of slots, so the model does not grow with the vocabulary.
 TERM_SLOTS = 2**16
-PASSES = 20
+PASSES = 15
+# The precision of a normal prior on each term's weight, which more reviews outweigh.
+PRIOR = 10.0
 
 
 def classify_satisfaction(
@@ -25,8 +27,8 @@ def classify_satisfaction(
 ) -> DataFrame:
     """Learn from the rated reviews written before `test_from` and score all others that have text.
 
-    `probability` comes from a logistic regression on the text alone. It is null if the training
-    reviews are not both positive and critical.
+    `probability` comes from a logistic regression on which terms the text holds. It is null unless
+    there are both positive and critical reviews to learn from.
     """
     texts = deduped.where(F.col("reviewText").isNotNull()).select(
         "review_id",
@@ -35,18 +37,15 @@ def classify_satisfaction(
         (F.col("overall").isNotNull() & written_before(test_from)).alias("trains"),
         terms().alias("terms"),
     )
-    counts = HashingTF(inputCol="terms", outputCol="counts", numFeatures=slots).transform(texts)
-    reviews = Normalizer(inputCol="counts", outputCol="features").transform(
-        stage(counts.drop("terms"))
-    )
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=slots, binary=True)
+    reviews = stage(hasher.transform(texts).drop("terms"))
     training = reviews.where("trains").withColumn("label", F.col("positive").cast("double"))
     others = reviews.where("NOT trains")
 
     size, positives = training.agg(F.count("*"), F.count_if("positive")).first()
     probability = F.lit(None).cast("double")
     if 0 < positives < size:
-        # A penalty of 1/n is a fixed prior on the weights, which more reviews outweigh.
-        learner = LogisticRegression(maxIter=passes, regParam=1 / size, standardization=False)
+        learner = LogisticRegression(maxIter=passes, regParam=PRIOR / size, standardization=False)
         others = learner.fit(training).transform(others)
         probability = F.round(vector_to_array("probability")[1], DECIMALS)
     return others.select("review_id", "category", "positive", probability.alias("probability"))
