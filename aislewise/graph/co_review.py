@@ -45,8 +45,9 @@ def co_reviewed_products(
     pairs = (
         _counted_pairs(links)
         .unionByName(_head_pairs(links, n))
-        .where(F.col("own.asin") != F.col("other.asin"))
-        .groupBy("category", F.col("own.asin").alias("asin"), F.col("other.asin").alias("other_asin"))
+        .withColumns({"asin": F.col("own.asin"), "other_asin": F.col("other.asin")})
+        .where(F.col("asin") != F.col("other_asin"))
+        .groupBy(*PRODUCT, "other_asin")
         .agg(
             (F.sum("counts") + F.max(in_heads)).alias("shared_reviewers"),
             F.max(F.col("own.audience") + F.col("other.audience")).alias("audiences"),
@@ -61,8 +62,10 @@ def co_reviewed_products(
 def _links_with_heads(
     reviews: DataFrame, min_shared: int, prolific: int, head_size: int
 ) -> DataFrame:
-    """The links that can lead to a pair: the product as `own`, and the reviewer's `place` in its
-    head, from 1, or 0 outside it."""
+    """The links that can lead to a pair.
+
+    The product is in `own`, and the reviewer's `place` in its head is 0 if they are not in it.
+    """
     links = Links(distinct_links(reviews))
     reviewers = stage(
         degrees(links.table, REVIEWER)
@@ -95,7 +98,7 @@ def _links_with_heads(
 
 
 def _counted_pairs(links: DataFrame) -> DataFrame:
-    """A row that `counts` 1 for each reviewer whom two products share outside one of their heads."""
+    """A row that `counts` 1 for each reviewer whom two products share, but not in both heads."""
     offers = links.where("place = 0").select(
         "reviewer",
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),

@@ -66,7 +66,7 @@ def _favourites(options: DataFrame, side: Side) -> DataFrame:
 
 
 class _Search:
-    """The steps of the search. Tables count their edges in `links`, their category's in `all_links`."""
+    """The steps of the search. Rows count their own `links` and their category's `all_links`."""
 
     def __init__(self, graph: Graph) -> None:
         self.graph = graph
@@ -93,7 +93,7 @@ class _Search:
         return products.select("product", "community")
 
     def _audiences(self, products: DataFrame) -> DataFrame:
-        """Move the reviewers, then count each product's links to the reviewers of each community."""
+        """Move the reviewers, then count each product's reviewers in each community."""
         sized = self.large.join(products.drop("all_links"), _volumes(products), _COMMUNITY)
         options = (
             self.graph.join(sized, PRODUCT_NUMBER, rows=self.edges)

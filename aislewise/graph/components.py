@@ -40,7 +40,7 @@ def audience_components(reviews: DataFrame) -> DataFrame:
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
-    """For each `node` joined to another by the two-column `edges`, a `group` that names its component.
+    """A `group` that names the component of each `node` joined to another by two-column `edges`.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the
     node of least hash within two steps of it, which shrinks even a long chain by a constant factor.

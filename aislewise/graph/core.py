@@ -1,13 +1,20 @@
 """The dense core of each category, where every reviewer and product has enough reviews."""
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.graph.components import connected_groups
 from aislewise.graph.links import Links, degrees
 from aislewise.operators.prepare import filter_identified
+from aislewise.operators.skew import salted_join
 from aislewise.schema import KEY, PRODUCT, REVIEWER
 from aislewise.sources.scratch import discard, stage
 
+# Most graphs settle in fewer passes. One that has not is being unravelled along chains.
+PASSES_BETWEEN_CHAIN_CUTS = 8
+
 
 def dense_core(deduped: DataFrame, k: int = 5) -> DataFrame:
     """The largest set of reviews in which each reviewer and product of a category has `k` or more.
@@ -16,16 +23,47 @@ def dense_core(deduped: DataFrame, k: int = 5) -> DataFrame:
     many passes that takes. Each pass works on what the last one left.
     """
     links = Links(filter_identified(deduped).select("review_id", *KEY))
-    core, size, size_before = links.table, links.table.count(), None
-    while size != size_before:
-        peeled = core
+    core, size = links.table, links.table.count()
+    for passes in count(1):
+        peeled = core if passes % PASSES_BETWEEN_CHAIN_CUTS else _cut_chains(links, core, k)
         for side in (REVIEWER, PRODUCT):
             weak = degrees(peeled, side).where(F.col("degree") < k)
             peeled = links.join(weak, side, "left_anti", rows=peeled)
         peeled = stage(peeled)
         discard(core)
         core, size, size_before = peeled, peeled.count(), size
+        if size == size_before:
+            return _with_counts(links, core)
+
 
+def _with_counts(links: Links, core: DataFrame) -> DataFrame:
     counted = links.join(degrees(core, REVIEWER, "reviewer_reviews"), REVIEWER, rows=core)
     counted = links.join(degrees(core, PRODUCT, "product_reviews"), PRODUCT, rows=counted)
     return counted.select("review_id", *KEY, "reviewer_reviews", "product_reviews")
+
+
+def _cut_chains(links: Links, core: DataFrame, k: int) -> DataFrame:
+    """Remove at once the chains that peeling would take one link at a time.
+
+    A member with exactly `k` reviews falls as soon as any neighbour does. So a connected group of
+    members with no review to spare falls whole if one of them is already below `k`.
+    """
+
+    def member(column: str) -> Column:
+        return F.struct("category", F.lit(column).alias("side"), F.col(column).alias("name"))
+
+    counts = ("reviewer_reviews", "product_reviews")
+    taut = stage(
+        _with_counts(links, core)
+        .where(F.greatest(*counts) <= k)
+        .select(
+            "review_id",
+            member("reviewerID").alias("node"),
+            member("asin").alias("other"),
+            (F.least(*counts) < k).alias("broken"),
+        )
+    )
+    grouped = stage(taut.join(connected_groups(taut.select("node", "other")), "node"))
+    doomed = grouped.where("broken").select("group").distinct()
+    fallen = salted_join(grouped, doomed, ["group"], "left_semi")
+    return core.join(fallen, "review_id", "left_anti")

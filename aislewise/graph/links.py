@@ -62,8 +62,8 @@ class Graph(Links):
         named = Links(links, [reviewer_key, PRODUCT])
 
         def members(key: Side, number: Side) -> DataFrame:
-            numbered = degrees(named.table, key).withColumn(*number, F.monotonically_increasing_id())
-            return stage(numbered)
+            counted = degrees(named.table, key)
+            return stage(counted.withColumn(*number, F.monotonically_increasing_id()))
 
         self.reviewers, self.products = side_by_side(
             links.sparkSession,

@@ -8,7 +8,7 @@ from aislewise.operators.audit import has_possible_votes, lacks_key
 from aislewise.operators.dedupe import dedupe_reviews
 from aislewise.schema import REVIEW_SCHEMA
 from aislewise.sources.json_lines import Locations, parse_lines, read_lines
-from aislewise.sources.scratch import discard, stage
+from aislewise.sources.scratch import staged
 from aislewise.sources.versioned import CategoryTable
 
 
@@ -32,29 +32,26 @@ class ReviewLoader:
         self.quarantine = CategoryTable(spark, f"{folder}/quarantine")
 
     def load(self, locations: Locations) -> None:
-        """Replace these categories by the content of their files; other categories stay as they are.
+        """Replace these categories by the content of their files; the others stay as they are.
 
         Of valid copies the least by rating, votes and text is loaded. Repeats are then found by
         line id, so a review repeated very often is never gathered in one task.
         """
-        parsed = parse_lines(read_lines(self.spark, locations))
-        lines = stage(
-            parsed.withColumns({"fault": _fault(), "line_id": F.monotonically_increasing_id()})
+        categories = list(locations)
+        judged = parse_lines(read_lines(self.spark, locations)).withColumns(
+            {"fault": _fault(), "line_id": F.monotonically_increasing_id()}
         )
-        valid = lines.where(F.col("fault").isNull())
-        kept = dedupe_reviews(valid, order_by=["overall", "helpful", "reviewText", "line_id"])
-        version = self.reviews.next_version()
-        self.reviews.replace_categories(
-            version, list(locations), kept.select("category", *REVIEW_SCHEMA.names, "line_id")
-        )
-        others = lines.join(self.reviews.step(version), "line_id", "left_anti")
-        status = F.coalesce("fault", F.lit("repeat")).alias("status")
-        self.quarantine.replace_categories(
-            self.quarantine.next_version(),
-            list(locations),
-            others.select("category", status, "line"),
-        )
-        discard(lines)
+        with staged(judged) as lines:
+            valid = lines.where(F.col("fault").isNull())
+            kept = dedupe_reviews(valid, order_by=["overall", "helpful", "reviewText", "line_id"])
+            version = self.reviews.next_version()
+            self.reviews.replace_categories(
+                version, categories, kept.select("category", *REVIEW_SCHEMA.names, "line_id")
+            )
+            others = lines.join(self.reviews.step(version), "line_id", "left_anti").select(
+                "category", F.coalesce("fault", F.lit("repeat")).alias("status"), "line"
+            )
+            self.quarantine.replace_categories(self.quarantine.next_version(), categories, others)
 
     def summary(self) -> DataFrame:
         """The stored lines of each category by status, with the mean rating of the loaded ones."""

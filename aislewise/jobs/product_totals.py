@@ -22,7 +22,8 @@ class ProductTotals:
 
     def add_feed(self, batch: DataFrame) -> None:
         """Count a batch of feed messages; the latest version of a review supersedes the others."""
-        self._apply(batch, from_feed=True, time=F.col("unixReviewTime"), number=F.col("delivery_id"))
+        written, delivered = F.col("unixReviewTime"), F.col("delivery_id")
+        self._apply(batch, from_feed=True, time=written, number=delivered)
 
     def read(self) -> DataFrame:
         """The current totals."""

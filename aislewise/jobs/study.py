@@ -1,7 +1,7 @@
 """The whole analysis, from each category's JSON review files to the category to enter.
 
 The files are parsed once and shuffled once. Only the text of well-voted reviews goes through that
-shuffle, and none is cached: all figures come from two narrow working tables.
+shuffle, and none is kept: all figures come from two narrow working tables.
 """
 
 import logging
@@ -19,12 +19,11 @@ from aislewise.operators import metrics
 from aislewise.operators.audit import repeat_figures
 from aislewise.operators.dedupe import collapse_repeats
 from aislewise.operators.features import measure_reviews
-from aislewise.operators.prepare import filter_by_votes
 from aislewise.operators.scorecard import headline_figures, with_recommendation
 from aislewise.schema import KEY
 from aislewise.sources.json_lines import Locations, read_reviews
 from aislewise.sources.named import WorkingTables
-from aislewise.sources.scratch import store
+from aislewise.sources.scratch import staged, store
 
 logger = logging.getLogger(__name__)
 
@@ -90,14 +89,13 @@ def _analysis(spark: SparkSession, locations: Locations, more_than: int) -> Iter
     raw = read_reviews(spark, locations).select(
         *KEY, "overall", "helpful", if_voted("reviewText", more_than).alias("reviewText")
     )
-    with WorkingTables(spark) as tables:
-        measured = measure_reviews(collapse_repeats(raw), more_than)
-        reviews = tables.keep(measured.drop("asin", "reviewText"), "study_reviews")
-        voted = filter_by_votes(reviews, more_than)
-        features = tables.keep(
-            voted.select("category", "overall", "helpfulness", "word_count"), "study_features"
-        )
-        missing_votes = F.count_if(F.col("helpful").isNull()).alias("missing_votes")
+    measures = ["category", "overall", "helpfulness", "word_count"]
+    measured = measure_reviews(collapse_repeats(raw), more_than).select(
+        *measures, "reviewerID", "voted", "copies", F.col("helpful").isNull().alias("no_pair")
+    )
+    with staged(measured) as reviews, WorkingTables(spark) as tables:
+        features = tables.keep(reviews.where("voted").select(*measures), "study_features")
+        missing_votes = F.count_if("no_pair").alias("missing_votes")
         yield Study(
             comparison=with_recommendation(headline_figures(reviews)),
             audit=reviews.groupBy("category").agg(*repeat_figures(), missing_votes),

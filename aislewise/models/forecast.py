@@ -43,7 +43,8 @@ def forecast_review_volume(
         .withColumn("trend", F.greatest(mean(count) + slope * centred, F.lit(0.0)))
         .withColumn("forecast_count", F.round(F.col("trend") * observed / expected, DECIMALS))
         .where(time >= 0)
-        .select("category", month_start(time + year * 12).alias("month_start"), count, "forecast_count")
+        .withColumn("month_start", month_start(time + year * 12))
+        .select("category", "month_start", "actual_count", "forecast_count")
     )
 
 

@@ -67,7 +67,7 @@ def fit_offsets(rated: DataFrame, iterations: int, damping: float = DAMPING) ->
 def leniency_adjusted_ratings(
     deduped: DataFrame, iterations: int = 10, damping: float = DAMPING
 ) -> DataFrame:
-    """Each product's rating after allowing for harsh and lenient reviewers and for thin evidence."""
+    """Each product's rating, allowing for harsh and lenient reviewers and for thin evidence."""
     offsets = fit_offsets(_properly_rated(deduped), iterations, damping)
     adjusted = (F.lit(offsets.mean) + F.col("offset")).alias("adjusted_rating")
     return offsets.products.select(*PRODUCT, "review_count", "avg_rating", adjusted)

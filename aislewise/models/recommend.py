@@ -29,13 +29,13 @@ def recommend_products(
     deduped: DataFrame, n: int = 10, min_reviews: int = REGULAR_REVIEWS
 ) -> DataFrame:
     """`n` products for each regular reviewer, learnt without their latest review."""
-    purchases = filter_identified(deduped).select("review_id", "reviewerID", "asin", "unixReviewTime")
-    training, held_out = hold_out_latest(purchases, min_reviews)
+    purchases = deduped.select("review_id", "reviewerID", "asin", "unixReviewTime")
+    training, held_out = hold_out_latest(filter_identified(purchases), min_reviews)
     return recommend_for(training, held_out.select("reviewerID"), n)
 
 
 def recommend_for(purchases: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
-    """The `n` best products that each of the customers has not bought; fewer only if none are left."""
+    """The `n` best products that each customer has not bought; fewer only if none are left."""
     history = with_row_index(purchases, ["unixReviewTime", "review_id"], by=["reviewerID"])
     history = stage(history.select("reviewerID", "asin", "row_index"))
     owned = salted_join(history, customers, ["reviewerID"], "left_semi")

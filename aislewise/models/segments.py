@@ -42,9 +42,9 @@ def reviewer_segments(reviews: DataFrame, segments: int = 5, seed: int = SAMPLE_
     points = reviewers.withColumn("features", array_to_vector(F.array(*standardised)))
     # The seed picks the first centres by position, so the layout must depend on the data alone.
     laid_out = points.repartition(ceil(people / POINTS_PER_TASK), "reviewerID")
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(
-        laid_out.sortWithinPartitions("reviewerID")
-    )
+    # The block solver can fail when there are fewer distinct points than segments.
+    learner = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row")
+    model = learner.fit(laid_out.sortWithinPartitions("reviewerID"))
     sizes = model.summary.clusterSizes
     largest_first = sorted(range(len(sizes)), key=lambda cluster: -sizes[cluster])
     segment = F.array_position(F.lit(largest_first), F.col("prediction")) - 1

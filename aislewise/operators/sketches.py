@@ -19,7 +19,7 @@ PERCENTS = (25, 50, 75, 90, 99)
 
 
 def _known_reviewers(reviews: DataFrame) -> DataFrame:
-    # The sketches ignore empty strings, which are keys like any other here; hashes have no such gap.
+    # Sketches ignore the empty string, which is a key like any other here, so they get hashes.
     known = reviews.where(F.col("reviewerID").isNotNull())
     return known.withColumn("reviewer", F.xxhash64("reviewerID"))
 

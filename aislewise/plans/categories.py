@@ -116,7 +116,7 @@ FROM features WHERE bucket IS NOT NULL GROUP BY category, bucket"""
 
 
 def helpfulness_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Helpfulness by category, rating and length with every subtotal, to tell their effects apart."""
+    """Helpfulness by category, rating and length with subtotals, to tell their effects apart."""
     return metrics.helpfulness_cube(inputs.features(spark, data_dir))
 
 

@@ -95,7 +95,7 @@ FROM ranked GROUP BY category"""
 
 
 def helpfulness_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Helpfulness fitted on rating and length, to see whether length matters once rating is known."""
+    """Helpfulness fitted on rating and length, to see whether length matters by itself."""
     return statistics.helpfulness_regression(inputs.features(spark, data_dir))
 
 
@@ -111,7 +111,8 @@ HELPFULNESS_REGRESSION_SQL = f"""WITH {sql.ARCHIVE}, points AS (
         THEN sum(helpfulness * extra_words) / sum(extra_words ** 2) END AS words_slope
     FROM points GROUP BY category
 ), remainders AS (
-    SELECT *, helpfulness - words_slope * word_count AS rest FROM points JOIN slopes USING (category)
+    SELECT *, helpfulness - words_slope * word_count AS rest
+    FROM points JOIN slopes USING (category)
 )
 SELECT category, count(*) AS review_count, regr_intercept(rest, overall) AS intercept,
     regr_slope(rest, overall) AS rating_slope, words_slope,

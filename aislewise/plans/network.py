@@ -12,7 +12,7 @@ _LINKS = """links AS (
 
 
 def five_core_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dense core of each category, where every reviewer and product has five reviews or more."""
+    """Each category's dense core, where every reviewer and product has five reviews or more."""
     return core.dense_core(inputs.kept(spark, data_dir), k=5)
 
 

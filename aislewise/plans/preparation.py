@@ -156,7 +156,7 @@ QUALIFY row_number() OVER (PARTITION BY k.review_id ORDER BY read_at DESC, readi
 
 
 def attach_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the word counts of well-voted reviews as `word_counts` and set them beside all reviews."""
+    """Keep the well-voted reviews' lengths as `word_counts` and set them beside all reviews."""
     counts = inputs.features(spark, data_dir).select(*KEY, "word_count")
     attached = joins.attach_word_counts(
         inputs.kept(spark, data_dir), named.materialize(counts, "word_counts")
@@ -171,7 +171,7 @@ FROM kept"""
 
 
 def sample_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeatable samples of a thousandth and a tenth of the archive, the first within the second."""
+    """Repeatable samples of a thousandth and a tenth of the archive, one within the other."""
     reviews = inputs.archive(spark, data_dir).select("review_id", *KEY, "overall")
     return prepare.nested_samples(reviews, working_tables.TRIAL_PER_MILLE, "review_id")
 

@@ -37,7 +37,7 @@ QUALIFY row_number() OVER (review ORDER BY unixReviewTime DESC NULLS LAST, from_
 
 
 def refresh_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's totals per product, stored and then refreshed from three batches of the feed."""
+    """The archive's totals per product, stored and then refreshed from the feed in batches."""
     totals = ProductTotals(spark, new_folder(spark, "totals"))
     totals.add_archive(inputs.archive(spark, data_dir))
     for batch in split_batches(load_table(spark, data_dir, "review_feed"), "received_at", 3):

@@ -5,6 +5,8 @@ Only folders handed out by this module, in this process, are ever removed.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -45,17 +47,27 @@ def store(df: DataFrame, address: str) -> DataFrame:
 def stage(df: DataFrame) -> DataFrame:
     """Compute the rows now, once, into a new folder, and read them from there."""
     folder = new_folder(df.sparkSession, "stage")
-    staged = store(df, folder)
-    _staged_in[staged] = folder
-    return staged
+    table = store(df, folder)
+    _staged_in[table] = folder
+    return table
 
 
-def discard(*staged: DataFrame) -> None:
+def discard(*tables: DataFrame) -> None:
     """Remove the files of tables returned by `stage` that nothing will read again."""
-    for table in staged:
+    for table in tables:
         _remove(table.sparkSession, _staged_in.pop(table))
 
 
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """`stage` the rows for the length of a `with` block."""
+    table = stage(df)
+    try:
+        yield table
+    finally:
+        discard(table)
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Remove every working folder made by this process. Call it once all results are saved."""
     for folder in list(_own_folders):

@@ -10,7 +10,7 @@ from aislewise.concurrency import side_by_side
 from aislewise.functions.text import is_blank
 from aislewise.schema import KEY, REVIEW_SCHEMA
 from aislewise.sources.json_lines import parse_lines
-from aislewise.sources.scratch import discard, stage
+from aislewise.sources.scratch import staged
 from aislewise.sources.versioned import TotalsTable, VersionedTable
 from aislewise.streaming.runtime import StreamJob, first_seen
 
@@ -24,7 +24,7 @@ _INTAKE_COUNTS = {
 
 
 class FileIntake(StreamJob):
-    """Stores the reviews of JSON-lines files as they land, and keeps volume and market size current.
+    """Stores review files as they land, and keeps volume and market size current.
 
     Parsed lines are appended to `reviews` and malformed ones to `quarantine`. Only the keys seen so
     far are held as state.
@@ -57,17 +57,17 @@ class FileIntake(StreamJob):
         return self._launch(stream, self._store, [self.reviews, self.quarantine, self._counts])
 
     def _store(self, number: int, batch: DataFrame) -> None:
-        rows, kind = stage(batch), F.col("kind")
-        reviews = rows.where(kind == "parsed").select("category", *REVIEW_SCHEMA.names)
-        malformed = rows.where(kind == "malformed").select("category", "line")
+        kind = F.col("kind")
         counts = [F.count_if(kind.isin(of)).alias(name) for name, of in _INTAKE_COUNTS.items()]
-        side_by_side(
-            self.spark,
-            partial(self.reviews.append, number, reviews),
-            partial(self.quarantine.append, number, malformed),
-            partial(self._counts.merge, number, rows.groupBy("category").agg(*counts)),
-        )
-        discard(rows)
+        with staged(batch) as rows:
+            reviews = rows.where(kind == "parsed").select("category", *REVIEW_SCHEMA.names)
+            malformed = rows.where(kind == "malformed").select("category", "line")
+            side_by_side(
+                self.spark,
+                partial(self.reviews.append, number, reviews),
+                partial(self.quarantine.append, number, malformed),
+                partial(self._counts.merge, number, rows.groupBy("category").agg(*counts)),
+            )
 
     def result(self) -> DataFrame:
         """Per category: non-blank lines, malformed lines, distinct reviews, distinct reviewers."""

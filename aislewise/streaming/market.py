@@ -14,7 +14,7 @@ from aislewise.operators.dedupe import top_per_key
 from aislewise.operators.features import measure_reviews
 from aislewise.operators.prepare import filter_identified
 from aislewise.schema import KEY, REVIEWER
-from aislewise.sources.scratch import discard, stage
+from aislewise.sources.scratch import staged
 from aislewise.sources.versioned import KeyedTable, TotalsTable, VersionedTable
 from aislewise.streaming.runtime import StreamJob, first_seen
 
@@ -104,24 +104,23 @@ class DailyVolume(StreamJob):
         return self._launch(stream, self._store, [self.late, self._days])
 
     def _store(self, number: int, batch: DataFrame) -> None:
-        messages = stage(batch)
         late = F.col("if_late").isNotNull()
         rating = F.when(~late, F.col("overall"))
-        days = messages.groupBy("category", utc_date().alias("review_date")).agg(
-            F.count_if(~late).alias("on_time_count"),
-            F.count_if(late).alias("late_count"),
-            F.sum(rating).alias("rating_sum"),
-            F.count(rating).alias("ratings"),
-        )
-        side_by_side(
-            self.spark,
-            partial(self.late.append, number, messages.where(late).select("if_late.*")),
-            partial(self._days.merge, number, days),
-        )
-        discard(messages)
+        with staged(batch) as messages:
+            days = messages.groupBy("category", utc_date().alias("review_date")).agg(
+                F.count_if(~late).alias("on_time_count"),
+                F.count_if(late).alias("late_count"),
+                F.sum(rating).alias("rating_sum"),
+                F.count(rating).alias("ratings"),
+            )
+            side_by_side(
+                self.spark,
+                partial(self.late.append, number, messages.where(late).select("if_late.*")),
+                partial(self._days.merge, number, days),
+            )
 
     def result(self) -> DataFrame:
-        """On-time and late messages of each day, open days included, and the on-time mean rating."""
+        """On-time and late messages of each day, open days too, and the on-time mean rating."""
         days = self._days.read().withColumn("avg_rating", F.try_divide("rating_sum", "ratings"))
         return days.drop("rating_sum", "ratings")
 

@@ -104,12 +104,12 @@ class EarlyVotes(StreamJob):
                 "salt": F.pmod(F.hash("reading_id"), F.lit(self.salts)),
             }
         )
-        received = F.col("received_at")
-        early = F.col("read_at").between(received, received + F.expr(f"INTERVAL {self.hours} HOURS"))
-        matches = (
-            messages.join(votes, [*KEY, "period", "salt"])
-            .where(early)
-            .select("delivery_id", "reading_id", "category", "overall", "total_votes", "helpfulness")
+        deadline = F.col("received_at") + F.expr(f"INTERVAL {self.hours} HOURS")
+        early = messages.join(votes, [*KEY, "period", "salt"]).where(
+            F.col("read_at").between(F.col("received_at"), deadline)
+        )
+        matches = early.select(
+            "delivery_id", "reading_id", "category", "overall", "total_votes", "helpfulness"
         )
         return self._launch(matches, self._matches.append, [self._matches], mode="append")
 

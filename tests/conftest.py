@@ -28,7 +28,7 @@ def spark() -> Iterator[SparkSession]:
 def strained(spark: SparkSession) -> SparkSession:
     """A session that treats small tables as large ones, far from UTC.
 
-    Nothing is broadcast unasked, shuffles keep all their partitions, and a key of a few rows is hot.
+    Nothing is broadcast unasked, shuffles keep their partitions, and a key of a few rows is hot.
     """
     session = spark.newSession()
     settings = {

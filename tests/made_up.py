@@ -125,7 +125,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
                 [random.choice(_TIMES), seconds(2022), seconds(2020) + random.randrange(1800) * DAY]
             ),
         )
-        return drawn | random.choice([{}] * 9 + [{"category": "a", "reviewerID": None, "asin": None}])
+        keyless = {"category": "a", "reviewerID": None, "asin": None}
+        return drawn | random.choice([{}] * 9 + [keyless])
 
     def moment() -> datetime:
         hours = random.choice([0, 1, 48, 120, 168, 169, 288, 700])
@@ -158,7 +159,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         record = any_review()
         category = record.pop("category")
         fields = random.sample(sorted(record), random.choice([len(record)] * 3 + [4]))
-        line = json.dumps({name: record[name] for name in fields}, ensure_ascii=random.random() < 0.5)
+        escaped = random.random() < 0.5
+        line = json.dumps({name: record[name] for name in fields}, ensure_ascii=escaped)
         cut_off = line[: random.randrange(len(line))]
         forms = [line] * 7 + [f"  {line} ", cut_off, random.choice(_BAD_LINES)]
         return {"category": category, "line": random.choice(forms)}

@@ -1,4 +1,4 @@
-"""The steps of the category analysis on fourteen made-up reviews, with results worked out by hand."""
+"""The steps of the analysis on fourteen made-up reviews, with results worked out by hand."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -195,7 +195,8 @@ def test_a_keyed_sample_ignores_partitioning_and_the_other_rows(spark):
     drawn = ids(prepare.sample_reviews(reviews, 0.1, key="review_id"))
     assert 340 < len(drawn) < 460
     fewer = reviews.where("review_id >= 1000").repartition(5)
-    assert ids(prepare.sample_reviews(fewer, 0.1, key="review_id")) == [n for n in drawn if n >= 1000]
+    drawn_again = ids(prepare.sample_reviews(fewer, 0.1, key="review_id"))
+    assert drawn_again == [number for number in drawn if number >= 1000]
 
 
 def test_an_unkeyed_sample_is_repeatable_and_without_replacement(spark):

@@ -65,7 +65,7 @@ def test_sketches_of_markets_too_large_to_hold_stay_small_and_close(spark):
 def test_estimated_percentiles_hold_nearly_the_right_position(spark, data_dir):
     statement = f"""SELECT category, overall, list_sort(list(len({sql.TOKENS})))
         FROM reviews WHERE reviewText IS NOT NULL GROUP BY ALL"""
-    groups = {(category, overall): counts for category, overall, counts in exact(data_dir, statement)}
+    groups = {row[:2]: row[2] for row in exact(data_dir, statement)}
     found = rows_of(estimates.approx_word_count_quantiles(spark, data_dir))
     assert len(found) == 5 * len(groups)
     for category, overall, percent, size, count in found:

@@ -10,7 +10,7 @@ from pyspark.ml.feature import Bucketizer, Tokenizer
 from pyspark.sql import functions as F
 
 from aislewise.functions import buckets, dates, sampling, text, votes
-from tests.compare import assert_rows, rows_of
+from tests.compare import rows_of
 from tests.made_up import frame, seconds
 
 batches = settings(max_examples=8, deadline=None, database=None, derandomize=True)

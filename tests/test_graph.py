@@ -83,6 +83,13 @@ def test_the_core_unravels_along_a_long_chain(strained):
     assert_rows(dense_core(core, k=2), expected)
 
 
+def test_a_chain_of_thousands_falls_while_a_ring_of_the_same_links_holds(spark):
+    band = [(f"b{n}", f"p{n + step}") for n in range(2_000) for step in range(5)]
+    ring = [(f"r{n}", f"q{(n + step) % 50}") for n in range(50) for step in range(5)]
+    core = dense_core(reviews_of(spark, ring + band + [("passer-by", "q0")]))
+    assert_rows(core, [(number, "a", *link, 5, 5) for number, link in enumerate(ring, 1)])
+
+
 def test_components_of_a_long_chain_a_star_and_namesakes(spark):
     names = [f"p{number:04}" for number in range(1_500)]
     Random(2).shuffle(names)

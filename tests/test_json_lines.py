@@ -82,11 +82,11 @@ def test_a_location_may_be_an_address_a_folder_a_pattern_or_compressed(spark, tm
         "address": (tmp_path / "many" / "1.json").as_uri(),
         "folder": str(tmp_path / "many"),
         "pattern": str(tmp_path / "m*" / "2.*"),
-        "packed": str(tmp_path / "packed.json.gz"),
+        "gzip": str(tmp_path / "packed.json.gz"),
     }
     assert_rows(
         read_reviews(spark, locations).select("category", "asin"),
-        [("address", "p1"), ("folder", "p1"), ("folder", "p2"), ("pattern", "p2"), ("packed", "p3")],
+        [("address", "p1"), ("folder", "p1"), ("folder", "p2"), ("pattern", "p2"), ("gzip", "p3")],
     )
 
 

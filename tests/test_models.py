@@ -98,7 +98,8 @@ def test_satisfaction_is_told_from_words_alone(spark, medium_dir):
             "reviewText": F.translate("reviewText", letters, letters.upper()),
         }
     )
-    assert by_id(classify_satisfaction(altered.repartition(3))).probability.equals(found.probability)
+    again = by_id(classify_satisfaction(altered.repartition(3)))
+    assert again.probability.equals(found.probability)
 
 
 def test_satisfaction_needs_both_classes_to_learn_from(spark):
@@ -180,10 +181,12 @@ def test_segments_are_tight_ordered_by_size_and_repeatable(spark, medium_dir):
     assert_rows(reviewer_segments(reviews.repartition(3)), rows_of(segments))
 
 
-def test_identical_reviewers_form_one_segment(spark):
-    rows = [review(f"u{number}", "p", 4.1) for number in range(7)]
+@pytest.mark.parametrize("ratings", [[4.1], [4.1] * 7, [4.1, 4.1, 1.0]])
+def test_fewer_kinds_of_reviewer_than_segments(spark, ratings):
+    rows = [review(f"u{number}", "p", stars) for number, stars in enumerate(ratings)]
     reviews = table(spark, "reviews", rows).withColumn("text_length", F.length("reviewText"))
-    assert_rows(reviewer_segments(reviews), [(f"u{n}", 1, 4.1, 0.0, 0) for n in range(7)])
+    expected = [(f"u{n}", 1, stars, 0.0, int(stars == 1)) for n, stars in enumerate(ratings)]
+    assert_rows(reviewer_segments(reviews), expected)
 
 
 def test_topics_recover_planted_themes_and_skip_stock_phrases(spark):
@@ -197,7 +200,7 @@ def test_topics_recover_planted_themes_and_skip_stock_phrases(spark):
     for number in range(400):
         stars = [5, 1][number % 2]
         text = f"Honestly, arrived quickly. The {' and '.join(random.sample(themes[stars], 4))}!"
-        rows.append(review(f"u{number}", f"p{number % 20}", stars, reviewText=text, helpful=[0, 11]))
+        rows.append(review("u", f"p{number % 20}", stars, reviewText=text, helpful=[0, 11]))
 
     found = review_topics(table(spark, "reviews", rows), topics=2)
     terms = F.array_sort(F.split("top_terms", " "))

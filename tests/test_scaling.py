@@ -46,7 +46,8 @@ def test_row_index_equals_a_window(skewed, by):
 
 
 def test_previous_row_equals_a_window(skewed):
-    expected = F.lag(F.struct("id", "amount")).over(Window.partitionBy("name").orderBy("time", "id"))
+    history = Window.partitionBy("name").orderBy("time", "id")
+    expected = F.lag(F.struct("id", "amount")).over(history)
     found = ordering.with_previous(skewed, ["name"], ["time", "id"], ["id", "amount"])
     assert_rows(found, rows_of(skewed.withColumn("previous", expected)))
 
