@@ -1,19 +1,40 @@
-"""The command line: run the study, load or watch review files, or run a ready-made query."""
+"""The command line: the study, the stored and streaming jobs, and the ready-made queries."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.functions.votes import VOTE_THRESHOLD
 from aislewise.jobs.load import ReviewLoader
+from aislewise.jobs.product_totals import ProductTotals
 from aislewise.jobs.study import run_report, run_study
+from aislewise.jobs.upsert import ReviewStore
+from aislewise.plans import inputs
 from aislewise.plans.index import QUERIES
 from aislewise.session import get_session
 from aislewise.sources.json_lines import watch_lines
 from aislewise.sources.scratch import clear_scratch, store
-from aislewise.streaming.intake import FileIntake
+from aislewise.sources.tables import load_table, watch_table
+from aislewise.streaming.intake import FileIntake, FirstReviews
+from aislewise.streaming.market import DailyVolume, LiveScorecard, NewReviewers, TrendingProducts
+from aislewise.streaming.sessions import ReviewerSessions
+from aislewise.streaming.votes import EarlyVotes, VoteThreshold
+
+# The jobs that `follow` can run, each with the tables that it reads as streams.
+STREAM_JOBS = {
+    "first-reviews": (FirstReviews, ["review_feed"]),
+    "scorecard": (LiveScorecard, ["review_feed"]),
+    "daily-volume": (DailyVolume, ["review_feed"]),
+    "trending": (TrendingProducts, ["review_feed"]),
+    "new-reviewers": (NewReviewers, ["review_feed"]),
+    "sessions": (ReviewerSessions, ["review_feed"]),
+    "vote-threshold": (VoteThreshold, ["vote_readings"]),
+    "early-votes": (EarlyVotes, ["review_feed", "vote_readings"]),
+}
+
+Action = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -40,6 +61,33 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Bring a streaming job up to date with the files added to the feed or the vote readings."""
+    kind, tables = STREAM_JOBS[options.job]
+    fixed = {"archive": inputs.archive(spark, options.data_dir)} if kind is NewReviewers else {}
+    job = kind(spark, options.output, interval=options.every, **fixed)
+    job.run(*[watch_table(spark, options.data_dir, table) for table in tables])
+    return job.result()
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge the feed into the stored reviews, which the first run builds from the archive."""
+    reviews = ReviewStore(spark, options.output)
+    if not reviews.exists():
+        reviews.create(inputs.kept(spark, options.data_dir))
+    reviews.merge(load_table(spark, options.data_dir, "review_feed"))
+    return reviews.read().groupBy("category", "action").count().orderBy("category", "action")
+
+
+def _totals(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Apply the feed to the stored product totals, which the first run builds from the archive."""
+    totals = ProductTotals(spark, options.output)
+    if not totals.exists():
+        totals.add_archive(inputs.archive(spark, options.data_dir))
+    totals.add_feed(load_table(spark, options.data_dir, "review_feed"))
+    return totals.read()
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query over a folder of tables."""
     result = QUERIES[options.name].run(spark, options.data_dir)
@@ -58,22 +106,28 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
 
-    def command(name: str, action) -> argparse.ArgumentParser:
+    def command(name: str, action: Action) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         subparser.add_argument("--show", type=int, default=40, metavar="N", help="rows to print")
         subparser.set_defaults(action=action)
         return subparser
 
-    query = command("query", _query)
-    query.add_argument("name", choices=QUERIES, metavar="NAME", help="see `aislewise list`")
-    query.add_argument("data_dir", metavar="DATA_DIR", help="the folder that holds the tables")
-    query.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
-
     study, report = command("study", _study), command("report", _report)
     load, watch = command("load", _load), command("watch", _watch)
+    merge, totals = command("merge", _merge), command("totals", _totals)
+    follow, query = command("follow", _follow), command("query", _query)
+
+    follow.add_argument("job", choices=STREAM_JOBS)
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="see `aislewise list`")
+    query.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
     for subparser in (study, report, load, watch):
         subparser.add_argument("locations", nargs="+", type=_location, metavar="CATEGORY=ADDRESS")
+    for subparser in (merge, totals, follow, query):
+        subparser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of the tables")
+    for subparser in (study, report, load, watch, merge, totals, follow):
         subparser.add_argument("--output", required=True, help="the folder to write to")
+    for subparser in (watch, follow):
+        subparser.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "1 minute"')
     for subparser in (study, report):
         subparser.add_argument(
             "--more-than",
@@ -82,7 +136,6 @@ def _parser() -> argparse.ArgumentParser:
             metavar="VOTES",
             help="reviews with more votes than this are well voted (default: %(default)s)",
         )
-    watch.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. every "1 minute"')
     return parser
 
 

@@ -15,6 +15,10 @@ class ProductTotals:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._running = RunningTotals(spark, folder, key=KEY, by=PRODUCT)
 
+    def exists(self) -> bool:
+        """Whether anything has been counted yet."""
+        return self._running.ledger.next_version() > 0
+
     def add_archive(self, reviews: DataFrame) -> None:
         """Count raw archived reviews: the copy collected first, and only until the feed has one."""
         earliest_first = F.bitwise_not("review_id")

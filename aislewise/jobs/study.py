@@ -21,6 +21,7 @@ from aislewise.operators.dedupe import collapse_repeats
 from aislewise.operators.features import measure_reviews
 from aislewise.operators.scorecard import headline_figures, with_recommendation
 from aislewise.schema import KEY
+from aislewise.sources.files import count_files
 from aislewise.sources.json_lines import Locations, read_reviews
 from aislewise.sources.named import WorkingTables
 from aislewise.sources.scratch import staged, store
@@ -56,7 +57,8 @@ _REPORT_METRICS = {
 def run_study(
     spark: SparkSession, locations: Locations, output: str, more_than: int = VOTE_THRESHOLD
 ) -> Study:
-    """Analyse any number of categories and write each table of the `Study` under `output`."""
+    """Analyse any number of categories and write each table of the `Study` to a new folder."""
+    _require_empty(spark, output)
     with _analysis(spark, locations, more_than) as study:
         writes = [partial(store, df, f"{output}/{name}") for name, df in study._asdict().items()]
         saved = Study(*side_by_side(spark, *writes))
@@ -71,6 +73,7 @@ def run_report(
 
     Writes the table to `<output>/report` and the audit of the input to `<output>/audit`.
     """
+    _require_empty(spark, output)
     with _analysis(spark, locations, more_than) as study:
         report, audit = side_by_side(
             spark,
@@ -81,6 +84,12 @@ def run_report(
     return report
 
 
+def _require_empty(spark: SparkSession, output: str) -> None:
+    """Refuse a used folder now, rather than after the files have been read."""
+    if count_files(spark, f"{output}/*"):
+        raise FileExistsError(f"{output} is not empty, and results are never overwritten")
+
+
 @contextmanager
 def _analysis(spark: SparkSession, locations: Locations, more_than: int) -> Iterator[Study]:
     """The study as lazy tables, backed by working tables that are dropped when the block ends."""

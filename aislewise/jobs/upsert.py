@@ -27,6 +27,10 @@ class ReviewStore:
         self._reviews = KeyedTable(spark, f"{folder}/reviews", KEY, compact_every)
         self._rejected = VersionedTable(spark, f"{folder}/rejected")
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self._reviews.next_version() > 0
+
     def create(self, deduped: DataFrame) -> None:
         """Start the table from an archive without repeats, unless it has been started already."""
         stored = deduped.select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aislewise.functions import ColumnOrName
 from aislewise.functions.dates import has_time
 from aislewise.functions.text import fingerprint, is_blank
-from aislewise.functions.votes import helpful_votes, is_positive, is_voted, total_votes
+from aislewise.functions.votes import helpful_votes, is_positive, is_voted, percentage, total_votes
 from aislewise.operators.dedupe import dedupe_reviews
 from aislewise.operators.prepare import filter_identified
 from aislewise.schema import CATEGORY, KEY, REVIEWER
@@ -123,3 +123,21 @@ def crossposted_reviews(reviews: DataFrame) -> DataFrame:
     return postings.where("product_count > 1").select(
         "first_review_id", *REVIEWER, "first_asin", "product_count"
     )
+
+
+def key_variant_audit(reviews: DataFrame) -> DataFrame:
+    """By how much keys that differ only in case or surrounding spaces inflate the distinct counts.
+
+    Keys compare exactly everywhere else, so "u1 " and "U1" count as two customers in the market.
+    """
+    spellings = (
+        reviews.unpivot("category", ["reviewerID", "asin"], "column_name", "key")
+        .where(F.col("key").isNotNull())
+        .distinct()
+    )
+    counts = spellings.groupBy("category", "column_name").agg(
+        F.count("*").alias("exact_count"),
+        F.count_distinct(F.lower(F.trim("key"))).alias("folded_count"),
+    )
+    surplus = F.col("exact_count") - F.col("folded_count")
+    return counts.withColumn("inflation_pct", percentage(surplus, "folded_count"))

@@ -1,13 +1,18 @@
 """The shape of each category's market: its growth, overlap, concentration and loyalty."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.functions.dates import has_time, month_number, month_start, utc_year
+from aislewise.functions.dates import has_time, month_number, month_start, utc_day, utc_year
+from aislewise.operators.dedupe import top_per_key
 from aislewise.operators.pairs import category_list, category_pairs, explode_pairs, pair_names
 from aislewise.operators.prepare import filter_identified
 from aislewise.schema import REVIEWER
 
+HORIZON_DAYS = (30, 90, 180, 365, 730)
+
 # Mean ratings closer than this are equal but for floating-point error.
 _RATING_TOLERANCE = 1e-9
 
@@ -66,6 +71,40 @@ def cohort_retention(deduped: DataFrame) -> DataFrame:
     return active.withColumn("retention", F.col("active_reviewers") / cohort_size)
 
 
+def repeat_purchase_curve(deduped: DataFrame, horizons: Sequence[int] = HORIZON_DAYS) -> DataFrame:
+    """The share of a category's customers who buy again on a later day, within each horizon.
+
+    Recent customers have had little time to return, which would count against a growing category.
+    The Kaplan-Meier estimate counts each customer only for as long as the archive follows them.
+    Its window has one row per waiting time in days.
+    """
+    dated = deduped.where(has_time() & F.col("reviewerID").isNotNull())
+    days = dated.select(*REVIEWER, utc_day().alias("day")).distinct()
+    customers = (
+        top_per_key(days, REVIEWER, ["day"], 2)
+        .groupBy(*REVIEWER)
+        .agg(F.min("day").alias("first"), F.nullif(F.max("day"), F.min("day")).alias("second"))
+    )
+    followed_until = F.coalesce("second", days.agg(F.max("day")).scalar())
+    waits = (
+        customers.withColumn("wait", followed_until - F.col("first"))
+        .groupBy("category", "wait")
+        .agg(F.count("*").alias("customers"), F.count("second").alias("returns"))
+    )
+    waiting = F.sum("customers").over(Window.partitionBy("category").orderBy(F.desc("wait")))
+    returns = F.when(F.col("wait") <= F.col("within_days"), F.col("returns")).otherwise(0)
+    return (
+        waits.withColumn("waiting", waiting)
+        .withColumn("within_days", F.explode(F.lit(list(horizons)).cast("array<bigint>")))
+        .groupBy("category", "within_days")
+        .agg(
+            F.sum("customers").alias("reviewer_count"),
+            F.sum(returns).alias("returned_count"),
+            (100 * (1 - F.product(1 - returns / F.col("waiting")))).alias("return_pct"),
+        )
+    )
+
+
 def reviewer_overlap(reviews: DataFrame) -> DataFrame:
     """The reviewers that each two categories share, and the Jaccard index of their markets.
 

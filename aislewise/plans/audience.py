@@ -45,6 +45,29 @@ SELECT *, active_reviewers / first(active_reviewers) OVER (
 FROM active"""
 
 
+def repeat_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon a category's customers buy again, allowing for those who are too new to tell."""
+    return market.repeat_purchase_curve(inputs.kept(spark, data_dir))
+
+
+REPEAT_PURCHASE_CURVE_SQL = f"""WITH {_DATED}, customers AS (
+    SELECT category, list_sort(list(DISTINCT review_date)) AS days, len(days) > 1 AS returned,
+        coalesce(days[2], max(max(review_date)) OVER ()) - days[1] AS wait
+    FROM dated GROUP BY category, reviewerID
+), waits AS (
+    SELECT category, wait, count(*) FILTER (returned) AS comebacks,
+        (SELECT count(*) FROM customers o WHERE o.category = c.category AND o.wait >= c.wait)
+            AS waiting,
+        unnest([30, 90, 180, 365, 730])::BIGINT AS within_days
+    FROM customers c GROUP BY category, wait
+)
+SELECT category, within_days, max(waiting) AS reviewer_count,
+    coalesce(sum(comebacks) FILTER (wait <= within_days), 0)::BIGINT AS returned_count,
+    100 - 100 * coalesce(product(1 - comebacks / waiting) FILTER (wait <= within_days), 1)
+        AS return_pct
+FROM waits GROUP BY category, within_days"""
+
+
 def reviewer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the markets of each two categories overlap."""
     return market.reviewer_overlap(inputs.archive(spark, data_dir))

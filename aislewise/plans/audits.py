@@ -83,3 +83,19 @@ SELECT min(review_id) AS first_review_id, category, reviewerID,
     arg_min(asin, review_id) AS first_asin, count(*) AS product_count
 FROM identified WHERE reviewText <> '' AND unixReviewTime > 0
 GROUP BY category, reviewerID, unixReviewTime, reviewText HAVING count(*) > 1"""
+
+
+def key_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much variants in case and padding inflate the counts of reviewers and products."""
+    return audit.key_variant_audit(inputs.archive(spark, data_dir))
+
+
+KEY_VARIANT_AUDIT_SQL = """WITH spellings AS (
+    SELECT category, unnest(['reviewerID', 'asin']) AS column_name,
+        unnest([reviewerID, asin]) AS spelling
+    FROM reviews
+)
+SELECT category, column_name, count(DISTINCT spelling) AS exact_count,
+    count(DISTINCT lower(trim(spelling, ' '))) AS folded_count,
+    100 * (exact_count - folded_count) / folded_count AS inflation_pct
+FROM spellings WHERE spelling IS NOT NULL GROUP BY category, column_name"""

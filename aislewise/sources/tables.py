@@ -8,3 +8,8 @@ from aislewise.schema import TABLE_SCHEMAS
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The folder `<data_dir>/<name>.parquet` as a stream of the files that are added to it."""
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

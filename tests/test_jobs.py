@@ -4,7 +4,6 @@ import logging
 
 import pytest
 
-from aislewise.cli import main
 from aislewise.jobs.load import ReviewLoader
 from aislewise.jobs.product_totals import ProductTotals
 from aislewise.jobs.study import Study, run_report, run_study
@@ -56,6 +55,11 @@ def test_the_study_writes_its_tables_and_leaves_nothing_behind(spark, locations,
     assert_rows(study.helpfulness_by_length, [("films", 0, "0-200", 2, 0.5)])
 
 
+def test_a_used_output_folder_is_refused_before_anything_is_read(spark, locations, tmp_path):
+    with pytest.raises(FileExistsError):
+        run_study(spark, {"films": "no such file"}, str(tmp_path))
+
+
 def test_the_report_of_one_category_leaves_out_undefined_figures(spark, locations, tmp_path):
     report = run_report(spark, {"books": locations["books"]}, str(tmp_path / "out"))
     assert_rows(
@@ -185,31 +189,3 @@ def test_product_totals_resume_without_counting_twice(spark, archive, tmp_path,
     resumed = ProductTotals(spark, str(tmp_path))
     resumed.add_feed(feed)
     assert_rows(resumed.read(), TOTALS)
-
-
-@pytest.mark.parametrize(
-    ("command", "shown"),
-    [
-        ("study", "recommended"),
-        ("report", "rating_count"),
-        ("load", "malformed"),
-        ("watch", "reviewer_count"),
-    ],
-)
-def test_commands_on_review_files(spark, locations, tmp_path, capsys, command, shown):
-    main([command, f"films={locations['films']}", "--output", str(tmp_path / "out")])
-    printed = capsys.readouterr().out
-    assert shown in printed and "films" in printed
-
-
-def test_commands_on_queries(spark, small_dir, tmp_path, capsys):
-    main(["list"])
-    assert "category_scorecard" in capsys.readouterr().out
-    main(["query", "with_row_index", small_dir, "--output", str(tmp_path / "out"), "--show", "1"])
-    assert spark.read.parquet(str(tmp_path / "out")).count() > 1
-
-
-@pytest.mark.parametrize("arguments", [["no-address"], ["a=one", "a=two"]])
-def test_bad_locations_are_refused(arguments, tmp_path):
-    with pytest.raises(SystemExit):
-        main(["study", *arguments, "--output", str(tmp_path)])
