@@ -30,8 +30,10 @@ def tokenize(df: DataFrame, col: ColumnOrName = "reviewText") -> DataFrame:
 
 def explode_tokens(df: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """One row per element of `tokens`, with its `position` from 1; none for an empty list."""
-    exploded = df.select(*key, F.posexplode("tokens").alias("position", "token"))
-    return exploded.withColumn("position", F.col("position").cast("bigint") + 1)
+    # Before a plain explode Spark adds a check for empty lists, which would tokenize twice more.
+    exploded = df.select(*key, F.posexplode_outer("tokens").alias("position", "token"))
+    position = F.col("position")
+    return exploded.where(position.isNotNull()).withColumn("position", position.cast("bigint") + 1)
 
 
 def word_counts(df: DataFrame, key: Sequence[str] = KEY) -> DataFrame:

@@ -28,21 +28,23 @@ def product_scorecard(measured: DataFrame) -> DataFrame:
 
 def top_products(deduped: DataFrame, n: int = 10) -> DataFrame:
     """Each category's `n` most-reviewed products and the share of its volume they cover."""
-    reviews = filter_identified(deduped)
-    products = reviews.groupBy(*PRODUCT).agg(
-        F.count("*").alias("review_count"), F.avg("overall").alias("avg_rating")
+    counts = (
+        filter_identified(deduped)
+        .groupingSets([PRODUCT, CATEGORY], *PRODUCT)
+        .agg(F.count("*").alias("review_count"), F.avg("overall").alias("avg_rating"))
     )
-    volumes = products.groupBy("category").agg(F.sum("review_count").alias("volume"))
-    top = top_per_key(products, CATEGORY, [F.desc("review_count"), "asin"], n)
-    covered = F.sum("review_count").over(Window.partitionBy("category").orderBy("position"))
-    return top.join(F.broadcast(volumes), "category").select(
+    # A category's total has no product and so takes the first place, which spares a second pass.
+    top = top_per_key(counts, CATEGORY, [F.desc("review_count"), F.asc_nulls_first("asin")], n + 1)
+    so_far = Window.partitionBy("category").orderBy("position")
+    volume = F.first("review_count").over(so_far)
+    return top.select(
         "category",
-        "position",
+        (F.col("position") - 1).alias("position"),
         "asin",
         "review_count",
-        (covered / F.col("volume")).alias("cumulative_share"),
+        ((F.sum("review_count").over(so_far) - volume) / volume).alias("cumulative_share"),
         "avg_rating",
-    )
+    ).where("position > 0")
 
 
 def most_helpful_reviews(voted: DataFrame) -> DataFrame:

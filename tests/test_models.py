@@ -19,7 +19,7 @@ from aislewise.models.sentiment import classify_satisfaction
 from aislewise.models.topics import review_topics
 from aislewise.plans import inputs, sql
 from tests.compare import assert_rows, connect, rows_of
-from tests.made_up import review, seconds, table
+from tests.made_up import review, seconds, table, words
 
 
 def by_id(df):
@@ -39,7 +39,7 @@ def split_by_hand(data_dir, condition="true"):
     with connect(data_dir) as database:
         reviews = database.sql(
             f"""WITH {sql.ARCHIVE}
-            SELECT review_id, reviewerID, asin, overall,
+            SELECT review_id, reviewerID, asin, category || '|' || asin AS item, overall,
                 count(*) OVER (PARTITION BY reviewerID) >= 5 AND row_number() OVER (
                     PARTITION BY reviewerID ORDER BY unixReviewTime DESC NULLS LAST, review_id DESC
                 ) = 1 AS held
@@ -69,6 +69,26 @@ def test_predicted_helpfulness_beats_the_mean_and_ignores_the_votes_it_predicts(
     assert again.predicted.equals(found.predicted)
 
 
+def test_a_planted_effect_of_rating_and_length_on_helpfulness_is_learnt(spark):
+    rows = [
+        review(
+            "u",
+            "p",
+            stars,
+            helpful=[int(100 * stars + 60 * np.log1p(length)), 1_000],
+            reviewText=words(length),
+            unixReviewTime=seconds(2022 + length % 2),
+        )
+        for stars in range(1, 6)
+        for length in range(1, 80)
+    ]
+    rows += [review(None, None, None), review("u", "p", 10, reviewText=words(20_000), helpful=[1])]
+    counted = table(spark, "reviews", rows).withColumn("word_count", word_count())
+    found = by_id(predict_helpfulness(counted))
+    assert len(found) == 202 and found.predicted.between(0, 1).all()
+    assert rmse(found.predicted - found.helpfulness) < 0.1 * found.helpfulness.std()
+
+
 def test_helpfulness_is_null_only_with_nothing_to_learn_from(spark):
     def predictions(*rows):
         counted = table(spark, "reviews", rows).withColumn("word_count", word_count())
@@ -102,6 +122,22 @@ def test_satisfaction_is_told_from_words_alone(spark, medium_dir):
     assert again.probability.equals(found.probability)
 
 
+def test_planted_praise_and_complaint_are_found_at_the_end_of_long_texts(spark):
+    random = Random(8)
+    rows = []
+    for number in range(300):
+        stars, verdicts = [(5, ["Superb!", "lovely"]), (3, ["DULL.", "awful"])][number % 2]
+        filler = random.choices([f"word{n}" for n in range(40)], k=random.choice([3, 2_000]))
+        text = " ".join([*filler, random.choice(verdicts)])
+        year = 2022 if number < 200 else 2023
+        rows.append(review("u", "p", stars, reviewText=text, unixReviewTime=seconds(year)))
+    rows += [review("u", "p", None, reviewText=text) for text in (None, "", "\t", "👍")]
+    found = by_id(classify_satisfaction(table(spark, "reviews", rows)))
+    scores = found.groupby("positive").probability
+    assert len(found) == 103 and found.probability.between(0, 1).all()
+    assert scores.max()[False] < 0.5 < scores.min()[True]
+
+
 def test_satisfaction_needs_both_classes_to_learn_from(spark):
     rows = [
         review("u", "p", 5, reviewText="good", unixReviewTime=1),
@@ -130,6 +166,38 @@ def test_predicted_ratings_beat_the_mean_and_ignore_the_ratings_they_predict(spa
     assert again.predicted.equals(found.predicted)
 
 
+def test_predicted_ratings_equal_fitting_the_offsets_by_hand(strained, awkward_dir):
+    training, held_out = split_by_hand(awkward_dir, "overall BETWEEN 1 AND 5")
+    mean = training.overall.mean()
+    products, people = {}, {}
+
+    def refit(side, other_side, other_offsets):
+        rest = training.overall - mean - training[other_side].map(other_offsets).fillna(0)
+        groups = rest.groupby(training[side])
+        return groups.sum() / (groups.size() + 5)
+
+    for _ in range(2):
+        products = refit("item", "reviewerID", people)
+        people = refit("reviewerID", "item", products)
+    estimate = mean + held_out["item"].map(products).fillna(0) + held_out.reviewerID.map(people)
+    found = by_id(predict_ratings(inputs.kept(strained, awkward_dir)))
+    expected = dict(zip(held_out.review_id, estimate.clip(1, 5)))
+    assert found.predicted.to_dict() == pytest.approx(expected, abs=1e-6)
+
+
+def test_recommendations_follow_a_planted_taste(spark):
+    random = Random(9)
+    rows = [review(None, "jazz0"), review("jazz fan 0", None)]
+    for taste in ("jazz", "rock", "folk"):
+        for number in range(20):
+            bought = random.sample(range(12), 6)
+            rows += [review(f"{taste} fan {number}", f"{taste}{product}") for product in bought]
+    found = rows_of(recommend_products(table(spark, "reviews", rows)))
+    # Five of a fan's twelve products are known, so the other seven, one held out, must lead.
+    assert len(found) == 600
+    assert all((fan[:4] == product[:4]) == (place <= 7) for fan, place, product in found)
+
+
 def test_recommendations_are_new_to_the_customer_and_beat_the_bestsellers(spark, medium_dir):
     training, held_out = split_by_hand(medium_dir)
     reviews = inputs.kept(spark, medium_dir)
@@ -181,6 +249,18 @@ def test_segments_are_tight_ordered_by_size_and_repeatable(spark, medium_dir):
     assert_rows(reviewer_segments(reviews.repartition(3)), rows_of(segments))
 
 
+def test_five_planted_kinds_of_customer_become_the_five_segments(spark):
+    kinds = [(1, 5, 10), (1, 1, 10), (1, 5, 5_000), (12, 5, 200), (12, 1, 200)]
+    rows = [review(None, "p"), review("0-0", "p", None)]
+    for kind, (count, stars, length) in enumerate(kinds):
+        for person in range(30 - 5 * kind):
+            text = "é" * (length + person % 3)
+            rows += [review(f"{kind}-{person}", "p", stars, reviewText=text)] * count
+    reviews = table(spark, "reviews", rows).withColumn("text_length", F.length("reviewText"))
+    sizes = reviewer_segments(reviews).groupBy(F.left("reviewerID", F.lit(1)), "segment").count()
+    assert_rows(sizes, [(str(kind), kind, 30 - 5 * kind) for kind in range(5)])
+
+
 @pytest.mark.parametrize("ratings", [[4.1], [4.1] * 7, [4.1, 4.1, 1.0]])
 def test_fewer_kinds_of_reviewer_than_segments(spark, ratings):
     rows = [review(f"u{number}", "p", stars) for number, stars in enumerate(ratings)]
