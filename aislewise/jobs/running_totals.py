@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators.dedupe import first_per_key
-from aislewise.operators.joins import join_on_key
+from aislewise.operators.joins import broadcast_if_small, join_on_key
 from aislewise.sources.versioned import KeyedTable, TotalsTable
 
 
@@ -36,7 +36,8 @@ class RunningTotals:
         if step == 0:
             accepted = latest.withColumn("change", F.col("amounts"))
         else:
-            known = join_on_key(self.ledger.read(), batch.select(*key).distinct(), key, "left_semi")
+            touched = broadcast_if_small(batch.select(*key)).distinct()
+            known = join_on_key(self.ledger.read(), touched, key, "left_semi")
             stored = known.select(*key, F.struct("rank", "amounts").alias("old"))
             change = [
                 (F.col("amounts")[name] - F.coalesce(f"old.amounts.{name}", F.lit(0))).alias(name)
@@ -47,7 +48,7 @@ class RunningTotals:
                 .where(F.col("old").isNull() | (F.col("rank") > F.col("old.rank")))
                 .select(*latest.columns, F.struct(*change).alias("change"))
             )
-        self.ledger.merge(step, accepted.withColumn("step", F.lit(step)))
+        self.ledger.merge(step, accepted)
         self.catch_up()
 
     def catch_up(self) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aislewise.concurrency import side_by_side
 from aislewise.operators.dedupe import latest_versions
+from aislewise.operators.joins import broadcast_if_small
 from aislewise.operators.prepare import filter_identified
 from aislewise.schema import KEY, STORED_REVIEW_COLUMNS
 from aislewise.sources.versioned import COMPACT_EVERY, KeyedTable, VersionedTable
@@ -33,10 +34,8 @@ class ReviewStore:
 
     def create(self, deduped: DataFrame) -> None:
         """Start the table from an archive without repeats, unless it has been started already."""
-        stored = deduped.select(
-            *STORED_REVIEW_COLUMNS, F.lit("kept").alias("action"), F.lit(0).alias("merge")
-        )
-        self._reviews.replace(0, stored)
+        stored = deduped.select(*STORED_REVIEW_COLUMNS, F.lit("kept").alias("action"))
+        self._reviews.merge(0, stored)
 
     def merge(self, feed: DataFrame) -> None:
         """Add or replace each review by its latest version in the feed, unless that is older."""
@@ -46,7 +45,7 @@ class ReviewStore:
         written = F.struct("unixReviewTime")
         stored = (
             self._reviews.read()
-            .join(identified.select(*KEY).distinct(), list(KEY), "left_semi")
+            .join(broadcast_if_small(identified.select(*KEY)).distinct(), list(KEY), "left_semi")
             .select(*KEY, written.alias("stored"))
         )
         is_new = F.col("stored").isNull()
@@ -57,7 +56,6 @@ class ReviewStore:
             .select(
                 *STORED_REVIEW_COLUMNS,
                 F.when(is_new, "inserted").otherwise("updated").alias("action"),
-                F.lit(version).alias("merge"),
             )
         )
         rejected = feed.where(F.col("reviewerID").isNull() | F.col("asin").isNull())
@@ -70,7 +68,7 @@ class ReviewStore:
     def read(self) -> DataFrame:
         """The reviews, with what the last merge did to each: 'inserted', 'updated' or 'kept'."""
         last = self._reviews.next_version() - 1
-        action = F.when(F.col("merge") == last, F.col("action")).otherwise("kept")
+        action = F.when(F.col("step") == last, F.col("action")).otherwise("kept")
         return self._reviews.read(last).select(*STORED_REVIEW_COLUMNS, action.alias("action"))
 
     def rejected(self) -> DataFrame:

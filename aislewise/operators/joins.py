@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 
 from aislewise.schema import KEY
 
+BROADCAST_BYTES_SETTING = "spark.aislewise.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 128 * 2**20
+# Roughly what a row of a few strings costs in a hash table, on top of its characters.
+_ROW_OVERHEAD_BYTES = 96
+
 
 def join_on_key(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
@@ -23,6 +28,18 @@ def join_on_key(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Measure a table of keys, and mark it for broadcast if it fits; otherwise it is shuffled.
+
+    Spark estimates a few columns from the size of whole files, text included. It would shuffle a
+    huge stored table to meet keys that could easily have been sent to it.
+    """
+    limit = int(keys.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES
+    size = keys.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(keys) if size <= limit else keys
+
+
 def with_packed_key(df: DataFrame) -> DataFrame:
     """Add the natural key as one struct, `review_key`.
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from aislewise.functions import json_values
 from aislewise.functions.text import is_blank
 from aislewise.schema import REVIEW_SCHEMA
+from aislewise.sources.tables import BATCH_BYTES
 
 Locations = Mapping[str, str]
 
@@ -26,14 +27,16 @@ def read_lines(spark: SparkSession, locations: Locations) -> DataFrame:
     return _tagged_lines(spark.read, locations)
 
 
-def watch_lines(spark: SparkSession, locations: Locations) -> DataFrame:
+def watch_lines(
+    spark: SparkSession, locations: Locations, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """`read_lines` as a stream that picks up files as they land in each category's folder.
 
     A checkpoint belongs to its set of locations: watch a further category with a job of its own.
     """
     if not locations:
         raise ValueError("there must be at least one folder to watch")
-    return _tagged_lines(spark.readStream, locations)
+    return _tagged_lines(spark.readStream.option("maxBytesPerTrigger", batch_bytes), locations)
 
 
 def _tagged_lines(reader: DataFrameReader | DataStreamReader, locations: Locations) -> DataFrame:

@@ -4,12 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.schema import TABLE_SCHEMAS
 
+# A stream works off a backlog in batches of about this much input, so a failure costs at most one.
+BATCH_BYTES = 256 * 2**30
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def watch_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The folder `<data_dir>/<name>.parquet` as a stream of the files that are added to it."""
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(f"{data_dir}/{name}.parquet")

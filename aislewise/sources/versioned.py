@@ -7,6 +7,7 @@ micro-batches safe. Nothing is overwritten or removed. A table has one writer at
 """
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislewise.operators.joins import join_on_key
+from aislewise.operators.joins import broadcast_if_small, join_on_key
 from aislewise.sources import files
+from aislewise.sources.scratch import staged
 
 COMPACT_EVERY = 16
 
@@ -120,7 +122,7 @@ class CategoryTable(VersionedTable):
         return reduce(DataFrame.unionByName, parts)
 
 
-class _FoldedTable(VersionedTable):
+class _FoldedTable(VersionedTable, ABC):
     """A table stored as a base and later changes, so that a step writes only what changed.
 
     Every `compact_every` steps the changes are folded into a new base to keep reading cheap.
@@ -135,40 +137,43 @@ class _FoldedTable(VersionedTable):
 
     def merge(self, version: int, changes: DataFrame) -> None:
         """Commit changes as step `version`."""
-        steps = self._steps(None) if self.next_version() else []
-        if len(steps) < self.compact_every:
+        live = self._live_versions(version - 1) if version else ()
+        if len(live) < self.compact_every:
             self.append(version, changes)
-        else:
-            self.replace(version, self._fold(steps[0], [*steps[1:], changes]))
+            return
+        # Folding reads the changes more than once, and they may be costly or come from a stream.
+        with staged(changes) as latest:
+            pending = self._scan(live[1:]).unionByName(latest) if live[1:] else latest
+            self.replace(version, self._fold(self.step(live[0]), pending))
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        base, *changes = self._steps(as_of)
-        return self._fold(base, changes) if changes else base
-
-    def _steps(self, as_of: int | None) -> list[DataFrame]:
-        return [self.step(version) for version in self._live_versions(as_of)]
+        base, *later = self._live_versions(as_of)
+        return self._fold(self.step(base), self._scan(later)) if later else self.step(base)
 
-    def _fold(self, base: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
-        raise NotImplementedError
+    @abstractmethod
+    def _fold(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """The table that results from a base and the changes of any number of steps."""
 
 
 class KeyedTable(_FoldedTable):
-    """A table in which the rows merged for a key replace all its earlier rows. Nulls match."""
+    """A table in which the rows merged for a key replace all its earlier rows. Nulls match.
+
+    Each row records in `step` when it was merged.
+    """
+
+    def merge(self, version: int, changes: DataFrame) -> None:
+        super().merge(version, changes.withColumn("step", F.lit(version)))
 
-    def _fold(self, base: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
-        newest = changed = changes[0]
-        if len(changes) > 1:
-            steps = [rows.withColumn("_step", F.lit(step)) for step, rows in enumerate(changes)]
-            changed = reduce(DataFrame.unionByName, steps)
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_step")))
-            newest = changed.withColumn("_age", age).where("_age = 1").drop("_age", "_step")
-        untouched = join_on_key(base, changed.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(newest)
+    def _fold(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("step")))
+        newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+        changed_keys = broadcast_if_small(changes.select(*self.key))
+        return join_on_key(base, changed_keys, self.key, "left_anti").unionByName(newest)
 
 
 class TotalsTable(_FoldedTable):
     """A table of sums per key, to which each step adds signed differences."""
 
-    def _fold(self, base: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
+    def _fold(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in base.columns if name not in self.key]
-        return reduce(DataFrame.unionByName, changes, base).groupBy(*self.key).agg(*sums)
+        return base.unionByName(changes).groupBy(*self.key).agg(*sums)

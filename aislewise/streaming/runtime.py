@@ -1,5 +1,6 @@
 """What the streaming jobs share: starting, resuming, and storing each batch exactly once."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
@@ -25,7 +26,7 @@ STREAM_DEFAULTS = {
 _starting = Lock()
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A streaming job whose checkpoint and tables live under one folder.
 
     A job made again on the same folder resumes where the last one stopped. Without an `interval`,
@@ -37,13 +38,13 @@ class StreamJob:
         self.folder = folder
         self.interval = interval
 
+    @abstractmethod
     def start(self, *streams: DataFrame) -> StreamingQuery:
         """Start or resume the job on its input streams."""
-        raise NotImplementedError
 
+    @abstractmethod
     def result(self) -> DataFrame:
         """The job's answer over everything it has taken in."""
-        raise NotImplementedError
 
     def run(self, *streams: DataFrame) -> None:
         """Start the job and wait until it stops."""
@@ -63,7 +64,10 @@ class StreamJob:
         """Call `store(number, rows)` for each batch; it writes to `tables` under that number."""
 
         def handle(batch: DataFrame, number: int) -> None:
-            if any(number < table.next_version() for table in tables):
+            stored = max(table.next_version() for table in tables)
+            if number < stored - 1:
+                raise RuntimeError(f"the checkpoint in {self.folder} is older than its tables")
+            if number < stored:
                 # A replay. The tables will skip it, but Spark's state advances only if it is read.
                 batch.write.format("noop").mode("append").save()
             store(number, batch)

@@ -46,4 +46,4 @@ class ReviewerSessions(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per session."""
-        return self._sessions.read()
+        return self._sessions.read().drop("step")

@@ -58,7 +58,7 @@ class VoteThreshold(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per review that has ever been above the threshold."""
-        return self._crossings.read()
+        return self._crossings.read().drop("step")
 
 
 class EarlyVotes(StreamJob):

@@ -37,6 +37,7 @@ def strained(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.aislewise.rowsPerTask": "12",
+        "spark.aislewise.broadcastBytes": "0",
     }
     for name, value in settings.items():
         session.conf.set(name, value)

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from aislewise.operators import ordering
+from aislewise.operators.joins import broadcast_if_small
 from aislewise.operators.skew import HotKeys, salted_join
 from aislewise.plans.index import QUERIES
 from tests.compare import assert_rows, rows_of
@@ -77,6 +78,15 @@ def test_a_salted_join_spreads_the_hot_key_over_all_tasks(skewed):
     assert max(map(tasks.count, set(tasks))) < 300
 
 
+@pytest.mark.parametrize(("session", "shuffled"), [("spark", False), ("strained", True)])
+def test_keys_are_broadcast_only_within_the_limit(request, session, shuffled):
+    spark = request.getfixturevalue(session)
+    stored = spark.range(10**9).selectExpr("string(id) AS key", "string(-id) AS text")
+    changed = spark.range(10**7).where("id % 1000000 = 0").selectExpr("string(id) AS key")
+    joined = stored.join(broadcast_if_small(changed).distinct(), "key", "left_semi")
+    assert ("text" in shuffled_columns(joined)) == shuffled
+
+
 def test_nothing_is_salted_without_a_hot_key(skewed):
     assert HotKeys.find(skewed, ["id"]) == HotKeys()
 

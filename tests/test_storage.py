@@ -99,18 +99,18 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     assert_rows(table.read(), [(0,)])
 
 
-@pytest.mark.parametrize("compact_every", [2, 16])
+@pytest.mark.parametrize("compact_every", [1, 2, 16])
 def test_merged_rows_replace_all_earlier_rows_of_their_key(spark, tmp_path, compact_every):
     table = KeyedTable(spark, str(tmp_path), ["category"], compact_every)
     table.merge(0, pairs(spark, ("a", 1), ("a", 2), ("b", 3), (None, 4)))
     table.merge(1, pairs(spark, ("a", 5), ("c", 6)))
     table.merge(2, pairs(spark, (None, 7), ("c", 8), ("c", 9)))
     table.merge(3, pairs(spark))
-    assert_rows(table.read(), [("a", 5), ("b", 3), (None, 7), ("c", 8), ("c", 9)])
-    assert_rows(table.read(as_of=1), [("a", 5), ("b", 3), (None, 4), ("c", 6)])
+    assert_rows(table.read(), [("a", 5, 1), ("b", 3, 0), (None, 7, 2), ("c", 8, 2), ("c", 9, 2)])
+    assert_rows(table.read(as_of=1), [("a", 5, 1), ("b", 3, 0), (None, 4, 0), ("c", 6, 1)])
 
 
-@pytest.mark.parametrize("compact_every", [2, 16])
+@pytest.mark.parametrize("compact_every", [1, 2, 16])
 def test_totals_add_up_signed_differences(spark, tmp_path, compact_every):
     table = TotalsTable(spark, str(tmp_path), ["category"], compact_every)
     for step, rows in enumerate([[("a", 5)], [("a", -2), ("b", 1)], [("b", 1)], [("a", 10)]]):

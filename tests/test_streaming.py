@@ -7,6 +7,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from aislewise.sources.json_lines import watch_lines
+from aislewise.sources.tables import watch_table
+from aislewise.sources.versioned import COMPACT_EVERY
 from aislewise.streaming.intake import FileIntake, FirstReviews
 from aislewise.streaming.market import DailyVolume, LiveScorecard, NewReviewers, TrendingProducts
 from aislewise.streaming.replay import split_batches
@@ -145,6 +147,17 @@ def test_an_earlier_arrival_that_comes_late_moves_the_newcomer(spark, folder, la
     assert_rows(job.result(), [("a", date(2025, 1, 1), 1, 2), ("a", date(2025, 1, 2), 1, 3)])
 
 
+def test_a_backlog_worked_off_in_many_batches_survives_compaction(spark, tmp_path, folder):
+    batches = COMPACT_EVERY + 2
+    rows = [message(n, f"u{n % 3}", "p", n % 5, second=n, helpful=[0, n]) for n in range(batches)]
+    feed = table(spark, "review_feed", rows)
+    feed.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "review_feed.parquet"))
+    job = LiveScorecard(spark, folder)
+    job.run(watch_table(spark, str(tmp_path), "review_feed", batch_bytes=1))
+    assert job.scorecard.next_version() == batches
+    assert_rows(job.result(), [("a", 3, 3, 3, 0, 0.0, None)])
+
+
 def test_a_late_message_joins_two_sessions(spark, folder, land):
     job, start = ReviewerSessions(spark, folder), NEW_YEAR_SECONDS
     job.run(land(message(1), message(2, second=3600), message(3, second=5401), message(4, "v")))
@@ -176,3 +189,25 @@ def test_readings_wait_for_their_message_and_both_ends_count(spark, folder, land
     job.run(land(message(9, "someone else")), land(*readings, name="vote_readings"))
     job.run(land(message(1), message(1)), land(readings[1], name="vote_readings"))
     assert_rows(job.result(), [(1, 1, "a", 5.0, 2, 0.5), (1, 2, "a", 5.0, 2, 0.5)])
+
+
+def test_watermarks_free_the_state_of_old_rows(spark, tmp_path, land):
+    volume = DailyVolume(spark, str(tmp_path / "volume"))
+    votes = EarlyVotes(spark, str(tmp_path / "votes"), max_delay="1 day")
+    for month in range(3):
+        later = month * 720 * HOUR
+        feed = land(message(month, received_at=NEW_YEAR + later))
+        readings = land(reading(month, [1, 2], later), name="vote_readings")
+        queries = [volume.start(feed), votes.start(feed, readings)]
+        for query in queries:
+            query.awaitTermination()
+    operators = [operator for query in queries for operator in query.lastProgress.stateOperators]
+    assert [operator.numRowsRemoved > 0 for operator in operators] == [True] * 4
+
+
+def test_a_lost_checkpoint_is_an_error_rather_than_skipped_data(spark, folder, land):
+    job = LiveScorecard(spark, folder)
+    for version in range(2):
+        job.scorecard.replace(version, spark.range(1))
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        job.run(land(message(1)))
