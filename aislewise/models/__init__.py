@@ -1,4 +1,4 @@
-"""Models learnt from reviews. All are seeded, and all are scored on reviews they have not seen."""
+"""Models learnt from reviews. Those that predict are applied to reviews they have not seen."""
 
 # Sums over partitions differ in their last bits from run to run; predictions are cut to this many
 # decimals so that reruns agree.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.text import word_count
+from aislewise.functions.votes import if_voted
 from aislewise.jobs import working_tables
 from aislewise.operators import dedupe, features, joins, metrics, ordering, prepare
 from aislewise.plans import inputs, sql
@@ -265,7 +266,10 @@ FROM features"""
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of words of each well-voted review."""
-    return features.word_counts(inputs.voted(spark, data_dir))
+    reviews = inputs.archive(spark, data_dir).withColumn("reviewText", if_voted("reviewText"))
+    counts = features.word_counts(features.unpack_votes(reviews), ["review_id", *KEY, *_VOTES])
+    kept = dedupe.dedupe_reviews(counts, order_by=inputs.COLLECTED_FIRST)
+    return prepare.filter_by_votes(kept).select(*KEY, "word_count")
 
 
 WORD_COUNTS_SQL = f"""WITH {sql.ARCHIVE}
