@@ -43,8 +43,17 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> Self:
         """Count the rows per key, in one pass that shuffles only hashes and partial counts."""
-        limit = rows_per_task(rows.sparkSession)
         sizes = rows.groupBy(F.xxhash64(*key).alias("hash")).agg(F.count("*").alias("size"))
+        return cls._largest(sizes)
+
+    @classmethod
+    def among(cls, sizes: DataFrame, key: Sequence[str]) -> Self:
+        """The same from a table that already holds the `size` of each key."""
+        return cls._largest(sizes.select(F.xxhash64(*key).alias("hash"), "size"))
+
+    @classmethod
+    def _largest(cls, sizes: DataFrame) -> Self:
+        limit = rows_per_task(sizes.sparkSession)
         hot = sizes.where(F.col("size") > limit).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
         if not hot:
             return cls()

@@ -1,15 +1,15 @@
 """What the streaming jobs share: starting, resuming, and storing each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aislewise.session import is_local
+from aislewise.session import is_local, with_defaults
 from aislewise.sources.versioned import VersionedTable
 
 # Used where the session sets nothing else. Jobs that must count late rows never drop state, so it
@@ -78,21 +78,13 @@ class StreamJob(ABC):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> AbstractContextManager[None]:
     """A query copies the session's settings when it starts, so they are changed only that long."""
     defaults = dict(STREAM_DEFAULTS)
     if is_local(spark):
         # Each partition has a state store of its own, and they are never coalesced.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return with_defaults(spark, defaults)
 
 
 def first_seen(stream: DataFrame) -> DataFrame:
