@@ -101,7 +101,7 @@ class Archive:
         """Write to a new folder, payloads first, so that no stored head ever lacks its payload."""
         with with_defaults(self.heads.sparkSession, LEAN_SETTINGS):
             for name in _TABLES:
-                getattr(self, name).write.parquet(f"{folder}/{name}", compression="zstd")
+                getattr(self, name).write.parquet(f"{folder}/{name}")
 
     def records(self) -> DataFrame:
         """Every original `record`, with its full `payload` and that payload's `digest`.
