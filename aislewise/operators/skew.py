@@ -4,12 +4,13 @@ Spark's adaptive skew handling passes over a join whose other side comes straigh
 aggregation on the join key, which is the usual shape here. So hot keys are salted explicitly.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from math import ceil
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from math import ceil, log2
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.aislewise.rowsPerTask"
@@ -37,8 +38,7 @@ class HotKeys:
     A cold key that shares a hash is salted needlessly; no result depends on which keys are listed.
     """
 
-    hashes: tuple[int, ...] = ()
-    salts: int = 1
+    hashes_by_parts: Mapping[int, Sequence[int]] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> Self:
@@ -55,9 +55,11 @@ class HotKeys:
     def _largest(cls, sizes: DataFrame) -> Self:
         limit = rows_per_task(sizes.sparkSession)
         hot = sizes.where(F.col("size") > limit).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
-        if not hot:
-            return cls()
-        return cls(tuple(row.hash for row in hot), min(ceil(hot[0].size / limit), MAX_SALTS))
+        hashes_by_parts = defaultdict(list)
+        for row in hot:
+            # Rounded up to a power of two, so that a few cases cover all keys.
+            hashes_by_parts[min(2 ** ceil(log2(row.size / limit)), MAX_SALTS)].append(row.hash)
+        return cls(dict(hashes_by_parts))
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
@@ -67,16 +69,23 @@ class HotKeys:
         Rows of a hot key are scattered by a hash of their content, so a retried task scatters them
         the same way, and the lookup's rows for that key are copied to each part.
         """
-        if not self.hashes:
+        if not self.hashes_by_parts:
             return rows.join(lookup, list(key), how)
-        lookup = lookup.withColumns({n: F.col(n).cast(rows.schema[n].dataType) for n in key})
-        parts = self._parts(key)
-        scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), parts))
-        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+        scattered, copied = self.salt(rows, lookup, key, "_salt")
         return scattered.join(copied, [*key, "_salt"], how).drop("_salt")
 
-    def _parts(self, key: Sequence[str]) -> Column:
-        return F.when(F.xxhash64(*key).isin(*self.hashes), self.salts).otherwise(1)
+    def salt(
+        self, rows: DataFrame, lookup: DataFrame, key: Sequence[str], name: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Both sides with a further join column: `rows` scattered over it, and `lookup` copied."""
+        parts = F.lit(1)
+        for count, hashes in self.hashes_by_parts.items():
+            parts = F.when(F.xxhash64(*key).isin(*hashes), count).otherwise(parts)
+        lookup = lookup.withColumns({n: F.col(n).cast(rows.schema[n].dataType) for n in key})
+        return (
+            rows.withColumn(name, F.pmod(F.hash(*rows.columns), parts)),
+            lookup.withColumn(name, F.explode(F.sequence(F.lit(0), parts - 1))),
+        )
 
 
 def salted_join(
@@ -84,3 +93,11 @@ def salted_join(
 ) -> DataFrame:
     """Find the hot keys of `rows` and join. It reads `rows` twice, so stage costly ones first."""
     return HotKeys.find(rows, key).join(rows, lookup, key, how)
+
+
+def grid_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join of staged tables in which a key may be hot on either side, or on both."""
+    hot_left, hot_right = HotKeys.find(left, key), HotKeys.find(right, key)
+    left, right = hot_left.salt(left, right, key, "_across")
+    right, left = hot_right.salt(right, left, key, "_down")
+    return left.join(right, [*key, "_across", "_down"]).drop("_across", "_down")
