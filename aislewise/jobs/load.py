@@ -9,7 +9,7 @@ from aislewise.operators.dedupe import dedupe_reviews
 from aislewise.schema import REVIEW_SCHEMA
 from aislewise.sources.json_lines import Locations, parse_lines, read_lines
 from aislewise.sources.scratch import staged
-from aislewise.sources.versioned import CategoryTable
+from aislewise.sources.versioned import CategoryTable, CompanionTable
 
 
 def _fault() -> Column:
@@ -29,29 +29,29 @@ class ReviewLoader:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.reviews = CategoryTable(spark, f"{folder}/reviews")
-        self.quarantine = CategoryTable(spark, f"{folder}/quarantine")
+        self.quarantine = CompanionTable(self.reviews, f"{folder}/quarantine")
 
     def load(self, locations: Locations) -> None:
         """Replace these categories by the content of their files; the others stay as they are.
 
         Of valid copies the least by rating, votes and text is loaded. Repeats are then found by
-        line id, so a review repeated very often is never gathered in one task.
+        line id, so a review repeated very often is never gathered in one task. Both tables change
+        in one commit, so together they always hold every line.
         """
-        categories = list(locations)
+        version, categories = self.reviews.next_version(), sorted(locations)
         judged = parse_lines(read_lines(self.spark, locations)).withColumns(
             {"fault": _fault(), "line_id": F.monotonically_increasing_id()}
         )
         with staged(judged) as lines:
             valid = lines.where(F.col("fault").isNull())
             kept = dedupe_reviews(valid, order_by=["overall", "helpful", "reviewText", "line_id"])
-            version = self.reviews.next_version()
-            self.reviews.replace_categories(
-                version, categories, kept.select("category", *REVIEW_SCHEMA.names, "line_id")
-            )
-            others = lines.join(self.reviews.step(version), "line_id", "left_anti").select(
+            columns = ["category", *REVIEW_SCHEMA.names, "line_id"]
+            loaded = self.reviews.draft(version, kept.select(*columns), categories=categories)
+            others = lines.join(self.reviews.rows_of(loaded), "line_id", "left_anti").select(
                 "category", F.coalesce("fault", F.lit("repeat")).alias("status"), "line"
             )
-            self.quarantine.replace_categories(self.quarantine.next_version(), categories, others)
+            set_aside = self.quarantine.draft(version, others, categories=categories)
+        self.quarantine.publish_with(version, set_aside, loaded)
 
     def summary(self) -> DataFrame:
         """The stored lines of each category by status, with the mean rating of the loaded ones."""

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators.dedupe import first_per_key
-from aislewise.operators.joins import broadcast_if_small, join_on_key
-from aislewise.sources.versioned import KeyedTable, TotalsTable
+from aislewise.operators.joins import join_on_key
+from aislewise.sources.incremental import KeyedTable, TotalsTable
+from aislewise.sources.scratch import staged
 
 
 class RunningTotals:
@@ -34,23 +35,26 @@ class RunningTotals:
 
         step = self.ledger.next_version()
         if step == 0:
-            accepted = latest.withColumn("change", F.col("amounts"))
+            self.ledger.merge(0, latest.withColumn("change", F.col("amounts")))
         else:
-            touched = broadcast_if_small(batch.select(*key)).distinct()
-            known = join_on_key(self.ledger.read(), touched, key, "left_semi")
-            stored = known.select(*key, F.struct("rank", "amounts").alias("old"))
-            change = [
-                (F.col("amounts")[name] - F.coalesce(f"old.amounts.{name}", F.lit(0))).alias(name)
-                for name in amounts
-            ]
-            accepted = (
-                join_on_key(latest, stored, key, "left")
-                .where(F.col("old").isNull() | (F.col("rank") > F.col("old.rank")))
-                .select(*latest.columns, F.struct(*change).alias("change"))
-            )
-        self.ledger.merge(step, accepted)
+            with staged(latest) as candidates:
+                self.ledger.merge(step, self._accepted(candidates, list(amounts)))
         self.catch_up()
 
+    def _accepted(self, latest: DataFrame, amounts: Sequence[str]) -> DataFrame:
+        """The versions that outrank the stored ones, with the `change` that they make."""
+        key = self.ledger.key
+        stored = self.ledger.lookup(latest).select(*key, F.struct("rank", "amounts").alias("old"))
+        change = [
+            (F.col("amounts")[name] - F.coalesce(f"old.amounts.{name}", F.lit(0))).alias(name)
+            for name in amounts
+        ]
+        return (
+            join_on_key(latest, stored, key, "left")
+            .where(F.col("old").isNull() | (F.col("rank") > F.col("old.rank")))
+            .select(*latest.columns, F.struct(*change).alias("change"))
+        )
+
     def catch_up(self) -> None:
         """Add to the totals every step of the ledger that they do not include yet."""
         for step in range(self.totals.next_version(), self.ledger.next_version()):

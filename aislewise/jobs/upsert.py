@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from aislewise.concurrency import side_by_side
 from aislewise.operators.dedupe import latest_versions
-from aislewise.operators.joins import broadcast_if_small
 from aislewise.operators.prepare import filter_identified
 from aislewise.schema import KEY, STORED_REVIEW_COLUMNS
-from aislewise.sources.versioned import COMPACT_EVERY, KeyedTable, VersionedTable
+from aislewise.sources.incremental import COMPACT_EVERY, KeyedTable
+from aislewise.sources.versioned import VersionedTable
 
 
 class ReviewStore:
     """One row per category, reviewer and product, kept under `folder`.
 
-    A merge reads only the keys and times of the stored reviews and writes only the rows it changes,
-    except that one in `compact_every` rewrites the table. It is all or nothing, and merging the
-    same feed again leaves the reviews as they are.
+    A merge reads only keys and times, from the buckets that the feed touches, and writes only the
+    rows it changes. The table is rewritten once the changes amount to an eighth of it. A merge is
+    all or nothing, and merging the same feed again leaves the reviews as they are.
     """
 
     def __init__(
@@ -43,11 +43,7 @@ class ReviewStore:
         identified = filter_identified(feed)
         # Wrapped in a struct, a missing time sorts below all others and differs from a missing row.
         written = F.struct("unixReviewTime")
-        stored = (
-            self._reviews.read()
-            .join(broadcast_if_small(identified.select(*KEY)).distinct(), list(KEY), "left_semi")
-            .select(*KEY, written.alias("stored"))
-        )
+        stored = self._reviews.lookup(identified).select(*KEY, written.alias("stored"))
         is_new = F.col("stored").isNull()
         changes = (
             latest_versions(identified)

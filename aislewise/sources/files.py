@@ -12,6 +12,18 @@ def locate(spark: SparkSession, address: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, address: str) -> str:
+    """The address in full, with its scheme."""
+    system, path = locate(spark, address)
+    return system.makeQualified(path).toString()
+
+
+def folder_bytes(spark: SparkSession, address: str) -> int:
+    """The size of all files in and below a folder."""
+    system, path = locate(spark, address)
+    return system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, address: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, path = locate(spark, address)

@@ -1,0 +1,141 @@
+"""Versioned tables that take many small steps, each at a cost in step with its own rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from aislewise.operators.joins import broadcast_if_small, join_on_key
+from aislewise.operators.skew import shuffle_width
+from aislewise.sources.bucketed import KEY_HASH
+from aislewise.sources.files import folder_bytes
+from aislewise.sources.scratch import staged
+from aislewise.sources.versioned import Commit, VersionedTable
+
+COMPACT_EVERY = 16
+# A folder is rewritten only once the rows that came after it amount to this share of its size.
+COMPACT_SHARE = 0.125
+
+
+class _FoldedTable(VersionedTable):
+    """A table stored as a base and later changes, so that a step writes only what changed.
+
+    Once it lies in `compact_every` folders, the newest are folded into one. That reaches back only
+    as far as `COMPACT_SHARE` allows, so small changes never rewrite a large base.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, key: Sequence[str], compact_every: int = COMPACT_EVERY
+    ) -> None:
+        super().__init__(spark, root)
+        self.key = tuple(key)
+        self.compact_every = compact_every
+
+    def merge(self, version: int, changes: DataFrame) -> None:
+        """Commit changes as step `version`."""
+        if not self._is_due(version):
+            return
+        if version == 0:
+            self.publish(0, self._draft_base(0, changes))
+            return
+        live = self._live_versions(version - 1)
+        if len(live) < self.compact_every:
+            self.append(version, changes)
+            return
+        # Folding reads the changes more than once, and they may be costly or come from a stream.
+        with staged(changes) as latest:
+            oldest, *newer = self._worth_folding(live)
+            pending = self._scan(newer).unionByName(latest) if newer else latest
+            folded = self._fold(self.step(oldest), pending)
+            if oldest == live[0]:
+                self.publish(version, self._draft_base(version, folded))
+            else:
+                spared = live[live.index(oldest) - 1]
+                self.publish(version, self.draft(version, folded, absorbs=version - spared - 1))
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        base, *later = self._live_versions(as_of)
+        return self._fold(self.step(base), self._scan(later)) if later else self.step(base)
+
+    def _worth_folding(self, live: list[int]) -> list[int]:
+        """The steps from the oldest one that those after it have caught up with; else the last."""
+        sizes = [folder_bytes(self.spark, f"{self.root}/{self._commit(v).folder}") for v in live]
+        due = (i for i, size in enumerate(sizes) if sum(sizes[i + 1 :]) >= COMPACT_SHARE * size)
+        return live[next(due, -1) :]
+
+    def _draft_base(self, version: int, rows: DataFrame) -> Commit:
+        return self.draft(version, rows, full=True)
+
+    def _fold(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows that result from those of one step and of any number of later ones."""
+        return base.unionByName(changes)
+
+
+class KeyedTable(_FoldedTable):
+    """A table in which the rows merged for a key replace all its earlier rows. Nulls match.
+
+    Each row records in `step` when it was merged. The base is bucketed by key, so reads and lookups
+    send the keys to its buckets and never shuffle it, however many keys there are.
+    """
+
+    def merge(self, version: int, changes: DataFrame) -> None:
+        super().merge(version, self._hashed(changes).withColumn("step", F.lit(version)))
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        return super().read(as_of).drop(KEY_HASH)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows of these keys. Only the buckets that hold any of them are read."""
+        base, *later = self._live_versions(None)
+        keys = self._hashed(keys.select(*self.key))
+        bucket = F.pmod(F.hash(KEY_HASH), F.lit(self._commit(base).buckets))
+        touched = keys.agg(F.collect_set(bucket)).first()[0]
+        # Spark ends the name of each file with the number of its bucket.
+        number = F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int")
+        found = self._match(self.step(base).where(number.isin(touched)), keys, "left_semi")
+        if later:
+            wanted = broadcast_if_small(keys.drop(KEY_HASH)).distinct()
+            found = self._fold(found, join_on_key(self._scan(later), wanted, self.key, "left_semi"))
+        return found.drop(KEY_HASH)
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(KEY_HASH, F.xxhash64(*self.key))
+
+    def _match(self, base: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        packed = F.struct(*self.key)
+        wanted = keys.select(F.col(KEY_HASH).alias("_hash"), packed.alias("_key")).distinct()
+        # As an equality the keys would count among the join keys, and the buckets would not serve.
+        same = (F.col(KEY_HASH) == F.col("_hash")) & packed.between(F.col("_key"), F.col("_key"))
+        return base.join(wanted.hint("shuffle_hash"), same, how)
+
+    def _draft_base(self, version: int, rows: DataFrame) -> Commit:
+        return self.draft(version, rows, full=True, buckets=shuffle_width(rows.sparkSession))
+
+    def _fold(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("step")))
+        newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+        return self._match(base, changes, "left_anti").unionByName(newest)
+
+
+class TotalsTable(_FoldedTable):
+    """A table of sums per key, to which each step adds signed differences."""
+
+    def _fold(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in base.columns if name not in self.key]
+        return base.unionByName(changes).groupBy(*self.key).agg(*sums)
+
+
+class PeriodTable(_FoldedTable):
+    """A growing table of events, divided by `period`: the number of a day, a week or the like."""
+
+    partition_by = ("period",)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows of these keys, each in its `period`. Other periods are not read."""
+        place = [*self.key, "period"]
+        periods = keys.agg(F.collect_set("period")).first()[0]
+        wanted = broadcast_if_small(keys.select(*place).distinct())
+        return self.read().where(F.col("period").isin(periods)).join(wanted, place, "left_semi")
+
+    def draft(self, version: int, rows: DataFrame, **details) -> Commit:
+        return super().draft(version, rows.hint("rebalance", "period"), **details)

@@ -7,36 +7,42 @@ micro-batches safe. Nothing is overwritten or removed. A table has one writer at
 """
 
 import json
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
+from itertools import groupby
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislewise.operators.joins import broadcast_if_small, join_on_key
-from aislewise.sources import files
-from aislewise.sources.scratch import staged
-
-COMPACT_EVERY = 16
+from aislewise.sources import bucketed, files
 
 
 @dataclass(frozen=True)
 class Commit:
-    """Where a step's rows are. A `full` step holds the whole table rather than changes to it."""
+    """Where a step's rows are, and how they relate to those of earlier steps.
+
+    A `full` step holds the whole table; another may include the `absorbs` steps just before it.
+    `buckets` is 0 unless the folder is bucketed. `companion` is the commit of a second table that
+    changes together with this one.
+    """
 
     folder: str
     schema: dict
     full: bool = False
     categories: Sequence[str] = ()
+    absorbs: int = 0
+    buckets: int = 0
+    companion: dict | None = None
 
 
 class VersionedTable:
     """A table to which each step appends rows, or which it replaces whole."""
 
+    partition_by: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
@@ -48,11 +54,13 @@ class VersionedTable:
 
     def append(self, version: int, rows: DataFrame) -> None:
         """Commit rows as step `version`."""
-        self._write(version, rows)
+        if self._is_due(version):
+            self.publish(version, self.draft(version, rows))
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Commit rows as the whole table from step `version` on."""
-        self._write(version, rows, full=True)
+        if self._is_due(version):
+            self.publish(version, self.draft(version, rows, full=True))
 
     def step(self, version: int) -> DataFrame:
         """The rows that one step wrote."""
@@ -62,15 +70,54 @@ class VersionedTable:
         """The table after step `as_of`, by default the last."""
         return self._scan(self._live_versions(as_of))
 
-    def _live_versions(self, as_of: int | None) -> range:
-        """The steps that make up the table: the last full one and all after it."""
+    def draft(self, version: int, rows: DataFrame, **details) -> Commit:
+        """Write the rows of a step without letting readers see them yet."""
+        commit = Commit(f"step-{version}-{uuid4().hex[:12]}", rows.schema.jsonValue(), **details)
+        address = f"{self.root}/{commit.folder}"
+        if commit.buckets:
+            bucketed.write(rows, address, commit.buckets)
+        else:
+            rows.write.parquet(address, partitionBy=list(self.partition_by))
+        return commit
+
+    def publish(self, version: int, commit: Commit) -> None:
+        """Make a draft step `version`."""
+        record = json.dumps(asdict(commit))
+        files.publish_text(self.spark, f"{self.root}/_commits/{version}.json", record)
+        self._commits[version] = commit
+
+    def rows_of(self, *commits: Commit) -> DataFrame:
+        """The rows in the folders of commits or drafts."""
+        schema, parts = StructType.fromJson(commits[-1].schema), []
+        for buckets, alike in groupby(commits, lambda commit: commit.buckets):
+            folders = [f"{self.root}/{commit.folder}" for commit in alike]
+            if buckets:
+                parts += [bucketed.read(self.spark, folder, schema, buckets) for folder in folders]
+            elif self.partition_by:
+                parts += [self.spark.read.schema(schema).parquet(folder) for folder in folders]
+            else:
+                parts.append(self.spark.read.schema(schema).parquet(*folders))
+        return reduce(DataFrame.unionByName, parts).select(*schema.names)
+
+    def _is_due(self, version: int) -> bool:
+        """Whether this is the next step rather than the retry of a committed one."""
+        expected = self.next_version()
+        if version > expected:
+            raise ValueError(f"{self.root} needs step {expected} before step {version}")
+        return version == expected
+
+    def _live_versions(self, as_of: int | None) -> list[int]:
+        """The steps that make up the table, oldest first."""
         committed = self.next_version()
-        first = last = committed - 1 if as_of is None else as_of
-        if not 0 <= last < committed:
-            raise FileNotFoundError(f"step {max(last, 0)} of {self.root} is not committed")
-        while first > 0 and not self._commit(first).full:
-            first -= 1
-        return range(first, last + 1)
+        version = committed - 1 if as_of is None else as_of
+        if not 0 <= version < committed:
+            raise FileNotFoundError(f"step {max(version, 0)} of {self.root} is not committed")
+        live = []
+        while version >= 0:
+            live.insert(0, version)
+            commit = self._commit(version)
+            version = -1 if commit.full else version - commit.absorbs - 1
+        return live
 
     def _commit(self, version: int) -> Commit:
         if version not in self._commits:
@@ -79,34 +126,18 @@ class VersionedTable:
         return self._commits[version]
 
     def _scan(self, versions: Sequence[int]) -> DataFrame:
-        commits = [self._commit(version) for version in versions]
-        schema = StructType.fromJson(commits[-1].schema)
-        folders = [f"{self.root}/{commit.folder}" for commit in commits]
-        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
-
-    def _write(
-        self, version: int, rows: DataFrame, full: bool = False, categories: Sequence[str] = ()
-    ) -> None:
-        expected = self.next_version()
-        if version < expected:
-            return
-        if version > expected:
-            raise ValueError(f"{self.root} needs step {expected} before step {version}")
-        folder = f"step-{version}-{uuid4().hex[:12]}"
-        writer = rows.write.partitionBy("category") if categories else rows.write
-        writer.parquet(f"{self.root}/{folder}")
-        commit = Commit(folder, rows.schema.jsonValue(), full, categories)
-        record = json.dumps(asdict(commit))
-        files.publish_text(self.spark, f"{self.root}/_commits/{version}.json", record)
-        self._commits[version] = commit
+        return self.rows_of(*map(self._commit, versions))
 
 
 class CategoryTable(VersionedTable):
     """A table divided by category, in which a step replaces some categories and spares the rest."""
 
+    partition_by = ("category",)
+
     def replace_categories(self, version: int, categories: Sequence[str], rows: DataFrame) -> None:
         """Make `rows` the content of these categories; one without rows becomes empty."""
-        self._write(version, rows, categories=sorted(categories))
+        if self._is_due(version):
+            self.publish(version, self.draft(version, rows, categories=sorted(categories)))
 
     def step(self, version: int) -> DataFrame:
         # Spark files an empty name under the partition for null, and no category is null.
@@ -122,58 +153,19 @@ class CategoryTable(VersionedTable):
         return reduce(DataFrame.unionByName, parts)
 
 
-class _FoldedTable(VersionedTable, ABC):
-    """A table stored as a base and later changes, so that a step writes only what changed.
-
-    Every `compact_every` steps the changes are folded into a new base to keep reading cheap.
-    """
-
-    def __init__(
-        self, spark: SparkSession, root: str, key: Sequence[str], compact_every: int = COMPACT_EVERY
-    ) -> None:
-        super().__init__(spark, root)
-        self.key = tuple(key)
-        self.compact_every = compact_every
-
-    def merge(self, version: int, changes: DataFrame) -> None:
-        """Commit changes as step `version`."""
-        live = self._live_versions(version - 1) if version else ()
-        if len(live) < self.compact_every:
-            self.append(version, changes)
-            return
-        # Folding reads the changes more than once, and they may be costly or come from a stream.
-        with staged(changes) as latest:
-            pending = self._scan(live[1:]).unionByName(latest) if live[1:] else latest
-            self.replace(version, self._fold(self.step(live[0]), pending))
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        base, *later = self._live_versions(as_of)
-        return self._fold(self.step(base), self._scan(later)) if later else self.step(base)
-
-    @abstractmethod
-    def _fold(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        """The table that results from a base and the changes of any number of steps."""
-
-
-class KeyedTable(_FoldedTable):
-    """A table in which the rows merged for a key replace all its earlier rows. Nulls match.
-
-    Each row records in `step` when it was merged.
-    """
-
-    def merge(self, version: int, changes: DataFrame) -> None:
-        super().merge(version, changes.withColumn("step", F.lit(version)))
+class CompanionTable(CategoryTable):
+    """A category table whose steps are recorded in another's commits, so both change at once."""
 
-    def _fold(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("step")))
-        newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-        changed_keys = broadcast_if_small(changes.select(*self.key))
-        return join_on_key(base, changed_keys, self.key, "left_anti").unionByName(newest)
+    def __init__(self, main: CategoryTable, root: str) -> None:
+        super().__init__(main.spark, root)
+        self.main = main
 
+    def next_version(self) -> int:
+        return self.main.next_version()
 
-class TotalsTable(_FoldedTable):
-    """A table of sums per key, to which each step adds signed differences."""
+    def publish_with(self, version: int, own: Commit, main: Commit) -> None:
+        """Make a draft of each table its step `version`."""
+        self.main.publish(version, replace(main, companion=asdict(own)))
 
-    def _fold(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in base.columns if name not in self.key]
-        return base.unionByName(changes).groupBy(*self.key).agg(*sums)
+    def _commit(self, version: int) -> Commit:
+        return Commit(**self.main._commit(version).companion)

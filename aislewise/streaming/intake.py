@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from aislewise.concurrency import side_by_side
 from aislewise.functions.text import is_blank
 from aislewise.schema import KEY, REVIEW_SCHEMA
+from aislewise.sources.incremental import TotalsTable
 from aislewise.sources.json_lines import parse_lines
 from aislewise.sources.scratch import staged
-from aislewise.sources.versioned import TotalsTable, VersionedTable
-from aislewise.streaming.runtime import StreamJob, first_seen
+from aislewise.sources.versioned import VersionedTable
+from aislewise.streaming.runtime import StreamJob, first_seen, new_rows, with_first_sightings
 
 # The figures of `FileIntake`, each with the kinds of row that it counts.
 _INTAKE_COUNTS = {
@@ -89,18 +90,10 @@ class FirstReviews(StreamJob):
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start on a stream of feed messages."""
-        content = F.struct(*[name for name in feed.columns if name not in KEY])
-        messages = feed.select(*KEY, content.alias("message"))
-        # A row without a message marks its key as one that no earlier batch had.
-        stream = messages.unionByName(first_seen(feed.select(*KEY)), allowMissingColumns=True)
-        return self._launch(stream, self._store, [self._reviews])
+        return self._launch(with_first_sightings(feed, KEY), self._store, [self._reviews])
 
     def _store(self, number: int, batch: DataFrame) -> None:
-        keys = batch.groupBy(*KEY).agg(
-            F.min_by("message", "message.delivery_id").alias("first"),
-            F.bool_or(F.col("message").isNull()).alias("is_new"),
-        )
-        self._reviews.append(number, keys.where("is_new").select(*KEY, "first.*"))
+        self._reviews.append(number, new_rows(batch, first_by="delivery_id"))
 
     def result(self) -> DataFrame:
         """The first message of every review."""

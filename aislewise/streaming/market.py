@@ -14,9 +14,10 @@ from aislewise.operators.dedupe import top_per_key
 from aislewise.operators.features import measure_reviews
 from aislewise.operators.prepare import filter_identified
 from aislewise.schema import KEY, REVIEWER
+from aislewise.sources.incremental import KeyedTable, TotalsTable
 from aislewise.sources.scratch import staged
-from aislewise.sources.versioned import KeyedTable, TotalsTable, VersionedTable
-from aislewise.streaming.runtime import StreamJob, first_seen
+from aislewise.sources.versioned import VersionedTable
+from aislewise.streaming.runtime import StreamJob, first_seen, new_rows, with_first_sightings
 
 
 class LiveScorecard(StreamJob):
@@ -75,8 +76,8 @@ class DailyVolume(StreamJob):
 
     A message is late if it was received more than `grace_hours` after it was written, so a day's
     on-time figures are final once that time has passed. Late messages go to the table `late`.
-    The feed must come in order of `received_at`, give or take the grace period: the job forgets
-    older messages, which keeps its state bounded.
+    Files may come in any order and batches be of any size: the state is the id of every message
+    counted, and no watermark discards one.
     """
 
     def __init__(
@@ -89,24 +90,19 @@ class DailyVolume(StreamJob):
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start on a stream of feed messages."""
-        # Spark's first watermark is 1970-01-01, and it would drop a message stamped no later.
-        clock = F.greatest("received_at", F.timestamp_seconds(F.lit(1)))
         deadline = F.timestamp_seconds(F.col("unixReviewTime") + self.grace_hours * HOUR_SECONDS)
         # Only late messages are stored, so only they are carried whole.
         if_late = F.when(F.col("received_at") > deadline, F.struct("*")).alias("if_late")
-        messages = (
-            feed.where(has_time())
-            .select("delivery_id", "category", "overall", "unixReviewTime", "received_at", if_late)
-            .withColumn("clock", clock)
-            .withWatermark("clock", f"{self.grace_hours} hours")
+        messages = feed.where(has_time()).select(
+            "delivery_id", "category", "overall", "unixReviewTime", if_late
         )
-        stream = first_seen(messages).drop("clock")
+        stream = with_first_sightings(messages, ["delivery_id"])
         return self._launch(stream, self._store, [self.late, self._days])
 
     def _store(self, number: int, batch: DataFrame) -> None:
         late = F.col("if_late").isNotNull()
         rating = F.when(~late, F.col("overall"))
-        with staged(batch) as messages:
+        with staged(new_rows(batch)) as messages:
             days = messages.groupBy("category", utc_date().alias("review_date")).agg(
                 F.count_if(~late).alias("on_time_count"),
                 F.count_if(late).alias("late_count"),
@@ -167,19 +163,21 @@ class NewReviewers(StreamJob):
     ) -> None:
         super().__init__(spark, folder, interval)
         self._archive = archive
-        self._known = VersionedTable(spark, f"{folder}/known")
+        self._known = KeyedTable(spark, f"{folder}/known", REVIEWER)
         self._arrivals = KeyedTable(spark, f"{folder}/arrivals", REVIEWER)
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start on a stream of feed messages. The archive is read on the first start only."""
         named = F.col("reviewerID").isNotNull()
-        self._known.replace(0, self._archive.where(named).select(*REVIEWER).distinct())
+        self._known.merge(0, self._archive.where(named).select(*REVIEWER).distinct())
         arrival = F.min(utc_date(F.unix_seconds("received_at"))).alias("arrival_date")
         stream = feed.where(named).groupBy(*REVIEWER).agg(arrival)
         return self._launch(stream, self._store, [self._arrivals])
 
     def _store(self, number: int, batch: DataFrame) -> None:
-        self._arrivals.merge(number, batch.join(self._known.read(), list(REVIEWER), "left_anti"))
+        with staged(batch) as seen:
+            newcomers = seen.join(self._known.lookup(seen), list(REVIEWER), "left_anti")
+            self._arrivals.merge(number, newcomers)
 
     def result(self) -> DataFrame:
         """The new reviewers of each category and day, and the size of its market after that day."""

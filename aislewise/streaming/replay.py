@@ -5,6 +5,7 @@ scheduler would start it. All batches but the first therefore resume from the ch
 """
 
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,16 @@ from aislewise.sources.files import make_folder
 from aislewise.sources.json_lines import watch_lines
 from aislewise.streaming.runtime import StreamJob
 
-BATCHES = 2
+MIN_BATCHES = 2
+BATCH_ROWS = 200_000_000
 
 
-def split_batches(table: DataFrame, order: ColumnOrName, batches: int = BATCHES) -> list[DataFrame]:
+def batch_count(*tables: DataFrame) -> int:
+    """Enough batches that none takes much over `BATCH_ROWS` rows from any of the tables."""
+    return max(MIN_BATCHES, *(ceil(table.count() / BATCH_ROWS) for table in tables))
+
+
+def split_batches(table: DataFrame, order: ColumnOrName, batches: int) -> list[DataFrame]:
     """Cut a table into about equal batches of rising `order`, a non-null whole number or timestamp.
 
     Every row is in exactly one batch, and rows of equal order stay together.
@@ -32,7 +39,8 @@ def split_batches(table: DataFrame, order: ColumnOrName, batches: int = BATCHES)
     if isinstance(table.select(order).schema[0].dataType, TimestampType):
         order = F.unix_micros(order)
     fractions = [part / batches for part in range(1, batches)]
-    cuts = table.agg(F.percentile_approx(order, fractions, 100)).first()[0] or [0] * len(fractions)
+    quantiles = table.agg(F.percentile_approx(order, fractions, 50 * batches))
+    cuts = quantiles.first()[0] or [0] * len(fractions)
     return [
         table.where(order <= cuts[0]),
         *[table.where((low < order) & (order <= high)) for low, high in pairwise(cuts)],
@@ -40,10 +48,9 @@ def split_batches(table: DataFrame, order: ColumnOrName, batches: int = BATCHES)
     ]
 
 
-def replay(
-    job: StreamJob, *sources: tuple[DataFrame, ColumnOrName], batches: int = BATCHES
-) -> DataFrame:
+def replay(job: StreamJob, *sources: tuple[DataFrame, ColumnOrName]) -> DataFrame:
     """Run a job over (table, order of arrival) pairs, one per stream, and return its result."""
+    batches = batch_count(*(table for table, _ in sources))
     inboxes = [f"{job.folder}/inbox-{number}" for number in range(len(sources))]
     for parts in zip(*[split_batches(table, order, batches) for table, order in sources]):
         streams = []
@@ -54,13 +61,13 @@ def replay(
     return job.result()
 
 
-def replay_dump(job: StreamJob, dump: DataFrame, batches: int = BATCHES) -> DataFrame:
+def replay_dump(job: StreamJob, dump: DataFrame) -> DataFrame:
     """Run a job over a dump of lines, landed as several JSON-lines files per category."""
     inbox = f"{job.folder}/inbox"
     if locations := dump_locations(dump, inbox):
         for location in locations.values():
             make_folder(job.spark, location)
-        for part in split_batches(dump, F.hash("line"), batches):
+        for part in split_batches(dump, F.hash("line"), batch_count(dump)):
             write_lines(part, inbox)
             job.run(watch_lines(job.spark, locations))
     return job.result()

@@ -101,3 +101,23 @@ def first_seen(stream: DataFrame) -> DataFrame:
         .where("_new")
         .drop("_new")
     )
+
+
+def with_first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows as `key` and `content`, plus a row without content for each key that is new.
+
+    Only the keys are held as state. In each batch, `new_rows` picks out the rows of the new ones.
+    """
+    content = F.struct(*[name for name in stream.columns if name not in key])
+    rows = stream.select(*key, content.alias("content"))
+    return rows.unionByName(first_seen(stream.select(*key)), allowMissingColumns=True)
+
+
+def new_rows(batch: DataFrame, first_by: str | None = None) -> DataFrame:
+    """One row for each new key of `with_first_sightings`: any, or the least in one column."""
+    key = [name for name in batch.columns if name != "content"]
+    chosen = F.min_by("content", f"content.{first_by}") if first_by else F.first("content", True)
+    keys = batch.groupBy(*key).agg(
+        chosen.alias("chosen"), F.bool_or(F.col("content").isNull()).alias("is_new")
+    )
+    return keys.where("is_new").select(*key, "chosen.*")

@@ -1,23 +1,38 @@
 """Grouping each customer's messages into sittings, as a stand-in for shopping baskets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aislewise.functions.dates import has_time
+from aislewise.functions.dates import has_time, utc_day
 from aislewise.operators.customers import SESSION_GAP_SECONDS, reviewer_sessions
-from aislewise.operators.skew import salted_join
 from aislewise.schema import KEY
-from aislewise.sources.versioned import KeyedTable, VersionedTable
+from aislewise.sources.incremental import PeriodTable
+from aislewise.sources.scratch import staged
 from aislewise.streaming.runtime import StreamJob, first_seen
 
 
+class _SessionTable(PeriodTable):
+    """Sessions, each listed under every day on which a message could still extend it.
+
+    Sessions only grow and merge, so a row is out of date exactly when another one covers it.
+    """
+
+    def _fold(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        widest_first = Window.partitionBy("reviewerID", "period").orderBy(
+            "start_time", F.desc("end_time"), F.desc("message_count")
+        )
+        reached = F.max("end_time").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+        rows = base.unionByName(changes).withColumn("covered", F.col("end_time") <= reached)
+        return rows.where("covered IS NOT TRUE").drop("covered")
+
+
 class ReviewerSessions(StreamJob):
     """Keeps every customer's sessions current, open ones included.
 
     Spark's `session_window` emits a session only once a watermark has closed it for good, or else
-    rewrites all sessions in every batch. Here a late message may still join two old sessions, so
-    each batch restates the sessions of just the customers that it mentions.
+    rewrites all sessions in every batch. Here a late message may still join two old sessions. So a
+    batch restates the sessions around its messages, and reads only the days that these touch.
     """
 
     def __init__(
@@ -29,8 +44,8 @@ class ReviewerSessions(StreamJob):
     ) -> None:
         super().__init__(spark, folder, interval)
         self.gap_seconds = gap_seconds
-        self._messages = VersionedTable(spark, f"{folder}/messages")
-        self._sessions = KeyedTable(spark, f"{folder}/sessions", ["reviewerID"])
+        self._messages = PeriodTable(spark, f"{folder}/messages", ["reviewerID"])
+        self._sessions = _SessionTable(spark, f"{folder}/sessions", ["reviewerID"])
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start on a stream of feed messages."""
@@ -39,11 +54,25 @@ class ReviewerSessions(StreamJob):
         return self._launch(stream, self._store, [self._messages, self._sessions])
 
     def _store(self, number: int, batch: DataFrame) -> None:
-        self._messages.append(number, batch)
-        active = self._messages.step(number).select("reviewerID").distinct()
-        history = salted_join(self._messages.read(number), active, ["reviewerID"], "left_semi")
-        self._sessions.merge(number, reviewer_sessions(history, self.gap_seconds))
+        with staged(batch.withColumn("period", utc_day())) as new:
+            self._messages.merge(number, new)
+            if number == 0:
+                self._restate(number, new)
+                return
+            days = new.select("reviewerID", "period")
+            spanned = self._by_day(self._sessions.lookup(days)).select(*days.columns)
+            with staged(days.union(spanned)) as near, staged(self._messages.lookup(near)) as found:
+                self._restate(number, found)
+
+    def _restate(self, number: int, messages: DataFrame) -> None:
+        """A session that reaches beyond these messages comes out short, and stays covered."""
+        self._sessions.merge(number, self._by_day(reviewer_sessions(messages, self.gap_seconds)))
+
+    def _by_day(self, sessions: DataFrame) -> DataFrame:
+        first = utc_day(F.col("start_time") - self.gap_seconds)
+        last = utc_day(F.col("end_time") + self.gap_seconds)
+        return sessions.withColumn("period", F.explode(F.sequence(first, last)))
 
     def result(self) -> DataFrame:
         """One row per session."""
-        return self._sessions.read().drop("step")
+        return self._sessions.read().where(F.col("period") == utc_day("start_time")).drop("period")

@@ -1,19 +1,22 @@
 """Following the votes that reviews collect after they are published."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aislewise.concurrency import side_by_side
 from aislewise.functions.dates import HOUR_SECONDS, SECOND_MICROS
 from aislewise.functions.votes import VOTE_THRESHOLD, is_voted
 from aislewise.operators.features import helpfulness_ratio, unpack_votes
 from aislewise.operators.prepare import filter_identified
+from aislewise.operators.skew import grid_join
 from aislewise.schema import KEY
-from aislewise.sources.versioned import KeyedTable, VersionedTable
-from aislewise.streaming.runtime import StreamJob
-
-# With periods this long, only one message in eight straddles two of them.
-_SPANS_PER_PERIOD = 8
+from aislewise.sources.incremental import KeyedTable, PeriodTable
+from aislewise.sources.scratch import staged
+from aislewise.sources.versioned import VersionedTable
+from aislewise.streaming.runtime import StreamJob, new_rows, with_first_sightings
 
 
 class VoteThreshold(StreamJob):
@@ -64,8 +67,10 @@ class VoteThreshold(StreamJob):
 class EarlyVotes(StreamJob):
     """Joins each feed message with the vote readings taken within `hours` of its arrival.
 
-    By default both streams are kept for good, so rows match however late they come. With
-    `max_delay`, such as "30 days", rows later than that are dropped and old state is freed.
+    Each message and reading is stored once, in periods of that length, and the state holds only
+    their numbers and times. A batch looks up its own keys in the two periods that can match, so
+    rows match however late they come. With `max_delay`, such as "30 days", rows later than that are
+    dropped and old state is freed.
     """
 
     def __init__(
@@ -75,49 +80,64 @@ class EarlyVotes(StreamJob):
         interval: str | None = None,
         hours: int = 168,
         max_delay: str | None = None,
-        salts: int = 4,
     ) -> None:
         super().__init__(spark, folder, interval)
-        self.hours = hours
         self.max_delay = max_delay
-        self.salts = salts
+        self._span = hours * HOUR_SECONDS * SECOND_MICROS
+        self._events = PeriodTable(spark, f"{folder}/events", [*KEY, "is_message"])
         self._matches = VersionedTable(spark, f"{folder}/matches")
 
     def start(self, feed: DataFrame, readings: DataFrame) -> StreamingQuery:
         """Start on a stream of feed messages and one of vote readings."""
-        span = self.hours * HOUR_SECONDS * SECOND_MICROS
-        # A review's readings are spread over periods and salts, so a much-read review neither fills
-        # one task nor is searched whole. A message waits wherever a reading of its span can land.
-        period = _SPANS_PER_PERIOD * span
-        arrival = F.unix_micros("received_at")
-        periods = F.sequence(F.floor(arrival / period), F.floor((arrival + span) / period))
-        messages = (
-            self._once_each(feed, "delivery_id", "received_at", ["overall"])
-            .withColumn("period", F.explode(periods))
-            .withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
-        )
         measured = helpfulness_ratio(unpack_votes(readings))
-        votes = self._once_each(measured, "reading_id", "read_at", ["total_votes", "helpfulness"])
-        votes = votes.withColumns(
-            {
-                "period": F.floor(F.unix_micros("read_at") / period),
-                "salt": F.pmod(F.hash("reading_id"), F.lit(self.salts)),
-            }
+        nothing = F.lit(None).cast("double")
+        messages = feed.withColumns({"total_votes": nothing.cast("bigint"), "helpfulness": nothing})
+        stream = self._sightings(messages, True, "delivery_id", "received_at").unionByName(
+            self._sightings(measured.withColumn("overall", nothing), False, "reading_id", "read_at")
         )
-        deadline = F.col("received_at") + F.expr(f"INTERVAL {self.hours} HOURS")
-        early = messages.join(votes, [*KEY, "period", "salt"]).where(
-            F.col("read_at").between(F.col("received_at"), deadline)
+        return self._launch(stream, self._store, [self._events, self._matches])
+
+    def _sightings(self, stream: DataFrame, is_message: bool, number: str, time: str) -> DataFrame:
+        rows = filter_identified(stream).selectExpr(
+            f"{number} AS number", f"{time} AS time", *KEY, "overall", "total_votes", "helpfulness"
+        )
+        if self.max_delay:
+            rows = rows.withWatermark("time", self.max_delay)
+        sightings = with_first_sightings(rows, ["number", "time"])
+        return sightings.withColumn("is_message", F.lit(is_message))
+
+    def _store(self, number: int, batch: DataFrame) -> None:
+        period, is_message = F.col("period"), F.col("is_message")
+        events = new_rows(batch).withColumn("time", F.unix_micros("time"))
+        events = events.withColumns(
+            {"period": F.floor(F.col("time") / self._span), "batch": F.lit(number)}
         )
-        matches = early.select(
+        with staged(events) as new:
+            self._events.merge(number, new)
+            beside = F.array(period, period + F.when(is_message, 1).otherwise(-1))
+            wanted = new.select(*KEY, (~is_message).alias("is_message"), F.explode(beside))
+            with staged(self._events.lookup(wanted.withColumnRenamed("col", "period"))) as known:
+                earlier = known.where(F.col("batch") < number)
+                of_new, of_earlier = side_by_side(
+                    self.spark, partial(self._match, new, known), partial(self._match, earlier, new)
+                )
+                self._matches.append(number, of_new.unionByName(of_earlier))
+
+    def _match(self, with_messages: DataFrame, with_readings: DataFrame) -> DataFrame:
+        """The messages among some events, joined with their early readings among others."""
+        periods = F.explode(F.array("period", F.col("period") + 1)).alias("period")
+        messages = with_messages.where("is_message").select(
+            *KEY, periods, F.expr("number AS delivery_id"), F.expr("time AS arrival"), "overall"
+        )
+        readings = with_readings.where("NOT is_message").selectExpr(
+            *KEY, "period", "number AS reading_id", "time", "total_votes", "helpfulness"
+        )
+        early = grid_join(messages, readings, [*KEY, "period"]).where(
+            (F.col("time") - F.col("arrival")).between(0, self._span)
+        )
+        return early.select(
             "delivery_id", "reading_id", "category", "overall", "total_votes", "helpfulness"
         )
-        return self._launch(matches, self._matches.append, [self._matches], mode="append")
-
-    def _once_each(self, stream: DataFrame, number: str, time: str, values: list[str]) -> DataFrame:
-        rows = filter_identified(stream).select(number, time, *KEY, *values)
-        if self.max_delay:
-            rows = rows.withWatermark(time, self.max_delay)
-        return rows.dropDuplicates([number, time])
 
     def result(self) -> DataFrame:
         """One row per message and early reading."""

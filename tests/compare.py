@@ -1,6 +1,7 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
 import math
+import re
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -61,6 +62,18 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
         assert_rows(actual, expected.fetchall())
 
 
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+
+
+def shuffled_columns(df: DataFrame) -> list[str]:
+    """The name of each column, once for every shuffle that it goes through."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(df))
+    return re.findall(r"(\w+)#", " ".join(inputs))
+
+
 def table_names(spark: SparkSession) -> set[str]:
     """The session's named tables."""
     names = spark._jsparkSession.sessionState().catalog().getTempViewNames()

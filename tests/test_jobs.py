@@ -110,6 +110,20 @@ def test_loading_a_category_again_replaces_it_and_spares_the_others(spark, locat
     assert_rows(again.summary(), [("films", "loaded", 1, 1.0), ("books", "loaded", 1, 5.0)])
 
 
+def test_a_load_that_stops_changes_neither_table(spark, locations, tmp_path, monkeypatch):
+    loader = ReviewLoader(spark, str(tmp_path / "out"))
+    loader.load(locations)
+    before = rows_of(loader.summary())
+
+    def crash(*_, **__):
+        raise OSError("simulated crash after the reviews were written")
+
+    monkeypatch.setattr(loader.quarantine, "draft", crash)
+    with pytest.raises(OSError, match="simulated"):
+        loader.load({"films": locations["books"]})
+    assert_rows(ReviewLoader(spark, str(tmp_path / "out")).summary(), before)
+
+
 @pytest.fixture
 def archive(spark):
     return table(

@@ -8,9 +8,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from aislewise.sources import scratch
+from aislewise.sources.incremental import KeyedTable, TotalsTable
 from aislewise.sources.named import WorkingTables, materialize, release
-from aislewise.sources.versioned import CategoryTable, KeyedTable, TotalsTable, VersionedTable
-from tests.compare import assert_rows, cached_tables, table_names
+from aislewise.sources.versioned import CategoryTable, VersionedTable
+from tests.compare import assert_rows, cached_tables, shuffled_columns, table_names
 from tests.made_up import frame
 
 
@@ -124,3 +125,45 @@ def test_category_names_survive_being_folder_names(spark, tmp_path):
     table.replace_categories(0, [name for name, _ in rows], pairs(spark, *rows))
     table.replace_categories(1, ["7"], pairs(spark))
     assert_rows(table.read(), [row for row in rows if row[0] != "7"])
+
+
+def numbered(spark, start, end, amount):
+    return spark.range(start, end).selectExpr("md5(string(id)) AS category", f"{amount}L AS amount")
+
+
+def test_the_base_is_rewritten_only_once_the_changes_have_grown_large(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "it's a table"), ["category"], compact_every=3)
+    table.merge(0, numbered(spark, 0, 40_000, 0))
+    base = set(table.read().inputFiles())
+    for step in range(1, 7):
+        table.merge(step, numbered(spark, step, step + 2, step))
+        assert base < set(table.read().inputFiles()) and len(table._live_versions(None)) <= 3
+    changed = table.read().where("amount > 0").select("amount")
+    assert_rows(changed, [(1,), (2,), (3,), (4,), (5,), (6,), (6,)])
+
+    table.merge(7, numbered(spark, 20_000, 50_000, 7))
+    for step in (8, 9):
+        table.merge(step, pairs(spark))
+    assert base.isdisjoint(table.read().inputFiles())
+    assert_rows(table.read().agg(F.count("*"), F.sum("amount")), [(50_000, 210_027)])
+
+
+def test_the_base_is_not_shuffled_even_if_no_keys_may_be_broadcast(strained, tmp_path):
+    table = KeyedTable(strained, str(tmp_path), ["category"])
+    table.merge(0, numbered(strained, 0, 100, 1))
+    found = table.lookup(numbered(strained, 90, 110, 0))
+    assert "amount" not in shuffled_columns(found) and found.count() == 10
+
+    table.merge(1, numbered(strained, 0, 5, 2))
+    # Only the changes move, to find the newest of each key among them.
+    assert shuffled_columns(table.read()).count("amount") == 1
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["category"])
+    table.merge(0, pairs(spark, *[(str(n), n) for n in range(100)], (None, -1)))
+    needed = table.step(0).where("amount = -1").select("_metadata.file_name").first()[0]
+    for file in tmp_path.glob("step-0-*/*.parquet"):
+        if file.name != needed:
+            file.write_text("damaged on purpose, so that reading it would fail")
+    assert_rows(table.lookup(pairs(spark, (None, 0), (None, 0))), [(None, -1, 0)])

@@ -1,14 +1,15 @@
 """The streaming jobs across crashes, restarts and rows that come out of order."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from aislewise.sources.incremental import COMPACT_EVERY
 from aislewise.sources.json_lines import watch_lines
-from aislewise.sources.tables import watch_table
-from aislewise.sources.versioned import COMPACT_EVERY
+from aislewise.sources.tables import load_table, watch_table
 from aislewise.streaming.intake import FileIntake, FirstReviews
 from aislewise.streaming.market import DailyVolume, LiveScorecard, NewReviewers, TrendingProducts
 from aislewise.streaming.replay import split_batches
@@ -191,18 +192,68 @@ def test_readings_wait_for_their_message_and_both_ends_count(spark, folder, land
     assert_rows(job.result(), [(1, 1, "a", 5.0, 2, 0.5), (1, 2, "a", 5.0, 2, 0.5)])
 
 
-def test_watermarks_free_the_state_of_old_rows(spark, tmp_path, land):
-    volume = DailyVolume(spark, str(tmp_path / "volume"))
-    votes = EarlyVotes(spark, str(tmp_path / "votes"), max_delay="1 day")
+def test_watermarks_free_the_state_of_old_rows(spark, folder, land):
+    votes = EarlyVotes(spark, folder, max_delay="1 day")
     for month in range(3):
         later = month * 720 * HOUR
         feed = land(message(month, received_at=NEW_YEAR + later))
-        readings = land(reading(month, [1, 2], later), name="vote_readings")
-        queries = [volume.start(feed), votes.start(feed, readings)]
-        for query in queries:
-            query.awaitTermination()
-    operators = [operator for query in queries for operator in query.lastProgress.stateOperators]
-    assert [operator.numRowsRemoved > 0 for operator in operators] == [True] * 4
+        query = votes.start(feed, land(reading(month, [1, 2], later), name="vote_readings"))
+        query.awaitTermination()
+    operators = query.lastProgress.stateOperators
+    assert [operator.numRowsRemoved > 0 for operator in operators] == [True] * 2
+
+
+def test_daily_volume_is_the_same_from_shuffled_files_one_at_a_time(spark, medium_dir, tmp_path):
+    feed = load_table(spark, medium_dir, "review_feed")
+    feed.repartition(4).write.parquet(str(tmp_path / "review_feed.parquet"))
+    at_once, in_turn = (DailyVolume(spark, str(tmp_path / name)) for name in ("one", "four"))
+    at_once.run(watch_table(spark, str(tmp_path), "review_feed"))
+    in_turn.run(watch_table(spark, str(tmp_path), "review_feed", batch_bytes=1))
+    assert (at_once.late.next_version(), in_turn.late.next_version()) == (1, 4)
+    assert_rows(in_turn.result(), rows_of(at_once.result()))
+    assert_rows(in_turn.late.read(), rows_of(at_once.late.read()))
+
+    counted = in_turn.result().agg(F.sum(F.expr("on_time_count + late_count"))).first()[0]
+    assert counted == feed.where("unixReviewTime > 0").select("delivery_id").distinct().count()
+    state = spark.read.format("statestore").load(f"{in_turn.folder}/checkpoint")
+    assert "string" not in state.schema.simpleString()
+
+
+def test_sessions_are_restated_from_nearby_days_alone(spark, folder, land):
+    job, start = ReviewerSessions(spark, folder), NEW_YEAR_SECONDS
+    three_days = [message(n, second=1800 * n) for n in range(144)]
+    job.run(land(*three_days, message(200, second=9 * DAY), message(201, "v", second=-9 * DAY)))
+    distant = [start // DAY + 9, start // DAY - 9]
+    files = [f for day in distant for f in Path(folder).glob(f"*/*/period={day}/*.parquet")]
+    contents = {file: file.read_bytes() for file in files}
+    assert len(contents) == 4
+    for file in files:
+        file.write_text("damaged on purpose, so that reading it would fail")
+    job.run(land(message(202, product="q", second=3 * DAY)))
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert_rows(
+        job.result(),
+        [
+            ("u", start, start + 3 * DAY, 145, 2, 1),
+            ("u", start + 9 * DAY, start + 9 * DAY, 1, 1, 1),
+            ("v", start - 9 * DAY, start - 9 * DAY, 1, 1, 1),
+        ],
+    )
+
+
+def test_the_readings_of_a_hot_review_spread_over_the_tasks(strained, tmp_path, folder):
+    readings = [reading(n, [1, 2], HOUR) | {"asin": f"p{n % 3 and n}"} for n in range(600)]
+    messages = [message(n, product=f"p{n}") for n in range(600)]
+    streams = []
+    for name, rows in (("review_feed", messages), ("vote_readings", readings * 2)):
+        table(strained, name, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+        streams.append(watch_table(strained, str(tmp_path), name))
+    job = EarlyVotes(strained, folder)
+    job.run(*streams)
+    assert job.result().count() == 600
+    hot = job.result().where("delivery_id = 0").groupBy("_metadata.file_name").count()
+    assert max(count for _, count in rows_of(hot)) < 100
 
 
 def test_a_lost_checkpoint_is_an_error_rather_than_skipped_data(spark, folder, land):
