@@ -5,15 +5,20 @@ that holds an array, accepts single quotes, reads the string "NaN" as a number a
 follows the first value. These expressions accept exactly one JSON object per line.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DoubleType,
     FractionalType,
     IntegralType,
+    StringType,
     StructField,
+    StructType,
 )
 
 from aislewise.functions import ColumnOrName, as_column
@@ -67,6 +72,30 @@ def typed_field(record: ColumnOrName, field: StructField) -> Column:
     return F.when(found.rlike(f"^({accepted})$"), value)
 
 
+def object_type(described: str) -> StructType:
+    """The columns for JSON objects that `schema_of_variant_agg` has described.
+
+    Fractions become doubles. What no column type can hold stays JSON text: mixed types, nothing but
+    nulls, and inner objects that are empty or whose fields differ only in case.
+    """
+
+    def columns(struct: StructType) -> StructType:
+        return StructType([StructField(field.name, plain(field.dataType)) for field in struct])
+
+    def plain(kind: DataType) -> DataType:
+        if isinstance(kind, StructType):
+            distinct = {name.lower() for name in kind.names}
+            return columns(kind) if 0 < len(distinct) == len(kind) else StringType()
+        if isinstance(kind, ArrayType):
+            return ArrayType(plain(kind.elementType))
+        if isinstance(kind, FractionalType):
+            return DoubleType()
+        return kind if isinstance(kind, (IntegralType, BooleanType)) else StringType()
+
+    ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", described)
+    return StructType() if described == "VOID" else columns(DataType.fromDDL(ddl))
+
+
 def json_kind(value: ColumnOrName) -> Column:
     """'bigint', 'double', 'boolean', 'string', 'array' or 'struct'; null for JSON null."""
     kinds = {

@@ -63,15 +63,27 @@ def measure_reviews(reviews: DataFrame, more_than: int = votes.VOTE_THRESHOLD) -
     )
 
 
-def review_features(
+def measure_distinct(
     reviews: DataFrame,
     more_than: int = votes.VOTE_THRESHOLD,
     order_by: Sequence[ColumnOrName] | None = None,
 ) -> DataFrame:
-    """The well-voted reviews, without repeats, with numbers in place of their vote pair and text.
+    """`measure_reviews` without repeats and without text.
 
     Words are counted before repeats are removed, so with a narrow `order_by` no text is shuffled.
+    The default order looks at the text of well-voted reviews only, as no figure uses the others'.
     """
-    kept = dedupe_reviews(measure_reviews(reviews, more_than), order_by=order_by)
-    voted = filter_by_votes(kept, more_than)
-    return project_reviews(voted, drop=["helpful", "reviewText", "voted"])
+    measured = measure_reviews(reviews, more_than)
+    if order_by is None:
+        measured = measured.withColumn("reviewText", F.when(F.col("voted"), F.col("reviewText")))
+    return dedupe_reviews(measured, order_by=order_by).drop("reviewText")
+
+
+def review_features(
+    reviews: DataFrame,
+    more_than: int = votes.VOTE_THRESHOLD,
+    order_by: Sequence[ColumnOrName] | None = None,
+) -> DataFrame:
+    """The well-voted reviews, without repeats, with numbers in place of vote pair and text."""
+    voted = filter_by_votes(measure_distinct(reviews, more_than, order_by), more_than)
+    return project_reviews(voted, drop=["helpful", "voted"])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions import ColumnOrName, as_column
-from aislewise.operators.joins import join_on_key
+from aislewise.operators.joins import broadcast_if_small, join_on_key
 from aislewise.schema import CATEGORY
 from aislewise.sources.scratch import stage
 
@@ -52,6 +52,9 @@ def with_row_index(
     )
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_slice"))
     shifts = runs.select("_slice", *by, (rows_so_far - F.col("_last")).alias("_shift"))
+    # One row per slice and group: few for categories, but other groups may be as many as the rows.
+    few = set(by) <= set(CATEGORY)
+    shifts = F.broadcast(shifts) if few else broadcast_if_small(stage(shifts))
     return join_on_key(numbered, shifts, ["_slice", *by]).select(
         *df.columns, (F.col("_serial") + F.col("_shift")).alias("row_index")
     )

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from aislewise.functions import ColumnOrName
 from aislewise.functions.dates import has_time, utc_year
 from aislewise.functions.votes import VOTE_THRESHOLD, is_positive, is_voted, percentage
-from aislewise.operators.dedupe import dedupe_reviews
-from aislewise.operators.features import measure_reviews
+from aislewise.operators.features import measure_distinct
 from aislewise.schema import CATEGORY
 
 SWEEP_THRESHOLDS = (None, 0, 5, 10, 20, 50, 100)
@@ -51,7 +50,7 @@ def category_scorecard(
     more_than: int = VOTE_THRESHOLD,
 ) -> DataFrame:
     """The `headline_figures` of each category from raw reviews, in one scan."""
-    return headline_figures(dedupe_reviews(measure_reviews(reviews, more_than), order_by=order_by))
+    return headline_figures(measure_distinct(reviews, more_than, order_by))
 
 
 def with_recommendation(scorecard: DataFrame) -> DataFrame:

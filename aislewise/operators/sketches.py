@@ -38,8 +38,11 @@ def market_size_from_sketches(sketches: DataFrame) -> DataFrame:
 
     Sketches of the same category and year are merged, so those of new data can simply be appended.
     """
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return sketches.cube("category", "review_year").agg(estimate.alias("reviewer_estimate"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reviewer_estimate")
+    both = ["category", "review_year"]
+    parts = sketches.groupingSets([both, ["category"], ["review_year"]], *both).agg(estimate)
+    # Unlike a cube, an aggregate without groups gives its total even when there are no rows.
+    return parts.unionByName(sketches.agg(estimate), allowMissingColumns=True)
 
 
 def approx_reviewer_overlap(reviews: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:

@@ -158,9 +158,11 @@ QUALIFY row_number() OVER (PARTITION BY k.review_id ORDER BY read_at DESC, readi
 
 def attach_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the well-voted reviews' lengths as `word_counts` and set them beside all reviews."""
-    counts = inputs.features(spark, data_dir).select(*KEY, "word_count")
+    archive = joins.with_packed_key(features.measure_reviews(inputs.archive(spark, data_dir)))
+    reviews = dedupe.dedupe_reviews(archive, _PACKED_KEY, inputs.COLLECTED_FIRST)
+    counts = reviews.where("voted").select(*_PACKED_KEY, *KEY, "word_count")
     attached = joins.attach_word_counts(
-        inputs.kept(spark, data_dir), named.materialize(counts, "word_counts")
+        reviews, named.materialize(counts, "word_counts"), on=_PACKED_KEY
     )
     return attached.select(*_ID, "overall", "counted", "word_count")
 

@@ -76,13 +76,34 @@ def read_reviews(
 
     Blank lines are skipped, and a malformed line becomes an all-null review that the audits then
     count. With `schema=None` the fields are inferred, at the cost of one more pass over the files.
+    Of fields that differ only in case, such as `asin` and `ASIN`, the unusual one becomes `ASIN_`.
     """
     if schema is None:
-        found = spark.read.json(list(locations.values())).drop("_corrupt_record", "category")
-        schema = found.schema
+        schema = infer_schema(spark, locations)
     lines = read_lines(spark, locations).where(~is_blank("line"))
-    fields = [json_values.typed_field("record", field).alias(field.name) for field in schema]
-    return _with_record(lines).select("category", *fields)
+    fields = [json_values.typed_field("record", field) for field in schema]
+    return _with_record(lines).select("category", *fields).toDF("category", *_column_names(schema))
+
+
+def infer_schema(spark: SparkSession, locations: Locations) -> StructType:
+    """The fields of all well-formed lines in order of name, except any called `category`."""
+    records = _with_record(read_lines(spark, locations))
+    found = json_values.object_type(records.agg(F.schema_of_variant_agg("record")).first()[0])
+    return StructType([field for field in found if field.name != "category"])
+
+
+def _column_names(schema: StructType) -> list[str]:
+    """The fields' names, with underscores added until they differ in more than case.
+
+    The spellings that the analysis reads keep their names.
+    """
+    taken, names = {"category"}, {}
+    for name in sorted(schema.names, key=lambda name: name not in REVIEW_SCHEMA.names):
+        names[name] = name
+        while names[name].lower() in taken:
+            names[name] += "_"
+        taken.add(names[name].lower())
+    return [names[name] for name in schema.names]
 
 
 def describe_fields(spark: SparkSession, locations: Locations) -> DataFrame:

@@ -100,6 +100,17 @@ def test_the_schema_may_be_given_or_inferred(spark, tmp_path):
     assert_rows(given, [("a", True), ("a", None)])
 
 
+def test_inferred_fields_may_differ_only_in_case(spark, tmp_path):
+    first = {"asin": "p", "ASIN": "q", "Category": 1, "inner": {"a": 1, "A": 2}, "overall": 5}
+    locations = {"a": write_lines(tmp_path / "a.json", first, {"overall": 4.5, "ASIN": 7})}
+    inferred = read_reviews(spark, locations, schema=None)
+    assert inferred.columns == ["category", "ASIN_", "Category_", "asin", "inner", "overall"]
+    assert_rows(
+        inferred, [("a", "q", 1, "p", '{"A":2,"a":1}', 5.0), ("a", "7", None, None, None, 4.5)]
+    )
+    assert read_reviews(spark, {}, schema=None).columns == ["category"]
+
+
 def test_a_single_line_can_change_the_type_of_a_field(spark, tmp_path):
     path = write_lines(
         tmp_path / "a.json",

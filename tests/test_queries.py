@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from aislewise.plans.index import QUERIES
 from tests.compare import assert_matches_sql, rows_of
@@ -17,11 +18,29 @@ TABLES = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(df: DataFrame) -> None:
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def guarded_writes() -> Iterator[None]:
+    """Also check the plan of everything that a query stages or stores on its way."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked)
+        yield
+
+
 def check(spark, data_dir: str, name: str) -> None:
     query = QUERIES[name]
     result = query.run(spark, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert_scalable(result)
     if query.sql:
         assert_matches_sql(result, query.sql, data_dir)
     else:

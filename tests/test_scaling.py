@@ -8,11 +8,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from aislewise.operators import ordering
+from aislewise.operators.features import review_features
 from aislewise.operators.joins import broadcast_if_small
-from aislewise.operators.skew import HotKeys, salted_join
+from aislewise.operators.scorecard import category_scorecard
+from aislewise.operators.skew import HotKeys, grid_join, salted_join
 from aislewise.plans.index import QUERIES
-from tests.compare import assert_rows, rows_of
-from tests.made_up import frame
+from aislewise.sources.scratch import stage
+from tests.compare import assert_rows, plan_of, rows_of, shuffled_columns
+from tests.made_up import frame, review, table
 
 
 @pytest.fixture(scope="module")
@@ -28,17 +31,6 @@ def skewed(strained):
     return frame(strained, rows, "id bigint, name string, time bigint, amount bigint")
 
 
-def plan_of(df) -> str:
-    return df._jdf.queryExecution().explainString(
-        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    )
-
-
-def shuffled_columns(df) -> set[str]:
-    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(df))
-    return set(re.findall(r"(\w+)#", " ".join(inputs)))
-
-
 @pytest.mark.parametrize("by", [["name"], []])
 def test_row_index_equals_a_window(skewed, by):
     expected = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("id")))
@@ -125,3 +117,34 @@ def test_the_scorecard_scans_once_and_thins_repeats_before_shuffling(spark, smal
 
 def test_attaching_votes_reuses_the_partitioning_of_deduplication(strained, small_dir):
     assert plan_of(QUERIES["attach_helpfulness"].run(strained, small_dir)).count(") Exchange") == 2
+
+
+def test_attaching_word_counts_shuffles_only_to_remove_repeats(strained, small_dir):
+    plan = plan_of(QUERIES["attach_word_counts"].run(strained, small_dir))
+    assert plan.count("hashpartitioning(") == plan.count("hashpartitioning(review_key") > 0
+
+
+def test_numbered_rows_are_not_shuffled_again(skewed):
+    rows = skewed.withColumnRenamed("name", "category")
+    assert "amount" not in shuffled_columns(ordering.with_row_index(rows, ["id"]))
+
+
+@pytest.mark.parametrize("analysis", [category_scorecard, review_features])
+def test_the_default_order_leaves_the_text_of_unvoted_reviews_alone(spark, analysis):
+    rows = [review("u", "p", helpful=[1, 11], reviewText="a b"), review("v", "p", reviewText="c")]
+    plan = plan_of(analysis(stage(table(spark, "reviews", rows))))
+    masked = re.search(r"THEN reviewText#\d+ END AS (reviewText#\d+)", plan)[1]
+    shuffled = " ".join(re.findall(r"\) Exchange\n(.*)", plan))
+    assert re.findall(r"reviewText#\d+", shuffled) == [masked]
+
+
+def test_each_hot_key_is_split_by_its_own_size_and_cold_keys_are_not_copied(strained):
+    sizes = {"huge": 300, "large": 20, "cold": 12}
+    rows = frame(strained, [(k, i) for k, n in sizes.items() for i in range(n)], "k string, i int")
+    _, copied = HotKeys.find(rows, ["k"]).salt(rows, rows.select("k").distinct(), ["k"], "part")
+    assert_rows(copied.groupBy("k").count(), [("huge", 32), ("large", 2), ("cold", 1)])
+
+
+def test_a_grid_join_equals_a_plain_one_when_both_sides_are_hot(skewed):
+    other = skewed.where("amount = 1").selectExpr("time", "id AS other")
+    assert_rows(grid_join(skewed, other, ["time"]), rows_of(skewed.join(other, "time")))
