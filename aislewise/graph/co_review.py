@@ -1,25 +1,33 @@
 """For each product, the products that most of its reviewers also reviewed. The result is exact.
 
-Pairing up a reviewer's products costs the square of their number, which prolific reviewers make
-unaffordable. So each product lists its most prolific reviewers in a short `head`, most prolific
-first, and two links that are both in heads are never paired:
-
-* What they add to a pair's count is the overlap of the two heads.
-* A pair that has nothing else in common must share two head reviewers, and is looked up by them.
-  Products whose heads agree down to the later of the two differ only in name for this purpose, so
-  only the first n + 1 of them can make anyone's top n, and only those are offered as partners.
-
-A link outside the heads is matched with its reviewer's other links, a block at a time. That
-reviewer has few products, unless the product's head is already full of more prolific ones.
+Pairing up a reviewer's products costs the square of their number. That is done for ordinary
+reviewers only. What two products share in *prolific* reviewers is found as follows.
+
+* Products with the same prolific reviewers form a *family*, and only families are compared. Beyond
+  the pairs that ordinary reviewers give, all its members have the same n + 1 best partners.
+* Each family lists its most prolific reviewers in a short `head`, and two links that are both in
+  heads are never paired: they add the overlap of the heads. Families that share nothing else must
+  share two head reviewers and are looked up by them. Those whose heads agree down to the later of
+  the two differ only in name for this purpose, so only the first n + 1 are offered.
+* A link outside the heads is matched with its reviewer's other families, a block at a time.
+
+Pairs are counted as bare numbers; names and heads join them afterwards.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.graph.links import Links, degrees, distinct_links
+from aislewise.graph.links import (
+    PRODUCT_NUMBER,
+    REVIEWER_NUMBER,
+    Graph,
+    degrees,
+    distinct_links,
+    set_signature,
+)
 from aislewise.operators.dedupe import top_per_key
 from aislewise.operators.skew import MAX_SALTS, salted_join, shuffle_width
-from aislewise.schema import PRODUCT, REVIEWER
+from aislewise.schema import PRODUCT
 from aislewise.sources.scratch import stage
 
 # A reviewer with more products than this is prolific. It is also the size of a block.
@@ -40,90 +48,127 @@ def co_reviewed_products(
     """
     if min_shared < 2:
         raise ValueError(f"partners must share at least two reviewers, got {min_shared!r}")
-    links = _links_with_heads(reviews, min_shared, prolific, head_size)
-    in_heads = F.size(F.array_intersect("own.head", "other.head"))
-    pairs = (
-        _counted_pairs(links)
-        .unionByName(_head_pairs(links, n))
-        .withColumns({"asin": F.col("own.asin"), "other_asin": F.col("other.asin")})
-        .where(F.col("asin") != F.col("other_asin"))
-        .groupBy(*PRODUCT, "other_asin")
-        .agg(
-            (F.sum("counts") + F.max(in_heads)).alias("shared_reviewers"),
-            F.max(F.col("own.audience") + F.col("other.audience")).alias("audiences"),
+    graph = Graph(distinct_links(reviews))
+    ordinary, heavy = (
+        graph.join(graph.reviewers.where(kind).select("reviewer"), REVIEWER_NUMBER)
+        for kind in (F.col("degree").between(2, prolific), F.col("degree") > prolific)
+    )
+    products, links = _families(graph, stage(heavy), min_shared, head_size)
+    outside = stage(_outside_heads(links, prolific))
+
+    def with_overlap(pairs: DataFrame) -> DataFrame:
+        """Describe both products, and add their prolific reviewers in common to `shared`."""
+        others = products.select(F.col("product").alias("other"), F.struct("*").alias("partner"))
+        in_heads = F.size(F.array_intersect("head", "partner.head"))
+        return (
+            pairs.join(products, "product")
+            .join(others, "other")
+            .withColumn("other_family", F.col("partner.family"))
+            .join(outside, ["family", "other_family"], "left")
+            .withColumn("shared", F.col("shared") + in_heads + F.zeroifnull("outside"))
+            .where(F.col("shared") >= min_shared)
         )
+
+    shared, best_first = F.col("shared"), [F.desc("shared"), F.col("partner.asin")]
+    rivals = _head_pairs(links, n).unionByName(outside.drop("outside")).distinct()
+    rivals = with_overlap(stage(rivals.toDF("product", "other")).withColumn("shared", F.lit(0)))
+    offered = _offers(top_per_key(rivals, ["family"], best_first, n + 1), products, n)
+    pairs = stage(
+        _ordinary_pairs(ordinary)
+        .unionByName(offered)
+        .where(F.col("product") != F.col("other"))
+        .groupBy("product", "other")
+        .agg(F.sum("shared").alias("shared"))
+    )
+    return top_per_key(with_overlap(pairs), ["product"], best_first, n).select(
+        *PRODUCT,
+        "position",
+        F.col("partner.asin").alias("other_asin"),
+        shared.alias("shared_reviewers"),
+        (shared / (F.col("degree") + F.col("partner.degree") - shared)).alias("jaccard"),
     )
-    shared = F.col("shared_reviewers")
-    best = top_per_key(pairs.where(shared >= min_shared), PRODUCT, [shared.desc(), "other_asin"], n)
-    jaccard = (shared / (F.col("audiences") - shared)).alias("jaccard")
-    return best.select(*PRODUCT, "position", "other_asin", "shared_reviewers", jaccard)
 
 
-def _links_with_heads(
-    reviews: DataFrame, min_shared: int, prolific: int, head_size: int
-) -> DataFrame:
-    """The links that can lead to a pair.
+def _families(
+    graph: Graph, heavy: DataFrame, min_shared: int, head_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The products with their `family` and `head`, and the families' links with prolific reviewers.
 
-    The product is in `own`, and the reviewer's `place` in its head is 0 if they are not in it.
+    A family has the number of its first product by name. A link's `place` in the head is 0 if it
+    is not in it. A product without prolific reviewers is a family of its own.
     """
-    links = Links(distinct_links(reviews))
-    reviewers = stage(
-        degrees(links.table, REVIEWER)
-        .where("degree > 1")
-        .withColumn("reviewer", F.monotonically_increasing_id())
-    )
-    contenders = links.join(reviewers.where(F.col("degree") > prolific), REVIEWER)
+    signatures = heavy.groupBy("product").agg(set_signature("reviewer").alias("signature"))
+    eligible = graph.products.where(F.col("degree") >= min_shared)
+    signed = stage(eligible.join(signatures, "product"))
+    firsts = signed.groupBy("signature").agg(F.min_by("product", "asin").alias("family"))
+    members = stage(salted_join(signed, firsts, ["signature"]).select("product", "family", "asin"))
+
+    own = graph.join(members.where("product = family"), PRODUCT_NUMBER, rows=heavy).drop("product")
+    own = stage(graph.join(degrees(own, REVIEWER_NUMBER, "reach"), REVIEWER_NUMBER, rows=own))
     in_order = F.sort_array(F.collect_list(F.struct("position", "reviewer")))
-    heads = (
-        top_per_key(contenders, PRODUCT, [F.desc("degree"), "reviewer"], head_size)
-        .groupBy(*PRODUCT)
+    heads = stage(
+        top_per_key(own, ["family"], [F.desc("reach"), "reviewer"], head_size)
+        .groupBy("family")
         .agg(in_order["reviewer"].alias("head"))
     )
     products = (
-        degrees(links.table, PRODUCT, "audience")
-        .where(F.col("audience") >= min_shared)
-        .join(heads, list(PRODUCT), "left")
+        eligible.join(members.drop("asin"), "product", "left")
+        .withColumn("family", F.coalesce("family", "product"))
+        .join(heads, "family", "left")
         .withColumn("head", F.coalesce("head", F.array()))
     )
-    blocks = F.least(F.ceil(F.col("degree") / prolific), F.lit(MAX_SALTS))
-    return stage(
-        links.join(products, PRODUCT, rows=links.join(reviewers, REVIEWER)).select(
-            "category",
-            "reviewer",
-            blocks.alias("blocks"),
-            F.struct("asin", "audience", "head").alias("own"),
-            F.array_position("head", F.col("reviewer")).cast("int").alias("place"),
-        )
+    place = F.array_position("head", F.col("reviewer")).cast("int")
+    return stage(products), stage(own.join(heads, "family").withColumn("place", place))
+
+
+def _ordinary_pairs(links: DataFrame) -> DataFrame:
+    """A row for each ordinary reviewer whom two products share."""
+    # The rows multiply, so their width is fixed here; by input size it would be too narrow.
+    baskets = links.repartition(shuffle_width(links.sparkSession), "reviewer").groupBy("reviewer")
+    return (
+        baskets.agg(F.collect_list("product").alias("basket"))
+        .withColumn("product", F.explode("basket"))
+        .select("product", F.explode("basket").alias("other"), F.lit(1).alias("shared"))
     )
 
 
-def _counted_pairs(links: DataFrame) -> DataFrame:
-    """A row that `counts` 1 for each reviewer whom two products share, but not in both heads."""
+def _outside_heads(links: DataFrame, block_size: int) -> DataFrame:
+    """How many prolific reviewers two families share `outside` of both their heads."""
+    blocks = F.least(F.ceil(F.col("reach") / block_size), F.lit(MAX_SALTS))
     offers = links.where("place = 0").select(
         "reviewer",
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        F.col("own").alias("other"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
+        F.col("family").alias("other_family"),
     )
-    # The join multiplies rows, so its width is fixed here; by input size it would be too narrow.
     matched = (
-        links.withColumn("block", F.pmod(F.hash("own.asin"), "blocks"))
+        links.select("reviewer", "family", "place", F.pmod(F.hash("family"), blocks).alias("block"))
         .repartition(shuffle_width(links.sparkSession), "reviewer", "block")
         .join(offers, ["reviewer", "block"])
     )
     # Links in a head are not offered, so their pairs arise one way only and are mirrored here.
-    forward = F.struct("own", "other")
-    backward = F.struct(F.col("other").alias("own"), F.col("own").alias("other"))
+    forward = F.struct("family", "other_family")
+    backward = F.expr("struct(other_family AS family, family AS other_family)")
     ways = F.when(F.col("place") == 0, F.array(forward)).otherwise(F.array(forward, backward))
-    return matched.select("category", F.inline(ways), F.lit(1).alias("counts"))
+    return degrees(matched.select(F.inline(ways)), ("family", "other_family"), "outside")
 
 
 def _head_pairs(links: DataFrame, n: int) -> DataFrame:
-    """A row that `counts` 0 for each pair that could make a top `n` through its heads alone."""
-    later = links.where("place > 1").withColumn("ahead", F.slice("own.head", 1, F.col("place") - 1))
+    """The pairs of families that could make a top `n` through their heads alone."""
+    later = links.where("place > 1").withColumn("ahead", F.slice("head", 1, F.col("place") - 1))
     earlier = F.explode("ahead").alias("earlier")
-    offers = top_per_key(later, ["reviewer", "ahead"], ["own.asin"], n + 1).select(
-        "reviewer", earlier, F.col("own").alias("other")
+    offers = top_per_key(later, ["reviewer", "ahead"], ["asin"], n + 1).select(
+        "reviewer", earlier, F.col("family").alias("other_family")
+    )
+    seekers = later.select("reviewer", earlier, "family")
+    return salted_join(seekers, offers, ["reviewer", "earlier"]).select("family", "other_family")
+
+
+def _offers(rivals: DataFrame, products: DataFrame, n: int) -> DataFrame:
+    """For every member of a family, the n + 1 best products among its best rival families."""
+    leading = top_per_key(products, ["family"], ["asin"], n + 1).selectExpr(
+        "family AS other_family", "product AS other", "asin"
     )
-    seekers = later.select("category", "reviewer", earlier, "own")
-    matched = salted_join(seekers, offers, ["reviewer", "earlier"])
-    return matched.select("category", "own", "other", F.lit(0).alias("counts"))
+    candidates = rivals.select("family", "other_family", "shared").join(leading, "other_family")
+    best = top_per_key(candidates, ["family"], [F.desc("shared"), "asin"], n + 1)
+    offered = salted_join(products.select("product", "family"), best, ["family"])
+    return offered.select("product", "other", F.lit(0).alias("shared"))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.concurrency import side_by_side
@@ -30,6 +30,12 @@ def degrees(links: DataFrame, side: Side, name: str = "degree") -> DataFrame:
     return links.groupBy(*side).agg(F.count("*").alias(name))
 
 
+def set_signature(member: str) -> Column:
+    """An aggregate of distinct values that is the same for equal sets: their size and 128 bits."""
+    hashes = (F.bit_xor(F.xxhash64(F.lit(name), member)).alias(name) for name in ("high", "low"))
+    return F.struct(F.count("*").alias("size"), *hashes)
+
+
 class Links:
     """A staged table of distinct links that knows its bestsellers and its most prolific reviewers.
 
