@@ -39,17 +39,18 @@ def audience_components(reviews: DataFrame) -> DataFrame:
     return salted_join(products.select("asin", "group"), components, ["group"]).drop("group")
 
 
-def connected_groups(edges: DataFrame) -> DataFrame:
+def connected_groups(edges: DataFrame, max_levels: int | None = None) -> DataFrame:
     """A `group` that names the component of each `node` joined to another by two-column `edges`.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the
     node of least hash within two steps of it, which shrinks even a long chain by a constant factor.
     So the number of levels grows with the logarithm of the graph's size, not with its diameter.
+    With `max_levels` it stops early, and the groups are connected pieces of the components.
     """
     arcs = stage(_both_ways(edges))
     groups = arcs.select("node", F.col("node").alias("group")).limit(0)
     levels = []
-    while not arcs.isEmpty():
+    while len(levels) != max_levels and not arcs.isEmpty():
         hot = HotKeys.find(arcs, ["node"])
         levels.append(stage(_choose_groups(arcs, hot, seed=len(levels))))
         contracted = stage(_contract(arcs, levels[-1], hot))

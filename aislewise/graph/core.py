@@ -1,69 +1,111 @@
 """The dense core of each category, where every reviewer and product has enough reviews."""
 
+from collections import defaultdict
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.graph.components import connected_groups
-from aislewise.graph.links import Links, degrees
+from aislewise.graph.links import PRODUCT_NUMBER, REVIEWER_NUMBER, Graph, degrees
+from aislewise.operators.joins import broadcast_if_small
 from aislewise.operators.prepare import filter_identified
-from aislewise.operators.skew import salted_join
-from aislewise.schema import KEY, PRODUCT, REVIEWER
+from aislewise.operators.skew import rows_per_task, salted_join
+from aislewise.schema import KEY
 from aislewise.sources.scratch import discard, stage
 
 # Most graphs settle in fewer passes. One that has not is being unravelled along chains.
-PASSES_BETWEEN_CHAIN_CUTS = 8
+PASSES_BEFORE_PATCHES = 6
+# Rounds of contraction that give patches of some thousand members along a chain.
+_PATCH_LEVELS = 5
+# A member with this many times the reviews it needs is no link of a chain.
+_STURDY = 4
 
 
 def dense_core(deduped: DataFrame, k: int = 5) -> DataFrame:
     """The largest set of reviews in which each reviewer and product of a category has `k` or more.
 
-    Reviewers and products below `k` are peeled off in turn until a pass removes nothing, however
-    many passes that takes. Each pass works on what the last one left.
+    A table holds each member's degree. In every pass those below `k` fall, and only their links
+    are passed on to lower the degrees of their neighbours, until none falls. The links are written
+    again only when half of them are gone.
     """
-    links = Links(filter_identified(deduped).select("review_id", *KEY))
-    core, size = links.table, links.table.count()
+    graph = Graph(filter_identified(deduped).select("review_id", *KEY), keep=["review_id"])
+    # Products take the negative numbers, so that both sides fit one table of nodes.
+    reviewer, product = F.col("reviewer"), F.bitwise_not("product")
+    reviewers = graph.reviewers.withColumn("node", reviewer)
+    products = graph.products.withColumn("node", product)
+    ends = graph.table.select(reviewer, product).union(graph.table.select(product, reviewer))
+    members = reviewers.select("node", "degree").union(products.select("node", "degree"))
+    core = _peel(stage(members), stage(ends.toDF("node", "other")), k)
+
+    reviewers = reviewers.drop("degree").join(core.toDF("node", "reviewer_reviews"), "node")
+    products = products.drop("degree").join(core.toDF("node", "product_reviews"), "node")
+    kept = graph.join(reviewers.drop("node"), REVIEWER_NUMBER)
+    kept = graph.join(products.drop("node", "category"), PRODUCT_NUMBER, rows=kept)
+    return kept.select("review_id", *KEY, "reviewer_reviews", "product_reviews")
+
+
+def _peel(members: DataFrame, arcs: DataFrame, k: int) -> DataFrame:
+    """The `node` and `degree` of the members that stand. `arcs` has every link in both ways."""
+    stored_arcs, patches = arcs.count(), None
     for passes in count(1):
-        peeled = core if passes % PASSES_BETWEEN_CHAIN_CUTS else _cut_chains(links, core, k)
-        for side in (REVIEWER, PRODUCT):
-            weak = degrees(peeled, side).where(F.col("degree") < k)
-            peeled = links.join(weak, side, "left_anti", rows=peeled)
-        peeled = stage(peeled)
-        discard(core)
-        core, size, size_before = peeled, peeled.count(), size
-        if size == size_before:
-            return _with_counts(links, core)
+        weak, live_arcs = members.agg(F.count_if(F.col("degree") < k), F.sum("degree")).first()
+        if not weak:
+            return members
+        if 2 * live_arcs < stored_arcs:
+            outdated, arcs, stored_arcs = arcs, stage(_among(arcs, members)), live_arcs
+            discard(outdated)
+        if passes == PASSES_BEFORE_PATCHES:
+            patches = _patches(_among(arcs, members.where(F.col("degree") < _STURDY * k)))
 
+        fallen = members.where(F.col("degree") < k).select("node")
+        if patches is not None:
+            fallen = stage(fallen.union(_cascades(patches, members, k)))
+        frontier = broadcast_if_small(fallen)
+        losses = arcs.join(frontier, "node", "left_semi").selectExpr("other AS node")
+        standing = (
+            members.join(frontier, "node", "left_anti")
+            .join(degrees(losses, ("node",), "lost"), "node", "left")
+            .select("node", (F.col("degree") - F.zeroifnull("lost")).alias("degree"))
+        )
+        outdated, members = members, stage(standing)
+        discard(outdated)
 
-def _with_counts(links: Links, core: DataFrame) -> DataFrame:
-    counted = links.join(degrees(core, REVIEWER, "reviewer_reviews"), REVIEWER, rows=core)
-    counted = links.join(degrees(core, PRODUCT, "product_reviews"), PRODUCT, rows=counted)
-    return counted.select("review_id", *KEY, "reviewer_reviews", "product_reviews")
 
+def _among(arcs: DataFrame, members: DataFrame) -> DataFrame:
+    nodes = members.select("node")
+    inside = arcs.join(nodes, "node", "left_semi").join(nodes.toDF("other"), "other", "left_semi")
+    return inside.select("node", "other")
 
-def _cut_chains(links: Links, core: DataFrame, k: int) -> DataFrame:
-    """Remove at once the chains that peeling would take one link at a time.
 
-    A member with exactly `k` reviews falls as soon as any neighbour does. So a connected group of
-    members with no review to spare falls whole if one of them is already below `k`.
-    """
+def _patches(arcs: DataFrame) -> DataFrame:
+    """The arcs, each with the `patch` of its node: a connected piece that fits one task."""
+    arcs = stage(arcs)
+    grouped = stage(arcs.join(connected_groups(arcs, _PATCH_LEVELS), "node"))
+    parts = F.ceil(F.col("size") / rows_per_task(arcs.sparkSession))
+    patch = F.xxhash64("group", F.pmod(F.hash("node"), parts)).alias("patch")
+    sized = salted_join(grouped, degrees(grouped, ("group",), "size"), ["group"])
+    return stage(sized.select("node", "other", patch))
 
-    def member(column: str) -> Column:
-        return F.struct("category", F.lit(column).alias("side"), F.col(column).alias("name"))
-
-    counts = ("reviewer_reviews", "product_reviews")
-    taut = stage(
-        _with_counts(links, core)
-        .where(F.greatest(*counts) <= k)
-        .select(
-            "review_id",
-            member("reviewerID").alias("node"),
-            member("asin").alias("other"),
-            (F.least(*counts) < k).alias("broken"),
-        )
-    )
-    grouped = stage(taut.join(connected_groups(taut.select("node", "other")), "node"))
-    doomed = grouped.where("broken").select("group").distinct()
-    fallen = salted_join(grouped, doomed, ["group"], "left_semi")
-    return core.join(fallen, "review_id", "left_anti")
+
+def _cascades(patches: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """The members that the weak ones bring down within their patch, however long the chain."""
+
+    def follow(arcs: pa.Table) -> pa.Table:
+        nodes, others, counts = (arcs[name].to_pylist() for name in ("node", "other", "degree"))
+        degree, neighbours = dict(zip(nodes, counts)), defaultdict(list)
+        for node, other in zip(nodes, others):
+            if other in degree:
+                neighbours[node].append(other)
+        fallen = [node for node, left in degree.items() if left < k]
+        for node in fallen:
+            for other in neighbours[node]:
+                degree[other] -= 1
+                if degree[other] == k - 1:
+                    fallen.append(other)
+        return pa.table({"node": pa.array(fallen, pa.int64())})
+
+    weak = broadcast_if_small(members.where(F.col("degree") < k).select("node"))
+    shaken = patches.join(patches.join(weak, "node").select("patch").distinct(), "patch")
+    return shaken.join(members, "node").groupBy("patch").applyInArrow(follow, "node long")
