@@ -6,6 +6,10 @@ does not swallow its category. Moving single members gets stuck on many small co
 each sweep every community may also join a larger one. All categories are worked on at once.
 """
 
+import logging
+from math import inf
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,25 +20,41 @@ from aislewise.operators.skew import HotKeys
 from aislewise.schema import KEY, PRODUCT
 from aislewise.sources.scratch import discard, stage
 
-MAX_SWEEPS = 10
-# The search ends once merging moves no more than this share of the links.
-SETTLED = 0.03
+# The search ends when a sweep adds less than this to the sum of the categories' modularities.
+TOLERANCE = 0.005
+# Only a guard, and reaching it is reported.
+MAX_SWEEPS = 200
 
 _COMMUNITY = ("community",)
+_log = logging.getLogger(__name__)
+
+
+class Communities(NamedTuple):
+    """The graph's products with their `community`, and the modularity after each sweep."""
+
+    members: DataFrame
+    modularity: list[float]
+
+
+def find_communities(
+    graph: Graph, tolerance: float = TOLERANCE, max_sweeps: int = MAX_SWEEPS
+) -> Communities:
+    """Sweep until neither merging communities nor moving members gains `tolerance` any more."""
+    alone = graph.products.withColumn("community", F.xxhash64(*PRODUCT))
+    found, modularity = _Search(graph).run(alone, tolerance, max_sweeps)
+    members = alone.join(found.selectExpr("product", "community AS found"), "product", "left")
+    members = members.withColumn("community", F.coalesce("found", "community")).drop("found")
+    return Communities(stage(members), modularity)
 
 
-def taste_communities(measured: DataFrame, max_sweeps: int = MAX_SWEEPS) -> DataFrame:
+def taste_communities(measured: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Each sub-market, named after its most-reviewed product, with its size and satisfaction.
 
     Every product is in exactly one, so a category's communities add up to its volume.
     """
     measures = ["overall", "voted", "word_count"]
     graph = Graph(filter_identified(measured).select(*KEY, *measures), keep=measures)
-    alone = graph.products.withColumn("community", F.xxhash64(*PRODUCT))
-    found = _Search(graph).run(alone, max_sweeps).withColumnRenamed("community", "found")
-    members = alone.join(found, "product", "left").withColumn(
-        "community", F.coalesce("found", "community")
-    )
+    members = find_communities(graph, tolerance).members
     ranges = members.groupBy("category", "community").agg(
         F.min_by("asin", F.struct(-F.col("degree"), "asin")).alias("top_asin"),
         F.count("*").alias("product_count"),
@@ -60,6 +80,7 @@ def _favourites(options: DataFrame, side: Side) -> DataFrame:
     gain = F.col("links") - F.col("degree") * F.col("volume") / F.col("all_links")
     return options.groupBy(*side).agg(
         F.max_by("community", F.struct(gain, "community")).alias("community"),
+        F.max(gain / F.col("all_links")).alias("modularity"),
         F.max("degree").alias("links"),
         F.max("all_links").alias("all_links"),
     )
@@ -77,20 +98,30 @@ class _Search:
         edges = graph.join(regulars.join(F.broadcast(totals), "category"), REVIEWER_NUMBER)
         self.edges = stage(edges.select("reviewer", "product", "degree", "all_links"))
 
-    def run(self, start: DataFrame, max_sweeps: int) -> DataFrame:
-        """From a `start`, the `community` of every product that shares a reviewer with another."""
+    def run(self, start: DataFrame, tolerance: float, max_sweeps: int) -> Communities:
+        """From a `start`, the best communities of the products that share a reviewer with another.
+
+        Simultaneous merges can overshoot. Once they gain nothing, members alone move on from there.
+        """
         linked = degrees(self.edges, ("product", "all_links"), "links")
-        products = linked.join(start.select("product", "community"), "product")
+        products = best = linked.join(start.select("product", "community"), "product")
+        history, merging = [], True
         for _ in range(max_sweeps):
             audiences = stage(self._audiences(products))
             self.large = HotKeys.find(audiences, _COMMUNITY)
             moved = stage(self._move_products(products, audiences))
-            products = stage(self._merge(moved, audiences))
-            discard(audiences, moved)
-            merged = F.sum(F.when(F.col("merged"), F.col("links"))) / F.sum("links")
-            if (products.agg(merged).first()[0] or 0) <= SETTLED:
+            modularity = moved.agg(F.sum("modularity")).first()[0] or 0.0
+            gain = modularity - max(history, default=-inf)
+            history.append(modularity)
+            best = moved if gain > 0 else best
+            if gain < tolerance and not merging:
                 break
-        return products.select("product", "community")
+            merging = merging and gain >= tolerance
+            products = stage(self._merge(moved, audiences)) if merging else best
+            discard(audiences)
+        else:
+            _log.warning("communities have not settled after %d sweeps", max_sweeps)
+        return Communities(best, history)
 
     def _audiences(self, products: DataFrame) -> DataFrame:
         """Move the reviewers, then count each product's reviewers in each community."""
@@ -141,5 +172,4 @@ class _Search:
             "links",
             "all_links",
             F.coalesce("target", "community").alias("community"),
-            F.col("target").isNotNull().alias("merged"),
         )

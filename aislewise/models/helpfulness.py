@@ -1,7 +1,7 @@
 """Estimating the helpfulness of reviews that have too few votes to tell."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from aislewise.models import DECIMALS
 from aislewise.models.holdout import TEST_FROM_YEAR, written_before
 from aislewise.sources.scratch import stage
 
-CATEGORY_SLOTS = 64
 RIDGE = 0.01
 
 
@@ -41,13 +40,15 @@ def predict_helpfulness(counted: DataFrame, test_from: int = TEST_FROM_YEAR) ->
             label.alias("helpfulness"),
             (label.isNotNull() & written_before(test_from)).alias("trains"),
         )
-    ).withColumns(predictors)
+    ).withColumns({**predictors, "name": F.concat(F.lit("category "), "category")})
     training, others = reviews.where("trains"), reviews.where("NOT trains")
 
     predicted = F.lit(None).cast("double")
     if not training.isEmpty():
         steps = [
-            FeatureHasher(inputCols=["category"], outputCol="slot", numFeatures=CATEGORY_SLOTS),
+            # A category that training has not seen takes the last code, which has no column.
+            StringIndexer(inputCol="name", outputCol="code", handleInvalid="keep"),
+            OneHotEncoder(inputCol="code", outputCol="slot"),
             VectorAssembler(inputCols=[*predictors, "slot"], outputCol="features"),
             LinearRegression(labelCol="helpfulness", regParam=RIDGE, solver="normal"),
         ]

@@ -4,6 +4,7 @@ The offsets are fitted in turn and damped, so that thin evidence stays close to
 (the baseline predictor of Koren, 2009).
 """
 
+from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from aislewise.sources.scratch import stage
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
 DAMPING = 5.0
+# A fit has settled when a round lowers its objective by less than this share.
+TOLERANCE = 1e-4
 
 _PERSON = ("reviewerID",)
 
@@ -35,33 +38,62 @@ def _properly_rated(deduped: DataFrame) -> DataFrame:
     return filter_identified(deduped).where(F.col("overall").between(LOWEST_RATING, HIGHEST_RATING))
 
 
-def fit_offsets(rated: DataFrame, iterations: int, damping: float = DAMPING) -> Offsets:
-    """From offsets of 0, refit all products and then all reviewers, `iterations` times."""
-    if iterations < 1:
-        raise ValueError(f"there must be at least one iteration, got {iterations!r}")
-    graph = Graph(rated.select(*KEY, "overall"), reviewer_key=_PERSON, keep=["overall"])
-    mean = graph.table.agg(F.avg("overall")).first()[0]
+class _Fit:
+    """The reviews as a graph, and the steps that fit one side's offsets to the other's."""
+
+    def __init__(self, rated: DataFrame, damping: float) -> None:
+        self.graph = Graph(rated.select(*KEY, "overall"), reviewer_key=_PERSON, keep=["overall"])
+        self.mean = self.graph.table.agg(F.avg("overall")).first()[0]
+        self.damping = damping
 
-    def refit(reviews: DataFrame, side: Side) -> DataFrame:
-        unexplained = F.col("overall") - F.lit(mean) - F.col("offset")
+    def refit(self, side: Side, others: DataFrame | None) -> DataFrame:
+        """A side's best offsets given the other's, with their damped squared error, `loss`."""
+        reviews = self.graph.table.withColumn("offset", F.lit(0.0))
+        if others is not None:
+            other = REVIEWER_NUMBER if side == PRODUCT_NUMBER else PRODUCT_NUMBER
+            reviews = self.graph.join(others.select(*other, "offset"), other)
+        unexplained = F.col("overall") - F.lit(self.mean) - F.col("offset")
+        offset = F.sum(unexplained) / (F.count("*") + self.damping)
         return reviews.groupBy(*side).agg(
-            (F.sum(unexplained) / (F.count("*") + damping)).alias("offset"),
+            offset.alias("offset"),
+            (F.sum(unexplained * unexplained) - offset * F.sum(unexplained)).alias("loss"),
             F.count("*").alias("review_count"),
             F.avg("overall").alias("avg_rating"),
         )
 
-    side, other = PRODUCT_NUMBER, REVIEWER_NUMBER
-    fitted = {side: refit(graph.table.withColumn("offset", F.lit(0.0)), side)}
-    for join in range(1, 2 * iterations):
-        if join % JOINS_PER_STAGE == 0:
-            fitted[side] = stage(fitted[side])
-        fitted[other] = refit(graph.join(fitted[side].select(*side, "offset"), side), other)
-        side, other = other, side
-    return Offsets(
-        mean,
-        products=graph.products.join(fitted[PRODUCT_NUMBER], "product"),
-        reviewers=graph.reviewers.join(fitted[REVIEWER_NUMBER], "reviewer"),
-    )
+    def named(self, products: DataFrame, reviewers: DataFrame) -> Offsets:
+        return Offsets(
+            self.mean,
+            self.graph.products.join(products, "product"),
+            self.graph.reviewers.join(reviewers, "reviewer"),
+        )
+
+
+def fit_offsets(rated: DataFrame, iterations: int, damping: float = DAMPING) -> Offsets:
+    """From offsets of 0, refit all products and then all reviewers, `iterations` times."""
+    if iterations < 1:
+        raise ValueError(f"there must be at least one iteration, got {iterations!r}")
+    fit, reviewers = _Fit(rated, damping), None
+    for done in range(iterations):
+        if done and done % (JOINS_PER_STAGE // 2) == 0:
+            reviewers = stage(reviewers)
+        products = fit.refit(PRODUCT_NUMBER, reviewers)
+        reviewers = fit.refit(REVIEWER_NUMBER, products)
+    return fit.named(products, reviewers)
+
+
+def settle_offsets(
+    rated: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING
+) -> Offsets:
+    """`fit_offsets` until a round lowers the damped squared error by less than `tolerance`."""
+    fit, reviewers, objective = _Fit(rated, damping), None, inf
+    while True:
+        products = stage(fit.refit(PRODUCT_NUMBER, reviewers))
+        reviewers = stage(fit.refit(REVIEWER_NUMBER, products))
+        losses = reviewers.select("loss").union(products.select(damping * F.col("offset") ** 2))
+        before, objective = objective, losses.agg(F.sum("loss")).first()[0] or 0.0
+        if before - objective <= tolerance * objective:
+            return fit.named(products, reviewers)
 
 
 def leniency_adjusted_ratings(
@@ -85,9 +117,9 @@ def score_ratings(offsets: Offsets, pairs: DataFrame) -> DataFrame:
 
 
 def predict_ratings(
-    deduped: DataFrame, min_reviews: int = REGULAR_REVIEWS, iterations: int = 2
+    deduped: DataFrame, min_reviews: int = REGULAR_REVIEWS, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Predict each regular reviewer's latest rating from all the other ratings."""
     rated = _properly_rated(deduped).select("review_id", *KEY, "overall", "unixReviewTime")
     training, held_out = hold_out_latest(rated, min_reviews)
-    return score_ratings(fit_offsets(training, iterations), held_out.drop("unixReviewTime"))
+    return score_ratings(settle_offsets(training, tolerance), held_out.drop("unixReviewTime"))

@@ -1,6 +1,9 @@
 """Telling satisfied from dissatisfied customers by their words."""
 
-from pyspark.ml.classification import LogisticRegression
+import logging
+from math import sqrt
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -14,16 +17,31 @@ from aislewise.sources.scratch import stage
 
 # Terms are hashed into a fixed number of slots, so the model does not grow with the vocabulary.
 TERM_SLOTS = 2**16
-PASSES = 15
-# The precision of a normal prior on each term's weight, which more reviews outweigh.
-PRIOR = 10.0
+# The fit ends when a pass improves its objective by less than this share.
+TOLERANCE = 1e-6
+# Only a guard, and reaching it is reported.
+MAX_PASSES = 1_000
+# The penalty on standardised weights, which keeps the problem well conditioned. It fades with the
+# standard error as reviews are added.
+RIDGE = 10.0
+
+_log = logging.getLogger(__name__)
+
+
+def fit_terms(training: DataFrame, size: int, tolerance: float) -> LogisticRegressionModel:
+    """Fit `label` to `features` over `size` reviews, until the objective has settled."""
+    learner = LogisticRegression(maxIter=MAX_PASSES, tol=tolerance, regParam=RIDGE / sqrt(size))
+    model = learner.fit(training)
+    if model.summary.totalIterations >= MAX_PASSES:
+        _log.warning("the satisfaction model has not settled after %d passes", MAX_PASSES)
+    return model
 
 
 def classify_satisfaction(
     deduped: DataFrame,
     test_from: int = TEST_FROM_YEAR,
     slots: int = TERM_SLOTS,
-    passes: int = PASSES,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Learn from the rated reviews written before `test_from` and score all others that have text.
 
@@ -45,7 +63,6 @@ def classify_satisfaction(
     size, positives = training.agg(F.count("*"), F.count_if("positive")).first()
     probability = F.lit(None).cast("double")
     if 0 < positives < size:
-        learner = LogisticRegression(maxIter=passes, regParam=PRIOR / size, standardization=False)
-        others = learner.fit(training).transform(others)
+        others = fit_terms(training, size, tolerance).transform(others)
         probability = F.round(vector_to_array("probability")[1], DECIMALS)
     return others.select("review_id", "category", "positive", probability.alias("probability"))
