@@ -1,88 +1,83 @@
-"""Item-to-item recommendations: people who bought this went on to buy that.
+"""Recommendations from tastes: what sells best among the customers of the same sub-market.
 
-Two products are related when they lie close together in a customer's history. Each purchase is set
-against a fixed number of others, and each product keeps a fixed number of relatives, so the work
-grows in step with the reviews and customers are never scored against the whole catalogue.
+All purchases go into finding the sub-markets, and each customer is at home in one. Its *shelf* is
+everything that those at home there have bought, ranked by their purchases plus a prior from the
+whole shop, which carries the small sub-markets.
+
+A shelf has the same order for all its customers. So one who owns k products need only be offered
+the first n + k of it and of the shop, and their best n are exact without scoring the catalogue.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.graph.communities import find_communities
+from aislewise.graph.links import Graph, degrees, distinct_links
 from aislewise.models.holdout import REGULAR_REVIEWS, hold_out_latest
 from aislewise.operators.dedupe import top_per_key
 from aislewise.operators.ordering import with_row_index
 from aislewise.operators.prepare import filter_identified
 from aislewise.operators.skew import salted_join
+from aislewise.schema import KEY, PRODUCT
 from aislewise.sources.scratch import stage
 
-NEARBY_PURCHASES = 4
-RELATIVES = 20
-# Added to a product's evidence, so that one with few purchases speaks with less confidence.
-SHRINKAGE = 20
-# Histories are read in stretches of this many purchases, so that no window holds a whole one.
-STRETCH = 10_000
-# Scores are whole numbers of billionths, which add up the same in any order.
-_UNIT = 10**9
+# On each shelf, the sales of the whole shop weigh as much as this many purchases.
+SHOP_PRIOR = 20
+
+_WHOLE_SHOP = 0
+_PERSON = ("reviewerID",)
 
 
 def recommend_products(
     deduped: DataFrame, n: int = 10, min_reviews: int = REGULAR_REVIEWS
 ) -> DataFrame:
     """`n` products for each regular reviewer, learnt without their latest review."""
-    purchases = deduped.select("review_id", "reviewerID", "asin", "unixReviewTime")
+    purchases = deduped.select("review_id", *KEY, "unixReviewTime")
     training, held_out = hold_out_latest(filter_identified(purchases), min_reviews)
     return recommend_for(training, held_out.select("reviewerID"), n)
 
 
 def recommend_for(purchases: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
     """The `n` best products that each customer has not bought; fewer only if none are left."""
-    history = with_row_index(purchases, ["unixReviewTime", "review_id"], by=["reviewerID"])
-    history = stage(history.select("reviewerID", "asin", "row_index"))
-    owned = salted_join(history, customers, ["reviewerID"], "left_semi")
-
-    related = salted_join(owned, _relatives(history), ["asin"]).select(
-        "reviewerID", F.col("relative").alias("asin"), "score"
-    )
-    # A customer with k purchases is also offered the n + k bestsellers, of which n must be new.
+    links = stage(distinct_links(purchases))
+    placed = stage(salted_join(links, _homes(links), _PERSON).drop("category"))
+    bought = salted_join(placed, customers, _PERSON, "left_semi")
+    bought = stage(with_row_index(bought, ["asin"], by=_PERSON))
     index = F.col("row_index")
     places = F.sequence(F.when(index == 1, 1).otherwise(index + n), index + n)
-    offers = owned.select("reviewerID", F.explode(places).alias("row_index"))
-    popular = salted_join(offers, _bestsellers(history), ["row_index"]).drop("row_index")
+    offers = (
+        bought.drop("asin")
+        .withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
+        .withColumn("row_index", F.explode(places))
+    )
+    scored = salted_join(offers, _shelves(placed), ["shelf", "row_index"])
 
     # What a customer owns enters without a score, which rules it out.
     candidates = (
-        related.unionByName(popular)
-        .unionByName(owned.drop("row_index"), allowMissingColumns=True)
+        scored.select("reviewerID", "asin", "score")
+        .unionByName(bought.select("reviewerID", "asin"), allowMissingColumns=True)
         .groupBy("reviewerID", "asin")
-        .agg(F.sum("score").alias("score"), (F.count("score") == F.count("*")).alias("is_new"))
+        .agg(F.max("score").alias("score"), (F.count("score") == F.count("*")).alias("is_new"))
         .where("is_new")
     )
     best = top_per_key(candidates, ["reviewerID"], [F.desc("score"), "asin"], n)
     return best.select("reviewerID", "position", "asin")
 
 
-def _score(chance: Column) -> Column:
-    return F.ceil(chance * _UNIT).alias("score")
+def _homes(links: DataFrame) -> DataFrame:
+    """For each reviewer, as `shelf`, the sub-market where they bought the most."""
+    products = find_communities(Graph(links)).members
+    visits = degrees(salted_join(links, products, PRODUCT), (*_PERSON, "community"), "purchases")
+    favourite = F.max_by("community", F.struct("purchases", "community"))
+    return visits.groupBy("reviewerID").agg(favourite.alias("shelf"))
 
 
-def _relatives(history: DataFrame) -> DataFrame:
-    """Each product's most frequent neighbours, scored by their share of all its neighbours."""
-    stretch = Window.partitionBy("reviewerID", F.floor(F.col("row_index") / STRETCH))
-    nearby = stretch.orderBy("row_index").rowsBetween(-NEARBY_PURCHASES, NEARBY_PURCHASES)
-    together = (
-        history.select("asin", F.collect_list("asin").over(nearby).alias("nearby"))
-        .select("asin", F.explode("nearby").alias("relative"))
-        .where(F.col("asin") != F.col("relative"))
-        .groupBy("asin", "relative")
-        .count()
+def _shelves(placed: DataFrame) -> DataFrame:
+    """The `score` of each product on each `shelf`, and in `row_index` its place there."""
+    prior = F.count("*") * SHOP_PRIOR / max(placed.count(), 1)
+    shop = placed.groupBy("asin").agg(prior.alias("score"))
+    tastes = salted_join(degrees(placed, ("shelf", "asin"), "sales"), shop, ["asin"])
+    scored = tastes.selectExpr("shelf", "asin", "score + sales AS score").unionByName(
+        shop.withColumn("shelf", F.lit(_WHOLE_SHOP))
     )
-    evidence = together.groupBy("asin").agg(F.sum("count").alias("evidence"))
-    top = top_per_key(together, ["asin"], [F.desc("count"), "relative"], RELATIVES)
-    chance = F.col("count") / (F.col("evidence") + SHRINKAGE)
-    return top.join(evidence, "asin").select("asin", "relative", _score(chance))
-
-
-def _bestsellers(history: DataFrame) -> DataFrame:
-    """All products with their place by sales in `row_index`, scored by their share of sales."""
-    places = with_row_index(history.groupBy("asin").count(), [F.desc("count"), "asin"], by=())
-    return places.select("row_index", "asin", _score(F.col("count") / max(history.count(), 1)))
+    return with_row_index(scored, [F.desc("score"), "asin"], by=["shelf"])

@@ -1,45 +1,44 @@
-"""The themes that reviewers write about in each category, by latent Dirichlet allocation.
+"""The themes that reviewers write about in each category.
 
 Reviews are full of stock phrases that no list of stop words knows. So the vocabulary is chosen from
-the data: it is the terms that tell a category's products apart, "dragon" but not "honestly".
-"""
+the data: it is the terms that tell a category's products apart, "dragon" but not "honestly". A
+theme is a community in the graph of reviews and those terms: words that are used together.
 
-from functools import partial, reduce
-from math import ceil
+Every review and every telling term takes part, all categories are worked on at once, and the data
+decide how many themes there are. A category in which no term stands out has none.
+"""
 
-import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.concurrency import side_by_side
-from aislewise.functions.sampling import SAMPLE_SEED
 from aislewise.functions.text import terms
 from aislewise.functions.votes import is_positive, is_voted, percentage, total_votes
+from aislewise.graph.communities import find_communities
+from aislewise.graph.links import PRODUCT_NUMBER, Graph
 from aislewise.operators.dedupe import top_per_key
-from aislewise.operators.skew import salted_join, shuffle_width
-from aislewise.schema import CATEGORY, PRODUCT
+from aislewise.operators.ordering import with_row_index
+from aislewise.operators.skew import salted_join
+from aislewise.schema import PRODUCT
 from aislewise.sources.scratch import discard, stage
 
-VOCABULARY_SIZE = 1_000
 # A term of one or two products is a name rather than a theme.
 MIN_PRODUCTS = 3
-# Chi-square per degree of freedom. A term used alike for all products scores about 1.
-MIN_DISPERSION = 1.25
+# Chance alone passes the test of a term about once in e to this power.
+SURPRISE = 12
+# The variance of a term's rate among products, over the squared mean rate. Use by half gives 1.
+MIN_VARIATION = 0.5
 TERMS_SHOWN = 8
-MIN_REVIEWS_PER_TASK = 4_000
-MIN_REVIEWS_PER_UPDATE = 5_000
 
+_TERM = ["category", "term"]
+_THEME = ["category", "community"]
 
-def review_topics(
-    deduped: DataFrame, topics: int = 5, updates: int = 15, seed: int = SAMPLE_SEED
-) -> DataFrame:
-    """Each category's themes with their most telling terms, their reviews and their satisfaction.
 
-    Every review counts once, under its strongest `topic`, or under a null one if it uses no term
-    of the vocabulary.
+def review_topics(deduped: DataFrame) -> DataFrame:
+    """Each category's themes with their most used terms, their reviews and their satisfaction.
+
+    Themes are numbered in `topic` from 0 by falling use. Every review counts once, under the theme
+    of which it uses the most terms, or under a null one if it uses no telling term.
     """
     reviews = stage(
         deduped.select(
@@ -50,83 +49,85 @@ def review_topics(
             F.coalesce(F.array_distinct(terms()), F.array()).alias("terms"),
         )
     )
-    vocabularies = telling_terms(reviews)
-    learner = LDA(k=topics, maxIter=updates, seed=seed, learningOffset=1.0)
-    category = F.col("category")
-    fits = [
-        partial(_with_topic, reviews.where(category == name), vocabulary, learner.copy())
-        for name, vocabulary in vocabularies.items()
-    ]
-    unmodelled = reviews.where(~category.isin(list(vocabularies))).withColumns(
-        {"topic": F.lit(None).cast("bigint"), "top_terms": F.lit(None).cast("string")}
+    mentions = reviews.select("review_id", "category", F.explode("terms").alias("term"))
+    # In the graph, reviews take the place of reviewers, and terms that of products.
+    links = salted_join(mentions, telling_terms(reviews), _TERM).selectExpr(
+        "category", "review_id AS reviewerID", "term AS asin", "review_id"
+    )
+    graph = Graph(links, keep=["review_id"])
+    vocabulary = find_communities(graph).members
+    strongest = (
+        graph.join(vocabulary.select("product", "community"), PRODUCT_NUMBER)
+        .groupBy("review_id", "community")
+        .count()
+        .groupBy("review_id")
+        .agg(F.max_by("community", F.struct("count", "community")).alias("community"))
     )
-    assigned = reduce(DataFrame.unionByName, side_by_side(deduped.sparkSession, *fits), unmodelled)
     voted = F.count_if("voted")
-    return assigned.groupBy("category", "topic", "top_terms").agg(
-        F.count("*").alias("review_count"),
-        F.avg("overall").alias("avg_rating"),
-        voted.alias("voted_count"),
-        percentage(F.count_if(F.col("voted") & is_positive()), voted).alias("satisfaction_pct"),
+    figures = (
+        reviews.join(strongest, "review_id", "left")
+        .groupBy(*_THEME)
+        .agg(
+            F.count("*").alias("review_count"),
+            F.avg("overall").alias("avg_rating"),
+            voted.alias("voted_count"),
+            percentage(F.count_if(F.col("voted") & is_positive()), voted).alias("satisfaction_pct"),
+        )
     )
+    named = figures.join(_themes(vocabulary), _THEME, "left")
+    return named.select("category", "topic", "top_terms", *figures.columns[2:])
+
 
+def telling_terms(reviews: DataFrame) -> DataFrame:
+    """Each `category` and `term` whose use differs between products, clearly and by much.
 
-def telling_terms(reviews: DataFrame, size: int = VOCABULARY_SIZE) -> dict[str, list[str]]:
-    """For each category, up to `size` widespread `terms` whose use differs between products."""
+    The statistic adds up squared departures from even use, less what chance contributes (Zelterman,
+    1987). Its threshold follows the category's degrees of freedom (Laurent and Massart, 2000), with
+    an allowance for the lumpy counts of rare terms.
+    """
     mentions = reviews.dropna(subset=["asin"]).select(*PRODUCT, F.explode("terms").alias("term"))
     is_stop_word = F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english"))
     cells = stage(mentions.where(~is_stop_word).groupBy(*PRODUCT, "term").count())
-    count = F.col("count").cast("double")
-    products = cells.groupBy(*PRODUCT).agg(F.sum(count).alias("product_total"))
-    categories = products.groupBy("category").agg(
-        F.sum("product_total").alias("total"), (F.count("*") - 1).alias("freedom")
+    count, size, weight = F.col("count").cast("double"), F.col("size"), F.col("weight")
+    sizes = stage(cells.groupBy(*PRODUCT).agg(F.sum(count).alias("size")))
+    # Small products weigh less than in a chi-square, so that a coincidence in one proves nothing.
+    typical = sizes.groupBy("category").agg(F.avg(size).alias("typical"))
+    products = sizes.join(F.broadcast(typical), "category").withColumn(
+        "weight", 1 / (size + F.col("typical"))
+    )
+    categories = products.groupBy("category", "typical").agg(
+        F.sum(weight * size**2).alias("exposure"),
+        F.sum((weight * size) ** 2).alias("freedom"),
+        F.max(weight * size).alias("heaviest"),
     )
     usage = (
-        salted_join(cells, products, PRODUCT)
-        .groupBy("category", "term")
+        salted_join(cells, products.drop("typical"), PRODUCT)
+        .groupBy(*_TERM)
         .agg(
             F.count("*").alias("products"),
-            F.sum(count).alias("uses"),
-            F.sum(count * count / F.col("product_total")).alias("squares"),
+            F.sum(weight * size * count).alias("uses"),
+            F.sum(weight * count * (count - 1)).alias("coincidences"),
         )
+        .join(F.broadcast(categories), "category")
     )
     # This form of the statistic needs only the cells that are not empty.
-    chi_square = F.col("squares") * F.col("total") / F.col("uses") - F.col("uses")
-    telling = (
-        usage.join(F.broadcast(categories), "category")
-        .withColumn("dispersion", F.try_divide(chi_square, "freedom"))
-        .where((F.col("products") >= MIN_PRODUCTS) & (F.col("dispersion") >= MIN_DISPERSION))
-    )
-    reach = F.col("products") * F.log("dispersion")
-    chosen = top_per_key(telling, CATEGORY, [reach.desc(), "term"], size)
-    lists = chosen.groupBy("category").agg(F.sort_array(F.collect_list("term"))).collect()
-    discard(cells)
-    return dict(sorted(lists))
-
+    rate = F.col("uses") / F.col("exposure")
+    excess = F.col("coincidences") - rate * F.col("uses")
+    tail = F.sqrt(SURPRISE * F.col("freedom")) + SURPRISE * F.col("heaviest")
+    luck = 2 * rate * tail + SURPRISE / F.col("typical")
+    is_telling = excess >= F.greatest(luck, MIN_VARIATION * rate * F.col("uses"))
+    telling = stage(usage.where(is_telling & (F.col("products") >= MIN_PRODUCTS)).select(*_TERM))
+    discard(cells, sizes)
+    return telling
 
-def _with_topic(reviews: DataFrame, vocabulary: list[str], learner: LDA) -> DataFrame:
-    """Fit one category's model and add each review's strongest `topic` and its `top_terms`."""
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    # A sparse vector keeps the places of its non-zero entries in `indices`.
-    has_terms = F.size(F.unwrap_udt("features")["indices"]) > 0
-    vectors = counter.transform(reviews)
-    size = reviews.count()
-    # Online LDA learns from mini-batches; together they come to at least one pass over the reviews.
-    learner.setSubsamplingRate(min(max(MIN_REVIEWS_PER_UPDATE / size, 1 / learner.getMaxIter()), 1))
-    # The seed acts per partition, so the layout must be the same on every run.
-    width = min(ceil(size / MIN_REVIEWS_PER_TASK), shuffle_width(reviews.sparkSession))
-    training = vectors.where(has_terms).repartition(width, "review_id")
-    model = learner.fit(training.sortWithinPartitions("review_id"))
 
-    topic = F.when(has_terms, F.array_position("mix", F.array_max("mix")) - 1)
-    label = F.get(F.lit(_labels(model, vocabulary)), topic.cast("int"))
-    mixes = model.transform(vectors).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    return mixes.select(*reviews.columns, topic.alias("topic"), label.alias("top_terms"))
-
-
-def _labels(model: LDAModel, vocabulary: list[str]) -> list[str]:
-    """For each topic, the terms that are both common in it and rarer in the others."""
-    weights = model.topicsMatrix().toArray()
-    in_topic = weights / weights.sum(axis=0)
-    anywhere = weights.sum(axis=1, keepdims=True) / weights.sum()
-    ranking = np.argsort(-in_topic * np.log(in_topic / anywhere), axis=0, kind="stable")
-    return [" ".join(vocabulary[term] for term in best) for best in ranking[:TERMS_SHOWN].T]
+def _themes(vocabulary: DataFrame) -> DataFrame:
+    """The `topic` number and the `top_terms` of each community of terms."""
+    shown = F.sort_array(F.collect_list(F.struct("position", "asin")))["asin"]
+    labels = (
+        top_per_key(vocabulary, _THEME, [F.desc("degree"), "asin"], TERMS_SHOWN)
+        .groupBy(*_THEME)
+        .agg(F.array_join(shown, " ").alias("top_terms"), F.sum("degree").alias("uses"))
+    )
+    numbered = with_row_index(labels, [F.desc("uses"), "top_terms"])
+    return numbered.select(*_THEME, (F.col("row_index") - 1).alias("topic"), "top_terms")
