@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.graph import centrality, co_review, communities, components, core
+from aislewise.graph import assortment, centrality, co_review, communities, components, core, rings
 from aislewise.plans import inputs, sql
 
 _LINKS = """links AS (
@@ -95,3 +95,35 @@ HAVING count(*) >= 2 QUALIFY position <= 5"""
 def taste_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sub-markets of each category, with their size and satisfaction."""
     return communities.taste_communities(inputs.measured(spark, data_dir))
+
+
+def assortment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """25 products to launch each category with, each adding the most customers not yet reached."""
+    return assortment.assortment_reach(inputs.archive(spark, data_dir))
+
+
+def reviewer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of three or more accounts that review largely the same products."""
+    return rings.reviewer_rings(inputs.kept(spark, data_dir))
+
+
+REVIEWER_RINGS_SQL = f"""WITH RECURSIVE {sql.ARCHIVE}, baskets AS (
+    SELECT *, count(*) OVER (PARTITION BY reviewerID) AS size
+    FROM (SELECT DISTINCT reviewerID, asin FROM identified)
+), alike AS (
+    SELECT a.reviewerID, b.reviewerID AS other
+    FROM baskets a JOIN baskets b ON a.asin = b.asin AND a.reviewerID <> b.reviewerID
+    GROUP BY a.reviewerID, b.reviewerID, a.size, b.size
+    HAVING count(*) >= 5 AND 3 * count(*) >= a.size + b.size
+), reached AS (
+    SELECT * FROM alike
+    UNION SELECT r.reviewerID, a.other FROM reached r JOIN alike a ON r.other = a.reviewerID
+)
+SELECT * FROM (
+    SELECT reviewerID, min(other) AS ring, count(*) AS member_count FROM reached GROUP BY ALL
+) JOIN (SELECT reviewerID, count(*) AS alike_count FROM alike GROUP BY ALL) USING (reviewerID)
+JOIN (
+    SELECT reviewerID, count(*) AS review_count, avg(overall) AS avg_rating
+    FROM identified GROUP BY ALL
+) USING (reviewerID)
+WHERE member_count >= 3"""

@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.text import word_count
-from aislewise.models import forecast, helpfulness, ratings, recommend, segments, sentiment, topics
+from aislewise.models import (
+    forecast,
+    helpfulness,
+    loyalty,
+    ratings,
+    recommend,
+    segments,
+    sentiment,
+    topics,
+)
 from aislewise.plans import inputs, sql
 
 
@@ -63,3 +72,8 @@ def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_review_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly volume of 2024 as forecast from earlier years, and as it was."""
     return forecast.forecast_review_volume(inputs.kept(spark, data_dir))
+
+
+def predict_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each customer of a category buys there again in 2024, and if they did."""
+    return loyalty.predict_repeat_buyers(inputs.kept(spark, data_dir))

@@ -25,7 +25,7 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a `with` block, use these settings where the session has none of its own."""
+    """For the length of a `with` block, use these settings where the session has none."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:

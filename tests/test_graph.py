@@ -5,14 +5,19 @@ from random import Random
 
 import pytest
 
+from aislewise.graph import co_review, core
+from aislewise.graph.assortment import assortment_reach
 from aislewise.graph.centrality import product_centrality
 from aislewise.graph.co_review import co_reviewed_products
-from aislewise.graph.communities import taste_communities
+from aislewise.graph.communities import TOLERANCE, find_communities, taste_communities
 from aislewise.graph.components import audience_components
 from aislewise.graph.core import dense_core
+from aislewise.graph.links import Graph, distinct_links
+from aislewise.graph.rings import reviewer_rings
 from aislewise.operators.features import measure_reviews
-from tests.compare import assert_rows, rows_of
-from tests.made_up import review, table
+from aislewise.plans.index import QUERIES
+from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.made_up import review, table, write_tables
 
 
 def reviews_of(spark, links):
@@ -77,17 +82,17 @@ def test_hundreds_of_prolific_reviewers_cost_no_more_than_their_reviews(spark):
 def test_the_core_unravels_along_a_long_chain(strained):
     square = [(reviewer, product) for reviewer in ("u", "v") for product in ("p0", "q")]
     chain = [(f"c{n}", f"p{n + step}") for n in range(12) for step in (0, 1)]
-    core = dense_core(reviews_of(strained, square + chain + [(None, "p12")]), k=2)
+    kept = dense_core(reviews_of(strained, square + chain + [(None, "p12")]), k=2)
     expected = [(number, "a", *link, 2, 2) for number, link in enumerate(square, 1)]
-    assert_rows(core, expected)
-    assert_rows(dense_core(core, k=2), expected)
+    assert_rows(kept, expected)
+    assert_rows(dense_core(kept, k=2), expected)
 
 
 def test_a_chain_of_thousands_falls_while_a_ring_of_the_same_links_holds(spark):
     band = [(f"b{n}", f"p{n + step}") for n in range(2_000) for step in range(5)]
     ring = [(f"r{n}", f"q{(n + step) % 50}") for n in range(50) for step in range(5)]
-    core = dense_core(reviews_of(spark, ring + band + [("passer-by", "q0")]))
-    assert_rows(core, [(number, "a", *link, 5, 5) for number, link in enumerate(ring, 1)])
+    kept = dense_core(reviews_of(spark, ring + band + [("passer-by", "q0")]))
+    assert_rows(kept, [(number, "a", *link, 5, 5) for number, link in enumerate(ring, 1)])
 
 
 def test_components_of_a_long_chain_a_star_and_namesakes(spark):
@@ -132,3 +137,79 @@ def test_communities_recover_planted_tastes_despite_a_bestseller(spark):
     found = rows_of(communities.select("product_count", "voted_count", "satisfaction_pct"))
     assert sorted(products for products, _, _ in found) == [1, 25, 25, 26]
     assert Counter(row[1:] for row in found) == {(750, 100.0): 2, (750, 0.0): 1, (0, None): 1}
+
+
+def test_communities_settle_and_say_so_if_they_were_not_allowed_to(spark, caplog):
+    graph = Graph(distinct_links(reviews_of(spark, skewed_links(seed=3))))
+    *earlier, last = find_communities(graph).modularity
+    assert max(earlier) > earlier[0] and last - max(earlier) < TOLERANCE and not caplog.messages
+    find_communities(graph, max_sweeps=1)
+    assert "not settled" in caplog.text
+
+
+def test_pairs_grow_with_the_products_when_forty_reviewers_have_them_all(spark, monkeypatch):
+    size, pair_rows = 20_000, []
+
+    def counting(make):
+        def counted(*arguments):
+            pairs = make(*arguments)
+            pair_rows.append(pairs.count())
+            return pairs
+
+        return counted
+
+    for name in ("_ordinary_pairs", "_outside_heads", "_head_pairs", "_offers"):
+        monkeypatch.setattr(co_review, name, counting(getattr(co_review, name)))
+    reviews = spark.range(40 * size).selectExpr(
+        "'a' AS category", "string(id % 40) AS reviewerID", "string(id div 40) AS asin"
+    )
+    partners = co_reviewed_products(reviews).groupBy("shared_reviewers").count()
+    assert_rows(partners, [(40, 5 * size)])
+    assert sum(pair_rows) < 7 * size
+
+
+def test_a_chain_with_a_review_to_spare_falls_in_a_few_passes(spark, monkeypatch):
+    chain = [(f"b{n}", f"p{n + step}") for n in range(1_000) for step in range(6)]
+    ring = [(f"r{n}", f"q{(n + step) % 50}") for n in range(50) for step in range(6)]
+    passes = iter(range(1, 15))
+    monkeypatch.setattr(core, "count", lambda _: passes)
+    kept = dense_core(reviews_of(spark, ring + chain + [("b500", "q0")]))
+    assert_rows(kept, [(number, "a", *link, 6, 6) for number, link in enumerate(ring, 1)])
+
+
+@pytest.mark.parametrize(("shortlist", "n"), [(2, 6), (16, 99)])
+def test_the_assortment_equals_picking_one_product_at_a_time(spark, shortlist, n):
+    links = skewed_links(seed=6)
+    buyers, reached, expected = defaultdict(set), set(), []
+    for reviewer, product in links:
+        buyers[product].add(reviewer)
+    while len(expected) < n and len(reached) < 89:
+        best = min(buyers, key=lambda product: (-len(buyers[product] - reached), product))
+        added = len(buyers[best] - reached)
+        reached |= buyers[best]
+        expected.append(("a", len(expected) + 1, best, len(buyers[best]), added, len(reached) / 89))
+    assert_rows(assortment_reach(reviews_of(spark, links * 2), n, shortlist), expected)
+
+
+def test_rings_follow_chains_and_take_a_crowd_of_equal_accounts_as_one(spark):
+    baskets = {f"c{n}": range(3 * n, 3 * n + 9) for n in range(4)}
+    baskets |= {"just short": range(12, 22), "pair": range(50, 55), "of two": range(50, 55)}
+    baskets |= {f"four only {n}": range(60, 64) for n in range(3)}
+    baskets |= {f"bot{n:05}": range(70, 75) for n in range(30_000)}
+    links = [(name, f"p{product}") for name, basket in baskets.items() for product in basket]
+    chain = [(f"c{n}", "c0", 4, alike, 9, 5.0) for n, alike in enumerate([1, 2, 2, 1])]
+    crowd = [(f"bot{n:05}", "bot00000", 30_000, 29_999, 5, 5.0) for n in range(30_000)]
+    assert_rows(reviewer_rings(reviews_of(spark, links)), chain + crowd)
+
+
+def test_rings_match_sql_among_many_nearly_alike_reviewers(strained, tmp_path):
+    random = Random(7)
+    rows = [
+        review(f"u{n}", f"p{product}", category=random.choice("ab"))
+        for n in range(150)
+        for product in random.choices(range(n % 5 * 10, n % 5 * 10 + 18), k=random.randint(5, 20))
+    ]
+    query, folder = QUERIES["reviewer_rings"], write_tables(tmp_path, reviews=rows)
+    found = query.run(strained, folder)
+    assert 30 < found.count() < 140
+    assert_matches_sql(found, query.sql, folder)

@@ -2,21 +2,25 @@
 
 from collections import Counter
 from datetime import date
+from itertools import pairwise
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from aislewise.functions.text import word_count
+from aislewise.functions.text import terms, word_count
+from aislewise.models import ratings, sentiment
 from aislewise.models.forecast import forecast_review_volume
 from aislewise.models.helpfulness import predict_helpfulness
 from aislewise.models.holdout import hold_out_latest
+from aislewise.models.loyalty import predict_repeat_buyers
 from aislewise.models.ratings import predict_ratings
-from aislewise.models.recommend import recommend_products
+from aislewise.models.recommend import recommend_for, recommend_products
 from aislewise.models.segments import reviewer_segments
 from aislewise.models.sentiment import classify_satisfaction
-from aislewise.models.topics import review_topics
+from aislewise.models.topics import review_topics, telling_terms
 from aislewise.plans import inputs, sql
 from tests.compare import assert_rows, connect, rows_of
 from tests.made_up import review, seconds, table, words
@@ -176,9 +180,17 @@ def test_predicted_ratings_equal_fitting_the_offsets_by_hand(strained, awkward_d
         groups = rest.groupby(training[side])
         return groups.sum() / (groups.size() + 5)
 
-    for _ in range(2):
+    rounds = [(np.inf,)]
+    for _ in range(40):
         products = refit("item", "reviewerID", people)
         people = refit("reviewerID", "item", products)
+        fitted = mean + training["item"].map(products) + training.reviewerID.map(people)
+        damping = 5 * (products @ products + people @ people)
+        rounds.append((((training.overall - fitted) ** 2).sum() + damping, products, people))
+    gains = [before[0] / after[0] - 1 for before, after in pairwise(rounds)]
+    last = next(number for number, gain in enumerate(gains, 1) if gain <= ratings.TOLERANCE)
+    assert last > 2 and gains[last] < ratings.TOLERANCE
+    _, products, people = rounds[last]
     estimate = mean + held_out["item"].map(products).fillna(0) + held_out.reviewerID.map(people)
     found = by_id(predict_ratings(inputs.kept(strained, awkward_dir)))
     expected = dict(zip(held_out.review_id, estimate.clip(1, 5)))
@@ -282,10 +294,10 @@ def test_topics_recover_planted_themes_and_skip_stock_phrases(spark):
         text = f"Honestly, arrived quickly. The {' and '.join(random.sample(themes[stars], 4))}!"
         rows.append(review("u", f"p{number % 20}", stars, reviewText=text, helpful=[0, 11]))
 
-    found = review_topics(table(spark, "reviews", rows), topics=2)
-    terms = F.array_sort(F.split("top_terms", " "))
+    found = review_topics(table(spark, "reviews", rows))
+    shown = F.array_sort(F.split("top_terms", " "))
     assert_rows(
-        found.select("category", terms, "review_count", "satisfaction_pct"),
+        found.select("category", shown, "review_count", "satisfaction_pct"),
         [
             ("a", sorted(themes[5]), 200, 100.0),
             ("a", sorted(themes[1]), 200, 0.0),
@@ -323,3 +335,60 @@ def test_the_forecast_follows_trend_and_season_and_never_sees_its_year(spark):
 
     blind = forecast_review_volume(reviews.where(F.col("unixReviewTime") < seconds(2024)))
     assert_rows(blind.drop("actual_count"), rows_of(found.drop("actual_count")))
+
+
+def test_more_passes_would_hardly_improve_the_satisfaction_model(spark, medium_dir):
+    rated = inputs.kept(spark, medium_dir).dropna(subset=["overall", "reviewText"])
+    labelled = rated.select(terms().alias("terms"), F.expr("double(overall > 3) AS label"))
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**14, binary=True)
+    settled, longer = (
+        sentiment.fit_terms(hasher.transform(labelled), rated.count(), tolerance).summary
+        for tolerance in (sentiment.TOLERANCE, 1e-12)
+    )
+    assert settled.totalIterations < longer.totalIterations
+    expected = pytest.approx(longer.objectiveHistory[-1], rel=sentiment.TOLERANCE)
+    assert settled.objectiveHistory[-1] == expected
+
+
+def test_every_purchase_of_a_very_long_history_counts(spark):
+    shared = spark.range(12_000).selectExpr(
+        "'a' AS category", "explode(array('u', 'v', 'w')) AS reviewerID", "string(id) AS asin"
+    )
+    purchases = shared.where("NOT (asin = '9999' AND reviewerID <> 'v')").where(
+        "NOT (asin IN ('10000', '11999') AND reviewerID = 'u')"
+    )
+    found = recommend_for(purchases, spark.range(1).selectExpr("'u' AS reviewerID"))
+    assert_rows(found, [("u", 1, "10000"), ("u", 2, "11999"), ("u", 3, "9999")])
+
+
+def test_noise_has_no_themes_and_a_large_vocabulary_is_kept_whole(spark):
+    random = Random(7)
+    noise, frequencies = [f"w{n}" for n in range(3_000)], [1 / n for n in range(1, 3_001)]
+    rows = []
+    for products in (4, 50, 800):
+        for product in random.choices(range(products), frequencies[:products], k=1_500):
+            text = " ".join(random.choices(noise, frequencies, k=20))
+            rows.append(review("u", f"p{product}", reviewText=text, category=str(products)))
+    for number in range(300):
+        text = " ".join(f"t{number % 3}x{n}" for n in range(400))
+        rows.append(review("u", f"p{number % 15}", reviewText=text))
+    reviews = table(spark, "reviews", rows).withColumn("terms", F.array_distinct(terms()))
+    assert_rows(telling_terms(reviews).groupBy("category").count(), [("a", 1_200)])
+
+
+def test_repeat_buyers_are_predicted_without_a_look_at_the_year_or_the_votes(spark, medium_dir):
+    reviews = inputs.kept(spark, medium_dir)
+    predicted = predict_repeat_buyers(reviews)
+    with connect(medium_dir) as database:
+        facts = database.sql(
+            f"""WITH {sql.ARCHIVE}
+            SELECT category, reviewerID, count(*) FILTER (year(review_date) < 2024) AS earlier,
+                bool_or(year(review_date) = 2024)
+            FROM identified GROUP BY ALL HAVING earlier > 0"""
+        ).fetchall()
+    assert_rows(predicted.drop("probability"), facts)
+    found = predicted.toPandas().astype({"came_back": float})
+    assert rmse(found.probability - found.came_back) ** 2 <= 0.9 * found.came_back.var(ddof=0)
+
+    past = reviews.where(F.col("unixReviewTime") < seconds(2024)).drop("helpful").repartition(3)
+    assert_rows(predict_repeat_buyers(past).drop("came_back"), rows_of(predicted.drop("came_back")))
