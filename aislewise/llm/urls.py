@@ -57,7 +57,8 @@ def judge_urls(
         .agg(F.max(confirmed).alias("best"))
         .select(*_PLACE, "best.rule", "best.verdict")
     )
-    return salted_join(located, decided, _PLACE, "left").select(
+    # URLs compress so well that Spark would underrate this table, which grows with the pages.
+    return salted_join(located, decided.hint("merge"), _PLACE, "left").select(
         "page_id", *_PLACE, "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
     )
 
