@@ -22,6 +22,7 @@ from math import log10
 from typing import NamedTuple, Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from aislewise.llm.batches import by_bytes, flatten, positions_in, regroup
 from aislewise.llm.tables import stage_lean
 from aislewise.llm.text import or_empty
+from aislewise.sources.scratch import discard
 
 END = ""
 _BATCH_BYTES = 2**22
@@ -93,12 +95,16 @@ class _Common(NamedTuple):
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted tree. `vocabulary` has each `word` and its `count`; `entries` each key's `bonus`."""
+    """A fitted tree.
+
+    `vocabulary` has each `word` and its `count`, and `rare_entries` the `bonus` of each `key` that
+    is not in the `common` part.
+    """
 
     train_tokens: int
     distinct_tokens: int
     vocabulary: DataFrame
-    entries: DataFrame
+    rare_entries: DataFrame
     common: _Common
 
     @classmethod
@@ -109,7 +115,7 @@ class SuffixTree:
         min_share: float = 1e-5,
         min_count: int = 5,
         min_gain: float = 3.0,
-        common_share: float = 1e-6,
+        common_share: float = 4e-7,
     ) -> Self:
         """Learn from the whole `text` of every row, repeated rows each time. Null is empty.
 
@@ -144,11 +150,18 @@ class SuffixTree:
         tables = reduce(DataFrame.unionByName, levels)
         retained, backoffs = _test_states(tables, suffixes, max_depth, min_gain)
         kept = spark.createDataFrame(pa.table({"state": np.flatnonzero(retained)}))
-        entries = tables.join(F.broadcast(kept), "state").select("key", "count", "bonus")
+        entries = tables.join(F.broadcast(kept), "state")
         is_common = F.col("count") >= common_share * tokens
-        held = (table.where(is_common).toArrow() for table in (vocabulary, entries))
-        common = _Common(contexts, retained, backoffs, *held)
-        return cls(tokens, distinct, vocabulary, entries, common)
+        common = _Common(
+            contexts,
+            retained,
+            backoffs,
+            vocabulary.where(is_common).toArrow(),
+            entries.where(is_common).select("key", "bonus").toArrow(),
+        )
+        rare_entries = stage_lean(entries.where(~is_common).select("key", "bonus"))
+        discard(*levels)
+        return cls(tokens, distinct, vocabulary, rare_entries, common)
 
     def contexts(self) -> list[tuple[str | None, ...]]:
         """The retained contexts as words. None is any rare word, and "" the start of a text."""
@@ -172,11 +185,13 @@ class SuffixTree:
         def look_up(wanted: str, table: DataFrame, *sums: Column) -> DataFrame:
             key = table.columns[0]
             requests = rows.select("serial", F.explode(wanted).alias(key))
-            return stage_lean(requests.join(table, key).groupBy("serial").agg(*sums))
+            # Hashing the table spares sorting the requests, which are many times more.
+            found = requests.join(table.hint("shuffle_hash"), key)
+            return stage_lean(found.groupBy("serial").agg(*sums))
 
         log_count = F.sum(F.log10(F.col("count") + 1)).alias("more_counts")
         rare_words = look_up("words", self.vocabulary, log_count, F.count("*").alias("more_known"))
-        rare_keys = look_up("keys", self.entries, F.sum("bonus").alias("more_lift"))
+        rare_keys = look_up("keys", self.rare_entries, F.sum("bonus").alias("more_lift"))
         total = log10(self.train_tokens + self.distinct_tokens + 1)
         base = F.col("log_counts") + F.zeroifnull("more_counts") - F.col("n_tokens") * total
         return (
@@ -232,7 +247,7 @@ def _smoothed(
         .withColumn("state", F.expr(f"key div {contexts.width}"))
         .join(F.broadcast(states), "state")
         .withColumn("suffix_key", F.col("suffix") * contexts.width + F.col("key") % contexts.width)
-        .join(inherited, "suffix_key")
+        .join(inherited.hint("shuffle_hash"), "suffix_key")
         .select(
             "key",
             "state",
@@ -274,7 +289,8 @@ def _count_keys(batches: Iterable[pa.RecordBatch], contexts: _Contexts) -> Itera
 def _score_common(batches: Iterable[pa.RecordBatch], common: _Common) -> Iterator[pa.RecordBatch]:
     """Sum what the common part of the model knows, and list the words and keys left to look up."""
     words, counts = common.words["word"].combine_chunks(), common.words["count"].to_numpy()
-    entries, bonuses = common.entries["key"].combine_chunks(), common.entries["bonus"].to_numpy()
+    entries, bonuses = (column.to_numpy() for column in common.entries.columns)
+    place_of = pd.Index(entries).get_indexer
     log_counts = np.log10(counts + 1)
     for batch in by_bytes(batches, "text", _BATCH_BYTES):
         tokens = _Tokens.of(batch["text"])
@@ -288,7 +304,7 @@ def _score_common(batches: Iterable[pa.RecordBatch], common: _Common) -> Iterato
             states = keys // common.contexts.width
             used = common.retained[states]
             rows, keys = tokens.rows[at[used]], keys[used]
-            entry = positions_in(keys, entries)
+            entry = place_of(keys)
             found = entry >= 0
             lift += per_row(rows, common.backoffs[states[used]])
             lift += per_row(rows[found], bonuses[entry[found]])
