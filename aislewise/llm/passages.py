@@ -35,7 +35,7 @@ from aislewise.operators.skew import shuffle_width
 from aislewise.sources.scratch import discard
 
 PASSAGE_BYTES = 100
-SHARD_BYTES = 2**20
+SHARD_BYTES = 2**17
 
 # Texts are cut into overlapping pieces of so many windows, so that none is too long for a shard.
 _PIECE_WINDOWS = 4096
@@ -92,14 +92,18 @@ def _removed_spans(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
             )
         )
         discard(routes)
-        findings.append(found.where(F.isnull("data")).drop("data"))
+        findings.append(found)
         pieces = found.where(F.isnotnull("data")).drop("end")
         if pieces.isEmpty():
             break
-    spans = _merged(reduce(DataFrame.unionByName, findings), DOCUMENT, "start", "end")
-    return spans.groupBy(*DOCUMENT).agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+    removed = reduce(DataFrame.unionByName, findings).where(F.isnull("data"))
+    spans = stage_lean(
+        _merged(removed, DOCUMENT, "start", "end")
+        .groupBy(*DOCUMENT)
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
+    discard(*findings)
+    return spans
 
 
 def _pieces(docs: DataFrame, length: int, windows: int) -> DataFrame:
@@ -160,6 +164,9 @@ def _shards(pieces: DataFrame, routes: DataFrame, shard_bytes: int, seed: int) -
         .where(F.col("parts") > 1)
     )
     part = F.pmod(F.xxhash64(F.lit(seed), *_PIECE, "offset"), "parts")
+    # Consecutive tasks, so that no two parts of a home meet in one by chance.
+    width = shuffle_width(pieces.sparkSession)
+    task = F.pmod(F.pmod("home", F.lit(width)) + F.zeroifnull(part), F.lit(width))
     fragments = (
         routes.join(stage_lean(oversized), "home", "left")
         .join(pieces.dropDuplicates(list(_PIECE)), list(_PIECE))
@@ -169,10 +176,10 @@ def _shards(pieces: DataFrame, routes: DataFrame, shard_bytes: int, seed: int) -
             F.substring("data", F.col("offset") + 1, F.col("size")).alias("data"),
             F.xxhash64("home", part).alias("shard"),
             F.isnotnull("parts").alias("split"),
+            task.cast("int").alias("task"),
         )
     )
-    width = shuffle_width(pieces.sparkSession)
-    return fragments.repartition(width, "shard").sortWithinPartitions("shard")
+    return fragments.repartitionById(width, "task").sortWithinPartitions("shard")
 
 
 def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
@@ -207,11 +214,18 @@ def _stretches(chosen: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(chosen & ~continues[:-1]), np.flatnonzero(chosen & ~continues[1:])
 
 
+def _each_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the pieces of repeated rows within each batch, as no later step could split them."""
+    for batch in batches:
+        keys = np.column_stack([batch[name].to_numpy() for name in _PIECE])
+        yield batch.take(np.unique(keys, axis=0, return_index=True)[1])
+
+
 def _anchor_runs(
     batches: Iterable[pa.RecordBatch], length: int, anchor_bytes: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
     """One row per run of windows with one anchor; sighted twice if it may repeat within itself."""
-    for batch in by_bytes(batches, "data", _BLOCK_BYTES):
+    for batch in by_bytes(_each_once(batches), "data", _BLOCK_BYTES):
         text, starts, is_window = _window_starts(batch["data"], length)
         hashes = _sliding(text + np.uint64(256 * seed + 1), anchor_bytes, _hash_pair)
         anchors = _sliding(hashes, length - anchor_bytes + 1, np.minimum)
