@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.concurrency import side_by_side
-from aislewise.functions.dates import HOUR_SECONDS, has_time, utc_date
+from aislewise.functions.dates import HOUR_SECONDS, has_time, utc_date, utc_day
 from aislewise.functions.votes import is_positive, percentage
 from aislewise.jobs.running_totals import RunningTotals
 from aislewise.operators.dedupe import top_per_key
 from aislewise.operators.features import measure_reviews
 from aislewise.operators.prepare import filter_identified
 from aislewise.schema import KEY, REVIEWER
-from aislewise.sources.incremental import KeyedTable, TotalsTable
+from aislewise.sources.incremental import KeyedTable, PeriodTable, TotalsTable
 from aislewise.sources.scratch import staged
 from aislewise.sources.versioned import VersionedTable
 from aislewise.streaming.runtime import StreamJob, first_seen, new_rows, with_first_sightings
@@ -125,6 +125,7 @@ class TrendingProducts(StreamJob):
     """Tracks the products with the most distinct reviewers in windows that start each UTC midnight.
 
     A reviewer adds one to a product's window the first time they are seen in it, however late.
+    The state holds each day of a review once; its windows are worked out from the days nearby.
     """
 
     def __init__(
@@ -133,20 +134,26 @@ class TrendingProducts(StreamJob):
         super().__init__(spark, folder, interval)
         self.days = days
         self._counts = TotalsTable(spark, f"{folder}/counts", ["category", "window_start", "asin"])
+        self._seen = PeriodTable(spark, f"{folder}/seen", KEY)
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start on a stream of feed messages."""
-        windows = (
-            filter_identified(feed)
-            .where(has_time())
-            .withColumn("age", F.explode(F.lit(list(range(self.days)))))
-            .select(*KEY, F.date_sub(utc_date(), F.col("age")).alias("window_start"))
-        )
-        return self._launch(first_seen(windows), self._store, [self._counts])
+        days = filter_identified(feed).where(has_time()).select(*KEY, utc_day().alias("day"))
+        return self._launch(first_seen(days), self._store, [self._seen, self._counts])
 
     def _store(self, number: int, batch: DataFrame) -> None:
-        newcomers = batch.groupBy(*self._counts.key).agg(F.count("*").alias("reviewer_count"))
-        self._counts.merge(number, newcomers)
+        period = F.floor(F.col("day") / self.days)
+        with staged(batch.withColumns({"period": period, "batch": F.lit(number)})) as new:
+            self._seen.merge(number, new)
+            nearby = new.withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
+            counted = self._windows(self._seen.lookup(nearby).where(F.col("batch") < number))
+            newcomers = self._windows(new).subtract(counted).groupBy(*self._counts.key)
+            self._counts.merge(number, newcomers.agg(F.count("*").alias("reviewer_count")))
+
+    def _windows(self, days: DataFrame) -> DataFrame:
+        date = F.date_from_unix_date("day")
+        starts = F.sequence(F.date_sub(date, self.days - 1), date)
+        return days.select(*KEY, F.explode(starts).alias("window_start"))
 
     def result(self, n: int = 5) -> DataFrame:
         """The first `n` products of each category and window."""
