@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.llm.batches import by_bytes, joined_bytes, ranges
+from aislewise.llm.batches import by_bytes, joined_bytes
 from aislewise.llm.suffix_array import common_prefixes, suffix_array
 from aislewise.llm.tables import DOCUMENT, document_key, pack, stage_lean, unpack
 from aislewise.llm.text import let, utf8
