@@ -4,20 +4,19 @@ import math
 import re
 from collections.abc import Iterable
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.schema import TABLE_SCHEMAS
-
 DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view on each table of the folder."""
     database = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        database.read_parquet(str(table)).create_view(table.stem)
     return database
 
 
