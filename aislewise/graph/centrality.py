@@ -24,6 +24,7 @@ def product_centrality(
     this chain is computed: one side per iteration, which is half the usual work.
     """
     graph = Graph(distinct_links(reviews))
+    graph.bucket_sides()
     side, other, members = PRODUCT_NUMBER, REVIEWER_NUMBER, graph.products
     if iterations % 2:
         side, other, members = other, side, graph.reviewers

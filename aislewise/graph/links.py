@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 from functools import partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.concurrency import side_by_side
 from aislewise.operators.prepare import filter_identified
-from aislewise.operators.skew import HotKeys
+from aislewise.operators.skew import HotKeys, rows_per_task, shuffle_width
 from aislewise.schema import KEY, PRODUCT, REVIEWER
-from aislewise.sources.scratch import discard, stage
+from aislewise.sources import bucketed
+from aislewise.sources.scratch import discard, new_folder, stage
 
 Side = tuple[str, ...]
 REVIEWER_NUMBER: Side = ("reviewer",)
@@ -46,11 +48,32 @@ class Links:
         self.table = stage(links)
         searches = [partial(HotKeys.find, self.table, side) for side in sides]
         self._hot = dict(zip(sides, side_by_side(links.sparkSession, *searches)))
+        self._bucketed: dict[Side, DataFrame] = {}
+
+    def bucket_sides(self) -> None:
+        """Store the links salted and bucketed by each side, so that joins move only the values.
+
+        Two writes replace a shuffle in every iteration. Links that fit one task are left alone.
+        """
+        spark = self.table.sparkSession
+        buckets = min(ceil(self.table.count() / rows_per_task(spark)), shuffle_width(spark))
+
+        def store(side: Side) -> DataFrame:
+            salted, _ = self._hot[side].salt(self.table, self.table, side, "_salt")
+            folder, by = new_folder(spark, "links"), [*side, "_salt"]
+            bucketed.write(salted, folder, buckets, by)
+            return bucketed.read(spark, folder, salted.schema, buckets, by)
+
+        if buckets > 1:
+            self._bucketed = {side: store(side) for side in self._hot}
 
     def join(
         self, values: DataFrame, side: Side, how: str = "inner", rows: DataFrame | None = None
     ) -> DataFrame:
         """The links, or `rows` derived from them, with the `values` of their end on one side."""
+        if rows is None and side in self._bucketed:
+            _, copied = self._hot[side].salt(self.table, values, side, "_salt")
+            return self._bucketed[side].join(copied, [*side, "_salt"], how).drop("_salt")
         return self._hot[side].join(self.table if rows is None else rows, values, side, how)
 
 

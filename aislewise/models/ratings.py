@@ -43,6 +43,7 @@ class _Fit:
 
     def __init__(self, rated: DataFrame, damping: float) -> None:
         self.graph = Graph(rated.select(*KEY, "overall"), reviewer_key=_PERSON, keep=["overall"])
+        self.graph.bucket_sides()
         self.mean = self.graph.table.agg(F.avg("overall")).first()[0]
         self.damping = damping
 

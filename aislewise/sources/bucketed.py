@@ -1,10 +1,10 @@
-"""Parquet folders bucketed by `key_hash`, which Spark joins on that column without a shuffle.
+"""Parquet folders bucketed by some columns, which Spark joins on those without a shuffle.
 
 Spark takes bucketing only from its catalog, so each folder is named there for a moment as an
 external table. Dropping that name leaves the files, and a DataFrame of them, as they are.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -16,20 +16,26 @@ from aislewise.sources.files import qualified
 KEY_HASH = "key_hash"
 
 
-def write(rows: DataFrame, address: str, buckets: int) -> None:
+def write(rows: DataFrame, address: str, buckets: int, by: Sequence[str] = (KEY_HASH,)) -> None:
     """Write one file per bucket to a new folder."""
     spark = rows.sparkSession
-    writer = rows.repartition(buckets, KEY_HASH).write.bucketBy(buckets, KEY_HASH)
+    writer = rows.repartition(buckets, *by).write.bucketBy(buckets, *by)
     with _passing_name(spark) as name:
         writer.saveAsTable(name, "parquet", path=qualified(spark, address))
 
 
-def read(spark: SparkSession, address: str, schema: StructType, buckets: int) -> DataFrame:
+def read(
+    spark: SparkSession,
+    address: str,
+    schema: StructType,
+    buckets: int,
+    by: Sequence[str] = (KEY_HASH,),
+) -> DataFrame:
     location = qualified(spark, address).replace("\\", "\\\\").replace("'", "\\'")
     with _passing_name(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
-            f"CLUSTERED BY ({KEY_HASH}) INTO {buckets} BUCKETS LOCATION '{location}'"
+            f"CLUSTERED BY ({', '.join(by)}) INTO {buckets} BUCKETS LOCATION '{location}'"
         )
         return spark.table(name)
 

@@ -12,7 +12,7 @@ from aislewise.graph.co_review import co_reviewed_products
 from aislewise.graph.communities import TOLERANCE, find_communities, taste_communities
 from aislewise.graph.components import audience_components
 from aislewise.graph.core import dense_core
-from aislewise.graph.links import Graph, distinct_links
+from aislewise.graph.links import PRODUCT_NUMBER, REVIEWER_NUMBER, Graph, distinct_links
 from aislewise.graph.rings import reviewer_rings
 from aislewise.operators.features import measure_reviews
 from aislewise.plans.index import QUERIES
@@ -124,6 +124,18 @@ def test_centrality_equals_updating_both_sides_at_once(strained, iterations):
     assert_rows(product_centrality(reviews_of(strained, links), iterations), expected)
 
 
+def test_bucketed_links_stay_in_place_when_values_join_them(strained):
+    graph = Graph(distinct_links(reviews_of(strained, skewed_links(seed=6))))
+    sides = {REVIEWER_NUMBER: graph.reviewers, PRODUCT_NUMBER: graph.products}
+    shuffled = [graph.join(values, side) for side, values in sides.items()]
+    graph.bucket_sides()
+    in_place = [graph.join(values, side) for side, values in sides.items()]
+    for before, after in zip(shuffled, in_place):
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (before, after)]
+        assert [plan.count("Exchange") for plan in plans] == [2, 1]
+        assert_rows(after, rows_of(before))
+
+
 def test_communities_recover_planted_tastes_despite_a_bestseller(spark):
     random = Random(4)
     rows = [review("loner", "rarity", helpful=[0, 0]), review(None, "jazz0"), review("u0", None)]
