@@ -70,7 +70,8 @@ class PieceModel:
         """A tokenizer with the same ids. Control pieces such as "<s>" in a text are plain text."""
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
         tokenizer.normalizer = self._normaliser()
-        steps = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
+        spaces = decoders.Metaspace(MARKER, prepend_scheme="never")
+        steps = [spaces, decoders.ByteFallback(), decoders.Fuse()]
         tokenizer.decoder = decoders.Sequence([*steps, decoders.Strip(" ", int(self.adds_prefix))])
         return tokenizer
 

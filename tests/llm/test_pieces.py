@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from aislewise.llm import piece_model, pieces, queries
 from tests.compare import assert_rows, rows_of
@@ -35,7 +35,9 @@ def field(number: int, value: int | float | bytes) -> bytes:
     return varint(number << 3) + varint(value)
 
 
-def unigram_file(byte_fallback: bool, prefix: bool, squeeze: bool, algorithm: int = 1) -> bytes:
+def unigram_file(
+    byte_fallback: bool, prefix: bool, squeeze: bool, algorithm: int = 1, character_map: bytes = b""
+) -> bytes:
     """A model written by hand for the test, with made-up pieces and scores."""
     random = Random(1)
     texts = [*"▁abc<>s0x41", "ab", "bc", "abc", "▁a", "▁ab", "ca", "▁cab"]
@@ -46,7 +48,7 @@ def unigram_file(byte_fallback: bool, prefix: bool, squeeze: bool, algorithm: in
     return (
         b"".join(field(1, message) for message in messages)
         + field(2, field(3, algorithm) + field(35, byte_fallback))
-        + field(3, field(3, prefix) + field(4, squeeze))
+        + field(3, field(2, character_map) + field(3, prefix) + field(4, squeeze))
     )
 
 
@@ -86,6 +88,7 @@ def test_null_and_unknown_ids_are_left_out(spark, codec):
 def test_any_text_agrees(codec, parts):
     text = "".join(parts)
     assert codec.agrees(text, *codec.encode([text]))
+    assert codec.decode(codec.encode([text])) == [text.replace("▁", " ")]
 
 
 @pytest.mark.parametrize("flags", [(True, True, True), (False, True, False), (True, False, True)])
@@ -97,6 +100,18 @@ def test_unigram_models_agree_too(flags):
     assert all(map(codec.agrees, texts, codec.encode(texts)))
 
 
+def test_a_character_map_normalises_as_in_sentencepiece():
+    rules = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    unknown = field(1, field(1, b"<unk>") + field(3, piece_model.UNKNOWN))
+    character_map = piece_model.PieceModel.parse(unknown + rules).character_map
+    codec = pieces.PieceCodec(unigram_file(True, True, True, character_map=character_map))
+    codec.verify()
+    random, parts = Random(3), [*"abc  \t\nａﬁ①é日\u00a0\u3000\u200b\x01\x7f", "e\u0301"]
+    texts = ["".join(random.choices(parts, k=n)) for n in [*range(200), 20_000]]
+    assert all(map(codec.agrees, texts, codec.encode(texts)))
+    assert codec.decode(codec.encode(["ａｂ\u00a0 ﬁ"])) == ["ab fi"]
+
+
 @pytest.mark.parametrize("broken", [b"", b"\x0a\x7fcut", unigram_file(True, True, True, 3)])
 def test_a_file_that_cannot_be_rebuilt_is_refused(broken):
     with pytest.raises(ValueError, match="SentencePiece model"):
