@@ -1,21 +1,25 @@
-"""Recommendations from tastes: what sells best among the customers of the same sub-market.
+"""Recommendations from a customer's lasting taste and from their latest purchase.
 
 All purchases go into finding the sub-markets, and each customer is at home in one. Its *shelf* is
 everything that those at home there have bought, ranked by their purchases plus a prior from the
-whole shop, which carries the small sub-markets.
+whole shop, which carries the small sub-markets. Each product has a shelf too: all that anyone
+bought directly before or after it. That is a Markov chain with one step per purchase.
 
-A shelf has the same order for all its customers. So one who owns k products need only be offered
-the first n + k of it and of the shop, and their best n are exact without scoring the catalogue.
+A product scores the highest chance that it has on the customer's home shelf or on that of their
+latest purchase. A shelf has the same order for all its customers. So one who owns k products need
+only be offered the first n + k of each, and their best n are exact without scoring the catalogue.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.graph.communities import find_communities
 from aislewise.graph.links import Graph, degrees, distinct_links
 from aislewise.models.holdout import REGULAR_REVIEWS, hold_out_latest
 from aislewise.operators.dedupe import top_per_key
-from aislewise.operators.ordering import with_row_index
+from aislewise.operators.ordering import with_previous, with_row_index
 from aislewise.operators.prepare import filter_identified
 from aislewise.operators.skew import salted_join
 from aislewise.schema import KEY, PRODUCT
@@ -23,8 +27,11 @@ from aislewise.sources.scratch import stage
 
 # On each shelf, the sales of the whole shop weigh as much as this many purchases.
 SHOP_PRIOR = 20
+# A step that was taken only once is mostly chance, and a product with few steps says little.
+STEP_DISCOUNT = 0.9
+STEP_PRIOR = 5
 
-_WHOLE_SHOP = 0
+_WHOLE_SHOP = "shop"
 _PERSON = ("reviewerID",)
 
 
@@ -34,27 +41,43 @@ def recommend_products(
     """`n` products for each regular reviewer, learnt without their latest review."""
     purchases = deduped.select("review_id", *KEY, "unixReviewTime")
     training, held_out = hold_out_latest(filter_identified(purchases), min_reviews)
-    return recommend_for(training, held_out.select("reviewerID"), n)
+    customers = held_out.select("reviewerID")
+    return recommend_for(training, customers, n, order_by=["unixReviewTime", "review_id"])
+
 
+def recommend_for(
+    purchases: DataFrame, customers: DataFrame, n: int = 10, order_by: Sequence[str] = ()
+) -> DataFrame:
+    """The `n` best products that each customer has not bought; fewer only if none are left.
 
-def recommend_for(purchases: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
-    """The `n` best products that each customer has not bought; fewer only if none are left."""
+    `order_by` puts each reviewer's purchases in order, without ties. Without it only tastes count.
+    """
+    purchases = stage(filter_identified(purchases).select(*KEY, *order_by))
     links = stage(distinct_links(purchases))
-    placed = stage(salted_join(links, _homes(links), _PERSON).drop("category"))
-    bought = salted_join(placed, customers, _PERSON, "left_semi")
+    homes = stage(_homes(links))
+    placed = stage(salted_join(links, homes, _PERSON).select("shelf", "asin"))
+    profiles = _profiles(purchases, homes, order_by).join(customers, "reviewerID", "left_semi")
+    bought = salted_join(links, stage(profiles), _PERSON).drop("category")
     bought = stage(with_row_index(bought, ["asin"], by=_PERSON))
+
     index = F.col("row_index")
     places = F.sequence(F.when(index == 1, 1).otherwise(index + n), index + n)
-    offers = (
-        bought.drop("asin")
-        .withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
-        .withColumn("row_index", F.explode(places))
+    visited = F.array(
+        F.struct("shelf", "weight"),
+        F.struct(F.lit(_WHOLE_SHOP).alias("shelf"), "weight"),
+        F.struct(_shelf("product", F.col("latest")), F.lit(1.0).alias("weight")),
     )
-    scored = salted_join(offers, _shelves(placed), ["shelf", "row_index"])
+    offers = bought.select("reviewerID", index, F.inline(visited))
+    offers = offers.withColumn("row_index", F.explode(places))
+    shelves = _taste_shelves(placed)
+    if order_by:
+        shelves = shelves.unionByName(_product_shelves(purchases, order_by))
+    ranked = with_row_index(shelves, [F.desc("score"), "asin"], by=["shelf"])
+    scored = salted_join(offers, ranked, ["shelf", "row_index"])
 
     # What a customer owns enters without a score, which rules it out.
     candidates = (
-        scored.select("reviewerID", "asin", "score")
+        scored.selectExpr("reviewerID", "asin", "score * weight AS score")
         .unionByName(bought.select("reviewerID", "asin"), allowMissingColumns=True)
         .groupBy("reviewerID", "asin")
         .agg(F.max("score").alias("score"), (F.count("score") == F.count("*")).alias("is_new"))
@@ -64,20 +87,49 @@ def recommend_for(purchases: DataFrame, customers: DataFrame, n: int = 10) -> Da
     return best.select("reviewerID", "position", "asin")
 
 
+def _shelf(kind: str, name: Column) -> Column:
+    return F.concat(F.lit(f"{kind} "), name.cast("string")).alias("shelf")
+
+
 def _homes(links: DataFrame) -> DataFrame:
-    """For each reviewer, as `shelf`, the sub-market where they bought the most."""
+    """For each reviewer their `purchases`, and as `shelf` the sub-market that has most of them."""
     products = find_communities(Graph(links)).members
-    visits = degrees(salted_join(links, products, PRODUCT), (*_PERSON, "community"), "purchases")
-    favourite = F.max_by("community", F.struct("purchases", "community"))
-    return visits.groupBy("reviewerID").agg(favourite.alias("shelf"))
+    visits = degrees(salted_join(links, products, PRODUCT), (*_PERSON, "community"), "visits")
+    favourite = F.max_by("community", F.struct("visits", "community"))
+    return visits.groupBy("reviewerID").agg(
+        _shelf("taste", favourite), F.sum("visits").alias("purchases")
+    )
+
+
+def _profiles(purchases: DataFrame, homes: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Each reviewer's home `shelf`, the `weight` of a sale there, and their `latest` product."""
+    weights = homes.groupBy("shelf").agg((1 / (F.sum("purchases") + SHOP_PRIOR)).alias("weight"))
+    latest = F.max_by("asin", F.struct(*order_by)) if order_by else F.lit(None).cast("string")
+    return salted_join(homes.drop("purchases"), weights, ["shelf"]).join(
+        purchases.groupBy("reviewerID").agg(latest.alias("latest")), "reviewerID"
+    )
 
 
-def _shelves(placed: DataFrame) -> DataFrame:
-    """The `score` of each product on each `shelf`, and in `row_index` its place there."""
+def _taste_shelves(placed: DataFrame) -> DataFrame:
+    """As `score`, each product's sales and prior in each sub-market, and its prior in the shop."""
     prior = F.count("*") * SHOP_PRIOR / max(placed.count(), 1)
     shop = placed.groupBy("asin").agg(prior.alias("score"))
     tastes = salted_join(degrees(placed, ("shelf", "asin"), "sales"), shop, ["asin"])
-    scored = tastes.selectExpr("shelf", "asin", "score + sales AS score").unionByName(
+    return tastes.selectExpr("shelf", "asin", "score + sales AS score").unionByName(
         shop.withColumn("shelf", F.lit(_WHOLE_SHOP))
     )
-    return with_row_index(scored, [F.desc("score"), "asin"], by=["shelf"])
+
+
+def _product_shelves(purchases: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """As `score`, the chance that a step from the shelf's product leads to `asin`."""
+    this, before = F.col("asin"), F.col("previous.asin")
+    both_ways = [
+        F.struct(_shelf("product", start), end.alias("asin"))
+        for start, end in ((before, this), (this, before))
+    ]
+    ordered = with_previous(purchases.drop("category"), _PERSON, order_by, ["asin"])
+    taken = ordered.where(this != before).select(F.inline(F.array(*both_ways)))
+    steps = stage(degrees(taken, ("shelf", "asin"), "steps"))
+    totals = steps.groupBy("shelf").agg(F.sum("steps").alias("total"))
+    chance = (F.col("steps") - STEP_DISCOUNT) / (F.col("total") + STEP_PRIOR)
+    return salted_join(steps, totals, ["shelf"]).select("shelf", "asin", chance.alias("score"))

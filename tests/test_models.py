@@ -210,6 +210,22 @@ def test_recommendations_follow_a_planted_taste(spark):
     assert all((fan[:4] == product[:4]) == (place <= 7) for fan, place, product in found)
 
 
+def test_a_sequel_comes_before_the_bestsellers_only_right_after_its_first_part(spark):
+    random = Random(3)
+    hits = [f"hit{number}" for number in range(15)]
+    histories = {f"u{number}": random.sample(hits, 6) for number in range(60)}
+    histories |= {f"fan{n}": [*random.sample(hits, 3), "first", "sequel", "x"] for n in range(4)}
+    histories["just now"] = [*hits[:4], "first", "held out"]
+    histories["long ago"] = ["first", *hits[:4], "held out"]
+    rows = [
+        review(name, product, unixReviewTime=day)
+        for name, history in histories.items()
+        for day, product in reversed(list(enumerate(history, 1)))
+    ]
+    found = rows_of(recommend_products(table(spark, "reviews", rows), n=1))
+    assert [name for name, _, product in found if product == "sequel"] == ["just now"]
+
+
 def test_recommendations_are_new_to_the_customer_and_beat_the_bestsellers(spark, medium_dir):
     training, held_out = split_by_hand(medium_dir)
     reviews = inputs.kept(spark, medium_dir)
