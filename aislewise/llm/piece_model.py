@@ -19,6 +19,12 @@ class Piece(NamedTuple):
     score: float
     kind: int
 
+    def spelling(self) -> bytes:
+        """The bytes of text that the piece stands for."""
+        if self.kind == BYTE:
+            return bytes([int(self.text.strip("<>"), 16)])
+        return b"" if self.kind in (UNKNOWN, CONTROL) else self.text.replace(MARKER, " ").encode()
+
 
 @dataclass(frozen=True)
 class PieceModel:

@@ -3,32 +3,38 @@
 The model file is read once and travels with the tasks, so executors need no access to it. Each
 worker rebuilds the tokenizer once, and encodes batches of bounded size on two threads, or as many
 as `RAYON_NUM_THREADS` says. Nothing is shuffled.
+
+Where no piece of the model spans a space, a text's ids are those of its words end to end. So a
+worker encodes only the words that it does not remember, which leaves time to verify every one.
 """
 
 import os
-import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import islice
+from operator import eq
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from aislewise.llm.batches import by_bytes, even_slices
+from aislewise.llm.batches import by_bytes, even_slices, flatten, joined_bytes, positions_in
 from aislewise.llm.piece_model import MARKER, NORMAL, PieceModel
 from aislewise.llm.text import or_empty
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# The library needs over a hundred bytes of memory for each byte that it encodes at once.
-_BATCH_BYTES = 2**18
-_CHUNK_CHARS = 2**12
-_LONE_SPACE = re.compile(rf"(?<=[^\s{MARKER}]) (?=\w)")
+_BATCH_BYTES = 2**21
+_REMEMBERED_BYTES = 2**24
+# The library needs over a hundred bytes of memory for each byte or id that it handles at once.
+_AT_ONCE = 2**16
+_SPACE = ord(" ")
+_NEVER_IN_UTF8 = 0xFF
+_WORDS = pa.schema({"word": pa.large_binary(), "ids": pa.list_(pa.int32()), "parity": pa.bool_()})
 
 
 class PieceCodec:
@@ -39,16 +45,30 @@ class PieceCodec:
         self._tokenizer = self.model.tokenizer()
         self._original = SentencePieceProcessor(model_proto=content)
         self._splits = self.model.splits_at_spaces()
+        self._spellings = pa.array([piece.spelling() for piece in self.model.pieces], pa.binary())
+        self._remembered = pa.RecordBatch.from_pylist([], _WORDS)
+        self._uses = np.zeros(0, np.int64)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        ids: list[list[int]] = [[] for _ in texts]
-        chunks = ((row, chunk) for row, text in enumerate(texts) for chunk in self._chunks(text))
-        while batch := list(islice(chunks, 256)):
-            rows, parts = zip(*batch)
-            encoded = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-            for row, encoding in zip(rows, encoded):
-                ids[row] += encoding.ids
-        return ids
+        ids, _ = self.encode_verified(pa.array(texts, pa.string()))
+        return ids.to_pylist()
+
+    def encode_verified(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """The ids of each text, and whether SentencePiece gives the same for all of its words."""
+        split = self._words(texts.cast(pa.binary()))
+        rows, words = flatten(split)
+        coded = words.dictionary_encode()
+        found = self._look_up(coded.dictionary).take(coded.indices)
+        parity = np.ones(len(texts), bool)
+        parity[rows[~found["parity"].to_numpy(zero_copy_only=False)]] = False
+        offsets = found["ids"].offsets.take(split.offsets)
+        return pa.ListArray.from_arrays(offsets, found["ids"].values), parity
+
+    def spell(self, ids: pa.ListArray) -> pa.Array:
+        """The UTF-8 bytes that each list of ids stands for: `decode` without a string per id."""
+        pieces = pa.ListArray.from_arrays(ids.offsets, self._spellings.take(ids.values))
+        prefix, texts = b" " * self.model.adds_prefix, pc.binary_join(pieces, b"").to_pylist()
+        return pa.array([text.removeprefix(prefix) for text in texts], pa.binary())
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         return self._tokenizer.decode_batch(ids, skip_special_tokens=False)
@@ -67,13 +87,45 @@ class PieceCodec:
             if not self.agrees(text, ids):
                 raise ValueError(f"the rebuilt tokenizer differs from SentencePiece on {text!r}")
 
-    def _chunks(self, text: str) -> Iterator[str]:
-        """Cut a long text at spaces. The marker that starts each chunk stands for the space."""
-        start = 0
-        while self._splits and (space := _LONE_SPACE.search(text, start + _CHUNK_CHARS)):
-            yield text[start : space.start()]
-            start = space.end()
-        yield text[start:]
+    def _words(self, texts: pa.Array) -> pa.ListArray:
+        """Cut the texts at lone spaces. The marker that starts each word stands for the space."""
+        data, starts = joined_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self._splits:
+            ends_word = (data[:-2] > _SPACE) & (data[:-2] != MARKER.encode()[-1])
+            is_cut[1:-2] = ends_word & (data[1:-1] == _SPACE) & (data[2:] > _SPACE)
+            is_cut[starts] = is_cut[starts - 1] = False
+        marked = np.where(is_cut[:-1], _NEVER_IN_UTF8, data)
+        buffers = [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(marked)]
+        whole = pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
+        return pc.split_pattern(whole, bytes([_NEVER_IN_UTF8]))
+
+    def _look_up(self, words: pa.Array) -> pa.RecordBatch:
+        """The `ids` and `parity` of distinct words. A full memory keeps its most used half."""
+        places = positions_in(self._remembered["word"], words)
+        used = np.flatnonzero(places >= 0)
+        entries = np.full(len(words), -1)
+        entries[places[used]] = used
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(places) + np.arange(len(new))
+
+        known = pa.concat_batches([self._remembered, *self._encode_words(new)])
+        uses = np.append(self._uses + (places >= 0), np.ones(len(new), np.int64))
+        found = known.drop_columns("word").take(entries)
+        while known.nbytes > _REMEMBERED_BYTES:
+            kept = np.argsort(-uses, kind="stable")[: len(uses) // 2]
+            known, uses = known.take(kept), uses[kept]
+        self._remembered, self._uses = known, uses
+        return found
+
+    def _encode_words(self, words: pa.Array) -> Iterator[pa.RecordBatch]:
+        """Encode each word with both libraries."""
+        for part in even_slices(pc.binary_length(words).to_numpy(), _AT_ONCE):
+            texts = words[part].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ids = [encoding.ids for encoding in encodings]
+            parity = list(map(eq, ids, self._original.encode(texts, num_threads=1)))
+            yield pa.record_batch([words[part], ids, parity], _WORDS)
 
 
 @lru_cache(maxsize=2)
@@ -92,8 +144,8 @@ def encode_documents(
     that gave the text back; it cannot where the model normalises or the text holds the marker.
 
     The tokenizer is verified against SentencePiece on its whole vocabulary before the job starts.
-    `parity` reports the same comparison for one in `verify_one_in` texts, chosen by checksum, and
-    is null for the others. Pass 1 to encode every text with both libraries.
+    `parity` reports the same comparison for every word of every text. One in `verify_one_in` texts,
+    chosen by checksum, must also agree when SentencePiece encodes it in one piece.
 
     Null and empty texts have no tokens. Rows are independent, so ids may be null or repeated.
     `model_path` defaults to `piece_bpe_32k.model` in the folder that `TOKENIZER_DIR` names.
@@ -118,7 +170,7 @@ def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataF
 
 def _verified_model(path: str | None) -> bytes:
     content = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
-    _codec(content).verify()
+    PieceCodec(content).verify()
     return content
 
 
@@ -127,19 +179,18 @@ def _encode(
 ) -> Iterator[pa.RecordBatch]:
     codec = _codec(content)
     for batch in by_bytes(batches, "text", _BATCH_BYTES):
-        texts = batch["text"].to_pylist()
-        ids = codec.encode(texts)
-        parity = [
-            None if zlib.crc32(text.encode()) % verify_one_in else codec.agrees(text, own)
-            for text, own in zip(texts, ids)
-        ]
+        ids, parity = codec.encode_verified(batch["text"])
+        texts = batch["text"].cast(pa.binary())
+        for row, text in enumerate(texts.to_pylist()):
+            if zlib.crc32(text) % verify_one_in == 0:
+                parity[row] &= codec.agrees(text.decode(), ids[row].values.to_numpy().tolist())
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "token_ids": pa.array(ids, pa.list_(pa.int32())),
-                "n_tokens": pa.array(map(len, ids), pa.int64()),
-                "round_trip": pc.equal(pa.array(codec.decode(ids), pa.string()), batch["text"]),
-                "parity": pa.array(parity, pa.bool_()),
+                "token_ids": ids,
+                "n_tokens": pc.list_value_length(ids).cast(pa.int64()),
+                "round_trip": pc.equal(codec.spell(ids), texts),
+                "parity": parity,
             }
         )
 
@@ -147,6 +198,6 @@ def _encode(
 def _decode(batches: Iterable[pa.RecordBatch], content: bytes) -> Iterator[pa.RecordBatch]:
     codec = _codec(content)
     for batch in batches:
-        for part in even_slices(pc.list_value_length(batch["token_ids"]).to_numpy(), _BATCH_BYTES):
+        for part in even_slices(pc.list_value_length(batch["token_ids"]).to_numpy(), _AT_ONCE):
             texts = pa.array(codec.decode(batch["token_ids"][part].to_pylist()), pa.string())
             yield pa.record_batch({"doc_id": batch["doc_id"][part], "text": texts})

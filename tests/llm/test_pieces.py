@@ -3,14 +3,16 @@ import struct
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
+from tokenizers import normalizers
 
 from aislewise.llm import piece_model, pieces, queries
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpora import documents, odd_rows, read_rows, with_clashing_columns
+from tests.llm.corpora import documents, odd_rows, prose, read_rows, with_clashing_columns
 from tests.made_up import frame
 
 
@@ -86,9 +88,30 @@ def test_null_and_unknown_ids_are_left_out(spark, codec):
 @settings(deadline=None)
 @given(st.lists(st.text(max_size=8) | st.sampled_from([" " * 15, " ", "▁", "<s>", "<0x0A>"])))
 def test_any_text_agrees(codec, parts):
-    text = "".join(parts)
-    assert codec.agrees(text, *codec.encode([text]))
-    assert codec.decode(codec.encode([text])) == [text.replace("▁", " ")]
+    texts = [*parts, "".join(parts)]
+    ids, parity = codec.encode_verified(pa.array(texts))
+    assert parity.all() and all(map(codec.agrees, texts, ids.to_pylist()))
+    spelled = codec.spell(ids).cast(pa.string()).to_pylist()
+    assert codec.decode(ids.to_pylist()) == spelled == [text.replace("▁", " ") for text in texts]
+
+
+def test_words_that_were_forgotten_are_encoded_again(content, monkeypatch):
+    monkeypatch.setattr(pieces, "_REMEMBERED_BYTES", 3_000)
+    codec = pieces.PieceCodec(content)
+    for seed in [1, 2, 1, 3, 1]:
+        text = prose(seed, 60)
+        assert codec.agrees(text, *codec.encode([text]))
+        assert 0 < codec._remembered.nbytes <= 3_000
+
+
+def test_a_single_wrong_word_breaks_parity_in_every_text_that_holds_it(content):
+    codec = pieces.PieceCodec(content)
+    # A fault planted for the test: the rebuilt tokenizer takes one letter for another.
+    steps = [normalizers.Replace("q", "k"), codec.model.tokenizer().normalizer]
+    codec._tokenizer.normalizer = normalizers.Sequence(steps)
+    texts = pa.array(["the quick fox", "the fox", "", "the " * 5_000 + "quick"])
+    for _ in range(2):
+        assert codec.encode_verified(texts)[1].tolist() == [False, True, True, False]
 
 
 @pytest.mark.parametrize("flags", [(True, True, True), (False, True, False), (True, False, True)])
