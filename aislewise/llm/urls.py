@@ -3,7 +3,8 @@
 Testing every URL against every rule does not scale to lists of millions. Instead each URL is
 expanded into the few expressions, a host suffix followed by a path prefix, that a rule could
 spell. Those are equi-joined with the rules on the first four bytes of their SHA-256, and the hits
-are confirmed on the full digest.
+are confirmed on the full digest. A short expression such as "com/" comes from a large part of all
+URLs, so the join is salted.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -52,7 +53,7 @@ def judge_urls(
     probes = expressions.withColumn("prefix", _prefix(F.col("digest"), prefix_bytes))
     confirmed = F.when(F.col("digest") == F.col("rule_digest"), F.col("precedence"))
     decided = stage_lean(
-        probes.join(rules, "prefix")
+        salted_join(probes, rules, ["prefix"])
         .groupBy(*_PLACE)
         .agg(F.max(confirmed).alias("best"))
         .select(*_PLACE, "best.rule", "best.verdict")

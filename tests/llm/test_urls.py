@@ -4,6 +4,7 @@ import pytest
 
 from aislewise.llm import queries
 from aislewise.llm.urls import judge_urls
+from aislewise.operators.skew import HotKeys
 from tests.compare import assert_rows
 from tests.llm.corpora import data_folder, sql_rows, with_clashing_columns
 from tests.made_up import frame
@@ -49,6 +50,22 @@ def test_colliding_prefixes_are_refuted_and_ties_block(spark):
     assert_rows(verdicts.drop("host", "path"), expected)
 
 
+def test_an_expression_that_all_urls_share_is_spread_over_tasks(strained, monkeypatch):
+    salt, largest_part = HotKeys.salt, {}
+
+    def measured(hot, rows, lookup, key, name):
+        scattered, copied = salt(hot, rows, lookup, key, name)
+        largest_part[key[0]] = scattered.groupBy(*key, name).count().groupBy().max("count").first()
+        return scattered, copied
+
+    monkeypatch.setattr(HotKeys, "salt", measured)
+    pages = frame(strained, [(n, f"http://h{n}.test/") for n in range(300)], PAGES)
+    rules = frame(strained, [("block", "test", "/"), ("allow", "h7.test", "/")], RULES)
+    verdicts = judge_urls(pages, rules).select("page_id", "verdict")
+    assert_rows(verdicts, [(n, "allow" if n == 7 else "block") for n in range(300)])
+    assert largest_part["prefix"][0] < 30
+
+
 def test_without_rules_the_default_holds_and_a_bad_rule_is_an_error(spark):
     pages = frame(spark, [(1, "http://a.test/")], PAGES)
     verdicts = judge_urls(pages, frame(spark, [], RULES), default="block")
