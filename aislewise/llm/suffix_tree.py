@@ -35,26 +35,12 @@ from aislewise.sources.scratch import discard
 
 END = ""
 _BATCH_BYTES = 2**22
+# The columns of a next-symbol table that only the contexts one word longer read.
+_INHERITED = ("probability", "left_out")
 _PARTIAL_SCORES = """doc_id long, n_tokens long, n_known long, log_counts double, lift double,
     words array<string>, keys array<long>"""
 
 
-class _Tokens(NamedTuple):
-    """The tokens of a batch of texts: each one's row, and its place among the `distinct` ones."""
-
-    rows: np.ndarray
-    places: np.ndarray
-    distinct: pa.Array
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> Self:
-        # A final space leaves an empty string after the last word, which is the end token.
-        ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(texts, "", " "))
-        rows, tokens = flatten(pc.ascii_split_whitespace(pc.ascii_lower(ended)))
-        coded = tokens.dictionary_encode()
-        return cls(rows, coded.indices.to_numpy(), coded.dictionary)
-
-
 class _Contexts(NamedTuple):
     """The frequent contexts. A *key* is a state and the symbol after it: state * width + symbol.
 
@@ -70,15 +56,17 @@ class _Contexts(NamedTuple):
     def width(self) -> int:
         return len(self.alphabet) + 1
 
-    def walk(self, tokens: _Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def walk(self, tokens: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length, the tokens that follow a known context, and their keys."""
-        symbols = (positions_in(tokens.distinct, self.alphabet) + 1)[tokens.places]
+        symbols = positions_in(tokens, self.alphabet) + 1
+        one_word_states = positions_in(np.arange(self.width), self.spelled) + 1
         at, keys = np.arange(len(symbols)), symbols
-        for _ in range(self.depth):
-            states = positions_in(keys, self.spelled) + 1
-            known = states > 0
+        for length in range(self.depth):
+            states = positions_in(keys, self.spelled) + 1 if length else one_word_states[keys]
+            known = np.flatnonzero(states)
+            at = at[known] + 1
             # Every text follows an end token: the first of the batch follows that of the last.
-            at = (at[known] + 1) % len(symbols)
+            at[at == len(symbols)] = 0
             keys = states[known] * self.width + symbols[at]
             yield at, keys
 
@@ -144,10 +132,11 @@ class SuffixTree:
             states = pa.table({"state": np.arange(len(suffix)) + len(suffixes), "suffix": suffix})
             suffixes = np.append(suffixes, suffix)
             contexts = _Contexts(alphabet, pa.array(np.append(contexts.spelled, spelled)), depth)
-            level = stage_lean(_smoothed(texts, contexts, spark.createDataFrame(states), level))
+            level = _smoothed(texts, contexts, spark.createDataFrame(states), level)
+            level = stage_lean(level if depth < max_depth else level.drop(*_INHERITED))
             levels.append(level)
 
-        tables = reduce(DataFrame.unionByName, levels)
+        tables = reduce(DataFrame.unionByName, (level.drop(*_INHERITED) for level in levels))
         retained, backoffs = _test_states(tables, suffixes, max_depth, min_gain)
         kept = spark.createDataFrame(pa.table({"state": np.flatnonzero(retained)}))
         entries = tables.join(F.broadcast(kept), "state")
@@ -207,6 +196,12 @@ class SuffixTree:
         )
 
 
+def _tokens(texts: pa.Array) -> pa.ListArray:
+    # A final space leaves an empty string after the last word, which is the end token.
+    ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(texts, "", " "))
+    return pc.ascii_split_whitespace(pc.ascii_lower(ended))
+
+
 def _total(counts: DataFrame) -> DataFrame:
     return counts.groupBy(counts.columns[0]).agg(F.sum("count").alias("count"))
 
@@ -237,7 +232,8 @@ def _smoothed(
     """
     counts = texts.mapInArrow(partial(_count_keys, contexts=contexts), "key long, count long")
     inherited = shorter.selectExpr("key AS suffix_key", "probability AS prior", "left_out AS fair")
-    # A state has at most one row per symbol of the alphabet.
+    # A state has at most one row per symbol of the alphabet, so the root's table may be broadcast.
+    strategy = "broadcast" if contexts.depth == 1 else "shuffle_hash"
     state, count = Window.partitionBy("state"), F.col("count")
     seen, kinds = F.sum(count).over(state), F.count("*").over(state)
     other_kinds = kinds - (count == 1).cast("int")
@@ -247,7 +243,7 @@ def _smoothed(
         .withColumn("state", F.expr(f"key div {contexts.width}"))
         .join(F.broadcast(states), "state")
         .withColumn("suffix_key", F.col("suffix") * contexts.width + F.col("key") % contexts.width)
-        .join(inherited.hint("shuffle_hash"), "suffix_key")
+        .join(inherited.hint(strategy), "suffix_key")
         .select(
             "key",
             "state",
@@ -276,13 +272,13 @@ def _test_states(
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(batches, "text", _BATCH_BYTES):
-        tokens = _Tokens.of(batch["text"])
-        yield pa.record_batch({"word": tokens.distinct, "count": np.bincount(tokens.places)})
+        counts = _tokens(batch["text"]).flatten().value_counts()
+        yield pa.record_batch(counts.flatten(), names=["word", "count"])
 
 
 def _count_keys(batches: Iterable[pa.RecordBatch], contexts: _Contexts) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(batches, "text", _BATCH_BYTES):
-        *_, (_, longest) = contexts.walk(_Tokens.of(batch["text"]))
+        *_, (_, longest) = contexts.walk(_tokens(batch["text"]).flatten())
         yield pa.record_batch(list(np.unique(longest, return_counts=True)), names=["key", "count"])
 
 
@@ -293,17 +289,16 @@ def _score_common(batches: Iterable[pa.RecordBatch], common: _Common) -> Iterato
     place_of = pd.Index(entries).get_indexer
     log_counts = np.log10(counts + 1)
     for batch in by_bytes(batches, "text", _BATCH_BYTES):
-        tokens = _Tokens.of(batch["text"])
+        owners, tokens = flatten(_tokens(batch["text"]))
         per_row = partial(np.bincount, minlength=len(batch))
-        word = positions_in(tokens.distinct, words)[tokens.places]
+        word = positions_in(tokens, words)
         known = word >= 0
-        rare_words = tokens.distinct.take(tokens.places[~known])
 
         lift, rare = np.zeros(len(batch)), []
         for at, keys in common.contexts.walk(tokens):
             states = keys // common.contexts.width
             used = common.retained[states]
-            rows, keys = tokens.rows[at[used]], keys[used]
+            rows, keys = owners[at[used]], keys[used]
             entry = place_of(keys)
             found = entry >= 0
             lift += per_row(rows, common.backoffs[states[used]])
@@ -312,11 +307,11 @@ def _score_common(batches: Iterable[pa.RecordBatch], common: _Common) -> Iterato
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "n_tokens": per_row(tokens.rows),
-                "n_known": per_row(tokens.rows[known]),
-                "log_counts": per_row(tokens.rows[known], log_counts[word[known]]).astype(float),
+                "n_tokens": per_row(owners),
+                "n_known": per_row(owners[known]),
+                "log_counts": per_row(owners[known], log_counts[word[known]]).astype(float),
                 "lift": lift,
-                "words": regroup(tokens.rows[~known], rare_words, len(batch)),
+                "words": regroup(owners[~known], tokens.filter(~known), len(batch)),
                 "keys": regroup(*np.hstack(rare), len(batch)),
             }
         )
