@@ -88,3 +88,18 @@ def test_contexts_are_as_long_as_they_need_to_be_and_joins_do_what_tasks_cannot(
     rows.append((200, "never seen x y b"))
     expected = [(row[0], *plain.score(row[1])) for row in rows]
     assert_rows(tree.score(documents(strained, rows)), expected)
+
+
+@pytest.mark.parametrize("share", [0.02, 1.0])
+def test_words_and_contexts_under_the_shares_are_modelled_like_all_others(strained, share):
+    random = Random(2)
+    phrases = [f"a{n} of the b{n}" for n in range(30)] + [f"c{n} d e{n}" for n in range(10)]
+    rows = [(i, " ".join(random.choices(phrases, k=8)) + f" once{i}") for i in range(60)]
+    tree = SuffixTree.fit(documents(strained, rows), min_share=share, common_share=share)
+    plain = PlainTree([text for _, text in rows])
+    assert set(tree.contexts()) == plain.retained > {("a1", "of", "the"), ("c1", "d")}
+    assert len(tree.common_words) <= 1 / share and len(tree.common.contexts.spelled) <= 3 / share
+
+    rows += [(100, "a1 of the b1"), (101, "a1 of the b2 unseen"), (102, None)]
+    expected = [(doc_id, *plain.score(text)) for doc_id, text in rows]
+    assert_rows(tree.score(documents(strained, rows)), expected)
