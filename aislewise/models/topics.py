@@ -26,8 +26,6 @@ from aislewise.sources.scratch import discard, stage
 MIN_PRODUCTS = 3
 # Chance alone passes the test of a term about once in e to this power.
 SURPRISE = 12
-# The variance of a term's rate among products, over the squared mean rate. Use by half gives 1.
-MIN_VARIATION = 0.5
 TERMS_SHOWN = 8
 
 _TERM = ["category", "term"]
@@ -79,7 +77,7 @@ def review_topics(deduped: DataFrame) -> DataFrame:
 
 
 def telling_terms(reviews: DataFrame) -> DataFrame:
-    """Each `category` and `term` whose use differs between products, clearly and by much.
+    """Each `category` and `term` whose use differs between products by more than chance.
 
     The statistic adds up squared departures from even use, less what chance contributes (Zelterman,
     1987). Its threshold follows the category's degrees of freedom (Laurent and Massart, 2000), with
@@ -115,7 +113,7 @@ def telling_terms(reviews: DataFrame) -> DataFrame:
     excess = F.col("coincidences") - rate * F.col("uses")
     tail = F.sqrt(SURPRISE * F.col("freedom")) + SURPRISE * F.col("heaviest")
     luck = 2 * rate * tail + SURPRISE / F.col("typical")
-    is_telling = excess >= F.greatest(luck, MIN_VARIATION * rate * F.col("uses"))
+    is_telling = excess >= luck
     telling = stage(usage.where(is_telling & (F.col("products") >= MIN_PRODUCTS)).select(*_TERM))
     discard(cells, sizes)
     return telling

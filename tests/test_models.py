@@ -377,6 +377,19 @@ def test_every_purchase_of_a_very_long_history_counts(spark):
     assert_rows(found, [("u", 1, "10000"), ("u", 2, "11999"), ("u", 3, "9999")])
 
 
+def test_the_theme_of_a_product_with_a_third_of_all_reviews_is_found(spark):
+    action = "ambush chase duel heist villain stunt sniper getaway".split()
+    cooking = "recipe oven flour butter spice dough whisk simmer".split()
+    products = [("hit", action)] * 300 + [(f"a{n % 10}", action) for n in range(400)]
+    products += [(f"c{n % 5}", cooking) for n in range(200)]
+    rows = [review("u", asin, reviewText=f"Honestly, {' '.join(said)}") for asin, said in products]
+    found = review_topics(table(spark, "reviews", rows))
+    assert_rows(
+        found.select(F.array_sort(F.split("top_terms", " ")), "review_count"),
+        [(sorted(action), 700), (sorted(cooking), 200)],
+    )
+
+
 def test_noise_has_no_themes_and_a_large_vocabulary_is_kept_whole(spark):
     random = Random(7)
     noise, frequencies = [f"w{n}" for n in range(3_000)], [1 / n for n in range(1, 3_001)]
