@@ -59,6 +59,16 @@ def test_later_models_are_trained_on_predictions_for_unseen_texts(spark, monkeyp
     assert abs(np.corrcoef(passed_on, noise)[0, 1]) < 0.25
 
 
+def test_every_word_of_a_large_toxic_vocabulary_is_learnt(spark):
+    insults = [f"{n:04}zq" for n in range(2_000)]
+    toxic = [" ".join(insults[i % 1_000 :: 1_000]) for i in range(8_000)]
+    texts = toxic + ["have a nice day"] * 16_000
+    labels = frame(spark, [(i, int(i < len(toxic)), 0) for i in range(len(texts))], LABELS)
+    chain = ClassifierChain.fit(documents(spark, enumerate(texts)), labels, ["insult"])
+    weights = dict(zip(chain.terms.to_pylist(), chain.models[0].weights))
+    assert sum(weights.get(f"word {insult}", 0) > 0 for insult in insults) == len(insults)
+
+
 def test_odd_rows_and_labels_of_one_class_or_none(strained):
     docs = with_clashing_columns(documents(strained, odd_rows()))
     rows = [(1, 0, None), (1, 0, None), (3, 0, None), (4, 0, None), (None, 1, 1), (99, 1, 1)]
