@@ -136,16 +136,18 @@ def _codec(content: bytes) -> PieceCodec:
 
 
 def encode_documents(
-    docs: DataFrame, model_path: str | None = None, verify_one_in: int = 16
+    docs: DataFrame, model_path: str | None = None, verify_one_in: int = 1
 ) -> DataFrame:
     """For each row: `doc_id`, `token_ids`, `n_tokens`, `round_trip` and `parity`.
 
-    Every text is encoded whole, without start or end ids, and decoded again. `round_trip` tells if
-    that gave the text back; it cannot where the model normalises or the text holds the marker.
+    Every text is encoded whole, without start or end ids. `round_trip` tells if the tokenizer's
+    decoder and the pieces' own bytes both give the text back; they cannot where the model
+    normalises or the text holds the marker.
 
     The tokenizer is verified against SentencePiece on its whole vocabulary before the job starts.
-    `parity` reports the same comparison for every word of every text. One in `verify_one_in` texts,
-    chosen by checksum, must also agree when SentencePiece encodes it in one piece.
+    `parity` reports the same comparison for every text, word by word and in one piece. If the
+    caller has only one in `verify_one_in` texts compared in one piece, chosen by checksum, it is
+    null for the others unless one of their words differs.
 
     Null and empty texts have no tokens. Rows are independent, so ids may be null or repeated.
     `model_path` defaults to `piece_bpe_32k.model` in the folder that `TOKENIZER_DIR` names.
@@ -181,16 +183,22 @@ def _encode(
     for batch in by_bytes(batches, "text", _BATCH_BYTES):
         ids, parity = codec.encode_verified(batch["text"])
         texts = batch["text"].cast(pa.binary())
-        for row, text in enumerate(texts.to_pylist()):
-            if zlib.crc32(text) % verify_one_in == 0:
-                parity[row] &= codec.agrees(text.decode(), ids[row].values.to_numpy().tolist())
+        round_trip = pc.equal(codec.spell(ids), texts).to_numpy(zero_copy_only=False)
+        unchecked = np.zeros(len(batch), bool)
+        for row, data in enumerate(texts.to_pylist()):
+            text, own_ids = data.decode(), ids[row].values.to_numpy().tolist()
+            round_trip[row] &= codec.decode([own_ids]) == [text]
+            if zlib.crc32(data) % verify_one_in:
+                unchecked[row] = True
+            else:
+                parity[row] &= codec.agrees(text, own_ids)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "token_ids": ids,
                 "n_tokens": pc.list_value_length(ids).cast(pa.int64()),
-                "round_trip": pc.equal(codec.spell(ids), texts),
-                "parity": parity,
+                "round_trip": round_trip,
+                "parity": pa.array(parity, mask=parity & unchecked),
             }
         )
 

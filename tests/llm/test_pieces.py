@@ -4,11 +4,12 @@ from pathlib import Path
 from random import Random
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
-from tokenizers import normalizers
+from tokenizers import decoders, normalizers
 
 from aislewise.llm import piece_model, pieces, queries
 from tests.compare import assert_rows, rows_of
@@ -114,6 +115,23 @@ def test_a_single_wrong_word_breaks_parity_in_every_text_that_holds_it(content):
         assert codec.encode_verified(texts)[1].tolist() == [False, True, True, False]
 
 
+def test_a_wrong_cut_or_decoder_shows_in_every_text(spark, content, monkeypatch):
+    codec = pieces.PieceCodec(content)
+    # Faults planted for the test: texts are cut at hyphens, and the decoder keeps the markers.
+    codec._words = lambda texts: pc.split_pattern(texts.cast(pa.large_binary()), b"-")
+    codec._tokenizer.decoder = decoders.Fuse()
+    docs = documents(spark, [(i, f"a well-known fact {i}") for i in range(64)])
+
+    def in_this_process(df, function, schema):
+        return pa.Table.from_batches(function(df.toArrow().to_batches())).to_pydict()
+
+    monkeypatch.setattr(pieces, "_codec", lambda _: codec)
+    monkeypatch.setattr(type(docs), "mapInArrow", in_this_process)
+    encoded = pieces.encode_documents(docs)
+    assert encoded["parity"].count(False) == encoded["round_trip"].count(False) == 64
+    assert set(pieces.encode_documents(docs, verify_one_in=4)["parity"]) == {False, None}
+
+
 @pytest.mark.parametrize("flags", [(True, True, True), (False, True, False), (True, False, True)])
 def test_unigram_models_agree_too(flags):
     codec, random = pieces.PieceCodec(unigram_file(*flags)), Random(2)
