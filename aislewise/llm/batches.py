@@ -24,10 +24,35 @@ def by_bytes(
             yield batch[part]
 
 
+def in_blocks(
+    batches: Iterable[pa.RecordBatch], column: str, limit: int
+) -> Iterator[pa.RecordBatch]:
+    """`by_bytes` for work that gains from large batches: small ones are also put together."""
+    waiting, size = [], 0
+    for batch in by_bytes(batches, column, limit // 8):
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a binary array end to end, and the offsets at which its values start."""
-    lengths = pc.binary_length(values).to_numpy()
-    return np.frombuffer(b"".join(values.to_pylist()), np.uint8), np.cumsum(lengths) - lengths
+    """All bytes of a binary or string array end to end, and the offsets at which values start."""
+    values = values.cast(pa.large_binary())
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
+    _, offsets, data = values.buffers()
+    edges = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]], edges[:-1] - edges[0]
+
+
+def cut_bytes(data: np.ndarray, starts: np.ndarray) -> pa.LargeBinaryArray:
+    """The reverse of `joined_bytes`, without copying them."""
+    buffers = [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
 
 
 def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.llm import mixing, neighbours, passages, pieces, quality, simhash, urls
+from aislewise.llm import infilling, mixing, neighbours, passages, pieces, quality, simhash, urls
+from aislewise.llm.byte_pairs import BytePairCodec, packed_ids
+from aislewise.llm.divergence import SourceProfiles
 from aislewise.llm.suffix_tree import SuffixTree
 from aislewise.llm.toxicity import ClassifierChain
 from aislewise.llm.warc import Archive, header_fields
@@ -185,3 +187,100 @@ FROM located LEFT JOIN {URL_RULES}
     ON ends_with('.' || located.host, '.' || rules.host) AND starts_with(located.path, rules.path)
 QUALIFY row_number() OVER (PARTITION BY serial ORDER BY length(rule) DESC) = 1
 """
+
+
+def byte_pair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of byte-level BPE ids, with digests of them and of their decoding."""
+    codec = BytePairCodec.load()
+    return codec.encode(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
+        F.sha2(codec.decoded("token_ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for filling in the middle, with digests of it there and back."""
+    return infilling.fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(), 256).alias("restored_sha256"),
+    )
+
+
+INFILLING_EXAMPLES_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body, length(body) AS n,
+        [('0x' || substr(sha256(concat('1:', doc_id)), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        '<P>' || substr(body, 1, low) AS opening,
+        '<M>' || substr(body, low + 1, high - low) AS middle,
+        '<S>' || substr(body, high + 1) AS closing,
+        CASE WHEN n = 0 OR regexp_matches(body, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+            WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, CASE WHEN form <> 'plain' THEN low END AS prefix_chars,
+    CASE WHEN form <> 'plain' THEN high - low END AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN opening || closing || middle
+        WHEN 'spm' THEN closing || opening || middle ELSE body END) AS output_sha256,
+    sha256(body) AS restored_sha256
+FROM cut
+"""
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's distance from the others of its language, and the 50 terms it overuses most."""
+    profiles = SourceProfiles.of(read_table(spark, data_dir, "documents"))
+    pairs = profiles.distances().selectExpr(
+        "lang", "source", "'pair' AS part", "other AS item", "distance AS value", "rank"
+    )
+    terms = profiles.telling_terms().selectExpr(
+        "lang", "source", "'term' AS part", "term AS item", "excess AS value", "rank"
+    )
+    return pairs.unionByName(terms)
+
+
+SOURCE_DIVERGENCE_SQL = rf"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS serial, coalesce(lang, '') AS lang,
+        coalesce(source, '') AS source, {_LOWER_SQL.format("coalesce(text, '')")} AS body
+    FROM documents
+), found AS (
+    SELECT serial, lang, source,
+        unnest(regexp_extract_all(body, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term, 1 + 1000000000::HUGEINT * (count(*) + 5)
+        // sum(count(*) + 5) OVER (PARTITION BY lang) AS q
+    FROM found GROUP BY lang, term HAVING count(DISTINCT serial) >= 30
+), origins AS (
+    SELECT DISTINCT lang, source FROM docs
+), shares AS (
+    SELECT lang, source, term, q, count(serial) AS n, 1 + 1000000000::HUGEINT * (count(serial) + 5)
+        // sum(count(serial) + 5) OVER (PARTITION BY lang, source) AS p
+    FROM origins JOIN kept USING (lang) LEFT JOIN found USING (lang, source, term)
+    GROUP BY lang, source, term, q
+), distances AS (
+    SELECT lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM origins JOIN (SELECT lang, source AS item FROM origins) USING (lang)
+        LEFT JOIN distances USING (lang, source, item)
+    WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 50
+"""

@@ -58,6 +58,9 @@ def empty_corpus(spark, small_dir, tmp_path_factory) -> str:
         queries.archived_pages,
         queries.language_model_scores,
         queries.url_verdicts,
+        queries.byte_pair_encoding,
+        queries.infilling_examples,
+        queries.source_divergence,
         corpus_pipeline.run,
     ],
 )
