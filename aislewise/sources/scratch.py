@@ -5,8 +5,9 @@ Only folders handed out by this module, in this process, are ever removed.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -17,6 +18,8 @@ from aislewise.sources.files import locate
 
 _own_folders: set[str] = set()
 _staged_in: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The folders made in each `tidying` block that the current thread is in.
+_open_blocks: ContextVar[tuple[set[str], ...]] = ContextVar("open_blocks", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +37,8 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """The address of a new, unused folder in the shared folder."""
     folder = f"{shared_folder(spark)}/aislewise-{label}-{uuid4().hex}"
-    _own_folders.add(folder)
+    for made in (_own_folders, *_open_blocks.get()):
+        made.add(folder)
     return folder
 
 
@@ -68,6 +72,27 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
         discard(table)
 
 
+@contextmanager
+def tidying(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the working folders that this thread makes in a `with` block, when the block ends.
+
+    The block is given a function, `keep`, that spares a staged table and returns it.
+    """
+    made: set[str] = set()
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.discard(_staged_in[table])
+        return table
+
+    token = _open_blocks.set((*_open_blocks.get(), made))
+    try:
+        yield keep
+    finally:
+        _open_blocks.reset(token)
+        for folder in made & _own_folders:
+            _remove(spark, folder)
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Remove every working folder made by this process. Call it once all results are saved."""
     for folder in list(_own_folders):
