@@ -1,20 +1,55 @@
-"""The branches of a suffix tree: all contexts below a frequent one, a task's worth at a time.
+"""Learning and using one shard of a suffix tree.
 
-A *gram* is a token's symbol, then the symbols that precede its frequent context, latest first, and
--1 where there are no more. The grams of one branch hold every occurrence of its contexts, so these
-can be counted, smoothed and tested without looking at any other branch.
+The grams of a branch hold every occurrence of its contexts, so these can be counted, smoothed and
+tested without looking at any other branch. A shard of a frequent context's table is held in the same
+form, as a branch of that one context.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 
 from aislewise.llm.batches import positions_in
+from aislewise.llm.parcels import arrays, unwrap, wrap
+from aislewise.llm.symbols import NONE
+from aislewise.llm.trunk import CONTEXT
 
-BRANCH = """spelled array<long>, states array<long>, backoffs array<double>,
-    keys array<long>, bonuses array<double>"""
+_PARCELS = {"contexts": ("spelled", "states", "backoffs"), "entries": ("keys", "bonuses")}
+
+
+class Chances(NamedTuple):
+    """The `probability` of some symbols in a context, also with one occurrence `left_out`.
+
+    Divergence is measured on the latter, or every context would seem to diverge by the luck of its
+    few draws.
+    """
+
+    probability: np.ndarray
+    left_out: np.ndarray
+
+    @classmethod
+    def at_root(cls, mass: np.ndarray, total: int) -> Self:
+        return cls(mass / total, (mass - 1) / (total - 1))
+
+    def take(self, places: np.ndarray) -> Self:
+        return type(self)(self.probability[places], self.left_out[places])
+
+    def refined(self, count: np.ndarray, seen: np.ndarray, kinds: np.ndarray) -> Self:
+        """The chances in a longer context, which `kinds` different symbols have followed."""
+        other_kinds = kinds - (count == 1)
+        return type(self)(
+            (count + kinds * self.probability) / (seen + kinds),
+            (count - 1 + other_kinds * self.left_out) / (seen - 1 + other_kinds),
+        )
+
+    def gains(self, count: np.ndarray, shorter: Self) -> np.ndarray:
+        """Each symbol's part in the divergence from the chances in a shorter context."""
+        return count * np.log(self.left_out / shorter.left_out)
+
+    def bonuses(self, count: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+        """What symbols gain in log10, beyond the backoff, from having followed a longer context."""
+        return np.log10(1 + count / (kinds * self.probability))
 
 
 class Branch(NamedTuple):
@@ -33,36 +68,31 @@ class Branch(NamedTuple):
     @classmethod
     def grow(
         cls,
-        grams: np.ndarray,
-        probability: np.ndarray,
-        left_out: np.ndarray,
+        grams: list[np.ndarray],
+        counts: np.ndarray,
+        chances: Chances,
         width: int,
         min_count: int,
         min_gain: float,
     ) -> Self:
-        """Learn from one gram per token, with its symbol's chances in the frequent context."""
-        rows = entry = np.arange(len(grams))
-        state, first_state, levels = np.zeros(len(grams), np.int64), 1, []
-        for earlier in grams.T[1:]:
-            longer = np.where(earlier[rows] < 0, -1, state * width + earlier[rows])
-            spelled, state, seen = np.unique(longer, return_inverse=True, return_counts=True)
-            tried = (spelled >= 0) & (seen >= min_count)
-            kept = tried[state]
+        """Learn from counted grams, with the chances of their symbols in the frequent context."""
+        rows = entry = np.arange(len(counts))
+        state, first_state, levels = np.zeros(len(counts), np.int64), 1, []
+        for earlier in grams[1:]:
+            spelled, state = np.unique(state * width + earlier[rows], return_inverse=True)
+            seen = np.bincount(state, counts[rows])
+            tried = (spelled % width != NONE) & (seen >= min_count)
+            kept = np.flatnonzero(tried[state])
             rows, shorter, state = rows[kept], entry[kept], (np.cumsum(tried) - 1)[state[kept]]
 
-            followed = state * width + grams[rows, 0]
-            keys, entry, count = np.unique(followed, return_inverse=True, return_counts=True)
-            inherited, owner = np.empty(len(keys), np.int64), keys // width
+            keys, entry = np.unique(state * width + grams[0][rows], return_inverse=True)
+            count, owner = np.bincount(entry, counts[rows]), keys // width
+            inherited = np.empty(len(keys), np.int64)
             inherited[entry] = shorter
-            prior, fair = probability[inherited], left_out[inherited]
-            seen, kinds = seen[tried], np.bincount(owner)
-            backoffs = np.log10(kinds / (seen + kinds))
-            seen, kinds = seen[owner], kinds[owner]
-            other_kinds = kinds - (count == 1)
-            probability = (count + kinds * prior) / (seen + kinds)
-            left_out = (count - 1 + other_kinds * fair) / (seen - 1 + other_kinds)
-            gains = np.bincount(owner, count * np.log(left_out / fair))
-            bonuses = np.log10(1 + count / (kinds * prior))
+            prior, seen, kinds = chances.take(inherited), seen[tried], np.bincount(owner)
+            chances = prior.refined(count, seen[owner], kinds[owner])
+            gains = np.bincount(owner, chances.gains(count, prior))
+            backoffs, bonuses = np.log10(kinds / (seen + kinds)), prior.bonuses(count, kinds[owner])
             levels.append((spelled[tried], gains, backoffs, keys + first_state * width, bonuses))
             state, first_state = state + first_state, first_state + len(backoffs)
 
@@ -74,32 +104,43 @@ class Branch(NamedTuple):
         return cls(spelled[own], np.flatnonzero(own) + 1, backoffs[own], keys[used], bonuses[used])
 
     @classmethod
-    def of_row(cls, row: pa.Table) -> Self:
-        return cls(*(row[name][0].values.to_numpy() for name in cls._fields))
-
-    def columns(self) -> dict[str, pa.Array]:
-        """The branch as one row of the schema `BRANCH`."""
-        lists = (pa.ListArray.from_arrays([0, len(values)], values) for values in self)
-        return dict(zip(self._fields, lists))
-
-    def contexts(self, width: int) -> Iterator[tuple[int, ...]]:
-        """The symbols that each retained context puts before the frequent one."""
-        phrases = {0: ()}
-        for state, key in zip(self.states.tolist(), self.spelled.tolist()):
-            phrases[state] = (key % width, *phrases[key // width])
-            yield phrases[state]
-
-    def lift(self, grams: np.ndarray, width: int) -> np.ndarray:
+    def of_table(
+        cls,
+        symbols: np.ndarray,
+        counts: np.ndarray,
+        prior: Chances,
+        width: int,
+        seen: int,
+        kinds: int,
+    ) -> tuple[Self, float]:
+        """Some of the symbols that follow a frequent context, and their part in its divergence."""
+        gain = prior.refined(counts, seen, kinds).gains(counts, prior).sum()
+        context = (np.array([value]) for value in (CONTEXT, 1, np.log10(kinds / (seen + kinds))))
+        return cls(*context, symbols + np.int64(width), prior.bonuses(counts, kinds)), gain
+
+    @classmethod
+    def of_row(cls, row: dict) -> Self:
+        parts = (arrays(unwrap(row[name]), *fields) for name, fields in _PARCELS.items())
+        return cls(*(values for part in parts for values in part))
+
+    def as_row(self) -> dict[str, bytes]:
+        return {
+            name: wrap(pa.table({field: getattr(self, field) for field in fields}))
+            for name, fields in _PARCELS.items()
+        }
+
+    def lift(self, grams: list[np.ndarray], width: int) -> np.ndarray:
         """What the branch adds to the log10 probability of each gram's token."""
-        lift, rows = np.zeros(len(grams)), np.arange(len(grams))
-        state, asking, keys = np.zeros(len(grams), np.int64), [], []
-        for earlier in grams.T[1:]:
+        symbols = grams[0]
+        lift, rows = np.zeros(len(symbols)), np.arange(len(symbols))
+        state, asking, keys = np.zeros(len(symbols), np.int64), [], []
+        for earlier in grams[1:]:
             place = positions_in(state * width + earlier[rows], pa.array(self.spelled))
-            known = (place >= 0) & (earlier[rows] >= 0)
+            known = np.flatnonzero(place >= 0)
             rows, state = rows[known], self.states[place[known]]
             lift[rows] += self.backoffs[place[known]]
             asking.append(rows)
-            keys.append(state * width + grams[rows, 0])
+            keys.append(state * width + symbols[rows])
         entry = positions_in(np.concatenate(keys), pa.array(self.keys))
         rows, found = np.concatenate(asking), entry >= 0
-        return lift + np.bincount(rows[found], self.bonuses[entry[found]], len(grams))
+        return lift + np.bincount(rows[found], self.bonuses[entry[found]], len(symbols))

@@ -156,8 +156,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document under a suffix tree learnt from six in seven."""
     docs = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
-    tree = SuffixTree.fit(docs.where(~held_out))
-    return tree.score(docs).select(
+    tree, scores = SuffixTree.fit_and_score(docs, learn=~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

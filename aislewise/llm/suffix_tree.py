@@ -1,558 +1,363 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-Tokens are words with A-Z in lower case, and one end token per text. The root of the tree is the
-add-one unigram model of the whole vocabulary. Every other state is a context: the last few words.
-A context is tried if it occurs a few times, and retained if what follows it diverges from what
-follows its suffix. Its distribution is smoothed towards the suffix's (Witten and Bell, 1991), and
-each token is scored in the longest retained suffix of the words before it.
+The root of the tree is the add-one unigram model of the whole vocabulary. Every other state is a
+context: the last few words. A context is tried if it occurs a few times, and retained if what
+follows it diverges from what follows its suffix. Its distribution is smoothed towards the suffix's
+(Witten and Bell, 1991), and each token is scored in the longest retained suffix of its words.
 
 Words too rare to be contexts form one symbol below the root, and share its probability as they do
 at the root. In logarithms a token's probability is then the root's, plus for each retained suffix a
 `backoff`, plus a `bonus` if that suffix has seen the symbol. So a text's score is a sum of lookups.
 
-The vocabulary, the contexts and the next-symbol tables are complete and stay distributed. Tasks get
-only what a share of the corpus bounds: at most 1 / `min_share` frequent contexts of each length,
-and at most 1 / `common_share` entries of each table. Those are the hot keys. Other words and
-entries are joined, and other contexts lie in branches, to which their tokens are shuffled.
+The model is complete and stays distributed, in shards of a few megabytes that the `Trunk` lays out.
+To learn, blocks of texts send each shard their distinct grams with counts. To score, they send it
+their grams, and it returns to each block one parcel with the sums of its documents.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial, reduce
-from math import log10
-from typing import NamedTuple, Self
+from math import ceil, log10
+from typing import Self
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.batches import by_bytes, flatten, joined_bytes, positions_in, ranges, regroup
-from aislewise.llm.branches import BRANCH, Branch
+from aislewise.llm.batches import flatten, positions_in
+from aislewise.llm.branches import Branch, Chances
+from aislewise.llm.parcels import (
+    PARCELS,
+    RECORDS_PER_ROW,
+    Batches,
+    arrays,
+    deal,
+    gather,
+    rows_in,
+    shard_size,
+    shards_in,
+    stage_parcels,
+    summed,
+    unwrap,
+    wrap,
+)
+from aislewise.llm.symbols import Alphabet, Blocks, Vocabulary
 from aislewise.llm.tables import stage_lean
-from aislewise.llm.text import or_empty
-from aislewise.operators.skew import HotKeys, rows_per_task
-from aislewise.session import with_defaults
+from aislewise.llm.trunk import Trunk, grams_of
+from aislewise.operators.skew import MAX_HOT_KEYS, HotKeys
 from aislewise.sources.scratch import discard
 
-END = ""
-_BATCH_BYTES = 2**22
-_PARTLY_ENCODED = """doc_id long, n_tokens long, n_known long, log_counts double, symbols binary,
-    words array<string>"""
-# A branch is one row of some megabytes, and Parquet's defaults would buffer thousands of rows.
-_WIDE_ROWS = {
-    "spark.sql.parquet.columnarReaderBatchSize": "16",
-    "parquet.block.size": str(2**24),
-    "parquet.page.size.row.check.min": "1",
-}
-_COMPACT = {"spark.sql.parquet.compression.codec": "zstd"}
-# Grams take more disk than their texts, so the branches take turns at being shuffled.
-_MAX_TURNS = 3
-_MIN_BRANCHES_A_TURN = 32
-
-
-class _Contexts(NamedTuple):
-    """The frequent contexts. A *key* is a state and the symbol after it: state * width + symbol.
-
-    Symbol 0 is any rare word and 1 the end. State 0 is the root, and state n the context that
-    `spelled[n - 1]` spells out: a shorter one and one more symbol. The other contexts that end in
-    state n are divided among `forks[n]` branches.
-    """
+# The shards take turns at being shuffled, so that the grams never all lie on disk at once.
+_TURNS = 2
+_COUNTED = """shard long, grams binary, symbols binary, kinds long,
+    frequent array<struct<symbol: int, count: long>>"""
+_GROWN = "shard long, gain double, contexts binary, entries binary"
+_SUMMED = "doc_id long, n_tokens long, n_known long, log_counts double, lift double"
 
-    width: int
-    spelled: pa.Array
-    forks: np.ndarray
-    depth: int
-
-    def walk(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length, the tokens that follow a known context, and their keys."""
-        at, keys = np.arange(len(symbols)), symbols.astype(np.int64)
-        for _ in range(self.depth):
-            states = positions_in(keys, self.spelled) + 1
-            known = np.flatnonzero(states)
-            at = at[known] + 1
-            # Every text follows an end token: the first of the batch follows that of the last.
-            at[at == len(symbols)] = 0
-            keys = states[known] * self.width + symbols[at]
-            yield at, keys
 
-    @property
-    def turns(self) -> int:
-        return int(np.clip(self.forks.sum() // _MIN_BRANCHES_A_TURN, 1, _MAX_TURNS))
+@dataclass(frozen=True)
+class Settings:
+    """What a tree retains.
 
+    A word is a symbol, and a context of up to `max_depth` words is tried, if it occurs `min_count`
+    times. A context is retained, with its suffixes, if its count times its Kullback-Leibler
+    divergence from its suffix reaches `min_gain` nats.
 
-class _Common(NamedTuple):
-    """The part of the model that tasks hold."""
+    `min_share` changes no score. It bounds the trunk, which every task holds, to 1 / `min_share`
+    contexts of each length. At its default, shards keep their size up to eight trillion tokens.
+    """
+
+    max_depth: int = 3
+    min_count: int = 5
+    min_gain: float = 3.0
+    min_share: float = 1e-7
 
-    contexts: _Contexts
-    retained: np.ndarray
-    backoffs: np.ndarray
-    entries: pa.Table
+    def __post_init__(self) -> None:
+        if self.max_depth < 1 or self.min_count < 2:
+            raise ValueError("max_depth must be at least 1, and min_count at least 2")
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted tree.
+    """A fitted tree. `shards` has one `Branch` a row, and `live` marks those that are retained."""
 
-    `vocabulary` has each `word` with its `count` and `symbol`. `rare_entries` has the `bonus` of
-    each `key` of a frequent context that is not in the `common` part. `branches` has all other
-    retained contexts, by the `state` that they extend and their `fork`.
-    """
+    vocabulary: Vocabulary
+    trunk: Trunk
+    shards: DataFrame
+    live: np.ndarray
 
-    train_tokens: int
-    distinct_tokens: int
-    vocabulary: DataFrame
-    rare_entries: DataFrame
-    branches: DataFrame
-    common_words: pa.Table
-    common: _Common
+    @classmethod
+    def fit(cls, docs: DataFrame, **settings) -> Self:
+        """Learn from the whole `text` of every row, repeated rows each time. Null is empty."""
+        texts = docs.select(F.lit(0).alias("doc_id"), "text")
+        tree, encoded = cls._fit(texts, F.lit(True), Settings(**settings))
+        discard(encoded.table)
+        return tree
 
     @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        max_depth: int = 3,
-        min_share: float = 1e-5,
-        min_count: int = 5,
-        min_gain: float = 3.0,
-        common_share: float = 4e-7,
-    ) -> Self:
-        """Learn from the whole `text` of every row, repeated rows each time. Null is empty.
-
-        A word is a symbol, and a context of up to `max_depth` words is tried, if it occurs
-        `min_count` times. A context is retained, with its suffixes, if its count times its
-        Kullback-Leibler divergence from its suffix reaches `min_gain` nats. The two shares decide
-        only what every task holds, and change no score.
-        """
-        if max_depth < 1 or min_count < 2:
-            raise ValueError("max_depth must be at least 1, and min_count at least 2")
-        spark = docs.sparkSession
-        texts = docs.select(F.lit(0).cast("long").alias("doc_id"), or_empty("text").alias("text"))
-        vocabulary, width = _vocabulary(texts, min_count)
-        tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-        is_common = F.col("count") >= common_share * tokens
-        words = vocabulary.where(is_common).toArrow()
-        encoded = _encode(texts, vocabulary, words)
-        symbols = encoded.select("symbols")
-
-        # A context that is too large for one branch is counted by all tasks together.
-        branch_size = max(min_count, min_share * tokens, rows_per_task(spark))
-        level = root = _root(vocabulary, tokens, distinct)
-        spelled, suffixes, sizes = np.zeros(0, np.int64), np.zeros(1, np.int64), np.array([tokens])
-        # A context may start with the end of the text before, but reaches no further back.
-        within_text = (F.col("key") == 1) | (F.col("key") % width != 1)
-        is_frequent, levels = within_text & (F.col("count") >= branch_size), []
-        for depth in range(1, max_depth + 1):
-            longer = level.where(is_frequent).select("key", "count").toArrow().sort_by("key")
-            keys, counts = (column.to_numpy() for column in longer.columns)
-            shorter, symbol = np.divmod(keys, width)
-            suffix = positions_in(suffixes[shorter] * width + symbol, pa.array(spelled)) + 1
-            states = pa.table({"state": np.arange(len(suffix)) + len(suffixes), "suffix": suffix})
-            spelled, suffixes = np.append(spelled, keys), np.append(suffixes, suffix)
-            sizes = np.append(sizes, counts)
-            forks = (sizes // branch_size).astype(np.int64) + 1
-            contexts = _Contexts(width, pa.array(spelled), forks, depth)
-            if levels and not len(keys):
-                break
-            level = _smoothed(symbols, contexts, spark.createDataFrame(states), level)
-            levels.append(level)
-
-        contexts = contexts._replace(depth=max_depth)
-        tables = reduce(DataFrame.unionByName, levels)
-        priors = root.unionByName(tables.select(*root.columns))
-        grow = partial(_grow_branches, symbols, contexts, priors, min_count, min_gain)
-        with with_defaults(spark, _WIDE_ROWS):
-            branches = reduce(DataFrame.union, map(grow, range(contexts.turns)))
-        retained, backoffs = _test_states(tables, branches, suffixes, max_depth, min_gain)
-        kept = spark.createDataFrame(pa.table({"state": np.flatnonzero(retained)}))
-        entries = tables.join(F.broadcast(kept), "state")
-        common_entries = entries.where(is_common).select("key", "bonus").toArrow()
-        common = _Common(contexts, retained, backoffs, common_entries)
-        rare_entries = _stage(entries.where(~is_common).select("key", "bonus"))
-        discard(encoded, root, *levels)
-        return cls(tokens, distinct, vocabulary, rare_entries, branches, words, common)
-
-    def contexts(self) -> list[tuple[str | None, ...]]:
-        """Collect the retained contexts as words. None is any rare word, and "" a text's start."""
-        width, phrases = self.common.contexts.width, [()]
-        for key in self.common.contexts.spelled.to_pylist():
-            phrases.append((*phrases[key // width], key % width))
-        found = [phrase for phrase, retained in zip(phrases, self.common.retained) if retained]
-        branches = self.branches.toArrow()
-        for row, state in enumerate(branches["state"].to_pylist()):
-            starts = Branch.of_row(branches.slice(row, 1)).contexts(width)
-            found += [start + phrases[state] for start in starts]
-        names = dict(self.vocabulary.where("symbol > 0").select("symbol", "word").collect())
-        return [tuple(map(names.get, phrase)) for phrase in found]
+    def fit_and_score(cls, docs: DataFrame, learn: Column, **settings) -> tuple[Self, DataFrame]:
+        """`fit` on the rows for which `learn` is true and `score` all, reading the texts once."""
+        tree, encoded = cls._fit(docs, learn, Settings(**settings))
+        return tree, tree._score(encoded)
+
+    @property
+    def train_tokens(self) -> int:
+        return self.vocabulary.alphabet.tokens
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
 
         Both are log10 probabilities of the whole text, under the root and under the tree. A null or
         empty text is one end token. Rows are independent, so ids may be null or repeated. A tree
-        that has learnt from nothing knows only the unknown word and scores every text 0.
+        that has learnt from nothing knows only the unknown word and scores every text 0. A very
+        long text is split in one piece, in about ten times its size of memory.
         """
-        texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-        rows = _encode(texts, self.vocabulary, self.common_words)
-        symbols = rows.select("serial", "symbols")
-        in_branches = _score_branches(symbols, self.common.contexts, self.branches)
-        schema = "serial long, lift double, keys array<long>"
-        held = _stage(symbols.mapInArrow(partial(_score_common, common=self.common), schema))
-        requests = held.select("serial", F.explode("keys").alias("key"))
-        # Hashing the table spares sorting the requests, which are many times more.
-        joined = requests.join(self.rare_entries.hint("shuffle_hash"), "key")
-        lifts = _stage(
-            reduce(DataFrame.union, in_branches, held.select("serial", "lift"))
-            .union(joined.select("serial", "bonus"))
-            .groupBy("serial")
-            .agg(F.sum("lift").alias("lift"))
-        )
-        discard(held, *in_branches)
-        total = log10(self.train_tokens + self.distinct_tokens + 1)
-        base = F.col("log_counts") - F.col("n_tokens") * total
-        return rows.join(lifts, "serial").select(
-            "doc_id",
-            "n_tokens",
-            "n_known",
-            base.alias("base_score"),
-            (base + F.col("lift")).alias("score"),
-        )
+        blocks = Blocks.split(docs, F.lit(False))
+        encoded = self.vocabulary.encode(blocks)
+        discard(blocks.table)
+        return self._score(encoded)
 
-
-def _stage(df: DataFrame) -> DataFrame:
-    with with_defaults(df.sparkSession, _COMPACT):
-        return stage_lean(df)
-
-
-def _tokens(texts: pa.Array) -> pa.ListArray:
-    # A final space leaves an empty string after the last word, which is the end token.
-    ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(texts, "", " "))
-    return pc.ascii_split_whitespace(pc.ascii_lower(ended))
-
-
-def _total(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(counts.columns[0]).agg(F.sum("count").alias("count"))
-
-
-def _vocabulary(texts: DataFrame, min_count: int) -> tuple[DataFrame, int]:
-    """Each `word` with its `count` and `symbol`, and the number of symbols."""
-    counts = _stage(_total(texts.mapInArrow(_count_words, "word string, count long")))
-    is_end = F.col("word") == END
-    is_own = (F.col("count") >= min_count) & ~is_end
-    # Serials are consecutive within a partition, so one shift for each closes the gaps.
-    serials = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    own = _stage(counts.where(is_own).withColumns(serials))
-    extents = own.groupBy("part").agg(F.max("serial"), F.count("*")).toArrow()
-    parts, lasts, sizes = (column.to_numpy() for column in extents.columns)
-    shifts = pa.table({"part": parts, "shift": 1 + np.cumsum(sizes) - lasts})
-    vocabulary = _stage(
-        own.join(F.broadcast(texts.sparkSession.createDataFrame(shifts)), "part")
-        .selectExpr("word", "count", "int(serial + shift) AS symbol")
-        .unionByName(counts.where(~is_own).withColumn("symbol", is_end.cast("int")))
-    )
-    discard(counts, own)
-    return vocabulary, 2 + int(sizes.sum())
-
-
-def _encode(texts: DataFrame, vocabulary: DataFrame, common_words: pa.Table) -> DataFrame:
-    """Each text's packed `symbols`, its sums over the vocabulary, and a unique `serial`."""
-    partly = texts.mapInArrow(partial(_encode_common, common=common_words), _PARTLY_ENCODED)
-    rows = _stage(partly.withColumn("serial", F.monotonically_increasing_id()))
-    rare = (
-        rows.select("serial", F.posexplode("words").alias("place", "word"))
-        .join(vocabulary.hint("shuffle_hash"), "word")
-        .groupBy("serial")
-        .agg(
-            F.count("*").alias("more_known"),
-            F.sum(F.log10(F.col("count") + 1)).alias("more_counts"),
-            F.collect_list(F.when(F.col("symbol") > 0, F.struct("place", "symbol"))).alias("found"),
-        )
-    )
-    whole = rows.join(rare, "serial", "left").select(
-        "serial",
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.zeroifnull("more_known")).alias("n_known"),
-        (F.col("log_counts") + F.zeroifnull("more_counts")).alias("log_counts"),
-        "symbols",
-        F.coalesce("found", F.array()).alias("found"),
-    )
-    encoded = _stage(whole.mapInArrow(_fill_in, whole.drop("found").schema))
-    discard(rows)
-    return encoded
-
-
-def _root(vocabulary: DataFrame, tokens: int, distinct: int) -> DataFrame:
-    """The add-one probability of each symbol. That of the rare words includes the unknown word."""
-    total = tokens + distinct + 1
-    mass = F.sum(F.col("count") + 1) + (F.col("key") == 0).cast("int")
-    return _stage(
-        vocabulary.selectExpr("bigint(symbol) AS key", "count")
-        .groupBy("key")
-        .agg(
-            F.sum("count").alias("count"),
-            (mass / total).alias("probability"),
-            ((mass - 1) / max(total - 1, 1)).alias("left_out"),
-        )
-    )
-
-
-def _smoothed(
-    symbols: DataFrame, contexts: _Contexts, states: DataFrame, shorter: DataFrame
-) -> DataFrame:
-    """The next-symbol table of the longest contexts, from their counts and their suffixes' table.
-
-    `gain` is an entry's part of the divergence. It is measured with the occurrence itself
-    `left_out` of the counts, or every context would seem to diverge by the luck of its few draws.
-    """
-    partly = symbols.mapInArrow(partial(_count_keys, contexts=contexts), "key long, count long")
-    counts = _stage(_total(partly).withColumn("state", F.expr(f"key div {contexts.width}")))
-    sizes = counts.groupBy("state").agg(F.sum("count").alias("seen"), F.count("*").alias("kinds"))
-    inherited = shorter.selectExpr("key AS suffix_key", "probability AS prior", "left_out AS fair")
-    count, seen, kinds = F.col("count"), F.col("seen"), F.col("kinds")
-    other_kinds = kinds - (count == 1).cast("int")
-    left_out = (count - 1 + other_kinds * F.col("fair")) / (seen - 1 + other_kinds)
-    table = _stage(
-        counts.join(F.broadcast(states), "state")
-        .join(F.broadcast(sizes), "state")
-        .withColumn("suffix_key", F.col("suffix") * contexts.width + F.col("key") % contexts.width)
-        .join(inherited.hint("shuffle_hash"), "suffix_key")
-        .select(
-            "key",
-            "state",
-            "count",
-            ((count + kinds * F.col("prior")) / (seen + kinds)).alias("probability"),
-            left_out.alias("left_out"),
-            (count * F.ln(left_out / F.col("fair"))).alias("gain"),
-            F.log10(kinds / (seen + kinds)).alias("backoff"),
-            F.log10(1 + count / (kinds * F.col("prior"))).alias("bonus"),
+    @classmethod
+    def _fit(cls, docs: DataFrame, learn: Column, settings: Settings) -> tuple[Self, Blocks]:
+        blocks = Blocks.split(docs, learn)
+        vocabulary = Vocabulary.of(blocks, settings.min_count)
+        encoded = vocabulary.encode(blocks)
+        discard(blocks.table)
+
+        trunk, levels = _grow_trunk(encoded, vocabulary.alphabet, settings)
+        tables = reduce(DataFrame.union, levels) if levels else None
+        grown = [_grow(tables, trunk.tables, tables, trunk, settings)] if levels else []
+        for turn in _in_turns(trunk.branches):
+            counted = _count(encoded, trunk, turn)
+            grown.append(_grow(counted, turn, tables, trunk, settings))
+            discard(counted)
+        discard(*levels)
+        shards = reduce(DataFrame.union, grown)
+        return cls(vocabulary, trunk, shards, _live(shards, trunk, settings.min_gain)), encoded
+
+    def _score(self, encoded: Blocks) -> DataFrame:
+        """Score encoded blocks, and discard them. A shard that is much in demand is copied."""
+        trunk, blocks = self.trunk, encoded.table
+        demand = blocks.mapInArrow(partial(_demand, trunk, self.live), "shard long, size long")
+        # Shards are twice their usual size at most if the texts are like those learnt from.
+        size = (F.sum("size") / (2 * RECORDS_PER_ROW)).alias("size")
+        hot = HotKeys.among(demand.groupBy("shard").agg(size), ["shard"])
+
+        def lifts(turn: range) -> DataFrame:
+            asked = deal(blocks, partial(_requests, trunk, self.live & trunk.mask(turn)), len(turn))
+            held = self.shards.where(F.col("shard").between(turn[0], turn[-1]))
+            look_up = partial(_look_up, trunk.alphabet.width)
+            answers = deal(gather(asked, len(turn), held, hot), look_up, encoded.count)
+            return stage_parcels(gather(answers, encoded.count).mapInArrow(_add_lifts, PARCELS))
+
+        turns = [lifts(turn) for turn in _in_turns(range(len(self.live)))]
+        answered = gather(reduce(DataFrame.union, turns), encoded.count, blocks.drop("symbols"))
+        base = F.col("log_counts") - F.col("n_tokens") * log10(trunk.alphabet.total_mass)
+        scores = stage_lean(
+            answered.mapInArrow(_documents, _SUMMED)
+            .withColumns({"base_score": base, "score": base + F.col("lift")})
+            .drop("log_counts", "lift")
         )
-    )
-    discard(counts)
-    return table
-
-
-def _grow_branches(
-    symbols: DataFrame,
-    contexts: _Contexts,
-    priors: DataFrame,
-    min_count: int,
-    min_gain: float,
-    turn: int,
+        discard(blocks, *turns)
+        return scores
+
+
+def _in_turns(shards: range) -> list[range]:
+    size = ceil(len(shards) / _TURNS)
+    return [shards[start : start + size] for start in range(0, len(shards), size)]
+
+
+def _grow_trunk(
+    encoded: Blocks, alphabet: Alphabet, settings: Settings
+) -> tuple[Trunk, list[DataFrame]]:
+    """The frequent contexts and their counted tables. Each length's tables show the next."""
+    by_share = ceil(settings.min_share * alphabet.tokens)
+    size = max(settings.min_count, by_share, shard_size(encoded.table.sparkSession))
+    trunk, levels, done = Trunk.of(alphabet, size, settings.max_depth), [], 0
+    while new := trunk.tables[done:]:
+        levels.append(_count(encoded, trunk, new))
+        found = levels[-1].select("shard", "kinds", "frequent").toArrow().sort_by("shard")
+        states, done = trunk.owner(found["shard"].to_numpy()), new.stop
+        kinds = np.bincount(states, found["kinds"].to_numpy(), len(trunk.kinds))
+        trunk = replace(trunk, kinds=trunk.kinds + kinds.astype(np.int64))
+        if len(levels) < settings.max_depth:
+            rows, frequent = flatten(found["frequent"].combine_chunks())
+            trunk = trunk.extended(states[rows], *(of.to_numpy() for of in frequent.flatten()))
+    return trunk, [*levels, _unreached(trunk, levels)] if levels else []
+
+
+def _unreached(trunk: Trunk, levels: list[DataFrame]) -> DataFrame:
+    """The shards of tables that got no symbol. They must still tell others the backoff."""
+    counted = reduce(DataFrame.union, levels)
+    nothing = wrap(pa.schema({"symbol": pa.int32(), "count": pa.int64()}).empty_table())
+    numbers = counted.sparkSession.range(len(trunk.tables)).toDF("shard")
+    missing = numbers.join(counted, "shard", "left_anti")
+    filled = missing.withColumns({"grams": F.lit(nothing), "symbols": F.lit(nothing)})
+    return stage_lean(counted.limit(0).unionByName(filled, allowMissingColumns=True))
+
+
+def _count(encoded: Blocks, trunk: Trunk, shards: range) -> DataFrame:
+    """One row for each of these shards, with the counts of all its grams."""
+    dealt = deal(encoded.table, partial(_counted_grams, trunk, trunk.mask(shards)), len(shards))
+    add = partial(_add_counts, trunk.shard_size)
+    return stage_parcels(gather(dealt, len(shards)).mapInArrow(add, _COUNTED))
+
+
+def _grow(
+    counted: DataFrame, shards: range, tables: DataFrame | None, trunk: Trunk, settings: Settings
 ) -> DataFrame:
-    """The branches of a `turn` that retain a context. `priors` has the frequent contexts' keys."""
-    width, address = contexts.width, ["state", "fork"]
-
-    def gather(dealt: pa.Table) -> pa.Table:
-        grams = _grams(dealt, contexts.depth)
-        keys = dealt["state"][0].as_py() * width + np.unique(grams[:, 0]).astype(np.int64)
-        named = {name: dealt[name][:1] for name in address}
-        return pa.table({**named, "grams": [grams.tobytes()], "keys": [keys]})
-
-    def grow(gathered: pa.Table, inherited: pa.Table) -> pa.Table:
-        grams = _grams(gathered, contexts.depth)
-        place = positions_in(grams[:, 0], pa.array(inherited["key"].to_numpy() % width, pa.int32()))
-        chances = (inherited[name].to_numpy()[place] for name in ("probability", "left_out"))
-        branch = Branch.grow(grams, *chances, width, min_count, min_gain)
-        return pa.table({**{name: gathered[name] for name in address}, **branch.columns()})
-
-    schema = "state long, fork long, grams binary"
-    dealt = symbols.mapInArrow(partial(_deal, contexts=contexts, turn=turn), schema)
-    gathered = _stage(dealt.groupBy(*address).applyInArrow(gather, f"{schema}, keys array<long>"))
-    inherited = gathered.selectExpr("state AS of_state", "fork AS of_fork", "explode(keys) AS key")
-    inherited = inherited.join(priors.drop("count").hint("shuffle_hash"), "key")
-    branches = _stage(
-        gathered.drop("keys")
-        .groupBy(*address)
-        .cogroup(inherited.groupBy("of_state", "of_fork"))
-        .applyInArrow(grow, f"state long, fork long, {BRANCH}")
-        .where(F.size("states") > 0)
-    )
-    discard(gathered)
-    return branches
-
-
-def _score_branches(
-    symbols: DataFrame, contexts: _Contexts, branches: DataFrame
-) -> list[DataFrame]:
-    """Per turn, the `lift` that its branches give each `serial`. A branch in demand is copied."""
-
-    def look_up(asked: pa.Table, branch: pa.Table) -> pa.Table:
-        if not len(asked) or not len(branch):
-            return pa.table({"serial": np.zeros(0, np.int64), "lift": np.zeros(0)})
-        lift = Branch.of_row(branch).lift(_grams(asked, contexts.depth), contexts.width)
-        owners, serials = pd.factorize(joined_bytes(asked["serials"])[0].view(np.int64))
-        return pa.table({"serial": serials, "lift": np.bincount(owners, lift)})
-
-    address = ["state", "fork"]
-    schema = "state long, fork long"
-    sizes = symbols.mapInArrow(partial(_count_dealt, contexts=contexts), f"{schema}, size long")
-    hot = HotKeys.among(sizes.groupBy(*address).agg(F.sum("size").alias("size")), address)
-    schema += ", grams binary, serials binary"
-
-    def score(turn: int) -> DataFrame:
-        dealt = symbols.mapInArrow(partial(_deal, contexts=contexts, turn=turn), schema)
-        due = branches.where((F.col("state") + F.col("fork")) % contexts.turns == turn)
-        asked, copies = hot.salt(dealt, due, address, "copy")
-        return _stage(
-            asked.groupBy(*address, "copy")
-            .cogroup(copies.groupBy(*address, "copy"))
-            .applyInArrow(look_up, "serial long, lift double")
-            .groupBy("serial")
-            .agg(F.sum("lift").alias("lift"))
-        )
-
-    return [score(turn) for turn in range(contexts.turns)]
-
-
-def _test_states(
-    tables: DataFrame, branches: DataFrame, suffixes: np.ndarray, depth: int, min_gain: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each state, whether it or a longer one diverges enough, and its log10 backoff weight."""
-    tests = tables.groupBy("state").agg(F.sum("gain"), F.max("backoff")).toArrow()
-    states, gains, weights = (column.to_numpy() for column in tests.columns)
-    retained, backoffs = np.arange(len(suffixes)) == 0, np.zeros(len(suffixes))
-    retained[states], backoffs[states] = gains >= min_gain, weights
-    retained[branches.select("state").distinct().toArrow()["state"].to_numpy()] = True
-    for _ in range(depth):
-        retained[suffixes[retained]] = True
-    return retained, backoffs
-
-
-def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Consecutive runs of the values as bytes, which Spark moves much faster than arrays."""
-    offsets = (np.append(0, np.cumsum(lengths)) * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
-
-
-def _symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of all texts end to end, and how many each text has."""
-    data, starts = joined_bytes(batch["symbols"])
-    symbols = data.view(np.int32)
-    return symbols, np.diff(starts, append=len(data)) // symbols.itemsize
-
-
-def _grams(dealt: pa.Table, depth: int) -> np.ndarray:
-    return joined_bytes(dealt["grams"])[0].view(np.int32).reshape(-1, depth + 1)
-
-
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_bytes(batches, "text", _BATCH_BYTES):
-        counts = _tokens(batch["text"]).flatten().value_counts()
-        yield pa.record_batch(counts.flatten(), names=["word", "count"])
-
-
-def _encode_common(batches: Iterable[pa.RecordBatch], common: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Look the common words up. The others are listed, and have the symbol -1 for now."""
-    words, log_counts = common["word"].combine_chunks(), np.log10(common["count"].to_numpy() + 1)
-    symbols = np.append(common["symbol"].to_numpy(), -1).astype(np.int32)
-    for batch in by_bytes(batches, "text", _BATCH_BYTES):
-        owners, tokens = flatten(_tokens(batch["text"]))
-        per_row = partial(np.bincount, minlength=len(batch))
-        word, lengths = positions_in(tokens, words), per_row(owners)
-        known = word >= 0
+    """Turn counted shards into branches. Each first asks the `tables` above about its symbols."""
+    asking = counted.select("shard", "symbols")
+    inherited = deal(asking, partial(_ask_above, trunk), len(trunk.tables))
+    if tables is not None:
+        asked = gather(inherited, len(trunk.tables), tables.select("shard", "grams"))
+        inherited = deal(asked, _tell_counts, len(shards))
+    informed = gather(inherited, len(shards), counted.select("shard", "grams"))
+    return stage_parcels(informed.mapInArrow(partial(_grow_shards, trunk, settings), _GROWN))
+
+
+def _live(shards: DataFrame, trunk: Trunk, min_gain: float) -> np.ndarray:
+    """The branches that hold a context, and the tables that diverge enough or lie above such."""
+    numbers, gains = arrays(shards.select("shard", "gain").toArrow(), "shard", "gain")
+    states = trunk.owner(numbers)
+    retained = np.bincount(states, gains, len(trunk.seen)) >= min_gain
+    retained[states[numbers >= trunk.branches.start]] = True
+    for _ in range(trunk.depth):
+        retained[trunk.suffixes[retained]] = True
+    live = np.zeros(trunk.branches.stop, bool)
+    live[numbers] = retained[states]
+    return live
+
+
+def _routed(trunk: Trunk, due: np.ndarray, symbols: np.ndarray) -> Iterator[pa.Table]:
+    """The `shard` and the gram of the token at each `place`, if that shard is due."""
+    names = ["shard", "place", "symbol", *(f"symbol_{back + 1}" for back in range(trunk.depth))]
+    for start, grams in grams_of(symbols, trunk.depth):
+        for places, shards, routed in trunk.route(grams, due):
+            yield pa.table([shards, start + places, *routed], names)
+
+
+def _grams(records: pa.Table) -> list[np.ndarray]:
+    return arrays(records, *(name for name in records.column_names if name.startswith("symbol")))
+
+
+def _symbols(row: dict) -> np.ndarray:
+    return unwrap(row["symbols"])["symbol"].to_numpy()
+
+
+def _counted_grams(trunk: Trunk, due: np.ndarray, batches: Batches) -> Iterator[pa.Table]:
+    for block in rows_in(batches):
+        learn, lengths = arrays(unwrap(block["documents"]), "learn", "n_tokens")
+        for grams in _routed(trunk, due, _symbols(block)[np.repeat(learn, lengths)]):
+            if len(grams):
+                once = pa.array(np.ones(len(grams), np.int64))
+                yield summed([grams.drop_columns("place").append_column("count", once)], "count")
+
+
+def _add_counts(frequent_from: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for shard in shards_in(batches):
+        grams = summed(shard.records, "count")
+        symbols = pa.table({"symbol": grams["symbol"].unique()})
+        often = grams.filter(pc.greater_equal(grams["count"], frequent_from))
+        frequent = pa.StructArray.from_arrays(arrays(often, "symbol", "count"), ["symbol", "count"])
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
-                "n_tokens": lengths,
-                "n_known": per_row(owners[known]),
-                "log_counts": per_row(owners[known], log_counts[word[known]]).astype(float),
-                "symbols": _packed(symbols[word], lengths),
-                "words": regroup(owners[~known], tokens.filter(~known), len(batch)),
+                "shard": [shard.number],
+                "grams": [wrap(grams)],
+                "symbols": [wrap(symbols)],
+                "kinds": [len(symbols)],
+                "frequent": pa.ListArray.from_arrays([0, len(frequent)], frequent),
             }
         )
 
 
-def _fill_in(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give the listed words the symbols that were `found` for them, and the rest symbol 0."""
-    for batch in by_bytes(batches, "symbols", _BATCH_BYTES):
-        (symbols, lengths), (owners, found) = _symbols(batch), flatten(batch["found"])
-        gaps = np.flatnonzero(symbols < 0)
-        first_gaps = np.searchsorted(gaps, np.cumsum(lengths) - lengths)
-        places, values = (field.to_numpy() for field in found.flatten())
-        filled = np.maximum(symbols, 0)
-        filled[gaps[first_gaps[owners] + places]] = values
-        others = batch.drop_columns(["symbols", "found"])
-        yield others.append_column("symbols", _packed(filled, lengths))
-
-
-def _count_keys(batches: Iterable[pa.RecordBatch], contexts: _Contexts) -> Iterator[pa.RecordBatch]:
-    for batch in by_bytes(batches, "symbols", _BATCH_BYTES):
-        *_, (_, longest) = contexts.walk(_symbols(batch)[0])
-        yield pa.record_batch(list(np.unique(longest, return_counts=True)), names=["key", "count"])
-
-
-def _routes(
-    symbols: np.ndarray, lengths: np.ndarray, contexts: _Contexts
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens whose context may be longer than its frequent suffix.
-
-    With each come the place of the symbol before that suffix, how many symbols from there on back
-    may belong to its context, and its branch as state * width + fork.
-    """
-    states, used = np.zeros(len(symbols), np.int64), np.zeros(len(symbols), np.int32)
-    for length, (at, keys) in enumerate(contexts.walk(symbols), 1):
-        states[at], used[at] = keys // contexts.width, length
-    left = np.minimum(ranges(1, lengths), contexts.depth) - used
-    at = np.flatnonzero(left > 0)
-    states, before = states[at], at - used[at] - 1
-    return at, before, left[at], states * contexts.width + symbols[before] % contexts.forks[states]
-
-
-def _count_dealt(
-    batches: Iterable[pa.RecordBatch], contexts: _Contexts
-) -> Iterator[pa.RecordBatch]:
-    for batch in by_bytes(batches, "symbols", _BATCH_BYTES):
-        branches, sizes = np.unique(_routes(*_symbols(batch), contexts)[-1], return_counts=True)
-        columns = [*np.divmod(branches, contexts.width), sizes]
-        yield pa.record_batch(columns, names=["state", "fork", "size"])
-
-
-def _deal(
-    batches: Iterable[pa.RecordBatch], contexts: _Contexts, turn: int
-) -> Iterator[pa.RecordBatch]:
-    """The packed `grams` for each branch of a `turn`, and their `serials` if the texts have any."""
-    for batch in by_bytes(batches, "symbols", _BATCH_BYTES):
-        symbols, lengths = _symbols(batch)
-        routed = _routes(symbols, lengths, contexts)
-        due = np.flatnonzero(sum(np.divmod(routed[-1], contexts.width)) % contexts.turns == turn)
-        at, before, left, routes = (values[due] for values in routed)
-        codes, branches = pd.factorize(routes)
-        order = np.argsort(codes.astype(np.min_scalar_type(len(branches))), kind="stable")
-        earlier = (
-            np.where(left > step, symbols.take(before - step, mode="wrap"), -1)
-            for step in range(contexts.depth)
-        )
-        grams, sizes = np.column_stack([symbols[at], *earlier]), np.bincount(codes)
-        dealt = dict(zip(("state", "fork"), np.divmod(branches, contexts.width)))
-        dealt["grams"] = _packed(grams.take(order, axis=0), sizes * grams.shape[1])
-        if "serial" in batch.column_names:
-            serials = np.repeat(batch["serial"].to_numpy(), lengths)
-            dealt["serials"] = _packed(serials[at[order]], sizes)
-        yield pa.record_batch(dealt)
-
-
-def _score_common(batches: Iterable[pa.RecordBatch], common: _Common) -> Iterator[pa.RecordBatch]:
-    """Sum what the common part of the model knows, and list the keys left to look up."""
-    entries, bonuses = (column.to_numpy() for column in common.entries.columns)
-    place_of = pd.Index(entries).get_indexer
-    for batch in by_bytes(batches, "symbols", _BATCH_BYTES):
-        symbols, lengths = _symbols(batch)
-        owners = np.repeat(np.arange(len(batch)), lengths)
-        per_row = partial(np.bincount, minlength=len(batch))
-
-        lift, rare = np.zeros(len(batch)), []
-        for at, keys in common.contexts.walk(symbols):
-            states = keys // common.contexts.width
-            used = common.retained[states]
-            rows, keys = owners[at[used]], keys[used]
-            entry = place_of(keys)
-            found = entry >= 0
-            lift += per_row(rows, common.backoffs[states[used]])
-            lift += per_row(rows[found], bonuses[entry[found]])
-            rare.append(np.stack([rows[~found], keys[~found]]))
-        keys = regroup(*np.hstack(rare), len(batch))
-        yield pa.record_batch({"serial": batch["serial"], "lift": lift, "keys": keys})
+def _ask_above(trunk: Trunk, batches: Batches) -> Iterator[pa.Table]:
+    for row in rows_in(batches):
+        for state in trunk.above(row["shard"]):
+            symbols = _symbols(row)
+            asker, states = (np.full_like(symbols, number) for number in (row["shard"], state))
+            columns = [trunk.table_of(state, symbols), asker, states, symbols]
+            yield pa.table(columns, ["shard", "asker", "state", "symbol"])
+
+
+def _tell_counts(batches: Batches) -> Iterator[pa.Table]:
+    for shard in shards_in(batches):
+        for asked in shard.records:
+            counts = _counts_of(asked["symbol"].to_numpy(), unwrap(shard.held["grams"]))
+            yield asked.rename_columns({"asker": "shard"}).append_column("count", pa.array(counts))
+
+
+def _counts_of(symbols: np.ndarray, table: pa.Table) -> np.ndarray:
+    """Whatever has followed a context has followed its suffixes, so every symbol is found."""
+    return table["count"].to_numpy()[positions_in(symbols, table["symbol"].combine_chunks())]
+
+
+def _grow_shards(trunk: Trunk, settings: Settings, batches: Batches) -> Iterator[pa.RecordBatch]:
+    alphabet = trunk.alphabet
+    for number, held, answers in shards_in(batches):
+        counted, answers = unwrap(held["grams"]), list(answers)
+        grams, counts = _grams(counted), counted["count"].to_numpy()
+        coded = pa.array(grams[0]).dictionary_encode()
+        symbols = coded.dictionary.to_numpy()
+        chances = Chances.at_root(alphabet.mass(symbols), alphabet.total_mass)
+        for state in trunk.above(number):
+            told = pa.concat_tables(part.filter(pc.equal(part["state"], state)) for part in answers)
+            sizes = trunk.seen[state], trunk.kinds[state]
+            chances = chances.refined(_counts_of(symbols, told), *sizes)
+
+        known = counts, chances.take(coded.indices.to_numpy()), alphabet.width
+        if number in trunk.tables:
+            state = trunk.owner(number)
+            branch, gain = Branch.of_table(grams[0], *known, trunk.seen[state], trunk.kinds[state])
+        else:
+            branch, gain = Branch.grow(grams, *known, settings.min_count, settings.min_gain), 0.0
+        if len(branch.states):
+            yield pa.RecordBatch.from_pylist([{"shard": number, "gain": gain, **branch.as_row()}])
+
+
+def _demand(trunk: Trunk, live: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """How many grams a partition has for each of the shards that it asks most."""
+    sizes = np.zeros(len(live), np.int64)
+    for block in rows_in(batches):
+        for grams in _routed(trunk, live, _symbols(block)):
+            np.add.at(sizes, grams["shard"].to_numpy(), 1)
+    busiest = np.argsort(sizes)[-MAX_HOT_KEYS:]
+    yield pa.record_batch({"shard": busiest, "size": sizes[busiest]})
+
+
+def _requests(trunk: Trunk, due: np.ndarray, batches: Batches) -> Iterator[pa.Table]:
+    """Grams with their `block` and `document`, which come in runs and so take next to no room."""
+    for block in rows_in(batches):
+        lengths = unwrap(block["documents"])["n_tokens"].to_numpy()
+        owners = pa.array(np.repeat(np.arange(len(lengths), dtype=np.int32), lengths))
+        for grams in _routed(trunk, due, _symbols(block)):
+            grams = grams.append_column("block", pa.array(np.full(len(grams), block["shard"])))
+            yield grams.append_column("document", owners.take(grams["place"])).drop_columns("place")
+
+
+def _look_up(width: int, batches: Batches) -> Iterator[pa.Table]:
+    for shard in shards_in(batches):
+        for asked in shard.records:
+            lifts = Branch.of_row(shard.held).lift(_grams(asked), width)
+            blocks, documents = arrays(asked, "block", "document")
+            changes = (blocks[1:] != blocks[:-1]) | (documents[1:] != documents[:-1])
+            firsts = np.flatnonzero(np.append(True, changes))
+            columns = [blocks[firsts], documents[firsts], np.add.reduceat(lifts, firsts)]
+            yield pa.table(columns, ["shard", "document", "lift"]).filter(columns[-1] != 0)
+
+
+def _add_lifts(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for block in shards_in(batches):
+        parcel = wrap(summed(block.records, "lift"))
+        yield pa.record_batch({"shard": [block.number], "parcel": [parcel]})
+
+
+def _documents(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for block in shards_in(batches):
+        documents = unwrap(block.held["documents"]).drop_columns("learn")
+        lifts = np.zeros(len(documents))
+        for sums in block.records:
+            np.add.at(lifts, *arrays(sums, "document", "lift"))
+        yield from documents.append_column("lift", pa.array(lifts)).to_batches()

@@ -5,9 +5,11 @@ from zlib import crc32
 
 import pytest
 
-from aislewise.llm import queries
+from aislewise.llm import parcels, queries
+from aislewise.llm.branches import Branch
 from aislewise.llm.suffix_tree import SuffixTree
-from tests.compare import assert_rows
+from aislewise.llm.symbols import RARE
+from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import documents, lower_words_of, odd_rows, read_rows, with_clashing_columns
 
 
@@ -60,6 +62,22 @@ class PlainTree:
         return tokens, known, base, score
 
 
+def contexts_of(tree: SuffixTree) -> set[tuple]:
+    """The retained contexts as words. None is any rare word, and "" a text's start."""
+    trunk, width, found = tree.trunk, tree.trunk.alphabet.width, {()}
+    for row in tree.shards.toArrow().to_pylist():
+        if tree.live[row["shard"]]:
+            phrases = {0: tuple(filter(None, trunk.phrases[trunk.owner(row["shard"])][::-1]))}
+            if row["shard"] in trunk.branches:
+                branch = Branch.of_row(row)
+                for state, key in zip(branch.states, branch.spelled):
+                    phrases[state] = (key % width, *phrases[key // width])
+            found |= set(phrases.values())
+    words = rows_of(tree.vocabulary.table.select("symbol", "word"))
+    names = {symbol: word.decode() for symbol, word in words if symbol != RARE}
+    return {tuple(map(names.get, phrase)) for phrase in found}
+
+
 def test_the_query_matches_brute_force_and_beats_unigrams_on_held_out_texts(spark, small_dir):
     rows = read_rows(small_dir, "documents", "doc_id", "text")
     held_out = {doc_id: crc32(str(doc_id).encode()) % 7 == 2 for doc_id, _ in rows}
@@ -80,8 +98,8 @@ def test_contexts_are_as_long_as_they_need_to_be_and_joins_do_what_tasks_cannot(
     phrases = ["a x y b", "c x y d", "p q"]
     rows = [(i, " ".join(random.choices(phrases, k=20))) for i in range(100, 160)] + odd_rows()
     docs = with_clashing_columns(documents(strained, rows))
-    tree, plain = SuffixTree.fit(docs, common_share=0.02), PlainTree([row[1] for row in rows])
-    contexts = set(tree.contexts())
+    tree, plain = SuffixTree.fit(docs), PlainTree([row[1] for row in rows])
+    contexts = contexts_of(tree)
     assert contexts == plain.retained
     assert {("a", "x", "y"), ("x", "y"), ("p",)} <= contexts and ("b", "p") not in contexts
 
@@ -95,11 +113,34 @@ def test_words_and_contexts_under_the_shares_are_modelled_like_all_others(strain
     random = Random(2)
     phrases = [f"a{n} of the b{n}" for n in range(30)] + [f"c{n} d e{n}" for n in range(10)]
     rows = [(i, " ".join(random.choices(phrases, k=8)) + f" once{i}") for i in range(60)]
-    tree = SuffixTree.fit(documents(strained, rows), min_share=share, common_share=share)
+    tree = SuffixTree.fit(documents(strained, rows), min_share=share)
     plain = PlainTree([text for _, text in rows])
-    assert set(tree.contexts()) == plain.retained > {("a1", "of", "the"), ("c1", "d")}
-    assert len(tree.common_words) <= 1 / share and len(tree.common.contexts.spelled) <= 3 / share
+    assert contexts_of(tree) == plain.retained > {("a1", "of", "the"), ("c1", "d")}
+    assert len(tree.trunk.seen) <= 3 / share
 
     rows += [(100, "a1 of the b1"), (101, "a1 of the b2 unseen"), (102, None)]
     expected = [(doc_id, *plain.score(text)) for doc_id, text in rows]
     assert_rows(tree.score(documents(strained, rows)), expected)
+
+
+def test_shards_stay_small_when_one_phrase_is_a_third_of_the_corpus(strained, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 16)
+    random = Random(3)
+    phrases = ["of the same kind"] * 10 + [f"a{n} of b{n % 4} the" for n in range(20)]
+    rows = [(i, " ".join(random.choices(phrases, k=6))) for i in range(90)]
+    docs = documents(strained, rows).repartition(3)
+    tree, scores = SuffixTree.fit_and_score(docs, docs.doc_id % 3 > 0)
+    plain = PlainTree([text for doc_id, text in rows if doc_id % 3])
+    assert_rows(scores, [(doc_id, *plain.score(text)) for doc_id, text in rows])
+    assert len(tree.trunk.tables) > 16 and (tree.trunk.phrases[:, -1] > 0).any()
+    entries = [len(Branch.of_row(row).keys) for row in tree.shards.toArrow().to_pylist()]
+    assert max(entries) <= 2 * tree.trunk.shard_size
+
+
+def test_a_text_longer_than_a_part_and_a_tree_that_learnt_nothing(spark):
+    rows = [(1, "a b c a b d e " * 40_000), (2, "a b d")]
+    docs, plain = documents(spark, rows), PlainTree([rows[0][1]])
+    _, scores = SuffixTree.fit_and_score(docs, docs.doc_id == 1)
+    assert_rows(scores, [(doc_id, *plain.score(text)) for doc_id, text in rows])
+    _, scores = SuffixTree.fit_and_score(docs, docs.doc_id == 0)
+    assert_rows(scores, [(1, 280_001, 0, 0.0, 0.0), (2, 4, 0, 0.0, 0.0)])
