@@ -8,14 +8,15 @@ meet, and each shard builds its own:
 
 1. A window's *anchor* is the least hash among its short substrings. Equal windows have equal
    anchors and neighbours mostly share one, so one row stands for some 35 windows. A window whose
-   anchor occurs nowhere else has no copy, and its text stays where it is.
+   anchor occurs nowhere else has no copy, and takes no further part.
 2. The other windows go to the *home* of their anchor, one of the pieces of text that hold it.
    Neighbours with one home travel as a single fragment.
 3. The shard's suffix array and common prefixes show which windows have an earlier copy.
 4. A home too large for a shard is split at random. Each part removes what it can, and the windows
    that survive go round again, now anchored by all their bytes.
 
-Hashes only choose shards. Every removal is decided on the bytes, so the result is exact.
+Hashes only choose shards. Every removal is decided on the bytes, so the result is exact. Bloom
+filters keep the text that has no copy out of all shuffles, as far as their bounded size allows.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -28,11 +29,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.llm.batches import by_bytes, joined_bytes
+from aislewise.llm.key_filter import may_match
 from aislewise.llm.suffix_array import common_prefixes, suffix_array
 from aislewise.llm.tables import DOCUMENT, document_key, pack, stage_lean, unpack
 from aislewise.llm.text import let, utf8
 from aislewise.operators.skew import shuffle_width
-from aislewise.sources.scratch import discard
+from aislewise.sources.scratch import discard, tidying
 
 PASSAGE_BYTES = 100
 SHARD_BYTES = 2**17
@@ -41,6 +43,8 @@ SHARD_BYTES = 2**17
 _PIECE_WINDOWS = 4096
 # Small shards are sorted together, in blocks that fit the processor's cache.
 _BLOCK_BYTES = 2**17
+# The oversized homes are given their tasks in groups of about this many.
+_HOMES_AT_ONCE = 2**16
 _PIECE = (*DOCUMENT, "start")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -55,14 +59,16 @@ def repeated_passages(
 
     Spans are half-open ranges of UTF-8 bytes. A null, empty or short text loses nothing. Repeated
     rows are one document and get the same result. A null id comes after all others, and different
-    texts under one id are ordered by their hash.
+    texts under one id are ordered by their hash. A very long text is searched in small pieces.
     """
     rows = docs.select(*document_key(), "doc_id", utf8("text").alias("data"))
-    return rows.join(_removed_spans(docs, length, shard_bytes), list(DOCUMENT), "left").select(
+    touched, untouched = _with_spans(rows, _removed_spans(docs, length, shard_bytes))
+    touched = touched.withColumn("kept", _remainder(F.col("data"), as_text=False))
+    return touched.unionByName(untouched, allowMissingColumns=True).select(
         "doc_id",
         F.length("data").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
-        F.coalesce(_remainder(F.col("data"), as_text=False), "data").alias("kept"),
+        F.coalesce("kept", "data").alias("kept"),
     )
 
 
@@ -73,8 +79,14 @@ def cut_repeated_passages(
 
     A character that a span splits goes altogether. A text may end up empty; a null one stays null.
     """
-    joined = pack(docs).join(_removed_spans(docs, length, shard_bytes), list(DOCUMENT), "left")
-    return unpack(joined, _remainder(utf8("row.text"), as_text=True))
+    touched, untouched = _with_spans(pack(docs), _removed_spans(docs, length, shard_bytes))
+    return unpack(touched, _remainder(utf8("row.text"), as_text=True)).union(unpack(untouched))
+
+
+def _with_spans(rows: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have `spans`, joined with them, and the others where they are."""
+    touched = may_match(spans.select("doc"))
+    return rows.where(touched).join(spans, list(DOCUMENT), "left"), rows.where(~touched)
 
 
 def _removed_spans(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
@@ -85,13 +97,11 @@ def _removed_spans(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     findings = []
     for attempt in count():
         anchor_bytes = length if attempt else max(length // 3, 1)
-        routes = _routes(pieces, length, anchor_bytes, attempt)
-        found = stage_lean(
-            _shards(pieces, routes, shard_bytes, attempt).mapInArrow(
-                partial(_search_shards, length=length), _FINDINGS
-            )
-        )
-        discard(routes)
+        with tidying(docs.sparkSession) as keep:
+            routes = _routes(pieces, length, anchor_bytes, attempt)
+            shards = _shards(pieces, routes, shard_bytes, attempt)
+            search = partial(_search_shards, length=length)
+            found = keep(stage_lean(shards.mapInArrow(search, _FINDINGS)))
         findings.append(found)
         pieces = found.where(F.isnotnull("data")).drop("end")
         if pieces.isEmpty():
@@ -147,7 +157,8 @@ def _routes(pieces: DataFrame, length: int, anchor_bytes: int, seed: int) -> Dat
         .where(F.col("sightings") > 1)
         .drop("sightings")
     )
-    shared = runs.join(homes, "anchor").withColumn("stop", F.col("offset") + F.col("windows"))
+    shared = runs.where(may_match(homes.select("anchor"))).join(homes, "anchor")
+    shared = shared.withColumn("stop", F.col("offset") + F.col("windows"))
     size = F.col("stop") - F.col("offset") + length - 1
     routes = stage_lean(
         _merged(shared, (*_PIECE, "home"), "offset", "stop").withColumn("size", size).drop("stop")
@@ -158,18 +169,15 @@ def _routes(pieces: DataFrame, length: int, anchor_bytes: int, seed: int) -> Dat
 
 def _shards(pieces: DataFrame, routes: DataFrame, shard_bytes: int, seed: int) -> DataFrame:
     """The bytes of the fragments, with each `shard` together. `split` marks a part of a home."""
-    oversized = (
-        routes.groupBy("home")
-        .agg(F.ceil(F.sum("size") / shard_bytes).alias("parts"))
-        .where(F.col("parts") > 1)
-    )
-    part = F.pmod(F.xxhash64(F.lit(seed), *_PIECE, "offset"), "parts")
-    # Consecutive tasks, so that no two parts of a home meet in one by chance.
     width = shuffle_width(pieces.sparkSession)
-    task = F.pmod(F.pmod("home", F.lit(width)) + F.zeroifnull(part), F.lit(width))
+    part = F.pmod(F.xxhash64(F.lit(seed), *_PIECE, "offset"), "parts")
+    task = F.pmod(F.coalesce(F.col("first_task") + part, "home"), F.lit(width))
+    routed = pieces.where(may_match(stage_lean(routes.select("doc", "start").distinct())))
+    # Later attempts have few fragments left, and finer parts would only take more attempts.
+    least_bytes = shard_bytes if seed else min(shard_bytes, SHARD_BYTES // 8)
     fragments = (
-        routes.join(stage_lean(oversized), "home", "left")
-        .join(pieces.dropDuplicates(list(_PIECE)), list(_PIECE))
+        routes.join(_oversized(routes, least_bytes, shard_bytes), "home", "left")
+        .join(routed.dropDuplicates(list(_PIECE)), list(_PIECE))
         .select(
             *DOCUMENT,
             (F.col("start") + F.col("offset")).alias("start"),
@@ -182,6 +190,23 @@ def _shards(pieces: DataFrame, routes: DataFrame, shard_bytes: int, seed: int) -
     return fragments.repartitionById(width, "task").sortWithinPartitions("shard")
 
 
+def _oversized(routes: DataFrame, least_bytes: int, most_bytes: int) -> DataFrame:
+    """The homes that exceed a shard or a task's even share, with their `parts` and `first_task`.
+
+    Parts take consecutive tasks, one home after another, so that they do not pile up by chance.
+    """
+    total = routes.agg(F.zeroifnull(F.sum("size"))).first()[0]
+    part_bytes = min(max(total // shuffle_width(routes.sparkSession), least_bytes), most_bytes)
+    group = F.pmod("home", F.lit(total // (part_bytes * _HOMES_AT_ONCE) + 1))
+    taken = F.sum("parts").over(Window.partitionBy(group).orderBy("home"))
+    return stage_lean(
+        routes.groupBy("home")
+        .agg(F.ceil(F.sum("size") / part_bytes).alias("parts"))
+        .where(F.col("parts") > 1)
+        .withColumn("first_task", F.hash(group) + taken)
+    )
+
+
 def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     """Each `width` consecutive values combined into one, by doubling the reach."""
     reach = 1

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from aislewise.graph.components import connected_groups
 from aislewise.llm.batches import even_slices, flatten
+from aislewise.llm.key_filter import may_match
 from aislewise.llm.tables import DOCUMENT, document_key, pack, stage_lean, unpack
 from aislewise.llm.text import ascii_lower, indices, let, shingle, words
 from aislewise.operators.skew import HotKeys, salted_join
-from aislewise.sources.scratch import discard
+from aislewise.sources.scratch import discard, tidying
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -66,7 +67,8 @@ def near_duplicates(
     """For each row: `doc_id`, `fingerprint`, and `component_id`, the least id that it reaches.
 
     Texts without words share the fingerprint 0 and link like any others. Repeated rows get the same
-    result. A row with a null id links too, but its component is null only if all its ids are.
+    result. A row with a null id links too, but its component is null only if all its ids are. A very
+    long text is hashed whole, and takes about twenty times its size of the JVM's heap meanwhile.
     """
     return _components(docs, shingle_words, max_distance).select(
         "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
@@ -77,12 +79,16 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each component, unchanged: one with the least id, ties going by hash."""
-    rows = _components(docs, shingle_words, max_distance)
     is_first = (F.col("doc") == F.col("first.doc")) & (F.col("doc_hash") == F.col("first.doc_hash"))
+    with tidying(docs.sparkSession) as keep:
+        documents = _components(docs, shingle_words, max_distance).groupBy(*DOCUMENT)
+        counted = documents.agg(F.count("*").alias("rows"), F.bool_or(is_first).alias("stays"))
+        losing = keep(stage_lean(counted.where("rows > 1 OR NOT stays")))
+    rows, may_lose = pack(docs), may_match(losing.select("doc"))
     copies = Window.partitionBy(*DOCUMENT).orderBy(F.xxhash64(F.col("row").cast("string")))
-    single = pack(docs).withColumn("copy", F.row_number().over(copies)).where("copy = 1")
-    firsts = rows.where(is_first).select(*DOCUMENT).distinct()
-    return unpack(single.join(firsts, list(DOCUMENT), "left_semi"))
+    single = rows.where(may_lose).withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    survivors = single.join(losing.where("NOT stays"), list(DOCUMENT), "left_anti")
+    return unpack(survivors).union(unpack(rows.where(~may_lose)))
 
 
 def close_links(

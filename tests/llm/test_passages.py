@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from aislewise.llm import passages, queries
+from aislewise.llm import key_filter, passages, queries
 from aislewise.llm.suffix_array import common_prefixes, suffix_array
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import documents, odd_rows, prose, read_rows, with_clashing_columns
@@ -85,6 +85,31 @@ def test_common_passages_are_split_over_small_shards_and_nothing_is_lost(spark,
     assert len(largest) > 1 and max(largest) < 4_000
 
 
+def test_text_without_a_copy_is_not_shuffled(strained, monkeypatch):
+    rows = [(i, prose(i, 100)) for i in range(1_000)] + [(1_000, f"again {prose(5, 100)}")]
+    docs, moved = documents(strained, rows), []
+    join = type(docs).join
+
+    def counting(left, right, *arguments):
+        moved.extend(side.count() for side in (left, right) if {"data", "row"} & {*side.columns})
+        return join(left, right, *arguments)
+
+    monkeypatch.setattr(type(docs), "join", counting)
+    cut = passages.cut_repeated_passages(docs)
+    assert_rows(cut.select("doc_id", "text"), [*rows[:-1], (1_000, "again ")])
+    assert len(moved) == 2 and max(moved) < 20
+
+
+def test_a_crowded_filter_passes_more_rows_and_never_fewer(spark, monkeypatch):
+    keys, numbers, passed = spark.range(0, 20_000, 10), spark.range(20_000), []
+    for limit in (2**20, 2**10, 2**4):
+        monkeypatch.setattr(key_filter, "MAX_FILTER_BYTES", limit)
+        found = numbers.where(key_filter.may_match(keys))
+        passed.append(found.agg(F.count_if(F.col("id") % 10 == 0), F.count("*")).first())
+    assert [members for members, _ in passed] == [2_000] * 3
+    assert passed[0][1] < 2_200 < passed[1][1] < passed[2][1] == 20_000
+
+
 def test_cutting_keeps_all_columns_and_leaves_no_half_character(spark):
     shared = prose(1, 40)
     rows = [(1, f"{shared}é"), (2, f"x{shared}èy"), (3, shared), (4, None), (None, "short")]
