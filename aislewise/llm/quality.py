@@ -1,9 +1,13 @@
 """Quality rules whose thresholds adapt to each language and source. No Python runs in tasks.
 
 What is usual differs: German words are long, and a forum about code is full of symbols. So each
-rule sketches the distribution of a ratio per language and source, and rejects the documents that
-lie far outside the quartiles of their own group. Unlike a fixed percentile, such a fence rejects
-nothing from a group that is all clean.
+rule sketches the distribution of a ratio per language and source, and sets *fences* far beyond the
+tail quantiles of that group. Unlike a fixed percentile, they reject nothing from a clean group.
+
+Many signals are zero for most texts, so that both quantiles coincide. The spread is then what a
+single occurrence amounts to in the group's longer texts, by a sketch of its lengths. No rule has a
+cutoff of its own. A text breaks a rule only if its count is too far beyond the fence to be chance,
+so one repeated line in three passes where twelve in thirty-five do not.
 
 The sketch counts values in buckets of equal relative width (DDSketch: Masson, Rim and Lee, 2019).
 Its size does not depend on the number of documents, and sketches merge exactly by adding counts,
@@ -17,10 +21,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislewise.llm.key_filter import may_match
 from aislewise.llm.tables import DOCUMENT, document_key, pack, stage_lean, unpack
 from aislewise.llm.text import WORD, indices, let, or_empty, shingle, words
 from aislewise.operators.joins import join_on_key
 from aislewise.operators.skew import salted_join
+from aislewise.sources.scratch import tidying
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -29,57 +35,79 @@ SYMBOL = "[#*$%&|<>]"
 
 SKETCH_ERROR = 0.005
 _BUCKET_RATIO = (1 + SKETCH_ERROR) / (1 - SKETCH_ERROR)
-# Ratios over fewer words are noisier, so their fences widen with the standard error.
-_STEADY_WORDS = 100
+# How many standard errors a count must lie beyond its fence.
+STANDARD_ERRORS = 4.0
+# The name under which the number of words is sketched beside the rules.
+LENGTH = "length"
+
+_GROUP = ["lang", "source"]
 
 
 class Rule(NamedTuple):
     """A ratio of two signals that must not be unusually high, or with `both_sides` unusually low.
 
-    `min_spread` stands in for the interquartile range where that is smaller. Most clean texts have
-    no symbol at all, and that must not make a single one an outlier.
+    `unit` is what a single occurrence adds to the numerator.
     """
 
     name: str
     numerator: str
     denominator: str
-    min_spread: float
+    unit: int = 1
     both_sides: bool = False
 
     def value(self) -> Column:
         return F.try_divide(self.numerator, self.denominator)
 
+    def plausible(self, errors: float) -> Column:
+        """The value moved by standard errors. That of the square root of a count is one half."""
+        root = F.sqrt(F.col(self.numerator) / self.unit) + errors / 2
+        return F.try_divide(self.unit * F.greatest(root, F.lit(0.0)) ** 2, self.denominator)
+
 
 RULES = (
-    Rule("word_length", "word_chars", "n_words", 0.4, both_sides=True),
-    Rule("symbols", "n_symbols", "n_words", 0.025),
-    Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.1),
-    Rule("repeated_words", "n_repeat_words", "n_words", 0.05),
-    Rule("capitals", "n_capitals", "word_chars", 0.06),
-    Rule("stutter", "n_stutters", "n_words", 0.03),
+    Rule("word_length", "word_chars", "n_words", both_sides=True),
+    Rule("symbols", "n_symbols", "n_words"),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines"),
+    Rule("repeated_words", "n_repeat_words", "n_words", unit=2 * REPEAT_WINDOW),
+    Rule("capitals", "n_capitals", "word_chars"),
+    Rule("stutter", "n_stutters", "n_words"),
 )
 
 
-def judge_quality(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 4.0, min_group: int = 30
-) -> DataFrame:
+class Policy(NamedTuple):
+    """How fences follow from sketches.
+
+    The quantiles leave out a share `tail` at each end, so junk moves no fence while it is less than
+    that share of its group. A fence lies `reach` times their distance beyond its quantile. A group
+    of under `min_group` documents is blended with its language, and a language with the corpus.
+    """
+
+    rules: Sequence[Rule] = RULES
+    tail: float = 0.15
+    reach: float = 4.0
+    min_group: int = 30
+
+
+def judge_quality(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """For each row its `quality_signals`, the names of the `broken` rules, and if it is `kept`.
 
-    A rule is broken by a value over `reach` interquartile ranges outside its group's quartiles.
     Null is a language and a source like any other. Repeated rows each count and get one verdict.
-    Null and empty texts have no words and fail the base rules.
+    Null and empty texts have no words and fail the base rules. A very long text is measured whole,
+    and takes about forty times its size of the JVM's heap meanwhile.
     """
-    return _verdicts(docs, rules, reach, min_group).drop(*DOCUMENT, "group")
+    return _verdicts(docs, policy).drop(*DOCUMENT, "group")
 
 
-def keep_quality(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 4.0, min_group: int = 30
-) -> DataFrame:
+def keep_quality(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The rows that `judge_quality` keeps, unchanged."""
     key = [*DOCUMENT, "group"]
-    rejected = _verdicts(docs, rules, reach, min_group).where(~F.col("kept")).select(*key)
+    with tidying(docs.sparkSession) as keep:
+        rejected = _verdicts(docs, policy).where(~F.col("kept")).select(*key)
+        rejected = keep(stage_lean(rejected.distinct()))
     rows = pack(docs).withColumn("group", _group("row.lang", "row.source"))
-    return unpack(rows.join(stage_lean(rejected.distinct()), key, "left_anti"))
+    suspect = may_match(rejected.select("doc"))
+    cleared = rows.where(suspect).join(rejected, key, "left_anti")
+    return unpack(cleared).union(unpack(rows.where(~suspect)))
 
 
 def quality_signals(docs: DataFrame, *more: Column) -> DataFrame:
@@ -115,80 +143,104 @@ def sketch_signals(signals: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     """Per `lang`, `source` and `rule`, the `count` of values in each `bucket`; null holds zero.
 
     Only documents that pass the base rules are counted. Sketches of several batches may be stored
-    and stacked with `union`: `group_quartiles` merges them.
+    and stacked with `union`: `group_quantiles` merges them.
     """
+    values = {rule.name: rule.value() for rule in rules} | {LENGTH: F.col("n_words")}
     cells = [
         F.struct(
-            F.lit(rule.name).alias("rule"),
-            F.ceil(F.ln(F.nullifzero(rule.value())) / log(_BUCKET_RATIO)).alias("bucket"),
+            F.lit(name).alias("rule"),
+            F.ceil(F.ln(F.nullifzero(value)) / log(_BUCKET_RATIO)).alias("bucket"),
         )
-        for rule in rules
+        for name, value in values.items()
     ]
-    passed = signals.where(~F.col("base_failed"))
-    values = passed.select("lang", "source", F.inline(F.array(*cells)))
-    return values.groupBy(*values.columns).count()
+    passed = signals.where(~F.col("base_failed")).select(*_GROUP, F.inline(F.array(*cells)))
+    return passed.groupBy(*passed.columns).count()
 
 
-def group_quartiles(sketches: DataFrame, min_group: int = 30) -> DataFrame:
-    """The `lower` and `upper` quartile for each `lang`, `source` and `rule`, within half a percent.
+def group_quantiles(sketches: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """The `lower` and `upper` tail quantile per `lang`, `source` and `rule`, within half a percent.
 
-    A group of under `min_group` documents takes the merged sketch of its language, and if that is
-    too small as well, the merged sketch of the corpus.
+    A small group is filled up to `min_group` documents from the distribution of its language, so
+    its own sketch takes over gradually as it grows.
     """
-    cell, sketch = ["rule", "bucket"], ["merged", "lang", "source", "rule"]
-    levels = [["lang", "source", *cell], ["lang", *cell], cell]
-    merged = sketches.groupingSets(levels, *levels[0]).agg(
-        (F.grouping("lang") + F.grouping("source")).alias("merged"), F.sum("count").alias("count")
-    )
-    whole = Window.partitionBy(*sketch)
-    ranked = merged.select(
-        *sketch,
-        F.zeroifnull(2 * F.pow(_BUCKET_RATIO, "bucket") / (1 + _BUCKET_RATIO)).alias("value"),
-        F.sum("count").over(whole.orderBy("bucket")).alias("rank"),
-        F.sum("count").over(whole).alias("size"),
-    )
-    lower, upper = (
-        F.min(F.when(F.col("rank") >= share * F.col("size"), F.col("value")))
-        for share in (0.25, 0.75)
-    )
-    usable = (F.max("size") >= min_group) | (F.col("merged") == 2)
-    found = stage_lean(
-        ranked.groupBy(*sketch).agg(
-            F.when(usable, F.struct(lower.alias("lower"), upper.alias("upper"))).alias("own")
+    cell, size = ["rule", "bucket"], policy.min_group
+    merged = stage_lean(sketches.groupBy(*_GROUP, *cell).agg(F.sum("count").alias("count")))
+
+    def filled_up(key: list[str], wider: DataFrame) -> DataFrame:
+        """The sketches by `key`. Counts are scaled by `size`, so that they stay whole numbers."""
+        own = merged.groupBy(*key, *cell).agg(F.sum("count").alias("count"))
+        missing = own.groupBy(*key, "rule").agg((size - F.sum("count")).alias("count"))
+        shared = [*key[:-1], "rule"]
+        stand_ins = stage_lean(_quantiles(wider, shared, [(i + 0.5) / size for i in range(size)]))
+        borrowed = join_on_key(missing.where("count > 0"), stand_ins, shared)
+        return own.withColumn("count", size * F.col("count")).unionByName(
+            borrowed.withColumn("bucket", F.explode("buckets")).drop("buckets")
         )
+
+    corpus = merged.groupBy(*cell).agg(F.sum("count").alias("count"))
+    groups = filled_up(_GROUP, filled_up(["lang"], corpus))
+    tails = _quantiles(groups, [*_GROUP, "rule"], [policy.tail, 1 - policy.tail])
+    lower, upper = (
+        F.zeroifnull(2 * F.pow(_BUCKET_RATIO, F.col("buckets")[end]) / (1 + _BUCKET_RATIO))
+        for end in (0, 1)
     )
-    languages = found.where("merged = 1").selectExpr("lang", "rule", "own AS language")
-    corpus = found.where("merged = 2").selectExpr("rule", "own AS corpus")
+    return tails.select(*_GROUP, "rule", lower.alias("lower"), upper.alias("upper"))
+
+
+def group_fences(sketches: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """For each `lang` and `source`, the map `fences` from each rule to its `low` and `high` one."""
+    of_rule = F.col("quantiles")
+
+    def fences(rule: Rule) -> Column:
+        lower, upper = of_rule[rule.name]["lower"], of_rule[rule.name]["upper"]
+        margin = policy.reach * F.greatest(upper - lower, rule.unit / of_rule[LENGTH]["upper"])
+        low = lower - margin if rule.both_sides else F.lit(0.0)
+        return F.struct(low.alias("low"), (upper + margin).alias("high"))
+
+    entries = F.collect_list(F.struct("rule", F.struct("lower", "upper")))
+    named = (part for rule in policy.rules for part in (F.lit(rule.name), fences(rule)))
     return (
-        join_on_key(found.where("merged = 0"), languages, ["lang", "rule"])
-        .join(F.broadcast(corpus), "rule")
-        .select("lang", "source", "rule", F.coalesce("own", "language", "corpus").alias("chosen"))
-        .select("lang", "source", "rule", "chosen.*")
+        group_quantiles(sketches, policy)
+        .groupBy(*_GROUP)
+        .agg(F.map_from_entries(entries).alias("quantiles"))
+        .select(*_GROUP, F.create_map(*named).alias("fences"))
     )
 
 
-def _verdicts(docs: DataFrame, rules: Sequence[Rule], reach: float, min_group: int) -> DataFrame:
-    signals = stage_lean(quality_signals(docs, *document_key()))
-    entry = F.struct("rule", F.struct("lower", "upper"))
-    limits = stage_lean(
-        group_quartiles(sketch_signals(signals, rules), min_group)
-        .groupBy(_group("lang", "source").alias("group"))
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("quartiles"))
+def _quantiles(sketches: DataFrame, key: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """For each sketch, the `buckets` in which its counts reach these shares."""
+    whole = Window.partitionBy(*key)
+    so_far = whole.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = sketches.withColumns(
+        {"rank": F.sum("count").over(so_far), "size": F.sum("count").over(whole)}
     )
-    noise = F.sqrt(F.greatest(F.try_divide(F.lit(_STEADY_WORDS), "n_words"), F.lit(1.0)))
+
+    def reached_here(share: Column) -> Column:
+        wanted = share * F.col("size")
+        return (F.col("rank") - F.col("count") < wanted) & (wanted <= F.col("rank"))
+
+    found = ranked.withColumn("share", F.explode(F.filter(F.lit(list(shares)), reached_here)))
+    in_order = F.sort_array(F.collect_list(F.struct("share", "bucket")))
+    return found.groupBy(*key).agg(in_order["bucket"].alias("buckets"))
+
+
+def _verdicts(docs: DataFrame, policy: Policy) -> DataFrame:
+    signals = stage_lean(quality_signals(docs, *document_key()))
+    group = _group(*_GROUP).alias("group")
+    with tidying(docs.sparkSession) as keep:
+        fences = group_fences(sketch_signals(signals, policy.rules), policy)
+        fences = keep(stage_lean(fences.select(group, "fences")))
 
     def if_broken(rule: Rule) -> Column:
-        lower, upper = (F.col("quartiles")[rule.name][side] for side in ("lower", "upper"))
-        margin = reach * noise * F.greatest(upper - lower, F.lit(rule.min_spread))
-        too_low = (rule.value() < lower - margin) & rule.both_sides
-        return F.when((rule.value() > upper + margin) | too_low, rule.name)
+        fence = F.col("fences")[rule.name]
+        too_high = rule.plausible(-STANDARD_ERRORS) > fence["high"]
+        return F.when(too_high | (rule.plausible(STANDARD_ERRORS) < fence["low"]), rule.name)
 
-    grouped = signals.withColumn("group", _group("lang", "source"))
     return (
-        salted_join(grouped, limits, ["group"], "left")
-        .withColumn("broken", F.array_compact(F.array(*map(if_broken, rules))))
+        salted_join(signals.select("*", group), fences, ["group"], "left")
+        .withColumn("broken", F.array_compact(F.array(*map(if_broken, policy.rules))))
         .withColumn("kept", ~F.col("base_failed") & (F.size("broken") == 0))
-        .drop("quartiles")
+        .drop("fences")
     )
 
 

@@ -1,3 +1,6 @@
+from collections import defaultdict
+from math import sqrt
+
 import numpy as np
 import pytest
 
@@ -9,6 +12,45 @@ from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
 
+def exact_tails(values: dict[tuple, list[float]]) -> dict[tuple, np.ndarray]:
+    """The tail quantiles of each (lang, source), from all values rather than from sketches."""
+
+    def quantiles(own: list[float], wider: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        weights = [30] * len(own) + [max(30 - len(own), 0)] * len(wider)
+        order = np.argsort([*own, *wider])
+        ranks = np.cumsum(np.array(weights)[order])
+        return np.array([*own, *wider])[order][np.searchsorted(ranks, shares * ranks[-1])]
+
+    evenly, tails = (np.arange(30) + 0.5) / 30, np.array([0.15, 1 - 0.15])
+    corpus, found = quantiles(sum(values.values(), []), [], evenly), {}
+    for group, own in values.items():
+        language = [value for other in values if other[0] == group[0] for value in values[other]]
+        found[group] = quantiles(own, quantiles(language, corpus, evenly), tails)
+    return found
+
+
+def kept_by_brute_force(signals: list[dict], error: float) -> set[int]:
+    """The ids kept if every quantile is off by this share, outwards or if negative inwards."""
+    groups = defaultdict(list)
+    for row in signals:
+        if not row["base_failed"]:
+            groups[row["lang"], row["source"]].append(row)
+    lengths = exact_tails({key: [row["n_words"] for row in rows] for key, rows in groups.items()})
+    kept = {row["doc_id"] for rows in groups.values() for row in rows}
+    for _, top, bottom, unit, both_sides in quality.RULES:
+        tails = exact_tails({key: [r[top] / r[bottom] for r in own] for key, own in groups.items()})
+        for key, rows in groups.items():
+            lower, upper = tails[key] * [1 - error, 1 + error]
+            margin = 4 * max(upper - lower, unit / (lengths[key][1] * (1 - error)))
+            for row in rows:
+                root = sqrt(row[top] / unit)
+                too_high = unit * max(root - 2, 0) ** 2 > (upper + margin) * row[bottom]
+                too_low = unit * (root + 2) ** 2 < (lower - margin) * row[bottom]
+                if too_high or both_sides and too_low:
+                    kept.discard(row["doc_id"])
+    return kept
+
+
 def test_signals_worked_out_by_hand(spark):
     numbers = " ".join(f"{n:02}" for n in range(40))
     cases = [
@@ -36,6 +78,45 @@ def test_the_query_matches_sql_and_agrees_with_the_labels(spark, medium_dir):
     assert np.mean([kept for good, kept in judged if not good]) < 0.1
 
 
+def test_verdicts_equal_those_from_exact_quantiles_within_the_sketchs_error(spark, medium_dir):
+    judged = quality.judge_quality(queries.read_table(spark, medium_dir, "documents"))
+    rows = judged.toArrow().to_pylist()
+    strict, lenient = (kept_by_brute_force(rows, side * quality.SKETCH_ERROR) for side in (-1, 1))
+    assert strict <= {row["doc_id"] for row in rows if row["kept"]} <= lenient
+    assert len(lenient - strict) <= len(rows) // 500
+
+
+def test_signals_that_are_mostly_zero_get_their_cutoffs_from_the_group(spark):
+    def with_symbols(seed: int) -> str:
+        return prose(seed, 150).replace("\n", " # $ ")
+
+    def with_refrain(seed: int, copies: int) -> str:
+        return prose(seed, 22 * 12).replace("\n", "\nrefrain\n", copies)
+
+    makers = {"plain": lambda i: prose(i, 150), "code": with_symbols}
+    makers["songs"] = lambda i: with_refrain(i, 8 + i % 6)
+    rows = [(i, make(i), "en", source) for source, make in makers.items() for i in range(40)]
+    probes = [with_symbols(100), with_refrain(101, 13), with_refrain(102, 3)]
+    rows += [(i, text, "en", source) for source in makers for i, text in enumerate(probes, 100)]
+    # A group that is one document short of its own sketch still follows it.
+    rows += [(i, with_symbols(i), "de", "small") for i in range(28)]
+    rows.append((101, probes[1], "de", "small"))
+    judged = quality.judge_quality(documents(spark, rows))
+    assert_rows(
+        judged.where("NOT kept").select("doc_id", "source", "broken"),
+        [
+            (100, "plain", ["symbols"]),
+            (100, "songs", ["symbols"]),
+            (101, "plain", ["duplicate_lines"]),
+            (101, "code", ["duplicate_lines"]),
+            (101, "small", ["duplicate_lines"]),
+        ],
+    )
+    fences = quality.group_fences(quality.sketch_signals(judged))
+    cutoffs = dict(rows_of(fences.select("source", "fences.symbols.high")))
+    assert cutoffs["songs"] < cutoffs["plain"] < 0.03 < 0.14 < cutoffs["code"]
+
+
 def test_thresholds_follow_the_group_and_small_groups_borrow_their_languages(strained):
     long_words, short_words = prose(0, 150, letters=12), prose(0, 150)
     rows = [(i, prose(i, 150), "en", "a") for i in range(100)]
@@ -60,7 +141,8 @@ def test_merged_sketches_give_the_quartiles_of_all_batches(spark):
     texts = [prose(i, 20, letters=3 + i % 9) for i in range(120)]
     signals = quality.quality_signals(documents(spark, enumerate(texts)))
     first, second = (quality.sketch_signals(signals.where(f"doc_id {c} 25")) for c in ("<", ">="))
-    found = quality.group_quartiles(first.union(second)).where("rule = 'word_length'").first()
+    quartiles = quality.group_quantiles(first.union(second), quality.Policy(tail=0.25))
+    found = quartiles.where("rule = 'word_length'").first()
     lengths = [np.mean([len(word) for word in text.split()]) for text in texts]
     expected = np.quantile(lengths, [0.25, 0.75], method="inverted_cdf")
     assert [found.lower, found.upper] == pytest.approx(expected, rel=quality.SKETCH_ERROR)
