@@ -1,11 +1,11 @@
 """Mixing sources to target weights. No Python runs in tasks.
 
-Each source's documents are shuffled, laid end to end, repeated as often as its target needs, and
-cut into blocks of equally many words. The mix is a row of slots. Slot i takes the point
-frac(i * golden ratio) and belongs to the source into whose share of the cumulative weights that
-point falls; a source's n-th slot holds its n-th block. These points fill the unit interval so
-evenly that every stretch of the mix has the target weights to within a few blocks, where random
-draws would stray by the square root of its length.
+Each source's documents are shuffled, laid end to end once for each pass allowed, and cut into
+blocks of equally many words. The mix is a row of slots. Slot i takes the point
+frac(i * golden ratio), and is won by the source into whose share of the cumulative targets that
+point falls. A source's n-th slot holds its n-th block, and blocks that get no slot are not taken.
+These points fill the unit interval so evenly that the mix, and every stretch of it, has the target
+weights to within a few blocks, where random draws would stray by the square root of its length.
 
 Only sizes and hashes are shuffled to plan a mix. Positions within a source are found in two steps,
 bucket by bucket, so that no task sees a whole source. The table of one row per source, which is the
@@ -22,11 +22,15 @@ from pyspark.sql import functions as F
 from aislewise.llm.tables import DOCUMENT, document_key, pack, stage_lean, unpack
 from aislewise.llm.text import first_words, indices, words
 from aislewise.operators.skew import salted_join, shuffle_width
+from aislewise.sources.scratch import tidying
+
+MAX_BLOCK_WORDS = 1024
 
 # Decimal, because a double times a slot number in the billions has too few digits left.
 _GOLDEN_FRACTION = Decimal("0.618033988749894848204587")
-# No gap between n golden points exceeds 1.9 / n, so twice as many slots fill every source's quota.
-_SLOTS_PER_BLOCK = 2
+# Blocks are made smaller until every source has so many, or the mix has `_AMPLE_SLOTS`.
+_BLOCKS_PER_SOURCE = 1024
+_AMPLE_SLOTS = 2**18
 _GRID_CELLS = 1024
 _BUCKETS_PER_PARTITION = 4
 
@@ -35,13 +39,16 @@ class Mix(NamedTuple):
     """A planned mix.
 
     `documents` has one row per input row: `doc_id`, `source`, `size`, `source_size`, the source's
-    `target`, and the words `taken`, repeats counted. `pieces` is the training order: in each
-    `slot`, from `offset` on, stand `words` words of a document from its `first_word`, in pass
-    `epoch`. Towards the end of the mix, the slots of sources that are finished stay empty.
+    `target`, the words `taken`, repeats counted, and the `first_slot` and `last_slot` that hold any.
+    `pieces` is the training order: in each `slot`, from `offset` on, stand `words` words of a
+    document from its `first_word`, in pass `epoch`. There are `slots` slots of `block_words` words.
+    Those that a source wins after its last pass stay empty.
     """
 
     documents: DataFrame
     pieces: DataFrame
+    slots: int
+    block_words: int
 
 
 def cycling_weights(cycle: Sequence[float]) -> Column:
@@ -55,80 +62,93 @@ def mix_sources(
     weight: Column,
     share: float = 1.0,
     max_epochs: int = 3,
-    block_words: int = 1024,
+    block_words: int | None = None,
     seed: int = 0,
 ) -> Mix:
     """Plan a mix of `share` times the corpus's words.
 
     `weight` is an expression over `source` and `source_size`, such as `F.sqrt("source_size")`. No
     source is repeated more than `max_epochs` times; what it cannot supply is shared out by weight
-    among the others. Each source gives its target rounded to whole words, and reruns agree.
+    among the others. Each source gives the blocks for which it wins slots, and reruns agree. Unless
+    `block_words` is given, blocks are small enough for that to be within about 0.5% of a target.
 
     Null is a source like any other. Null and empty texts have size 0 and are never taken, nor is a
     source whose weight is null or not positive. Repeated rows and null ids are separate documents.
+    A very long text fills many blocks; counting its words takes ten times its size of the heap.
     """
-    sized = stage_lean(
-        docs.select(
-            *document_key(),
-            F.monotonically_increasing_id().alias("serial"),
-            "doc_id",
-            F.struct("source").alias("origin"),
-            F.size(words("text")).cast("long").alias("size"),
-        )
+    spark = docs.sparkSession
+    sizes = docs.select(
+        *document_key(),
+        F.monotonically_increasing_id().alias("serial"),
+        "doc_id",
+        F.struct("source").alias("origin"),
+        F.size(words("text")).cast("long").alias("size"),
     )
-    sources = stage_lean(_targets(sized, weight, share, max_epochs, block_words))
-    rows = salted_join(sized, sources.drop("first_block", "blocks"), ["origin"])
-
     # Buckets are the leading bits of the shuffle key, so their number does not affect the order.
-    bits = (_BUCKETS_PER_PARTITION * shuffle_width(docs.sparkSession)).bit_length()
-    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_hash"))
-    rows = rows.withColumn("bucket", F.shiftright("draw", 64 - bits))
-    placed = stage_lean(_with_start(rows, ["draw", "doc", "serial"], F.col("size")))
+    bits = (_BUCKETS_PER_PARTITION * shuffle_width(spark)).bit_length()
+    draw = F.xxhash64(F.lit(seed), "doc_hash")
+    named = [*DOCUMENT, "doc_id", "origin.source", "size"]
+    with tidying(spark) as keep:
+        sized = stage_lean(sizes)
+        sources = stage_lean(_targets(sized, weight, share, max_epochs))
+        quotas = sources.where("quota > 0")
+        total, least = quotas.agg(F.sum("quota"), F.min("quota")).fillna(0).first()
+        fine = max(least // _BLOCKS_PER_SOURCE, total // _AMPLE_SLOTS, 1)
+        block_words = block_words or min(fine, MAX_BLOCK_WORDS)
+        slots = (total + block_words // 2) // block_words
+
+        rows = salted_join(sized, sources.drop("quota", "first_point"), ["origin"])
+        rows = rows.withColumns({"draw": draw, "bucket": F.shiftright(draw, 64 - bits)})
+        placed = keep(stage_lean(_with_start(rows, ["draw", "doc", "serial"], F.col("size"))))
+        chosen = _cut_into_blocks(placed, max_epochs, block_words).join(
+            _schedule(quotas, total, slots, 2**bits), ["origin", "block"]
+        )
+        columns = ["slot", "offset", "serial", *named, "epoch", "first_word", "words"]
+        pieces = keep(stage_lean(chosen.select(*columns)))
 
-    pieces = _cut_into_blocks(placed, max_epochs, block_words).join(
-        _schedule(sources, 2**bits), ["origin", "block"]
-    )
-    taken = pieces.groupBy("serial").agg(F.sum("words").alias("taken"))
-    named = [*DOCUMENT, "doc_id", "origin.source"]
-    return Mix(
-        placed.join(taken, "serial", "left").select(
-            *named, "size", "source_size", "target", F.zeroifnull("taken").alias("taken")
-        ),
-        pieces.select("slot", "offset", *named, "epoch", "first_word", "words"),
+    taken = pieces.groupBy("serial").agg(
+        F.sum("words").alias("taken"),
+        F.min("slot").alias("first_slot"),
+        F.max("slot").alias("last_slot"),
     )
+    documents = placed.join(taken, "serial", "left").fillna(0, ["taken"])
+    documents = documents.select(*named, "source_size", "target", *taken.columns[1:])
+    return Mix(documents, pieces, slots, block_words)
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of `docs`, each as often as the mix takes it.
+    """The rows of `docs`, each as often as the mix takes it, in the order of their first slots.
 
-    The one document in which a source reaches its target is cut there, with `n_chars` updated. Of
-    rows that agree in id, text and source, one stands for all.
+    Stored, the rows keep that order from file to file. The one document in which a source's last
+    block ends is cut there, with `n_chars` updated. Of rows that agree in id, text and source, one
+    stands for all.
     """
-    key = [*DOCUMENT, "origin"]
-    passes = F.explode(indices(F.ceil(F.col("taken") / F.col("size")))).alias("epoch")
-    left = F.col("taken") - F.col("epoch") * F.col("size")
-    wanted = stage_lean(
-        mix.documents.where(F.col("taken") > 0)
-        .select("*", F.struct("source").alias("origin"), passes)
-        .groupBy(*key, F.when(left < F.col("size"), left).alias("cut_at"))
-        .count()
+    key, taken = [*DOCUMENT, "origin"], F.sum("words")
+    passes = stage_lean(
+        mix.pieces.groupBy("serial", "epoch", *DOCUMENT, F.struct("source").alias("origin"))
+        .agg(
+            F.min(F.col("slot") * mix.block_words + F.col("offset")).alias("place"),
+            F.when(taken < F.max("size"), taken).alias("cut_at"),
+        )
+        .select(*key, "place", "cut_at")
     )
     copies = Window.partitionBy(*key).orderBy(F.xxhash64(F.col("row").cast("string")))
-    rows = (
+    single = (
         pack(docs)
         .withColumn("origin", F.struct(F.col("row.source").alias("source")))
         .withColumn("copy", F.row_number().over(copies))
         .where("copy = 1")
-        .join(wanted, key)
-        .withColumn("copy", F.explode(indices(F.col("count"))))
     )
-    return unpack(rows, F.when(F.isnotnull("cut_at"), first_words("row.text", F.col("cut_at"))))
+    # Slots are even in size, so the texts need not be sampled to find the bounds of partitions.
+    width = shuffle_width(docs.sparkSession)
+    stretch = F.floor(F.col("place") / (mix.slots * mix.block_words // width + 1))
+    rows = salted_join(passes, single, key).repartitionById(width, stretch.cast("int"))
+    cut = F.when(F.isnotnull("cut_at"), first_words("row.text", F.col("cut_at")))
+    return unpack(rows.sortWithinPartitions("place"), cut)
 
 
-def _targets(
-    sized: DataFrame, weight: Column, share: float, max_epochs: int, block_words: int
-) -> DataFrame:
-    """Each source's `target`, its `quota` of whole words, and its range among all blocks."""
+def _targets(sized: DataFrame, weight: Column, share: float, max_epochs: int) -> DataFrame:
+    """Each source's `target`, that as a `quota` of whole words, and the quotas before its own."""
     sources = (
         sized.groupBy("origin")
         .agg(F.sum("size").alias("source_size"))
@@ -146,13 +166,12 @@ def _targets(
     sharing = F.sum(weight).over(Window.orderBy(supply.desc(), F.desc("origin")))
     everything = Window.partitionBy()
     budget = share * F.sum("source_size").over(everything)
-    blocks = F.col("blocks")
+    quota = F.col("quota")
     return (
         sources.withColumn("rate", F.try_divide(budget - spent, sharing))
         .withColumn("target", F.least(limit, weight * F.max("rate").over(everything)))
         .withColumn("quota", F.round("target").cast("long"))
-        .withColumn("blocks", F.ceil(F.col("quota") / block_words))
-        .withColumn("first_block", F.sum(blocks).over(Window.orderBy("origin")) - blocks)
+        .withColumn("first_point", F.sum(quota).over(Window.orderBy("origin")) - quota)
         .drop("source", "weight", "rate")
     )
 
@@ -171,20 +190,16 @@ def _with_start(rows: DataFrame, order: Sequence[str], amount: Column) -> DataFr
     )
 
 
-def _schedule(sources: DataFrame, buckets: int) -> DataFrame:
-    """For each `slot`, its source and which `block` of that source it is due to hold."""
-    spark = sources.sparkSession
-    total = sources.agg(F.sum("blocks")).first()[0] or 1
-    slots = _SLOTS_PER_BLOCK * total
+def _schedule(quotas: DataFrame, total: int, slots: int, buckets: int) -> DataFrame:
+    """For each `slot`, the source that wins it, and as `block` how many it has won before."""
+    spark = quotas.sparkSession
 
     # A coarse grid over the cumulative weights turns the search for a share into an equi-join.
     def cell(point: Column) -> Column:
-        return F.floor(point * _GRID_CELLS / total)
+        return F.floor(point * _GRID_CELLS / max(total, 1))
 
-    first, last = F.col("first_block"), F.col("first_block") + F.col("blocks") - 1
-    shares = sources.where(F.col("blocks") > 0).withColumn(
-        "cell", F.explode(F.sequence(cell(first), cell(last)))
-    )
+    first, last = F.col("first_point"), F.col("first_point") + F.col("quota") - 1
+    shares = quotas.withColumn("cell", F.explode(F.sequence(cell(first), cell(last))))
     golden = F.col("id").cast("decimal(13, 0)") * F.lit(_GOLDEN_FRACTION) % 1
     points = spark.range(slots, numPartitions=shuffle_width(spark)).select(
         F.col("id").alias("slot"), F.floor(golden.cast("double") * total).alias("point")
@@ -199,14 +214,14 @@ def _schedule(sources: DataFrame, buckets: int) -> DataFrame:
 
 
 def _cut_into_blocks(placed: DataFrame, max_epochs: int, block_words: int) -> DataFrame:
-    """The part of each pass over a document that falls into each `block` of its source's quota."""
+    """The part of each pass over a document that falls into each `block` of its source."""
     start, end, block_start = F.col("start"), F.col("end"), F.col("block") * block_words
     blocks = F.sequence(F.floor(start / block_words), F.floor((end - 1) / block_words))
     first = F.greatest(start, block_start)
     return (
         placed.withColumn("epoch", F.explode(indices(F.lit(max_epochs))))
         .withColumn("start", start + F.col("epoch") * F.col("source_size"))
-        .withColumn("end", F.least(start + F.col("size"), F.col("quota")))
+        .withColumn("end", start + F.col("size"))
         .where(start < end)
         .withColumn("block", F.explode(blocks))
         .withColumns(

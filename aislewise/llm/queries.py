@@ -55,10 +55,12 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix takes in which sources weigh 1, 2, 3 in turn."""
+    """How many words of each document a mix takes, and in which slots. Sources weigh 1, 2, 3."""
     docs = read_table(spark, data_dir, "documents")
     mix = mixing.mix_sources(docs, mixing.cycling_weights(SOURCE_WEIGHTS))
-    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mix.documents.select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "first_slot", "last_slot"
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Working tables of corpus jobs, and matching their rows with the documents they came from."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.session import with_defaults
@@ -24,6 +24,22 @@ def stage_lean(df: DataFrame) -> DataFrame:
         return stage(df)
 
 
+def numbered_as_stored(rows: DataFrame, *columns: str) -> DataFrame:
+    """These columns, and each row's `position` from 0 in the order of its folder's Parquet files.
+
+    Spark reads the files of a table in no particular order. Rows from elsewhere are stored first.
+    """
+    if len({file.rpartition("/")[0] for file in rows.inputFiles()}) != 1:
+        rows = stage_lean(rows.select(*columns))
+    stored = rows.metadataColumn("_metadata")
+    placed = rows.select(*columns, stored.file_name.alias("file"), stored.row_index.alias("row"))
+    size, in_order = F.max("row") + 1, Window.orderBy(F.length("file"), "file")
+    # One row per file, of which the driver holds a list in any case.
+    files = placed.groupBy("file").agg((F.sum(size).over(in_order) - size).alias("first"))
+    position = (F.col("first") + F.col("row")).alias("position")
+    return placed.join(F.broadcast(files), "file").select(*columns, position)
+
+
 def document_key() -> list[Column]:
     """Two integers, never null, that stand for a row's `doc_id` and `text` and sort as the ids do.
 

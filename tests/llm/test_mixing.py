@@ -1,13 +1,19 @@
-from collections import Counter
-from itertools import accumulate
+from bisect import bisect_right
+from collections import Counter, defaultdict
+from decimal import Decimal
+from itertools import accumulate, islice
+from math import isqrt
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from aislewise.llm import mixing, queries
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import documents, odd_rows, prose, read_rows, with_clashing_columns, words_of
 
+PLAN = ["doc_id", "size", "source_size", "target", "taken", "source", "first_slot", "last_slot"]
+
 
 def sizes_by_source(rows: list[tuple]) -> Counter:
     sizes = Counter()
@@ -29,35 +35,76 @@ def reshared_targets(sizes: Counter) -> dict:
             del weights[source]
 
 
-def assert_reaches_targets(planned: list, rows: list[tuple]) -> None:
-    sizes, taken = sizes_by_source(rows), Counter()
-    targets = reshared_targets(sizes)
-    assert len(planned) == len(rows)
-    for row in planned:
-        assert row.source_size == sizes[row.source] and 0 <= row.taken <= 3 * row.size
-        assert row.target == pytest.approx(targets[row.source])
-        taken[row.source] += row.taken
-    assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
+def spark_hash(*parts: bytes) -> int:
+    digest = 42
+    for part in parts:
+        digest = xxh64_intdigest(part, digest)
+    return digest
 
 
-def test_the_query_reaches_its_targets_however_it_is_partitioned(spark, strained, small_dir):
-    planned = queries.source_mix(spark, small_dir).collect()
-    assert_reaches_targets(planned, read_rows(small_dir, "documents", "text", "source"))
-    assert_rows(queries.source_mix(strained, small_dir), map(tuple, planned))
+def shuffle_key(doc_id: int | None, text: str) -> int:
+    parts = [] if doc_id is None else [doc_id.to_bytes(8, "little", signed=True)]
+    return spark_hash(bytes(4), spark_hash(*parts, text.encode()).to_bytes(8, "little")) ^ 2**63
 
 
-def test_odd_rows_are_planned_and_delivered_word_for_word(spark):
+def plain_mix(rows: list[tuple], block_words: int) -> tuple[list[tuple], list[tuple]]:
+    """For rows of (id, text, source): each one's plan, and the (id, words) of the passes in order."""
+    sizes = sizes_by_source([row[1:] for row in rows])
+    targets = reshared_targets(sizes)
+    sources = sorted(targets, key=lambda source: (source is not None, source))
+    ends = list(accumulate(int(targets[source] + 0.5) for source in sources))
+    shuffled = sorted(range(len(rows)), key=lambda i: shuffle_key(rows[i][0], rows[i][1] or ""))
+    supplies = {}
+    for source in sources:
+        owners = [i for i in shuffled if rows[i][2] == source for _ in words_of(rows[i][1])]
+        supplies[source] = iter([(i, epoch) for epoch in range(3) for i in owners])
+
+    golden, slots_of, passes = (isqrt(5 * 10**60) - 10**30) // 2, defaultdict(list), Counter()
+    for slot in range((ends[-1] + block_words // 2) // block_words):
+        winner = sources[bisect_right(ends, slot * golden % 10**30 * ends[-1] // 10**30)]
+        for i, epoch in islice(supplies[winner], block_words):
+            slots_of[i].append(slot)
+            passes[i, epoch] += 1
+    plan = [
+        (doc_id, len(words_of(text)), sizes[source], float(targets[source]), len(slots), source)
+        + (min(slots, default=None), max(slots, default=None))
+        for i, (doc_id, text, source) in enumerate(rows)
+        for slots in [slots_of[i]]
+    ]
+    return plan, [(rows[i][0], taken) for (i, _), taken in passes.items()]
+
+
+def test_the_query_follows_the_schedule_however_it_is_partitioned(spark, strained, small_dir):
+    rows = read_rows(small_dir, "documents", "doc_id", "text", "source")
+    targets = reshared_targets(sizes_by_source([row[1:] for row in rows]))
+    plan, _ = plain_mix(rows, max(int(min(targets.values())) // 1024, 1))
+    assert_rows(queries.source_mix(spark, small_dir), plan)
+    assert_rows(queries.source_mix(strained, small_dir), plan)
+    assert all(taken <= 3 * size for _, size, _, _, taken, *_ in plan)
+    for source, target in targets.items():
+        assert sum(row[4] for row in plan if row[5] == source) == pytest.approx(target, rel=0.005)
+
+
+@pytest.mark.parametrize("block_words", [None, 50])
+def test_odd_rows_are_delivered_word_for_word_in_the_order_of_their_slots(spark, block_words):
     docs = with_clashing_columns(documents(spark, odd_rows()))
-    mix = mixing.mix_sources(docs, mixing.cycling_weights([1, 2, 3]))
-    rows = [(text, source) for _, text, _, source in odd_rows()]
-    assert_reaches_targets(mix.documents.collect(), rows)
+    mix = mixing.mix_sources(docs, mixing.cycling_weights([1, 2, 3]), block_words=block_words)
+    rows = [(doc_id, text, source) for doc_id, text, _, source in odd_rows()]
+    plan, passes = plain_mix(rows, mix.block_words)
+    assert_rows(mix.documents.select(*PLAN), plan)
 
     mixed = mixing.mixed_documents(docs, mix)
     assert mixed.dtypes == docs.dtypes
-    delivered = rows_of(mixed.select("text", "source", "n_chars"))
-    assert all(len(text) == n_chars for text, _, n_chars in delivered)
-    targets = reshared_targets(sizes_by_source(rows))
-    assert sizes_by_source([row[:2] for row in delivered]) == Counter(targets)
+    delivered = rows_of(mixed.select("doc_id", "text", "n_chars"))
+    assert all(len(text) == n_chars for _, text, n_chars in delivered)
+    assert [(doc_id, len(words_of(text))) for doc_id, text, _ in delivered] == passes
+
+
+def test_other_points_take_other_documents(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_GOLDEN_FRACTION", Decimal("0.5"))
+    docs = documents(spark, [(i, prose(i, 10), "en", "abc"[i % 3]) for i in range(60)])
+    mix = mixing.mix_sources(docs, mixing.cycling_weights([1, 2, 3]))
+    assert_rows(mix.documents.groupBy("source").sum("taken"), [("a", 300), ("b", 0), ("c", 300)])
 
 
 def test_blocks_are_full_and_every_stretch_has_the_weights(spark):
