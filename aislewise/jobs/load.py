@@ -46,11 +46,11 @@ class ReviewLoader:
             valid = lines.where(F.col("fault").isNull())
             kept = dedupe_reviews(valid, order_by=["overall", "helpful", "reviewText", "line_id"])
             columns = ["category", *REVIEW_SCHEMA.names, "line_id"]
-            loaded = self.reviews.draft(version, kept.select(*columns), categories=categories)
+            loaded = self.reviews.draft(version, kept.select(*columns), partitions=categories)
             others = lines.join(self.reviews.rows_of(loaded), "line_id", "left_anti").select(
                 "category", F.coalesce("fault", F.lit("repeat")).alias("status"), "line"
             )
-            set_aside = self.quarantine.draft(version, others, categories=categories)
+            set_aside = self.quarantine.draft(version, others, partitions=categories)
         self.quarantine.publish_with(version, set_aside, loaded)
 
     def summary(self) -> DataFrame:

@@ -2,13 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aislewise.operators.dedupe import first_per_key
-from aislewise.operators.joins import join_on_key
-from aislewise.sources.incremental import KeyedTable, TotalsTable
-from aislewise.sources.scratch import staged
+from aislewise.operators.dedupe import first_per_key, sum_per_key
+from aislewise.sources.versioned import BucketedTable
 
 
 class RunningTotals:
@@ -23,42 +21,33 @@ class RunningTotals:
     def __init__(
         self, spark: SparkSession, folder: str, key: Sequence[str], by: Sequence[str]
     ) -> None:
-        self.ledger = KeyedTable(spark, f"{folder}/ledger", key)
-        self.totals = TotalsTable(spark, f"{folder}/totals", by)
+        self.ledger = BucketedTable(spark, f"{folder}/ledger", key)
+        self.totals = BucketedTable(spark, f"{folder}/totals", by)
 
     def apply(self, batch: DataFrame, rank: Column, amounts: Mapping[str, Column]) -> None:
         """Let each record's highest-ranking version so far contribute its `amounts`; null is 0."""
-        key = self.ledger.key
-        filled = [F.coalesce(amount, F.lit(0)).alias(name) for name, amount in amounts.items()]
-        versions = batch.select(*key, rank.alias("rank"), F.struct(*filled).alias("amounts"))
-        latest = first_per_key(versions, key, [F.desc("rank")])
-
         step = self.ledger.next_version()
-        if step == 0:
-            self.ledger.merge(0, latest.withColumn("change", F.col("amounts")))
-        else:
-            with staged(latest) as candidates:
-                self.ledger.merge(step, self._accepted(candidates, list(amounts)))
-        self.catch_up()
 
-    def _accepted(self, latest: DataFrame, amounts: Sequence[str]) -> DataFrame:
-        """The versions that outrank the stored ones, with the `change` that they make."""
-        key = self.ledger.key
-        stored = self.ledger.lookup(latest).select(*key, F.struct("rank", "amounts").alias("old"))
-        change = [
-            (F.col("amounts")[name] - F.coalesce(f"old.amounts.{name}", F.lit(0))).alias(name)
-            for name in amounts
-        ]
-        return (
-            join_on_key(latest, stored, key, "left")
-            .where(F.col("old").isNull() | (F.col("rank") > F.col("old.rank")))
-            .select(*latest.columns, F.struct(*change).alias("change"))
-        )
+        def winners(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+            best_first = Window.partitionBy(*key).orderBy(F.desc("rank"), "step")
+            new, old = F.col("amounts"), F.lead("amounts").over(best_first)
+            change = F.struct(*((new[of] - F.zeroifnull(old[of])).alias(of) for of in amounts))
+            return (
+                rows.withColumns({"change": change, "place": F.row_number().over(best_first)})
+                .where("place = 1")
+                .drop("place")
+            )
+
+        filled = F.struct(*(F.zeroifnull(amount).alias(name) for name, amount in amounts.items()))
+        versions = batch.select(*self.ledger.key, rank.alias("rank"), filled.alias("amounts"))
+        latest = first_per_key(versions, self.ledger.key, [F.desc("rank")])
+        entries = latest.withColumns({"change": F.col("amounts"), "step": F.lit(step)})
+        self.ledger.merge(step, entries, winners)
+        self.catch_up()
 
     def catch_up(self) -> None:
         """Add to the totals every step of the ledger that they do not include yet."""
         for step in range(self.totals.next_version(), self.ledger.next_version()):
             accepted = self.ledger.step(step).where(F.col("step") == step)
-            names = accepted.schema["change"].dataType.names
-            sums = [F.sum(f"change.{name}").alias(name) for name in names]
-            self.totals.merge(step, accepted.groupBy(*self.totals.key).agg(*sums))
+            changes = sum_per_key(accepted.select(*self.totals.key, "change.*"), self.totals.key)
+            self.totals.merge(step, changes, sum_per_key)

@@ -1,31 +1,28 @@
 """Merging new and edited reviews into the stored table of reviews."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislewise.concurrency import side_by_side
 from aislewise.operators.dedupe import latest_versions
 from aislewise.operators.prepare import filter_identified
 from aislewise.schema import KEY, STORED_REVIEW_COLUMNS
-from aislewise.sources.incremental import COMPACT_EVERY, KeyedTable
-from aislewise.sources.versioned import VersionedTable
+from aislewise.sources.versioned import BucketedTable, VersionedTable
 
 
 class ReviewStore:
     """One row per category, reviewer and product, kept under `folder`.
 
-    A merge reads only keys and times, from the buckets that the feed touches, and writes only the
-    rows it changes. The table is rewritten once the changes amount to an eighth of it. A merge is
-    all or nothing, and merging the same feed again leaves the reviews as they are.
+    A merge reads and rewrites only the hash buckets that the feed touches. It is all or nothing,
+    and merging the same feed again leaves the reviews as they are.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, compact_every: int = COMPACT_EVERY
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self._reviews = KeyedTable(spark, f"{folder}/reviews", KEY, compact_every)
+        self._reviews = BucketedTable(spark, f"{folder}/reviews", KEY)
         self._rejected = VersionedTable(spark, f"{folder}/rejected")
 
     def exists(self) -> bool:
@@ -34,39 +31,40 @@ class ReviewStore:
 
     def create(self, deduped: DataFrame) -> None:
         """Start the table from an archive without repeats, unless it has been started already."""
-        stored = deduped.select(*STORED_REVIEW_COLUMNS, F.lit("kept").alias("action"))
-        self._reviews.merge(0, stored)
+        self._reviews.merge(0, _entries(deduped, 0), _newest)
 
     def merge(self, feed: DataFrame) -> None:
         """Add or replace each review by its latest version in the feed, unless that is older."""
         version = self._reviews.next_version()
-        identified = filter_identified(feed)
-        # Wrapped in a struct, a missing time sorts below all others and differs from a missing row.
-        written = F.struct("unixReviewTime")
-        stored = self._reviews.lookup(identified).select(*KEY, written.alias("stored"))
-        is_new = F.col("stored").isNull()
-        changes = (
-            latest_versions(identified)
-            .join(stored, list(KEY), "left")
-            .where(is_new | (written >= F.col("stored")))
-            .select(
-                *STORED_REVIEW_COLUMNS,
-                F.when(is_new, "inserted").otherwise("updated").alias("action"),
-            )
-        )
+        changes = _entries(latest_versions(filter_identified(feed)), version)
         rejected = feed.where(F.col("reviewerID").isNull() | F.col("asin").isNull())
         side_by_side(
             self.spark,
             partial(self._rejected.append, self._rejected.next_version(), rejected),
-            partial(self._reviews.merge, version, changes),
+            partial(self._reviews.merge, version, changes, _newest),
         )
 
     def read(self) -> DataFrame:
         """The reviews, with what the last merge did to each: 'inserted', 'updated' or 'kept'."""
         last = self._reviews.next_version() - 1
-        action = F.when(F.col("step") == last, F.col("action")).otherwise("kept")
+        is_old = (F.col("step") < last) | (last == 0)
+        action = F.when(is_old, "kept").when(F.col("replaces"), "updated").otherwise("inserted")
         return self._reviews.read(last).select(*STORED_REVIEW_COLUMNS, action.alias("action"))
 
     def rejected(self) -> DataFrame:
         """The feed messages set aside for lacking a reviewer or a product, each once."""
         return self._rejected.read().dropDuplicates(["delivery_id"])
+
+
+def _entries(reviews: DataFrame, step: int) -> DataFrame:
+    """Reviews as they are stored: with the `step` that wrote each, and if it `replaces` another."""
+    marks = {"step": F.lit(step), "replaces": F.lit(False)}
+    return reviews.select(*STORED_REVIEW_COLUMNS).withColumns(marks)
+
+
+def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The version written last, or of two that tie the one from the feed. No time is the least."""
+    newest_first = Window.partitionBy(*key).orderBy(F.desc("unixReviewTime"), F.desc("step"))
+    replaces = F.lead("step").over(newest_first).isNotNull()
+    ranked = rows.withColumns({"replaces": replaces, "place": F.row_number().over(newest_first)})
+    return ranked.where("place = 1").drop("place")

@@ -35,6 +35,12 @@ def first_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[ColumnOr
     return df.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def sum_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row for each key, with the sums of all other columns."""
+    sums = (F.sum(name).alias(name) for name in df.columns if name not in key)
+    return df.groupBy(*key).agg(*sums)
+
+
 def dedupe_reviews(
     reviews: DataFrame, key: Sequence[str] = KEY, order_by: Sequence[ColumnOrName] | None = None
 ) -> DataFrame:

@@ -13,10 +13,8 @@ from pyspark.sql.types import StructType
 
 from aislewise.sources.files import qualified
 
-KEY_HASH = "key_hash"
 
-
-def write(rows: DataFrame, address: str, buckets: int, by: Sequence[str] = (KEY_HASH,)) -> None:
+def write(rows: DataFrame, address: str, buckets: int, by: Sequence[str]) -> None:
     """Write one file per bucket to a new folder."""
     spark = rows.sparkSession
     writer = rows.repartition(buckets, *by).write.bucketBy(buckets, *by)
@@ -25,11 +23,7 @@ def write(rows: DataFrame, address: str, buckets: int, by: Sequence[str] = (KEY_
 
 
 def read(
-    spark: SparkSession,
-    address: str,
-    schema: StructType,
-    buckets: int,
-    by: Sequence[str] = (KEY_HASH,),
+    spark: SparkSession, address: str, schema: StructType, buckets: int, by: Sequence[str]
 ) -> DataFrame:
     location = qualified(spark, address).replace("\\", "\\\\").replace("'", "\\'")
     with _passing_name(spark) as name:

@@ -7,34 +7,32 @@ micro-batches safe. Nothing is overwritten or removed. A table has one writer at
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
-from itertools import groupby
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislewise.sources import bucketed, files
+from aislewise.operators.skew import shuffle_width
+from aislewise.sources import files
+from aislewise.sources.scratch import staged
 
 
 @dataclass(frozen=True)
 class Commit:
     """Where a step's rows are, and how they relate to those of earlier steps.
 
-    A `full` step holds the whole table; another may include the `absorbs` steps just before it.
-    `buckets` is 0 unless the folder is bucketed. `companion` is the commit of a second table that
-    changes together with this one.
+    A `full` step holds the whole table; another may replace some `partitions`. `companion` is the
+    commit of a second table that changes together with this one.
     """
 
     folder: str
     schema: dict
     full: bool = False
-    categories: Sequence[str] = ()
-    absorbs: int = 0
-    buckets: int = 0
+    partitions: Sequence[str | int] = ()
     companion: dict | None = None
 
 
@@ -66,6 +64,11 @@ class VersionedTable:
         """The rows that one step wrote."""
         return self._scan([version])
 
+    def watch(self, version: int) -> DataFrame:
+        """The rows that one step wrote, as a stream."""
+        reader = self.spark.readStream.schema(self.step(version).schema)
+        return reader.parquet(f"{self.root}/{self._commit(version).folder}")
+
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table after step `as_of`, by default the last."""
         return self._scan(self._live_versions(as_of))
@@ -73,11 +76,7 @@ class VersionedTable:
     def draft(self, version: int, rows: DataFrame, **details) -> Commit:
         """Write the rows of a step without letting readers see them yet."""
         commit = Commit(f"step-{version}-{uuid4().hex[:12]}", rows.schema.jsonValue(), **details)
-        address = f"{self.root}/{commit.folder}"
-        if commit.buckets:
-            bucketed.write(rows, address, commit.buckets)
-        else:
-            rows.write.parquet(address, partitionBy=list(self.partition_by))
+        rows.write.parquet(f"{self.root}/{commit.folder}", partitionBy=list(self.partition_by))
         return commit
 
     def publish(self, version: int, commit: Commit) -> None:
@@ -88,15 +87,11 @@ class VersionedTable:
 
     def rows_of(self, *commits: Commit) -> DataFrame:
         """The rows in the folders of commits or drafts."""
-        schema, parts = StructType.fromJson(commits[-1].schema), []
-        for buckets, alike in groupby(commits, lambda commit: commit.buckets):
-            folders = [f"{self.root}/{commit.folder}" for commit in alike]
-            if buckets:
-                parts += [bucketed.read(self.spark, folder, schema, buckets) for folder in folders]
-            elif self.partition_by:
-                parts += [self.spark.read.schema(schema).parquet(folder) for folder in folders]
-            else:
-                parts.append(self.spark.read.schema(schema).parquet(*folders))
+        schema = StructType.fromJson(commits[-1].schema)
+        folders = [f"{self.root}/{commit.folder}" for commit in commits]
+        read = self.spark.read.schema(schema).parquet
+        # Spark finds partition columns below one folder at a time.
+        parts = map(read, folders) if self.partition_by else [read(*folders)]
         return reduce(DataFrame.unionByName, parts).select(*schema.names)
 
     def _is_due(self, version: int) -> bool:
@@ -112,12 +107,8 @@ class VersionedTable:
         version = committed - 1 if as_of is None else as_of
         if not 0 <= version < committed:
             raise FileNotFoundError(f"step {max(version, 0)} of {self.root} is not committed")
-        live = []
-        while version >= 0:
-            live.insert(0, version)
-            commit = self._commit(version)
-            version = -1 if commit.full else version - commit.absorbs - 1
-        return live
+        first = next((early for early in range(version, 0, -1) if self._commit(early).full), 0)
+        return list(range(first, version + 1))
 
     def _commit(self, version: int) -> Commit:
         if version not in self._commits:
@@ -129,30 +120,72 @@ class VersionedTable:
         return self.rows_of(*map(self._commit, versions))
 
 
-class CategoryTable(VersionedTable):
-    """A table divided by category, in which a step replaces some categories and spares the rest."""
-
-    partition_by = ("category",)
+class PartitionedTable(VersionedTable):
+    """A table in which a step replaces some partitions of one column and spares the rest."""
 
-    def replace_categories(self, version: int, categories: Sequence[str], rows: DataFrame) -> None:
-        """Make `rows` the content of these categories; one without rows becomes empty."""
+    def replace_partitions(
+        self, version: int, partitions: Sequence[str | int], rows: DataFrame, full: bool = False
+    ) -> None:
+        """Make `rows` the content of these partitions; one without rows becomes empty."""
         if self._is_due(version):
-            self.publish(version, self.draft(version, rows, categories=sorted(categories)))
-
-    def step(self, version: int) -> DataFrame:
-        # Spark files an empty name under the partition for null, and no category is null.
-        return super().step(version).fillna("", ["category"])
+            draft = self.draft(version, rows, full=full, partitions=sorted(partitions))
+            self.publish(version, draft)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         parts, replaced = [], set()
         for version in reversed(self._live_versions(as_of)):
-            current = set(self._commit(version).categories) - replaced
+            current = set(self._commit(version).partitions) - replaced
             replaced |= current
             if current or not parts:
-                parts.append(self.step(version).where(F.col("category").isin(sorted(current))))
+                is_current = F.col(*self.partition_by).isin(sorted(current))
+                parts.append(self.step(version).where(is_current))
         return reduce(DataFrame.unionByName, parts)
 
 
+class BucketedTable(PartitionedTable):
+    """One row per key, with a hash of the key as the partition column `bucket`. Nulls match.
+
+    There are as many buckets as the session that created the table had shuffle partitions.
+    """
+
+    partition_by = ("bucket",)
+
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str]) -> None:
+        super().__init__(spark, root)
+        self.key = tuple(key)
+
+    def merge(
+        self, version: int, changes: DataFrame, combine: Callable[[DataFrame, list[str]], DataFrame]
+    ) -> None:
+        """Commit `changes`, one row per key, as step `version`. Only their buckets are rewritten.
+
+        `combine(rows, key)` makes one row of the stored and the changed one of each key.
+        """
+        if not self._is_due(version):
+            return
+        count = len(self._commit(0).partitions) if version else shuffle_width(self.spark)
+        bucket = F.pmod(F.xxhash64(*self.key), F.lit(count)).cast("int")
+        changes = changes.withColumn("bucket", bucket)
+        if version == 0:
+            self.replace_partitions(0, range(count), changes.repartitionById(count, "bucket"))
+            return
+        with staged(changes) as new:
+            touched = new.agg(F.collect_set("bucket")).first()[0]
+            rows = self.read().where(F.col("bucket").isin(touched)).unionByName(new)
+            merged = combine(rows.repartitionById(count, "bucket"), ["bucket", *self.key])
+            self.replace_partitions(version, touched, merged, full=len(touched) == count)
+
+
+class CategoryTable(PartitionedTable):
+    """A table divided by category."""
+
+    partition_by = ("category",)
+
+    def step(self, version: int) -> DataFrame:
+        # Spark files an empty name under the partition for null, and no category is null.
+        return super().step(version).fillna("", ["category"])
+
+
 class CompanionTable(CategoryTable):
     """A category table whose steps are recorded in another's commits, so both change at once."""
 

@@ -8,12 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.concurrency import side_by_side
 from aislewise.functions.text import is_blank
+from aislewise.operators.dedupe import sum_per_key
 from aislewise.schema import KEY, REVIEW_SCHEMA
-from aislewise.sources.incremental import TotalsTable
 from aislewise.sources.json_lines import parse_lines
 from aislewise.sources.scratch import staged
 from aislewise.sources.versioned import VersionedTable
-from aislewise.streaming.runtime import StreamJob, first_seen, new_rows, with_first_sightings
+from aislewise.streaming.runtime import (
+    ChangeLog,
+    StreamJob,
+    first_seen,
+    new_rows,
+    with_first_sightings,
+)
 
 # The figures of `FileIntake`, each with the kinds of row that it counts.
 _INTAKE_COUNTS = {
@@ -35,7 +41,7 @@ class FileIntake(StreamJob):
         super().__init__(spark, folder, interval)
         self.reviews = VersionedTable(spark, f"{folder}/reviews")
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
-        self._counts = TotalsTable(spark, f"{folder}/counts", ["category"])
+        self._counts = ChangeLog(spark, f"{folder}/counts", partial(sum_per_key, key=["category"]))
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         """Start on a stream from `watch_lines`."""
@@ -67,7 +73,7 @@ class FileIntake(StreamJob):
                 self.spark,
                 partial(self.reviews.append, number, reviews),
                 partial(self.quarantine.append, number, malformed),
-                partial(self._counts.merge, number, rows.groupBy("category").agg(*counts)),
+                partial(self._counts.add, number, rows.groupBy("category").agg(*counts)),
             )
 
     def result(self) -> DataFrame:
@@ -75,7 +81,7 @@ class FileIntake(StreamJob):
         if self._counts.next_version() == 0:
             counts = [F.col("id").alias(name) for name in _INTAKE_COUNTS]
             return self.spark.range(0).select(F.lit("").alias("category"), *counts)
-        return self._counts.read()
+        return self._counts.current()
 
 
 class FirstReviews(StreamJob):

@@ -1,70 +1,99 @@
 """Live figures of the market: the scorecard, daily volume, trending products and new customers."""
 
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from aislewise.concurrency import side_by_side
-from aislewise.functions.dates import HOUR_SECONDS, has_time, utc_date, utc_day
+from aislewise.functions.dates import HOUR_SECONDS, has_time, utc_date
 from aislewise.functions.votes import is_positive, percentage
-from aislewise.jobs.running_totals import RunningTotals
-from aislewise.operators.dedupe import top_per_key
+from aislewise.operators.dedupe import first_per_key, sum_per_key, top_per_key
 from aislewise.operators.features import measure_reviews
 from aislewise.operators.prepare import filter_identified
-from aislewise.schema import KEY, REVIEWER
-from aislewise.sources.incremental import KeyedTable, PeriodTable, TotalsTable
+from aislewise.schema import CATEGORY, KEY, REVIEWER
 from aislewise.sources.scratch import staged
 from aislewise.sources.versioned import VersionedTable
-from aislewise.streaming.runtime import StreamJob, first_seen, new_rows, with_first_sightings
+from aislewise.streaming.runtime import (
+    ChangeLog,
+    StreamJob,
+    first_seen,
+    new_rows,
+    thinned,
+    with_first_sightings,
+)
+
+_RANK = ("written", "delivery_id")
+_AMOUNTS = ("review_count", "voted_count", "positive_count", "texts", "words")
+_NO_TIME = -(2**63)
+_WINDOW = ("category", "window_start")
+
+
+class _Supersede(StatefulProcessor):
+    """Holds what a review's latest version adds to the sums, and emits what a later one changes."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        fields = [StructField(name, LongType()) for name in (*_RANK, *_AMOUNTS)]
+        self.state = handle.getValueState("version", StructType(fields))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        latest = max(tuple(row[name] for name in (*_RANK, *_AMOUNTS)) for row in rows)
+        held = tuple(self.state.get() or ())
+        if latest > held:
+            self.state.update(latest)
+            changes = [new - old for new, old in zip(latest, held)] if held else latest
+            yield Row("category", *_AMOUNTS)(key[0], *changes[len(_RANK) :])
 
 
 class LiveScorecard(StreamJob):
     """Publishes the category scorecard after each batch of a feed in which edits replace reviews.
 
-    A streaming aggregate cannot take back what an earlier version added, so the batches go through
-    `RunningTotals`. Each published version stays readable in `scorecard`.
+    A streaming aggregate cannot take back what an earlier version added. So each review's few
+    numbers are keyed state, and a batch adds only their differences to the sums. Each published
+    version stays readable in `scorecard`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None) -> None:
         super().__init__(spark, folder, interval)
         self.scorecard = VersionedTable(spark, f"{folder}/scorecard")
-        self._running = RunningTotals(spark, folder, key=[*KEY, "is_review"], by=["category"])
+        self._sums = ChangeLog(spark, f"{folder}/sums", partial(sum_per_key, key=CATEGORY))
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start on a stream of feed messages."""
-        # A message makes a record of its review and one of its reviewer. The ledger holds each
-        # record once, so the distinct reviewers become a plain sum like the other figures.
-        records = (
-            measure_reviews(feed)
-            .select(*KEY, "unixReviewTime", "delivery_id", "overall", "voted", "word_count")
-            .withColumn("is_review", F.explode(F.lit([True, False])))
-            .where(F.col("is_review") | F.col("reviewerID").isNotNull())
-            .withColumn("asin", F.when(F.col("is_review"), F.col("asin")))
+        voted, words = F.col("voted"), F.col("word_count")
+        amounts = (F.lit(1), voted, voted & is_positive(), words.isNotNull(), words)
+        versions = measure_reviews(feed).select(
+            *KEY,
+            F.coalesce("unixReviewTime", F.lit(_NO_TIME)).alias("written"),
+            "delivery_id",
+            *(F.zeroifnull(of.cast("long")).alias(name) for name, of in zip(_AMOUNTS, amounts)),
+        )
+        schema = versions.select("category", *_AMOUNTS).schema.toNullable()
+        changes = (
+            thinned(versions, KEY, greatest=_RANK)
+            .groupBy(*KEY)
+            .transformWithState(_Supersede(), schema, outputMode="Update", timeMode="None")
         )
-        return self._launch(records, self._store, [self.scorecard], mode="append")
+        newcomers = first_seen(feed.select(*REVIEWER).dropna())
+        newcomers = newcomers.select("category", F.lit(1).alias("reviewer_count"))
+        stream = changes.unionByName(newcomers, allowMissingColumns=True).fillna(0)
+        return self._launch(stream, self._store, [self._sums, self.scorecard])
 
     def _store(self, number: int, batch: DataFrame) -> None:
-        review = F.col("is_review")
-        voted = review & F.col("voted")
-        words = F.when(review, F.col("word_count"))
-        amounts = {
-            "review_count": review.cast("int"),
-            "reviewer_count": (~review).cast("int"),
-            "voted_count": voted.cast("int"),
-            "positive_count": (voted & is_positive()).cast("int"),
-            "texts": words.isNotNull().cast("int"),
-            "words": words,
-        }
-        self._running.apply(batch, F.struct("unixReviewTime", "delivery_id"), amounts)
-        scorecard = self._running.totals.read().withColumns(
-            {
-                "satisfaction_pct": percentage("positive_count", "voted_count"),
-                "avg_word_count": F.try_divide("words", "texts"),
-            }
+        self._sums.add(number, sum_per_key(batch, CATEGORY))
+        scorecard = self._sums.current().select(
+            "category",
+            "review_count",
+            "reviewer_count",
+            "voted_count",
+            "positive_count",
+            percentage("positive_count", "voted_count").alias("satisfaction_pct"),
+            F.try_divide("words", "texts").alias("avg_word_count"),
         )
-        self.scorecard.replace(number, scorecard.drop("texts", "words"))
+        self.scorecard.replace(number, scorecard)
 
     def result(self) -> DataFrame:
         """The scorecard last published."""
@@ -86,7 +115,8 @@ class DailyVolume(StreamJob):
         super().__init__(spark, folder, interval)
         self.grace_hours = grace_hours
         self.late = VersionedTable(spark, f"{folder}/late")
-        self._days = TotalsTable(spark, f"{folder}/days", ["category", "review_date"])
+        per_day = partial(sum_per_key, key=["category", "review_date"])
+        self._days = ChangeLog(spark, f"{folder}/days", per_day)
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start on a stream of feed messages."""
@@ -112,12 +142,12 @@ class DailyVolume(StreamJob):
             side_by_side(
                 self.spark,
                 partial(self.late.append, number, messages.where(late).select("if_late.*")),
-                partial(self._days.merge, number, days),
+                partial(self._days.add, number, days),
             )
 
     def result(self) -> DataFrame:
         """On-time and late messages of each day, open days too, and the on-time mean rating."""
-        days = self._days.read().withColumn("avg_rating", F.try_divide("rating_sum", "ratings"))
+        days = self._days.current().withColumn("avg_rating", F.try_divide("rating_sum", "ratings"))
         return days.drop("rating_sum", "ratings")
 
 
@@ -125,7 +155,7 @@ class TrendingProducts(StreamJob):
     """Tracks the products with the most distinct reviewers in windows that start each UTC midnight.
 
     A reviewer adds one to a product's window the first time they are seen in it, however late.
-    The state holds each day of a review once; its windows are worked out from the days nearby.
+    The state is one small entry for each review and window.
     """
 
     def __init__(
@@ -133,66 +163,65 @@ class TrendingProducts(StreamJob):
     ) -> None:
         super().__init__(spark, folder, interval)
         self.days = days
-        self._counts = TotalsTable(spark, f"{folder}/counts", ["category", "window_start", "asin"])
-        self._seen = PeriodTable(spark, f"{folder}/seen", KEY)
+        per_product = partial(sum_per_key, key=[*_WINDOW, "asin"])
+        self._counts = ChangeLog(spark, f"{folder}/counts", per_product)
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start on a stream of feed messages."""
-        days = filter_identified(feed).where(has_time()).select(*KEY, utc_day().alias("day"))
-        return self._launch(first_seen(days), self._store, [self._seen, self._counts])
+        starts = F.explode(F.sequence(F.date_sub(utc_date(), self.days - 1), utc_date()))
+        dated = filter_identified(feed).where(has_time())
+        stream = first_seen(dated.select(*KEY, starts.alias("window_start")))
+        return self._launch(stream, self._store, [self._counts])
 
     def _store(self, number: int, batch: DataFrame) -> None:
-        period = F.floor(F.col("day") / self.days)
-        with staged(batch.withColumns({"period": period, "batch": F.lit(number)})) as new:
-            self._seen.merge(number, new)
-            nearby = new.withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
-            counted = self._windows(self._seen.lookup(nearby).where(F.col("batch") < number))
-            newcomers = self._windows(new).subtract(counted).groupBy(*self._counts.key)
-            self._counts.merge(number, newcomers.agg(F.count("*").alias("reviewer_count")))
-
-    def _windows(self, days: DataFrame) -> DataFrame:
-        date = F.date_from_unix_date("day")
-        starts = F.sequence(F.date_sub(date, self.days - 1), date)
-        return days.select(*KEY, F.explode(starts).alias("window_start"))
+        newcomers = batch.groupBy(*_WINDOW, "asin").agg(F.count("*").alias("reviewer_count"))
+        self._counts.add(number, newcomers)
 
     def result(self, n: int = 5) -> DataFrame:
         """The first `n` products of each category and window."""
-        window = ["category", "window_start"]
-        top = top_per_key(self._counts.read(), window, [F.desc("reviewer_count"), "asin"], n)
-        return top.select(*window, "position", "asin", "reviewer_count")
+        top = top_per_key(self._counts.current(), _WINDOW, [F.desc("reviewer_count"), "asin"], n)
+        return top.select(*_WINDOW, "position", "asin", "reviewer_count")
 
 
 class NewReviewers(StreamJob):
-    """Tracks market growth: the reviewers in the feed whom a category's archive has never seen."""
+    """Tracks market growth: the reviewers in the feed whom a category's archive has never seen.
+
+    The archive's reviewers are the initial state: they enter with the first batch, as arrivals
+    before any date. A batch emits only the reviewers whose earliest arrival it has changed.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, archive: DataFrame, interval: str | None = None
     ) -> None:
         super().__init__(spark, folder, interval)
         self._archive = archive
-        self._known = KeyedTable(spark, f"{folder}/known", REVIEWER)
-        self._arrivals = KeyedTable(spark, f"{folder}/arrivals", REVIEWER)
+        self._known = VersionedTable(spark, f"{folder}/known")
+        earliest = partial(first_per_key, key=REVIEWER, order_by=["arrival_date"])
+        self._arrivals = ChangeLog(spark, f"{folder}/arrivals", earliest)
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start on a stream of feed messages. The archive is read on the first start only."""
-        named = F.col("reviewerID").isNotNull()
-        self._known.merge(0, self._archive.where(named).select(*REVIEWER).distinct())
-        arrival = F.min(utc_date(F.unix_seconds("received_at"))).alias("arrival_date")
-        stream = feed.where(named).groupBy(*REVIEWER).agg(arrival)
-        return self._launch(stream, self._store, [self._arrivals])
-
-    def _store(self, number: int, batch: DataFrame) -> None:
-        with staged(batch) as seen:
-            newcomers = seen.join(self._known.lookup(seen), list(REVIEWER), "left_anti")
-            self._arrivals.merge(number, newcomers)
+        self._known.append(0, self._archive.select(*REVIEWER).dropna().distinct())
+        arrivals = feed.select(*REVIEWER, utc_date(F.unix_seconds("received_at")).alias("date"))
+        stream = (
+            arrivals.dropna()
+            .unionByName(self._known.watch(0), allowMissingColumns=True)
+            .withColumn("seen", F.current_timestamp())
+            .groupBy(*REVIEWER)
+            .agg(F.min(F.struct("date", "seen")).alias("first"), F.max("seen").alias("seen"))
+            .where("first.date IS NOT NULL AND first.seen = seen")
+            .selectExpr(*REVIEWER, "first.date AS arrival_date")
+        )
+        return self._launch(stream, self._arrivals.add, [self._arrivals])
 
     def result(self) -> DataFrame:
         """The new reviewers of each category and day, and the size of its market after that day."""
         # Known reviewers have no arrival date, which sorts first and so opens the running sum.
-        everyone = self._arrivals.read().unionByName(self._known.read(), allowMissingColumns=True)
         so_far = Window.partitionBy("category").orderBy(F.asc_nulls_first("arrival_date"))
         return (
-            everyone.groupBy("category", "arrival_date")
+            self._arrivals.current()
+            .unionByName(self._known.read(), allowMissingColumns=True)
+            .groupBy("category", "arrival_date")
             .agg(F.count("*").alias("new_reviewers"))
             .withColumn("market_size", F.sum("new_reviewers").over(so_far))
             .where(F.col("arrival_date").isNotNull())

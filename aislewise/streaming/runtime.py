@@ -1,10 +1,12 @@
 """What the streaming jobs share: starting, resuming, and storing each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from threading import Lock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,12 +22,45 @@ STREAM_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join of two streams then has one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     # No job waits for a watermark before it emits, so a batch without data has nothing to write.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+REWRITE_EVERY = 16
+
 _starting = Lock()
 
 
+class ChangeLog(VersionedTable):
+    """The rows that a job's batches emitted, and the query that will `combine` them.
+
+    Batches append to it and never look anything up. To keep it short, every `rewrite_every`-th
+    replaces it by its combined rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        combine: Callable[[DataFrame], DataFrame],
+        rewrite_every: int = REWRITE_EVERY,
+    ) -> None:
+        super().__init__(spark, root)
+        self.combine = combine
+        self.rewrite_every = rewrite_every
+
+    def add(self, number: int, rows: DataFrame) -> None:
+        """Commit the rows of a batch."""
+        if number and number % self.rewrite_every == 0:
+            self.replace(number, self.combine(self.read(number - 1).unionByName(rows)))
+        else:
+            self.append(number, rows)
+
+    def current(self) -> DataFrame:
+        return self.combine(self.read())
+
+
 class StreamJob(ABC):
     """A streaming job whose checkpoint and tables live under one folder.
 
@@ -87,6 +122,23 @@ def _stream_defaults(spark: SparkSession) -> AbstractContextManager[None]:
     return with_defaults(spark, defaults)
 
 
+def thinned(stream: DataFrame, key: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
+    """Of the rows of a key that a task reads together, only one: any, or the `greatest` in order.
+
+    Keyed state has no partial step before its shuffle. This is one, so that a key with very many
+    rows does not flood a task. Null is least.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.sort_by([(name, "descending") for name in greatest]) if greatest else batch
+            keys = pa.table({**{name: rows[name] for name in key}, "_row": np.arange(len(rows))})
+            firsts = keys.group_by(list(key), use_threads=False).aggregate([("_row", "min")])
+            yield rows.take(firsts["_row_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
 def first_seen(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch where it first appears. For update mode.
 

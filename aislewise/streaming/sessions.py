@@ -1,38 +1,92 @@
 """Grouping each customer's messages into sittings, as a stand-in for shopping baskets."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.types import StructType
 
-from aislewise.functions.dates import has_time, utc_day
+from aislewise.concurrency import side_by_side
+from aislewise.functions.dates import DAY_SECONDS, has_time, utc_day
 from aislewise.operators.customers import SESSION_GAP_SECONDS, reviewer_sessions
-from aislewise.schema import KEY
-from aislewise.sources.incremental import PeriodTable
 from aislewise.sources.scratch import staged
-from aislewise.streaming.runtime import StreamJob, first_seen
+from aislewise.streaming.runtime import ChangeLog, StreamJob, thinned
 
+MAX_HELD_MESSAGES = 256
 
-class _SessionTable(PeriodTable):
-    """Sessions, each listed under every day on which a message could still extend it.
+_MESSAGE = Row("delivery_id", "unixReviewTime", "category", "asin")
+_MESSAGE_TYPE = "struct<delivery_id: long, unixReviewTime: long, category: string, asin: string>"
+_SESSION = Row("start_time", "end_time", "message_count", "product_count", "category_count")
+_SESSION_TYPE = "struct<{}>".format(", ".join(f"{name}: long" for name in _SESSION))
 
-    Sessions only grow and merge, so a row is out of date exactly when another one covers it.
-    """
 
-    def _fold(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        widest_first = Window.partitionBy("reviewerID", "period").orderBy(
-            "start_time", F.desc("end_time"), F.desc("message_count")
-        )
-        reached = F.max("end_time").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
-        rows = base.unionByName(changes).withColumn("covered", F.col("end_time") <= reached)
-        return rows.where("covered IS NOT TRUE").drop("covered")
+class _Session(NamedTuple):
+    """A run of one customer's messages within a day. It has none once they are passed on."""
+
+    start: int
+    end: int
+    messages: frozenset[Row]
+
+    def figures(self) -> Row:
+        products = {message.asin for message in self.messages} - {None}
+        categories = {message.category for message in self.messages}
+        counts = map(len, (self.messages, products, categories)) if self.messages else [None] * 3
+        return _SESSION(self.start, self.end, *counts)
+
+
+class _DaySessions(StatefulProcessor):
+    """Emits each session of a customer's day that changes, and the messages that it cannot hold."""
+
+    def __init__(self, gap_seconds: int, max_held: int) -> None:
+        self.gap, self.max_held = gap_seconds, max_held
+        session = f"struct<start: long, end: long, messages: array<{_MESSAGE_TYPE}>>"
+        self.state_schema = StructType.fromDDL(f"sessions array<{session}>")
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("sessions", self.state_schema)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        reviewer, day = key
+        emit = partial(Row("reviewerID", "session", "message"), reviewer)
+        (stored,) = self.state.get() or ([],)
+        known = {
+            _Session(start, end, frozenset(_MESSAGE(*message) for message in messages))
+            for start, end, messages in stored
+        }
+        sessions = set(known)
+        for row in rows:
+            time = row.unixReviewTime
+            near = {own for own in sessions if own.start - self.gap <= time <= own.end + self.gap}
+            new = _Session(time, time, frozenset([_MESSAGE(*(row[name] for name in _MESSAGE))]))
+            starts, ends, messages = zip(new, *near)
+            joined = _Session(min(starts), max(ends), frozenset().union(*messages))
+            if not all(messages) or not self._can_hold(joined, day):
+                yield from (emit(None, message) for message in joined.messages)
+                joined = joined._replace(messages=frozenset())
+            sessions = sessions - near | {joined}
+        if sessions != known:
+            self.state.update(([(*own[:2], list(map(tuple, own.messages))) for own in sessions],))
+            yield from (emit(session.figures(), None) for session in sessions - known)
+
+    def _can_hold(self, session: _Session, day: int) -> bool:
+        reach = (session.start - self.gap, session.end + self.gap)
+        within_day = all(time // DAY_SECONDS == day for time in reach)
+        return within_day and len(session.messages) <= self.max_held
 
 
 class ReviewerSessions(StreamJob):
     """Keeps every customer's sessions current, open ones included.
 
     Spark's `session_window` emits a session only once a watermark has closed it for good, or else
-    rewrites all sessions in every batch. Here a late message may still join two old sessions. So a
-    batch restates the sessions around its messages, and reads only the days that these touch.
+    rewrites all sessions in every batch. Here a late message may still join two old sessions, which
+    are held as keyed state.
+
+    The key is a customer's day, so that a very active one spreads over tasks, and a session holds
+    at most `max_held` messages. Those that grow larger or may continue over midnight pass their
+    messages on to a table, from which `result` counts them exactly.
     """
 
     def __init__(
@@ -41,38 +95,51 @@ class ReviewerSessions(StreamJob):
         folder: str,
         interval: str | None = None,
         gap_seconds: int = SESSION_GAP_SECONDS,
+        max_held: int = MAX_HELD_MESSAGES,
     ) -> None:
         super().__init__(spark, folder, interval)
         self.gap_seconds = gap_seconds
-        self._messages = PeriodTable(spark, f"{folder}/messages", ["reviewerID"])
-        self._sessions = _SessionTable(spark, f"{folder}/sessions", ["reviewerID"])
+        self.max_held = max_held
+        self._sessions = ChangeLog(spark, f"{folder}/sessions", _uncovered)
+        self._messages = ChangeLog(spark, f"{folder}/messages", DataFrame.distinct)
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start on a stream of feed messages."""
         dated = feed.where(has_time() & F.col("reviewerID").isNotNull())
-        stream = first_seen(dated.select("delivery_id", *KEY, "unixReviewTime"))
-        return self._launch(stream, self._store, [self._messages, self._sessions])
+        changes = (
+            thinned(dated.select("reviewerID", utc_day().alias("day"), *_MESSAGE), ["delivery_id"])
+            .groupBy("reviewerID", "day")
+            .transformWithState(
+                _DaySessions(self.gap_seconds, self.max_held),
+                f"reviewerID string, session {_SESSION_TYPE}, message {_MESSAGE_TYPE}",
+                outputMode="Update",
+                timeMode="None",
+            )
+        )
+        return self._launch(changes, self._store, [self._sessions, self._messages])
 
     def _store(self, number: int, batch: DataFrame) -> None:
-        with staged(batch.withColumn("period", utc_day())) as new:
-            self._messages.merge(number, new)
-            if number == 0:
-                self._restate(number, new)
-                return
-            days = new.select("reviewerID", "period")
-            spanned = self._by_day(self._sessions.lookup(days)).select(*days.columns)
-            with staged(days.union(spanned)) as near, staged(self._messages.lookup(near)) as found:
-                self._restate(number, found)
-
-    def _restate(self, number: int, messages: DataFrame) -> None:
-        """A session that reaches beyond these messages comes out short, and stays covered."""
-        self._sessions.merge(number, self._by_day(reviewer_sessions(messages, self.gap_seconds)))
-
-    def _by_day(self, sessions: DataFrame) -> DataFrame:
-        first = utc_day(F.col("start_time") - self.gap_seconds)
-        last = utc_day(F.col("end_time") + self.gap_seconds)
-        return sessions.withColumn("period", F.explode(F.sequence(first, last)))
+        def add(log: ChangeLog, kind: str) -> None:
+            log.add(number, changes.where(F.isnotnull(kind)).select("reviewerID", f"{kind}.*"))
+
+        with staged(batch) as changes:
+            side_by_side(
+                self.spark,
+                partial(add, self._sessions, "session"),
+                partial(add, self._messages, "message"),
+            )
 
     def result(self) -> DataFrame:
         """One row per session."""
-        return self._sessions.read().where(F.col("period") == utc_day("start_time")).drop("period")
+        held = self._sessions.current().where(F.isnotnull("message_count"))
+        return held.unionByName(reviewer_sessions(self._messages.current(), self.gap_seconds))
+
+
+def _uncovered(sessions: DataFrame) -> DataFrame:
+    """Sessions only grow and merge, so a row is out of date exactly when another one covers it."""
+    widest_first = Window.partitionBy("reviewerID", utc_day("start_time")).orderBy(
+        "start_time", F.desc("end_time"), F.desc_nulls_first("message_count")
+    )
+    reached = F.max("end_time").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+    rows = sessions.withColumn("covered", F.col("end_time") <= reached)
+    return rows.where("covered IS NOT TRUE").drop("covered")

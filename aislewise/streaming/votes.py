@@ -2,21 +2,21 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aislewise.concurrency import side_by_side
 from aislewise.functions.dates import HOUR_SECONDS, SECOND_MICROS
 from aislewise.functions.votes import VOTE_THRESHOLD, is_voted
+from aislewise.operators.dedupe import first_per_key
 from aislewise.operators.features import helpfulness_ratio, unpack_votes
 from aislewise.operators.prepare import filter_identified
-from aislewise.operators.skew import grid_join
 from aislewise.schema import KEY
-from aislewise.sources.incremental import KeyedTable, PeriodTable
-from aislewise.sources.scratch import staged
 from aislewise.sources.versioned import VersionedTable
-from aislewise.streaming.runtime import StreamJob, new_rows, with_first_sightings
+from aislewise.streaming.runtime import ChangeLog, StreamJob, thinned
+
+# The join key includes a period of so many spans, so that a review's old rows are not compared.
+_SPANS_PER_PERIOD = 8
 
 
 class VoteThreshold(StreamJob):
@@ -35,7 +35,8 @@ class VoteThreshold(StreamJob):
     ) -> None:
         super().__init__(spark, folder, interval)
         self.more_than = more_than
-        self._crossings = KeyedTable(spark, f"{folder}/crossings", KEY)
+        latest = partial(first_per_key, key=KEY, order_by=[F.desc("batch")])
+        self._crossings = ChangeLog(spark, f"{folder}/crossings", latest)
 
     def start(self, readings: DataFrame) -> StreamingQuery:
         """Start on a stream of vote readings."""
@@ -57,20 +58,25 @@ class VoteThreshold(StreamJob):
                 "now.helpfulness",
             )
         )
-        return self._launch(crossings, self._crossings.merge, [self._crossings])
+        return self._launch(crossings, self._store, [self._crossings])
+
+    def _store(self, number: int, batch: DataFrame) -> None:
+        self._crossings.add(number, batch.withColumn("batch", F.lit(number)))
 
     def result(self) -> DataFrame:
         """One row per review that has ever been above the threshold."""
-        return self._crossings.read().drop("step")
+        return self._crossings.current().drop("batch")
 
 
 class EarlyVotes(StreamJob):
     """Joins each feed message with the vote readings taken within `hours` of its arrival.
 
-    Each message and reading is stored once, in periods of that length, and the state holds only
-    their numbers and times. A batch looks up its own keys in the two periods that can match, so
-    rows match however late they come. With `max_delay`, such as "30 days", rows later than that are
-    dropped and old state is freed.
+    Both streams wait in the state of Spark's join, so rows match however late they come. With
+    `max_delay`, such as "30 days", rows later than that are dropped and old state is freed.
+
+    Which review will be hot is not known in advance, so all are salted: their messages are divided
+    into `message_parts` and their readings into `reading_parts`, and each part meets a copy of the
+    other side's. More parts spread a hot review wider and cost more state. A job must keep them.
     """
 
     def __init__(
@@ -80,64 +86,59 @@ class EarlyVotes(StreamJob):
         interval: str | None = None,
         hours: int = 168,
         max_delay: str | None = None,
+        message_parts: int = 2,
+        reading_parts: int = 8,
     ) -> None:
         super().__init__(spark, folder, interval)
         self.max_delay = max_delay
-        self._span = hours * HOUR_SECONDS * SECOND_MICROS
-        self._events = PeriodTable(spark, f"{folder}/events", [*KEY, "is_message"])
+        self.hours = hours
+        self.message_parts = message_parts
+        self.reading_parts = reading_parts
         self._matches = VersionedTable(spark, f"{folder}/matches")
 
     def start(self, feed: DataFrame, readings: DataFrame) -> StreamingQuery:
         """Start on a stream of feed messages and one of vote readings."""
-        measured = helpfulness_ratio(unpack_votes(readings))
-        nothing = F.lit(None).cast("double")
-        messages = feed.withColumns({"total_votes": nothing.cast("bigint"), "helpfulness": nothing})
-        stream = self._sightings(messages, True, "delivery_id", "received_at").unionByName(
-            self._sightings(measured.withColumn("overall", nothing), False, "reading_id", "read_at")
-        )
-        return self._launch(stream, self._store, [self._events, self._matches])
+        span = self.hours * HOUR_SECONDS * SECOND_MICROS
+        arrival, taken = F.unix_micros("received_at"), F.unix_micros("read_at")
 
-    def _sightings(self, stream: DataFrame, is_message: bool, number: str, time: str) -> DataFrame:
-        rows = filter_identified(stream).selectExpr(
-            f"{number} AS number", f"{time} AS time", *KEY, "overall", "total_votes", "helpfulness"
-        )
-        if self.max_delay:
-            rows = rows.withWatermark("time", self.max_delay)
-        sightings = with_first_sightings(rows, ["number", "time"])
-        return sightings.withColumn("is_message", F.lit(is_message))
+        def period(time: Column) -> Column:
+            return F.floor(time / (_SPANS_PER_PERIOD * span + 1))
 
-    def _store(self, number: int, batch: DataFrame) -> None:
-        period, is_message = F.col("period"), F.col("is_message")
-        events = new_rows(batch).withColumn("time", F.unix_micros("time"))
-        events = events.withColumns(
-            {"period": F.floor(F.col("time") / self._span), "batch": F.lit(number)}
-        )
-        with staged(events) as new:
-            self._events.merge(number, new)
-            beside = F.array(period, period + F.when(is_message, 1).otherwise(-1))
-            wanted = new.select(*KEY, (~is_message).alias("is_message"), F.explode(beside))
-            with staged(self._events.lookup(wanted.withColumnRenamed("col", "period"))) as known:
-                earlier = known.where(F.col("batch") < number)
-                of_new, of_earlier = side_by_side(
-                    self.spark, partial(self._match, new, known), partial(self._match, earlier, new)
-                )
-                self._matches.append(number, of_new.unionByName(of_earlier))
-
-    def _match(self, with_messages: DataFrame, with_readings: DataFrame) -> DataFrame:
-        """The messages among some events, joined with their early readings among others."""
-        periods = F.explode(F.array("period", F.col("period") + 1)).alias("period")
-        messages = with_messages.where("is_message").select(
-            *KEY, periods, F.expr("number AS delivery_id"), F.expr("time AS arrival"), "overall"
+        def one_of(parts: int, number: str) -> Column:
+            return F.pmod(F.hash(number), F.lit(parts))
+
+        def each_of(parts: int) -> Column:
+            return F.explode(F.lit(list(range(parts))))
+
+        messages = (
+            self._once(feed, "delivery_id", "received_at", "overall")
+            .withColumn("period", F.explode(F.sequence(period(arrival), period(arrival + span))))
+            .withColumn("message_part", one_of(self.message_parts, "delivery_id"))
+            .withColumn("reading_part", each_of(self.reading_parts))
         )
-        readings = with_readings.where("NOT is_message").selectExpr(
-            *KEY, "period", "number AS reading_id", "time", "total_votes", "helpfulness"
+        measured = helpfulness_ratio(unpack_votes(readings))
+        votes = (
+            self._once(measured, "reading_id", "read_at", "total_votes", "helpfulness")
+            .withColumn("period", period(taken))
+            .withColumn("message_part", each_of(self.message_parts))
+            .withColumn("reading_part", one_of(self.reading_parts, "reading_id"))
         )
-        early = grid_join(messages, readings, [*KEY, "period"]).where(
-            (F.col("time") - F.col("arrival")).between(0, self._span)
+        # Spark frees state by this interval. It follows the session's clocks, so it has some slack.
+        latest = F.expr(f"received_at + INTERVAL {self.hours + 25} HOURS")
+        early = messages.join(votes, [*KEY, "period", "message_part", "reading_part"]).where(
+            F.col("read_at").between(F.col("received_at"), latest) & (taken - arrival <= span)
         )
-        return early.select(
+        matches = early.select(
             "delivery_id", "reading_id", "category", "overall", "total_votes", "helpfulness"
         )
+        return self._launch(matches, self._matches.append, [self._matches], mode="append")
+
+    def _once(self, stream: DataFrame, number: str, time: str, *columns: str) -> DataFrame:
+        """The rows that name a review, each once however often it is delivered."""
+        rows = thinned(filter_identified(stream).select(number, time, *KEY, *columns), [number])
+        if self.max_delay:
+            rows = rows.withWatermark(time, self.max_delay)
+        return rows.dropDuplicates([number, time])
 
     def result(self) -> DataFrame:
         """One row per message and early reading."""

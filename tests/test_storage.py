@@ -5,12 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
+from aislewise.operators.dedupe import sum_per_key
 from aislewise.sources import scratch
-from aislewise.sources.incremental import KeyedTable, TotalsTable
 from aislewise.sources.named import WorkingTables, materialize, release
-from aislewise.sources.versioned import CategoryTable, VersionedTable
+from aislewise.sources.versioned import BucketedTable, CategoryTable, VersionedTable
 from tests.compare import assert_rows, cached_tables, shuffled_columns, table_names
 from tests.made_up import frame
 
@@ -100,70 +99,56 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     assert_rows(table.read(), [(0,)])
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 16])
-def test_merged_rows_replace_all_earlier_rows_of_their_key(spark, tmp_path, compact_every):
-    table = KeyedTable(spark, str(tmp_path), ["category"], compact_every)
-    table.merge(0, pairs(spark, ("a", 1), ("a", 2), ("b", 3), (None, 4)))
-    table.merge(1, pairs(spark, ("a", 5), ("c", 6)))
-    table.merge(2, pairs(spark, (None, 7), ("c", 8), ("c", 9)))
-    table.merge(3, pairs(spark))
-    assert_rows(table.read(), [("a", 5, 1), ("b", 3, 0), (None, 7, 2), ("c", 8, 2), ("c", 9, 2)])
-    assert_rows(table.read(as_of=1), [("a", 5, 1), ("b", 3, 0), (None, 4, 0), ("c", 6, 1)])
-
-
-@pytest.mark.parametrize("compact_every", [1, 2, 16])
-def test_totals_add_up_signed_differences(spark, tmp_path, compact_every):
-    table = TotalsTable(spark, str(tmp_path), ["category"], compact_every)
-    for step, rows in enumerate([[("a", 5)], [("a", -2), ("b", 1)], [("b", 1)], [("a", 10)]]):
-        table.merge(step, pairs(spark, *rows))
-    assert_rows(table.read(), [("a", 13), ("b", 2)])
+def test_merged_rows_combine_with_the_stored_row_of_their_key(spark, strained, tmp_path):
+    steps = [[("a", 5), (None, 4)], [("a", -2), ("b", 1)], [], [("b", 1), (None, 3)], [("a", 10)]]
+    for step, rows in enumerate(steps):
+        # The sessions differ in their number of partitions, and the table keeps the first one's.
+        session = strained if step % 2 else spark
+        table = BucketedTable(session, str(tmp_path / "it's a table"), ["category"])
+        table.merge(step, pairs(session, *rows), sum_per_key)
+    table.merge(4, pairs(spark, ("a retry is ignored", 0)), sum_per_key)
+    assert_rows(table.read().select("category", "amount"), [("a", 13), ("b", 2), (None, 7)])
+    assert_rows(table.read(as_of=1).select("category", "amount"), [("a", 3), ("b", 1), (None, 4)])
 
 
 def test_category_names_survive_being_folder_names(spark, tmp_path):
     rows = [("007", 1), ("7", 2), ("", 3), ("a/b=c%", 4), ("2024-01-01", 5)]
     table = CategoryTable(spark, str(tmp_path))
-    table.replace_categories(0, [name for name, _ in rows], pairs(spark, *rows))
-    table.replace_categories(1, ["7"], pairs(spark))
+    table.replace_partitions(0, [name for name, _ in rows], pairs(spark, *rows))
+    table.replace_partitions(1, ["7"], pairs(spark))
     assert_rows(table.read(), [row for row in rows if row[0] != "7"])
 
 
-def numbered(spark, start, end, amount):
-    return spark.range(start, end).selectExpr("md5(string(id)) AS category", f"{amount}L AS amount")
-
-
-def test_the_base_is_rewritten_only_once_the_changes_have_grown_large(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "it's a table"), ["category"], compact_every=3)
-    table.merge(0, numbered(spark, 0, 40_000, 0))
-    base = set(table.read().inputFiles())
-    for step in range(1, 7):
-        table.merge(step, numbered(spark, step, step + 2, step))
-        assert base < set(table.read().inputFiles()) and len(table._live_versions(None)) <= 3
-    changed = table.read().where("amount > 0").select("amount")
-    assert_rows(changed, [(1,), (2,), (3,), (4,), (5,), (6,), (6,)])
-
-    table.merge(7, numbered(spark, 20_000, 50_000, 7))
-    for step in (8, 9):
-        table.merge(step, pairs(spark))
-    assert base.isdisjoint(table.read().inputFiles())
-    assert_rows(table.read().agg(F.count("*"), F.sum("amount")), [(50_000, 210_027)])
-
-
-def test_the_base_is_not_shuffled_even_if_no_keys_may_be_broadcast(strained, tmp_path):
-    table = KeyedTable(strained, str(tmp_path), ["category"])
-    table.merge(0, numbered(strained, 0, 100, 1))
-    found = table.lookup(numbered(strained, 90, 110, 0))
-    assert "amount" not in shuffled_columns(found) and found.count() == 10
-
-    table.merge(1, numbered(strained, 0, 5, 2))
-    # Only the changes move, to find the newest of each key among them.
-    assert shuffled_columns(table.read()).count("amount") == 1
-
-
-def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["category"])
-    table.merge(0, pairs(spark, *[(str(n), n) for n in range(100)], (None, -1)))
-    needed = table.step(0).where("amount = -1").select("_metadata.file_name").first()[0]
-    for file in tmp_path.glob("step-0-*/*.parquet"):
-        if file.name != needed:
-            file.write_text("damaged on purpose, so that reading it would fail")
-    assert_rows(table.lookup(pairs(spark, (None, 0), (None, 0))), [(None, -1, 0)])
+def test_a_merge_opens_only_the_buckets_of_its_keys_and_shuffles_them_once(spark, tmp_path):
+    table, merged = BucketedTable(spark, str(tmp_path), ["category"]), []
+    table.merge(0, pairs(spark, *[(str(n), n) for n in range(100)], (None, -1)), sum_per_key)
+    needed = f"bucket={table.read().where('amount = -1').first().bucket}"
+    others = {f: f.read_bytes() for f in tmp_path.glob("*/*/*.parquet") if f.parent.name != needed}
+    assert len(others) == 7
+
+    def combine(rows, key):
+        merged.append(shuffled_columns(sum_per_key(rows, key)))
+        return sum_per_key(rows, key)
+
+    for file in others:
+        file.write_text("damaged on purpose, so that reading it would fail")
+    table.merge(1, pairs(spark, (None, 101)), combine)
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert_rows(table.read().select("amount"), [(n,) for n in range(101)])
+    assert [file.parent.name for file in tmp_path.glob("step-1-*/*/*.parquet")] == [needed]
+    assert merged[0].count("category") == 1
+
+
+def test_a_tidying_block_leaves_only_what_it_keeps(spark):
+    def exists(table):
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    earlier = scratch.stage(spark.range(1))
+    with scratch.tidying(spark) as keep:
+        with scratch.tidying(spark) as keep_for_now:
+            passing, result = (keep_for_now(scratch.stage(spark.range(1))) for _ in range(2))
+            dropped = scratch.stage(spark.range(1))
+        assert exists(passing) and not exists(dropped)
+        keep(result)
+    assert exists(earlier) and exists(result) and not exists(passing)

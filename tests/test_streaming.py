@@ -1,19 +1,19 @@
 """The streaming jobs across crashes, restarts and rows that come out of order."""
 
 from datetime import date, timedelta
-from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from aislewise.sources.incremental import COMPACT_EVERY
+from aislewise.operators.customers import reviewer_sessions
 from aislewise.sources.json_lines import watch_lines
 from aislewise.sources.tables import load_table, watch_table
 from aislewise.streaming.intake import FileIntake, FirstReviews
 from aislewise.streaming.market import DailyVolume, LiveScorecard, NewReviewers, TrendingProducts
 from aislewise.streaming.replay import split_batches
-from aislewise.streaming.runtime import STREAM_DEFAULTS
+from aislewise.streaming.runtime import REWRITE_EVERY, STREAM_DEFAULTS, thinned
 from aislewise.streaming.sessions import ReviewerSessions
 from aislewise.streaming.votes import EarlyVotes, VoteThreshold
 from tests.compare import assert_rows, rows_of
@@ -149,7 +149,7 @@ def test_an_earlier_arrival_that_comes_late_moves_the_newcomer(spark, folder, la
 
 
 def test_a_backlog_worked_off_in_many_batches_survives_compaction(spark, tmp_path, folder):
-    batches = COMPACT_EVERY + 2
+    batches = REWRITE_EVERY + 2
     rows = [message(n, f"u{n % 3}", "p", n % 5, second=n, helpful=[0, n]) for n in range(batches)]
     feed = table(spark, "review_feed", rows)
     feed.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "review_feed.parquet"))
@@ -200,7 +200,7 @@ def test_watermarks_free_the_state_of_old_rows(spark, folder, land):
         query = votes.start(feed, land(reading(month, [1, 2], later), name="vote_readings"))
         query.awaitTermination()
     operators = query.lastProgress.stateOperators
-    assert [operator.numRowsRemoved > 0 for operator in operators] == [True] * 2
+    assert [operator.numRowsRemoved > 0 for operator in operators] == [True] * 3
 
 
 def test_daily_volume_is_the_same_from_shuffled_files_one_at_a_time(spark, medium_dir, tmp_path):
@@ -219,19 +219,14 @@ def test_daily_volume_is_the_same_from_shuffled_files_one_at_a_time(spark, mediu
     assert "string" not in state.schema.simpleString()
 
 
-def test_sessions_are_restated_from_nearby_days_alone(spark, folder, land):
+def test_a_session_goes_on_over_days_although_the_job_crashes(spark, folder, land, crash_before):
     job, start = ReviewerSessions(spark, folder), NEW_YEAR_SECONDS
     three_days = [message(n, second=1800 * n) for n in range(144)]
     job.run(land(*three_days, message(200, second=9 * DAY), message(201, "v", second=-9 * DAY)))
-    distant = [start // DAY + 9, start // DAY - 9]
-    files = [f for day in distant for f in Path(folder).glob(f"*/*/period={day}/*.parquet")]
-    contents = {file: file.read_bytes() for file in files}
-    assert len(contents) == 4
-    for file in files:
-        file.write_text("damaged on purpose, so that reading it would fail")
-    job.run(land(message(202, product="q", second=3 * DAY)))
-    for file, content in contents.items():
-        file.write_bytes(content)
+    feed = land(message(202, product="q", second=3 * DAY))
+    crash_before("sessions/1")
+    crashes(job, feed)
+    job.run(feed)
     assert_rows(
         job.result(),
         [
@@ -242,6 +237,36 @@ def test_sessions_are_restated_from_nearby_days_alone(spark, folder, land):
     )
 
 
+def test_sessions_held_as_state_equal_those_of_all_messages_at_once(spark, folder, land):
+    random, job = Random(1), ReviewerSessions(spark, folder, max_held=4)
+    rows = [
+        message(n, f"u{n % 3}", random.choice(["p", "q", None]), second=900 * random.randrange(200))
+        | {"category": random.choice("ab")}
+        for n in range(240)
+    ]
+    for batch in (rows[:100], rows[80:180], rows[170:] + rows[:9]):
+        job.run(land(*batch))
+    assert_rows(job.result(), rows_of(reviewer_sessions(table(spark, "review_feed", rows))))
+    state = spark.read.load(f"{folder}/checkpoint", "statestore", stateVarName="sessions")
+    held = state.select(F.inline("value.sessions")).select(F.size("messages")).distinct()
+    assert_rows(held, [(size,) for size in range(5)])
+
+
+def test_a_task_passes_on_only_the_latest_of_a_hot_keys_rows(spark):
+    rows = spark.range(9_000, numPartitions=3).selectExpr("nullif(id % 2, 0) k", "nullif(id, 4) n")
+    expected = [(n % 2 or None, n) for end in (3_000, 6_000, 9_000) for n in (end - 2, end - 1)]
+    assert_rows(thinned(rows, ["k"], greatest=["n"]), expected)
+
+
+def test_matches_are_stored_once_although_the_join_crashes(spark, folder, land, crash_before):
+    job, first = EarlyVotes(spark, folder), reading(1, [1, 2], HOUR)
+    streams = land(message(1)), land(first, name="vote_readings")
+    crash_before("matches/0")
+    crashes(job, *streams)
+    job.run(land(message(1), message(2)), land(first, name="vote_readings"))
+    assert_rows(job.result().select("delivery_id", "reading_id"), [(1, 1), (2, 1)])
+
+
 def test_the_readings_of_a_hot_review_spread_over_the_tasks(strained, tmp_path, folder):
     readings = [reading(n, [1, 2], HOUR) | {"asin": f"p{n % 3 and n}"} for n in range(600)]
     messages = [message(n, product=f"p{n}") for n in range(600)]
