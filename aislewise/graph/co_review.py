@@ -5,18 +5,15 @@ reviewers only. What two products share in *prolific* reviewers is found as foll
 
 * Products with the same prolific reviewers form a *family*, and only families are compared. Beyond
   the pairs that ordinary reviewers give, all its members have the same n + 1 best partners.
-* Each family lists its most prolific reviewers in a short `head`, and two links that are both in
-  heads are never paired: they add the overlap of the heads. Families that share nothing else must
-  share two head reviewers and are looked up by them. Those whose heads agree down to the later of
-  the two differ only in name for this purpose, so only the first n + 1 are offered.
-* A link outside the heads is matched with its reviewer's other families, a block at a time.
-
-Pairs are counted as bare numbers; names and heads join them afterwards.
+* A category's very most prolific reviewers are bits of one word, each family's `head`. Families
+  that share no one else are compared by their heads alone, and equal heads take part once.
+* Both comparisons go block by block (`best_overlaps`), and keep only the best of each block.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.concurrency import side_by_side
 from aislewise.graph.links import (
     PRODUCT_NUMBER,
     REVIEWER_NUMBER,
@@ -25,14 +22,16 @@ from aislewise.graph.links import (
     distinct_links,
     set_signature,
 )
+from aislewise.graph.overlaps import BLOCK_SIZE, best_overlaps
 from aislewise.operators.dedupe import top_per_key
-from aislewise.operators.skew import MAX_SALTS, salted_join, shuffle_width
-from aislewise.schema import PRODUCT
+from aislewise.operators.ordering import with_row_index
+from aislewise.operators.skew import salted_join, shuffle_width
+from aislewise.schema import CATEGORY, PRODUCT
 from aislewise.sources.scratch import stage
 
-# A reviewer with more products than this is prolific. It is also the size of a block.
+# A reviewer with more products than this is prolific.
 PROLIFIC = 128
-HEAD_SIZE = 32
+HEAD_SIZE = 64
 
 
 def co_reviewed_products(
@@ -41,10 +40,11 @@ def co_reviewed_products(
     min_shared: int = 2,
     prolific: int = PROLIFIC,
     head_size: int = HEAD_SIZE,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Each product's `n` best partners in its category, by reviewers in common and then by name.
 
-    `prolific` and `head_size` change the cost, never the result.
+    `prolific`, `head_size` and `block_size` change the cost, never the result.
     """
     if min_shared < 2:
         raise ValueError(f"partners must share at least two reviewers, got {min_shared!r}")
@@ -53,34 +53,42 @@ def co_reviewed_products(
         graph.join(graph.reviewers.where(kind).select("reviewer"), REVIEWER_NUMBER)
         for kind in (F.col("degree").between(2, prolific), F.col("degree") > prolific)
     )
-    products, links = _families(graph, stage(heavy), min_shared, head_size)
-    outside = stage(_outside_heads(links, prolific))
+    products, families, links = _families(graph, stage(heavy), min_shared, head_size)
 
-    def with_overlap(pairs: DataFrame) -> DataFrame:
-        """Describe both products, and add their prolific reviewers in common to `shared`."""
+    def described(pairs: DataFrame) -> DataFrame:
         others = products.select(F.col("product").alias("other"), F.struct("*").alias("partner"))
-        in_heads = F.size(F.array_intersect("head", "partner.head"))
-        return (
-            pairs.join(products, "product")
-            .join(others, "other")
-            .withColumn("other_family", F.col("partner.family"))
-            .join(outside, ["family", "other_family"], "left")
-            .withColumn("shared", F.col("shared") + in_heads + F.zeroifnull("outside"))
-            .where(F.col("shared") >= min_shared)
+        return pairs.join(products, "product").join(others, "other")
+
+    of_families, shared = ["family", "other_family"], F.col("shared")
+    paired = stage(
+        described(stage(_ordinary_pairs(ordinary))).selectExpr(
+            "product",
+            "other",
+            "ordinary",
+            "family",
+            "partner.family AS other_family",
+            "bit_count(head & partner.head) AS in_heads",
         )
-
-    shared, best_first = F.col("shared"), [F.desc("shared"), F.col("partner.asin")]
-    rivals = _head_pairs(links, n).unionByName(outside.drop("outside")).distinct()
-    rivals = with_overlap(stage(rivals.toDF("product", "other")).withColumn("shared", F.lit(0)))
-    offered = _offers(top_per_key(rivals, ["family"], best_first, n + 1), products, n)
-    pairs = stage(
-        _ordinary_pairs(ordinary)
-        .unionByName(offered)
-        .where(F.col("product") != F.col("other"))
+    )
+    asked = paired.select(of_families).dropna().distinct()
+    compared, by_heads = side_by_side(
+        reviews.sparkSession,
+        lambda: best_overlaps(links, asked, n + 1, min_shared, block_size),
+        lambda: _rivals_by_heads(families, n, min_shared, block_size),
+    )
+    prolific_ones = F.zeroifnull(F.coalesce("shared", "in_heads"))
+    members = products.select("product", "family", "asin").dropna()
+    # An offer may understate what a pair shares, but not for any pair that makes the top.
+    candidates = stage(
+        paired.join(compared, of_families, "left")
+        .select("product", "other", (F.col("ordinary") + prolific_ones).alias("shared"))
+        .union(_offers(compared.union(by_heads), members, n))
+        .where((shared >= min_shared) & (F.col("product") != F.col("other")))
         .groupBy("product", "other")
-        .agg(F.sum("shared").alias("shared"))
+        .agg(F.max("shared").alias("shared"))
     )
-    return top_per_key(with_overlap(pairs), ["product"], best_first, n).select(
+    best_first = [F.desc("shared"), F.col("partner.asin")]
+    return top_per_key(described(candidates), ["product"], best_first, n).select(
         *PRODUCT,
         "position",
         F.col("partner.asin").alias("other_asin"),
@@ -91,84 +99,70 @@ def co_reviewed_products(
 
 def _families(
     graph: Graph, heavy: DataFrame, min_shared: int, head_size: int
-) -> tuple[DataFrame, DataFrame]:
-    """The products with their `family` and `head`, and the families' links with prolific reviewers.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The products and the families, each with `family` and `head`, and the links outside heads.
 
-    A family has the number of its first product by name. A link's `place` in the head is 0 if it
-    is not in it. A product without prolific reviewers is a family of its own.
+    Families are numbered in the order of their first products' names. A product without prolific
+    reviewers has none.
     """
     signatures = heavy.groupBy("product").agg(set_signature("reviewer").alias("signature"))
     eligible = graph.products.where(F.col("degree") >= min_shared)
     signed = stage(eligible.join(signatures, "product"))
-    firsts = signed.groupBy("signature").agg(F.min_by("product", "asin").alias("family"))
-    members = stage(salted_join(signed, firsts, ["signature"]).select("product", "family", "asin"))
-
-    own = graph.join(members.where("product = family"), PRODUCT_NUMBER, rows=heavy).drop("product")
-    own = stage(graph.join(degrees(own, REVIEWER_NUMBER, "reach"), REVIEWER_NUMBER, rows=own))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "reviewer")))
-    heads = stage(
-        top_per_key(own, ["family"], [F.desc("reach"), "reviewer"], head_size)
-        .groupBy("family")
-        .agg(in_order["reviewer"].alias("head"))
+    firsts = signed.groupBy("category", "signature").agg(
+        F.min_by("product", "asin").alias("product"), F.min("asin").alias("asin")
     )
-    products = (
-        eligible.join(members.drop("asin"), "product", "left")
-        .withColumn("family", F.coalesce("family", "product"))
-        .join(heads, "family", "left")
-        .withColumn("head", F.coalesce("head", F.array()))
-    )
-    place = F.array_position("head", F.col("reviewer")).cast("int")
-    return stage(products), stage(own.join(heads, "family").withColumn("place", place))
+    firsts = stage(with_row_index(firsts, PRODUCT, by=()).withColumnRenamed("row_index", "family"))
+
+    own = stage(graph.join(firsts.drop("signature", "asin"), PRODUCT_NUMBER, rows=heavy))
+    reaches = degrees(own, ("category", "reviewer"), "reach")
+    leaders = top_per_key(reaches, CATEGORY, [F.desc("reach"), "reviewer"], min(head_size, 64))
+    bits = leaders.selectExpr("reviewer", "shiftleft(1L, int(position) - 1) AS bit")
+    own = own.join(F.broadcast(bits), "reviewer", "left")
+    head = F.zeroifnull(F.bit_or("bit")).alias("head")
+    families = stage(own.groupBy("category", "family").agg(head))
+    heads = families.drop("category")
+
+    named = firsts.select("signature", "family").join(heads, "family")
+    members = salted_join(signed.select("product", "signature"), named, ["signature"])
+    products = stage(eligible.join(members.drop("signature"), "product", "left"))
+    return products, families, own.where(F.isnull("bit")).join(heads, "family")
 
 
 def _ordinary_pairs(links: DataFrame) -> DataFrame:
-    """A row for each ordinary reviewer whom two products share."""
+    """How many `ordinary` reviewers each two products share."""
     # The rows multiply, so their width is fixed here; by input size it would be too narrow.
     baskets = links.repartition(shuffle_width(links.sparkSession), "reviewer").groupBy("reviewer")
-    return (
+    pairs = (
         baskets.agg(F.collect_list("product").alias("basket"))
         .withColumn("product", F.explode("basket"))
-        .select("product", F.explode("basket").alias("other"), F.lit(1).alias("shared"))
+        .select("product", F.explode("basket").alias("other"))
     )
+    return degrees(pairs.where("product <> other"), ("product", "other"), "ordinary")
 
 
-def _outside_heads(links: DataFrame, block_size: int) -> DataFrame:
-    """How many prolific reviewers two families share `outside` of both their heads."""
-    blocks = F.least(F.ceil(F.col("reach") / block_size), F.lit(MAX_SALTS))
-    offers = links.where("place = 0").select(
-        "reviewer",
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-        F.col("family").alias("other_family"),
-    )
-    matched = (
-        links.select("reviewer", "family", "place", F.pmod(F.hash("family"), blocks).alias("block"))
-        .repartition(shuffle_width(links.sparkSession), "reviewer", "block")
-        .join(offers, ["reviewer", "block"])
-    )
-    # Links in a head are not offered, so their pairs arise one way only and are mirrored here.
-    forward = F.struct("family", "other_family")
-    backward = F.expr("struct(other_family AS family, family AS other_family)")
-    ways = F.when(F.col("place") == 0, F.array(forward)).otherwise(F.array(forward, backward))
-    return degrees(matched.select(F.inline(ways)), ("family", "other_family"), "outside")
-
-
-def _head_pairs(links: DataFrame, n: int) -> DataFrame:
-    """The pairs of families that could make a top `n` through their heads alone."""
-    later = links.where("place > 1").withColumn("ahead", F.slice("head", 1, F.col("place") - 1))
-    earlier = F.explode("ahead").alias("earlier")
-    offers = top_per_key(later, ["reviewer", "ahead"], ["asin"], n + 1).select(
-        "reviewer", earlier, F.col("family").alias("other_family")
-    )
-    seekers = later.select("reviewer", earlier, "family")
-    return salted_join(seekers, offers, ["reviewer", "earlier"]).select("family", "other_family")
+def _rivals_by_heads(families: DataFrame, n: int, min_shared: int, block_size: int) -> DataFrame:
+    """For every family, the n + 1 with which its head has most in common."""
+    kind = ["category", "head"]
+    heads = families.where(F.bit_count("head") >= min_shared).groupBy(*kind)
+    heads = stage(heads.agg(F.min("family").alias("first")))
+    # One imagined reviewer of its whole category brings all heads together, and is taken off again.
+    links = heads.selectExpr("category AS reviewer", "first AS family", "head")
+    nothing = links.selectExpr("family", "family AS other_family").limit(0)
+    rivals = best_overlaps(links, nothing, n + 1, min_shared + 1, block_size)
+    members = stage(salted_join(families, heads, kind)).select("family", "first", "family")
+    return _offers(rivals.withColumn("shared", F.col("shared") - 1), members, n)
 
 
-def _offers(rivals: DataFrame, products: DataFrame, n: int) -> DataFrame:
-    """For every member of a family, the n + 1 best products among its best rival families."""
-    leading = top_per_key(products, ["family"], ["asin"], n + 1).selectExpr(
-        "family AS other_family", "product AS other", "asin"
-    )
-    candidates = rivals.select("family", "other_family", "shared").join(leading, "other_family")
-    best = top_per_key(candidates, ["family"], [F.desc("shared"), "asin"], n + 1)
-    offered = salted_join(products.select("product", "family"), best, ["family"])
-    return offered.select("product", "other", F.lit(0).alias("shared"))
+def _offers(rivals: DataFrame, members: DataFrame, n: int) -> DataFrame:
+    """For every member of a group, the n + 1 best members of its best rival groups.
+
+    `rivals` are rows of (group, other group, shared), and `members` of (member, group, name).
+    Groups are numbered in the order of their first names.
+    """
+    rivals, members = rivals.toDF("group", "rival", "shared"), members.toDF("one", "group", "name")
+    rivals = rivals.groupBy("group", "rival").agg(F.max("shared").alias("shared"))
+    rivals = stage(top_per_key(rivals, ["group"], [F.desc("shared"), "rival"], n + 1))
+    leading = top_per_key(members, ["group"], ["name"], n + 1)
+    offered = salted_join(rivals, leading.selectExpr("group rival", "one other", "name"), ["rival"])
+    best = top_per_key(offered, ["group"], [F.desc("shared"), "name"], n + 1)
+    return salted_join(members.drop("name"), best, ["group"]).select("one", "other", "shared")

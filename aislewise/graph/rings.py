@@ -2,10 +2,17 @@
 
 The search is exact without comparing everyone who shares a bestseller. Accounts with the very same
 products are compared once, as a *team*. With each team's products listed rarest first, two that are
-alike must share one near the top of both lists, so only those places are matched (the prefix and
-position filters of Xiao, Wang, Lin and Yu, 2008). Each candidate pair is then counted in full.
+alike must share several near the top of both lists (the prefix and position filters of Xiao, Wang,
+Lin and Yu, 2008). So teams meet only on *signatures* of three such products, which ordinary buyers
+hardly ever share. Each candidate pair is then counted in full.
+
+All triples of a long list would be too many. Products are therefore hashed into classes, more for
+longer lists, and triples stay within a class: of any 2c + 1 shared products, three lie in one of c
+classes (Wang and others, 2016). Lists are banded by length, and a pair uses the shorter one's band.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +23,9 @@ from aislewise.operators.prepare import filter_identified
 from aislewise.operators.skew import grid_join, salted_join
 from aislewise.sources.scratch import stage
 
+SIGNATURE_SIZE = 3
+
+_PRODUCTS_PER_CLASS = 4
 _PERSON, _ITEM, _TEAM = ("reviewerID",), ("asin",), ("team",)
 
 
@@ -72,28 +82,13 @@ def reviewer_rings(
 
 def _alike_teams(baskets: DataFrame, min_shared: int, min_jaccard: float) -> DataFrame:
     """Each alike pair (`team`, `other`) once."""
-    size, other_size, rest = F.col("size"), F.col("other_size"), F.col("rest")
 
     def enough(shared: Column, either: Column) -> Column:
         return (shared >= min_shared) & (shared / either >= min_jaccard)
 
     links = Links(baskets, [_TEAM, _ITEM])
-    by_rarity = links.join(degrees(links.table, _ITEM), _ITEM)
-    # If this is the rarest product that two teams share, they share at most the `rest` from it on.
-    prefixes = stage(
-        with_row_index(by_rarity, ["degree", "asin"], by=_TEAM)
-        .select("asin", "team", "size", (size - F.col("row_index") + 1).alias("rest"))
-        .where(enough(rest, size))
-    )
-    possible = F.least(rest, F.col("other_rest"))
-    candidates = stage(
-        grid_join(prefixes, prefixes.toDF("asin", "other", "other_size", "other_rest"), _ITEM)
-        .where(F.expr("(size, team) < (other_size, other)"))
-        .where(enough(possible, size + other_size - possible))
-        .select("team", "other", "size", "other_size")
-        .distinct()
-    )
-    shared = F.col("count")
+    candidates = stage(_candidates(_signatures(links, min_shared, min_jaccard), enough))
+    shared, size, other_size = F.col("count"), F.col("size"), F.col("other_size")
     return (
         grid_join(candidates, links.table.select("team", "asin"), _TEAM)
         .join(links.table.selectExpr("team AS other", "asin"), ["other", "asin"], "left_semi")
@@ -102,3 +97,61 @@ def _alike_teams(baskets: DataFrame, min_shared: int, min_jaccard: float) -> Dat
         .where(enough(shared, size + other_size - shared))
         .select("team", "other")
     )
+
+
+def _band(size: Column) -> Column:
+    """The exponent of the greatest power of two that a size reaches."""
+    return F.length(F.bin(size)) - 1
+
+
+def _signatures(links: Links, min_shared: int, min_jaccard: float) -> DataFrame:
+    """Each team's signatures in every `band` that a partner of at most its size could have.
+
+    If a signature is among the first products that two teams share, they share at most `reach`.
+    """
+    length = min(SIGNATURE_SIZE, min_shared)
+
+    def classes_for(size: int) -> int:
+        least_shared = max(min_shared, int(2 * size * min_jaccard / (1 + min_jaccard)))
+        return max(min(size // _PRODUCTS_PER_CLASS, (least_shared - 1) // max(length - 1, 1)), 1)
+
+    size = F.col("size")
+    classes = F.lit([classes_for(2**band) for band in range(32)])[F.col("band")]
+    smallest_partner = F.greatest(F.floor(min_jaccard * size), F.lit(min_shared))
+    rest = size - F.col("row_index") + 1
+    by_rarity = links.join(degrees(links.table, _ITEM), _ITEM)
+    chosen = (
+        with_row_index(by_rarity, ["degree", "asin"], by=_TEAM)
+        .where("degree > 1")
+        .withColumn("band", F.explode(F.sequence(_band(smallest_partner), _band(size))))
+        .withColumn("reach", rest + classes * (length - 1))
+        .where((F.col("reach") >= min_shared) & (F.col("reach") / size >= min_jaccard))
+        .groupBy("team", "size", "band", F.pmod(F.hash("asin"), classes).alias("class"))
+        .agg(F.sort_array(F.collect_list(F.struct("reach", "asin"))).alias("left"))
+        .withColumns({"reach": size, "signature": F.col("band")})
+    )
+    for _ in range(length):
+        chosen = chosen.select("*", F.posexplode("left")).select(
+            "team",
+            "size",
+            "band",
+            F.least("reach", "col.reach").alias("reach"),
+            F.xxhash64("signature", "col.asin").alias("signature"),
+            F.slice("left", F.col("pos") + 2, F.size("left")).alias("left"),
+        )
+    return stage(chosen.drop("left"))
+
+
+def _candidates(signatures: DataFrame, enough: Callable[[Column, Column], Column]) -> DataFrame:
+    """The pairs of a `team` and a larger `other` that share a signature early enough, each once."""
+    size, other_size, reach = F.col("size"), F.col("other_size"), F.col("reach")
+    smaller = signatures.where((F.col("band") == _band(size)) & enough(reach, 2 * size - reach))
+    larger = signatures.drop("band").toDF("other", "other_size", "other_reach", "signature")
+    possible = F.least(reach, F.col("other_reach"))
+    return (
+        grid_join(smaller, larger, ["signature"])
+        .where(F.expr("(size, team) < (other_size, other)"))
+        .where(enough(possible, size + other_size - possible))
+        .select("team", "other", "size", "other_size")
+        .distinct()
+    )

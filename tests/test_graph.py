@@ -1,11 +1,13 @@
 """The graph jobs against brute force in Python, on made-up graphs of troublesome shapes."""
 
 from collections import Counter, defaultdict
+from itertools import permutations
 from random import Random
 
+import numpy as np
 import pytest
 
-from aislewise.graph import co_review, core
+from aislewise.graph import co_review, core, rings
 from aislewise.graph.assortment import assortment_reach
 from aislewise.graph.centrality import product_centrality
 from aislewise.graph.co_review import co_reviewed_products
@@ -36,11 +38,17 @@ def skewed_links(seed: int) -> list[tuple[str, str]]:
 
 
 @pytest.mark.parametrize(
-    ("prolific", "head_size", "min_shared", "n"),
-    [(128, 32, 2, 5), (1, 90, 2, 5), (10, 3, 2, 5), (1, 1, 2, 2), (5, 6, 3, 1)],
+    ("prolific", "head_size", "min_shared", "n", "block_size"),
+    [
+        (128, 32, 2, 5, 1024),
+        (1, 90, 2, 5, 50),
+        (10, 3, 2, 5, 8),
+        (1, 1, 2, 2, 1024),
+        (5, 6, 3, 1, 16),
+    ],
 )
 def test_co_reviewed_products_are_exact_however_prolific_the_reviewers(
-    strained, prolific, head_size, min_shared, n
+    strained, prolific, head_size, min_shared, n, block_size
 ):
     links = skewed_links(seed=head_size)
     buyers = defaultdict(set)
@@ -55,7 +63,8 @@ def test_co_reviewed_products_are_exact_however_prolific_the_reviewers(
             for place, other in enumerate(best, 1)
             if shared[other] >= min_shared
         ]
-    found = co_reviewed_products(reviews_of(strained, links), n, min_shared, prolific, head_size)
+    reviews = reviews_of(strained, links)
+    found = co_reviewed_products(reviews, n, min_shared, prolific, head_size, block_size)
     assert_rows(found, expected)
 
 
@@ -159,19 +168,41 @@ def test_communities_settle_and_say_so_if_they_were_not_allowed_to(spark, caplog
     assert "not settled" in caplog.text
 
 
-def test_pairs_grow_with_the_products_when_forty_reviewers_have_them_all(spark, monkeypatch):
-    size, pair_rows = 20_000, []
+def count_rows_from(monkeypatch, module, *names: str) -> list[int]:
+    """A list to which each call of these functions adds the number of rows that it returns."""
+    sizes = []
 
     def counting(make):
         def counted(*arguments):
-            pairs = make(*arguments)
-            pair_rows.append(pairs.count())
-            return pairs
+            rows = make(*arguments)
+            sizes.append(rows.count())
+            return rows
 
         return counted
 
-    for name in ("_ordinary_pairs", "_outside_heads", "_head_pairs", "_offers"):
-        monkeypatch.setattr(co_review, name, counting(getattr(co_review, name)))
+    for name in names:
+        monkeypatch.setattr(module, name, counting(getattr(module, name)))
+    return sizes
+
+
+def test_only_the_best_pairs_leave_a_block_when_everyone_has_most_products(spark, monkeypatch):
+    size, pair_rows = 1_000, count_rows_from(monkeypatch, co_review, "best_overlaps")
+    bought = np.random.default_rng(1).random((100, size)) < 0.8
+    links = [(f"u{reviewer}", f"p{product:04}") for reviewer, product in np.argwhere(bought)]
+    shared = bought.T.astype(int) @ bought * (1 - np.eye(size, dtype=int))
+    expected = [
+        (f"p{product:04}", place, f"p{other:04}", int(shared[product, other]))
+        for product, best in enumerate(np.argsort(-shared, kind="stable")[:, :5])
+        for place, other in enumerate(best, 1)
+    ]
+    found = co_reviewed_products(reviews_of(spark, links))
+    assert_rows(found.drop("category", "jaccard"), expected)
+    assert sum(pair_rows) <= 2 * 6 * size
+
+
+def test_pairs_grow_with_the_products_when_forty_reviewers_have_them_all(spark, monkeypatch):
+    steps = ("_ordinary_pairs", "best_overlaps", "_offers")
+    size, pair_rows = 20_000, count_rows_from(monkeypatch, co_review, *steps)
     reviews = spark.range(40 * size).selectExpr(
         "'a' AS category", "string(id % 40) AS reviewerID", "string(id div 40) AS asin"
     )
@@ -225,3 +256,26 @@ def test_rings_match_sql_among_many_nearly_alike_reviewers(strained, tmp_path):
     found = query.run(strained, folder)
     assert 30 < found.count() < 140
     assert_matches_sql(found, query.sql, folder)
+
+
+def test_ordinary_buyers_of_a_small_catalogue_are_hardly_ever_candidates(spark, monkeypatch):
+    random, candidates = Random(8), count_rows_from(monkeypatch, rings, "_candidates")
+    links = [(f"u{n}", f"p{item}") for n in range(8_000) for item in random.sample(range(500), 12)]
+    assert reviewer_rings(reviews_of(spark, links)).count() == 0
+    assert candidates[0] < 8_000
+
+
+@pytest.mark.parametrize(("min_shared", "min_jaccard"), [(5, 0.5), (2, 0.35)])
+def test_no_alike_pair_is_missed_among_baskets_of_all_sizes(spark, min_shared, min_jaccard):
+    random, baskets = Random(9), {}
+    for n in range(240):
+        pool = [9, 16, 30, 70, 150, 300][n % 6]
+        baskets[f"u{n}"] = set(random.sample(range(pool), random.randint(pool // 4, pool)))
+    links = [(name, f"p{product}") for name, basket in baskets.items() for product in basket]
+    alike = Counter(
+        name
+        for (name, own), (_, other) in permutations(baskets.items(), 2)
+        if len(own & other) >= min_shared and len(own & other) / len(own | other) >= min_jaccard
+    )
+    found = reviewer_rings(reviews_of(spark, links), min_shared, min_jaccard, min_members=2)
+    assert_rows(found.select("reviewerID", "alike_count"), alike.items())
