@@ -11,8 +11,9 @@ from aislewise.models import DECIMALS
 
 FORECAST_YEAR = 2024
 HALF_LIFE_MONTHS = 24
-# In less than two years a slope cannot be told from the seasons, so the trend is then flat.
-MIN_MONTHS_FOR_SLOPE = 24
+# In a short history a slope cannot be told from the seasons. It counts half after so many months,
+# a twelfth after one year and six sevenths after two.
+MONTHS_FOR_HALF_SLOPE = 18
 # Reviews added to both sides of a seasonal index, which keeps that of a small category near 1.
 SEASON_PRIOR = 50.0
 
@@ -32,8 +33,9 @@ def forecast_review_volume(
         return F.sum(weight * value).over(category) / F.sum(weight).over(category)
 
     centred = F.col("centred")
-    long_enough = F.min(time).over(category) <= -MIN_MONTHS_FOR_SLOPE
-    slope = F.when(long_enough, mean(centred * count) / mean(centred * centred)).otherwise(0)
+    trust = 1 / (1 + (MONTHS_FOR_HALF_SLOPE / F.min(time).over(category)) ** 6)
+    # A single month has no spread but for floating-point error.
+    slope = trust * mean(centred * count) / F.greatest(mean(centred * centred), F.lit(1e-3))
     observed = F.sum(weight * count).over(season) + SEASON_PRIOR
     expected = F.sum(weight * F.col("trend")).over(season) + SEASON_PRIOR
     return (

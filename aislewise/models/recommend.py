@@ -27,9 +27,6 @@ from aislewise.sources.scratch import stage
 
 # On each shelf, the sales of the whole shop weigh as much as this many purchases.
 SHOP_PRIOR = 20
-# A step that was taken only once is mostly chance, and a product with few steps says little.
-STEP_DISCOUNT = 0.9
-STEP_PRIOR = 5
 
 _WHOLE_SHOP = "shop"
 _PERSON = ("reviewerID",)
@@ -121,7 +118,12 @@ def _taste_shelves(placed: DataFrame) -> DataFrame:
 
 
 def _product_shelves(purchases: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """As `score`, the chance that a step from the shelf's product leads to `asin`."""
+    """As `score`, the chance that a step from the shelf's product leads to `asin`.
+
+    A step that was taken only once is mostly chance, so all are discounted by the leave-one-out
+    estimate of Ney, Essen and Kneser (1994). A product with few steps says little, so each has the
+    median product's number added to its own. Both come from the purchases given.
+    """
     this, before = F.col("asin"), F.col("previous.asin")
     both_ways = [
         F.struct(_shelf("product", start), end.alias("asin"))
@@ -131,5 +133,7 @@ def _product_shelves(purchases: DataFrame, order_by: Sequence[str]) -> DataFrame
     taken = ordered.where(this != before).select(F.inline(F.array(*both_ways)))
     steps = stage(degrees(taken, ("shelf", "asin"), "steps"))
     totals = steps.groupBy("shelf").agg(F.sum("steps").alias("total"))
-    chance = (F.col("steps") - STEP_DISCOUNT) / (F.col("total") + STEP_PRIOR)
+    once, twice = steps.agg(*(F.count_if(F.col("steps") == times) for times in (1, 2))).first()
+    usual = totals.agg(F.zeroifnull(F.median("total"))).first()[0]
+    chance = (F.col("steps") - once / max(once + 2 * twice, 1)) / (F.col("total") + usual)
     return salted_join(steps, totals, ["shelf"]).select("shelf", "asin", chance.alias("score"))

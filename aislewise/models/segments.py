@@ -1,18 +1,26 @@
-"""Customer segments by activity, generosity of rating and length of writing."""
+"""Customer segments by activity, generosity of rating and length of writing.
 
-from math import ceil
+This is k-means, with first centres drawn as in k-means++ (Arthur and Vassilvitskii, 2007). The draws
+are hashes of the reviewers' keys and the means are sums of decimals, so neither depends on how the
+rows are partitioned. Each step is one aggregation that returns a row per centre.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from math import dist
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.sampling import SAMPLE_SEED
 from aislewise.sources.scratch import stage
 
-POINTS_PER_TASK = 100_000
+MAX_STEPS = 100
+# The fit ends when no centre moves by more than this many standard deviations.
+TOLERANCE = 0.01
 # A trait with no more spread than this is constant but for floating-point error.
 _CONSTANT = 1e-12
+_AXES = ("activity", "generosity", "length")
+
+Centres = list[list[float]]
 
 
 def reviewer_segments(reviews: DataFrame, segments: int = 5, seed: int = SAMPLE_SEED) -> DataFrame:
@@ -39,13 +47,37 @@ def reviewer_segments(reviews: DataFrame, segments: int = 5, seed: int = SAMPLE_
         (trait - mean) / spread if spread > _CONSTANT else F.lit(0.0)
         for trait, (mean, spread) in zip(traits, scales)
     ]
-    points = reviewers.withColumn("features", array_to_vector(F.array(*standardised)))
-    # The seed picks the first centres by position, so the layout must depend on the data alone.
-    laid_out = points.repartition(ceil(people / POINTS_PER_TASK), "reviewerID")
-    # The block solver can fail when there are fewer distinct points than segments.
-    learner = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row")
-    model = learner.fit(laid_out.sortWithinPartitions("reviewerID"))
-    sizes = model.summary.clusterSizes
-    largest_first = sorted(range(len(sizes)), key=lambda cluster: -sizes[cluster])
-    segment = F.array_position(F.lit(largest_first), F.col("prediction")) - 1
-    return model.transform(points).select(*reviewers.columns, segment.alias("segment"))
+    points = reviewers.withColumns(dict(zip(_AXES, standardised)))
+    means = F.array(*(F.avg(F.col(axis).cast("decimal(15, 6)")).cast("double") for axis in _AXES))
+    moved = _first_centres(points, segments, seed)
+    for _ in range(MAX_STEPS):
+        centres = moved
+        cluster = _nearest(centres)["number"]
+        clusters = sorted(points.groupBy(cluster).agg(F.count("*"), means).collect())
+        moved = [mean for _, _, mean in clusters]
+        if all(dist(centres[number], mean) <= TOLERANCE for number, _, mean in clusters):
+            break
+    largest_first = [number for number, _, _ in sorted(clusters, key=lambda row: -row[1])]
+    segment = F.array_position(F.lit(largest_first), cluster) - 1
+    return points.select(*reviewers.columns, segment.alias("segment"))
+
+
+def _nearest(centres: Centres) -> Column:
+    """The squared `distance` to the nearest centre, and its `number`."""
+    squares = (" + ".join(f"pow({a} - ({c!r}D), 2)" for a, c in zip(_AXES, of)) for of in centres)
+    each = (f"struct({square} AS distance, {i} AS number)" for i, square in enumerate(squares))
+    return F.expr(f"array_min(array({', '.join(each)}))")
+
+
+def _first_centres(points: DataFrame, count: int, seed: int) -> Centres:
+    """Up to `count` different points, each drawn by its squared distance from those before."""
+    centres: Centres = []
+    for draw in range(count):
+        weight = _nearest(centres)["distance"] if centres else F.lit(1.0)
+        digest = F.xxhash64(F.lit(seed + draw), "reviewerID")
+        ticket = (F.shiftrightunsigned(digest, 11) + 1) / 2**53
+        winner = F.max_by(F.array(*_AXES), F.try_divide(F.ln(ticket), weight))
+        if (centre := points.agg(winner).first()[0]) is None:
+            break
+        centres.append(centre)
+    return centres

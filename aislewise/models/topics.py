@@ -22,8 +22,6 @@ from aislewise.operators.skew import salted_join
 from aislewise.schema import PRODUCT
 from aislewise.sources.scratch import discard, stage
 
-# A term of one or two products is a name rather than a theme.
-MIN_PRODUCTS = 3
 # Chance alone passes the test of a term about once in e to this power.
 SURPRISE = 12
 TERMS_SHOWN = 8
@@ -102,7 +100,6 @@ def telling_terms(reviews: DataFrame) -> DataFrame:
         salted_join(cells, products.drop("typical"), PRODUCT)
         .groupBy(*_TERM)
         .agg(
-            F.count("*").alias("products"),
             F.sum(weight * size * count).alias("uses"),
             F.sum(weight * count * (count - 1)).alias("coincidences"),
         )
@@ -113,8 +110,7 @@ def telling_terms(reviews: DataFrame) -> DataFrame:
     excess = F.col("coincidences") - rate * F.col("uses")
     tail = F.sqrt(SURPRISE * F.col("freedom")) + SURPRISE * F.col("heaviest")
     luck = 2 * rate * tail + SURPRISE / F.col("typical")
-    is_telling = excess >= luck
-    telling = stage(usage.where(is_telling & (F.col("products") >= MIN_PRODUCTS)).select(*_TERM))
+    telling = stage(usage.where(excess >= luck).select(*_TERM))
     discard(cells, sizes)
     return telling
 

@@ -421,3 +421,37 @@ def test_repeat_buyers_are_predicted_without_a_look_at_the_year_or_the_votes(spa
 
     past = reviews.where(F.col("unixReviewTime") < seconds(2024)).drop("helpful").repartition(3)
     assert_rows(predict_repeat_buyers(past).drop("came_back"), rows_of(predicted.drop("came_back")))
+
+
+def test_a_term_tells_whether_it_belongs_to_one_product_or_to_several(spark):
+    own_terms = ["solo", "duet", "duet", "trio", "trio", "trio", *["crowd"] * 14]
+    rows = [review("u", f"p{n}", reviewText=f"honestly {term}") for n, term in enumerate(own_terms)]
+    reviews = table(spark, "reviews", rows * 100).withColumn("terms", F.array_distinct(terms()))
+    assert_rows(telling_terms(reviews).select("term"), [(term,) for term in set(own_terms)])
+
+
+def test_the_slope_of_the_forecast_grows_smoothly_with_the_history(spark):
+    lengths = [6, 12, 23, 24, 25, 60]
+    rows = [
+        review("u", "p", category=str(length), unixReviewTime=seconds(2024 + t // 12, t % 12 + 1))
+        for length in lengths
+        for t in range(-length, 0)
+        for _ in range(61 + t)
+    ]
+    found = forecast_review_volume(table(spark, "reviews", rows)).groupBy("category")
+    means = dict(rows_of(found.avg("forecast_count")))
+    *young, before, at, after, old = (means[str(length)] for length in lengths)
+    assert max(young) < 60 < before < at < after < before + 2
+    assert old == pytest.approx(66.5, abs=0.1)
+
+
+@pytest.mark.parametrize("people", [99_000, 101_000])
+def test_segments_do_not_depend_on_the_partitions(spark, strained, people):
+    def digest(session, partitions):
+        reviews = session.range(people, numPartitions=partitions).selectExpr(
+            "string(id) reviewerID", "id % 5 + 1D overall", "id % 5 * 90 + id % 7 text_length"
+        )
+        found = reviewer_segments(reviews).groupBy("segment")
+        return sorted(rows_of(found.agg(F.count("*"), F.bit_xor(F.hash("reviewerID")))))
+
+    assert digest(spark, 1) == digest(strained, 7)
