@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.functions.dates import DAY_SECONDS, has_time, utc_date
+from aislewise.functions.dates import DAY_SECONDS, has_time, utc_date, utc_year
+from aislewise.functions.votes import is_positive
 from aislewise.operators.ordering import with_previous
+from aislewise.operators.prepare import filter_identified
 from aislewise.operators.skew import salted_join
-from aislewise.schema import REVIEWER
+from aislewise.schema import KEY, PRODUCT, REVIEWER
+from aislewise.sources.scratch import stage
 
 SESSION_GAP_SECONDS = 1_800
 
@@ -61,6 +64,46 @@ def next_purchase_flow(deduped: DataFrame) -> DataFrame:
     return flows.select("from_category", "to_category", "move_count", share, "avg_gap_days")
 
 
+def first_purchase_effect(
+    deduped: DataFrame, days: int = 365, before_year: int = 2024
+) -> DataFrame:
+    """Per category, how much happy and unhappy first-time customers buy in the next `days`.
+
+    Like is compared with like: customers are grouped by the product and year of their first review,
+    only groups with both kinds count, and both means weigh each group by all its customers. Those
+    who began in `before_year` or later have not had the time, and are left out like the unrated.
+    """
+    time, happy, purchases = F.col("unixReviewTime"), F.col("happy"), F.col("purchases")
+    dated = filter_identified(deduped).where(has_time())
+    reviews = stage(dated.select(*KEY, "unixReviewTime", "review_id", "overall"))
+    first = F.min(F.struct(time.alias("began"), "review_id", "asin", is_positive().alias("happy")))
+    customers = (
+        reviews.groupBy(*REVIEWER)
+        .agg(first.alias("first"))
+        .select(*REVIEWER, "first.began", "first.asin", "first.happy")
+        .where(happy.isNotNull() & (utc_year("began") < before_year))
+    )
+    kinds = {"happy": happy, "unhappy": ~happy}
+    groups = (
+        salted_join(reviews.drop("asin"), customers, REVIEWER)
+        .groupBy(*customers.columns)
+        .agg(F.count_if((time - F.col("began")).between(1, days * DAY_SECONDS)).alias("purchases"))
+        .groupBy(*PRODUCT, utc_year("began"))
+        .agg(
+            *(F.count_if(of).alias(f"{kind}_customers") for kind, of in kinds.items()),
+            *(F.avg(F.when(of, purchases)).alias(f"{kind}_mean") for kind, of in kinds.items()),
+        )
+        .where("happy_customers > 0 AND unhappy_customers > 0")
+    )
+    size = F.expr("happy_customers + unhappy_customers")
+    means = {kind: F.sum(size * F.col(f"{kind}_mean")) / F.sum(size) for kind in kinds}
+    return groups.groupBy("category").agg(
+        F.count("*").alias("group_count"),
+        *(F.sum(f"{kind}_customers").alias(f"{kind}_customers") for kind in kinds),
+        *(mean.alias(f"{kind}_purchases") for kind, mean in means.items()),
+    )
+
+
 def reviewer_sessions(messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each customer's sittings: runs of dated messages no more than `gap_seconds` apart.
 

@@ -150,3 +150,26 @@ SELECT reviewerID, count(*) AS review_count, count(DISTINCT category) AS categor
     avg(helpfulness) FILTER (voted) AS avg_helpfulness,
     min(review_date) AS first_date, max(review_date) AS last_date
 FROM weighed GROUP BY reviewerID"""
+
+
+def first_purchase_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether customers who liked their first purchase buy more than those who disliked it."""
+    return customers.first_purchase_effect(inputs.kept(spark, data_dir))
+
+
+FIRST_PURCHASE_EFFECT_SQL = f"""WITH {_DATED}, firsts AS (
+    SELECT category, asin, year(review_date) AS year, overall > 3 AS happy,
+        count(*) OVER (customer ORDER BY unixReviewTime
+            RANGE BETWEEN 1 FOLLOWING AND 365 * 86400 FOLLOWING) AS purchases
+    FROM dated WHERE asin IS NOT NULL WINDOW customer AS (PARTITION BY category, reviewerID)
+    QUALIFY row_number() OVER (customer ORDER BY unixReviewTime, review_id) = 1
+), alike AS (
+    SELECT category, count(happy) AS size, count(*) FILTER (happy) AS glad,
+        avg(purchases) FILTER (happy) AS if_happy, avg(purchases) FILTER (NOT happy) AS if_unhappy
+    FROM firsts WHERE year < 2024 GROUP BY category, asin, year HAVING glad > 0 AND glad < size
+)
+SELECT category, count(*) AS group_count, sum(glad)::BIGINT AS happy_customers,
+    sum(size - glad)::BIGINT AS unhappy_customers,
+    sum(size * if_happy) / sum(size) AS happy_purchases,
+    sum(size * if_unhappy) / sum(size) AS unhappy_purchases
+FROM alike GROUP BY category"""

@@ -341,3 +341,18 @@ def test_tokens_keep_punctuation_and_lose_case(run):
         run("token_frequencies", *rows).drop("category"),
         [("é", 3, 2), ("b!", 1, 1), ("a\u00a0b", 1, 1)],
     )
+
+
+def test_first_purchases_are_compared_within_product_and_year(run):
+    found = run(
+        "first_purchase_effect",
+        *(on_day(day, "keen", f"p{n}") for n, day in enumerate([10, 10, 11, 375, 376])),
+        on_day(20, "content", "p0", 4),
+        on_day(30, "put off", "p0", 3),
+        on_day(40, "unrated", "p0", None),
+        on_day(10, "pleased", "q"),
+        *(on_day(day, "forgiving", product, 1) for day, product in [(10, "q"), (50, "r")]),
+        on_day(400, "alone in that year", "q", 1),
+        *(in_month(2024, 1, f"too new {stars}", stars) for stars in (1, 5)),
+    )
+    assert_rows(found, [("a", 2, 3, 2, 3 / 5, 2 / 5)])
