@@ -5,12 +5,13 @@ tested without looking at any other branch. A shard of a frequent context's tabl
 form, as a branch of that one context.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple, Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from aislewise.llm.batches import positions_in
 from aislewise.llm.parcels import arrays, unwrap, wrap
 from aislewise.llm.symbols import NONE
 from aislewise.llm.trunk import CONTEXT
@@ -79,13 +80,13 @@ class Branch(NamedTuple):
         rows = entry = np.arange(len(counts))
         state, first_state, levels = np.zeros(len(counts), np.int64), 1, []
         for earlier in grams[1:]:
-            spelled, state = np.unique(state * width + earlier[rows], return_inverse=True)
+            state, spelled = pd.factorize(state * width + earlier[rows])
             seen = np.bincount(state, counts[rows])
             tried = (spelled % width != NONE) & (seen >= min_count)
             kept = np.flatnonzero(tried[state])
             rows, shorter, state = rows[kept], entry[kept], (np.cumsum(tried) - 1)[state[kept]]
 
-            keys, entry = np.unique(state * width + grams[0][rows], return_inverse=True)
+            entry, keys = pd.factorize(state * width + grams[0][rows])
             count, owner = np.bincount(entry, counts[rows]), keys // width
             inherited = np.empty(len(keys), np.int64)
             inherited[entry] = shorter
@@ -100,7 +101,9 @@ class Branch(NamedTuple):
         retained = np.append(True, gains >= min_gain)
         for _ in levels:
             retained[spelled[retained[1:]] // width] = True
-        own, used = retained[1:], retained[keys // width]
+        own, used = retained[1:], np.flatnonzero(retained[keys // width])
+        # In order, the keys take half the room.
+        used = used[np.argsort(keys[used])]
         return cls(spelled[own], np.flatnonzero(own) + 1, backoffs[own], keys[used], bonuses[used])
 
     @classmethod
@@ -129,18 +132,19 @@ class Branch(NamedTuple):
             for name, fields in _PARCELS.items()
         }
 
-    def lift(self, grams: list[np.ndarray], width: int) -> np.ndarray:
-        """What the branch adds to the log10 probability of each gram's token."""
-        symbols = grams[0]
-        lift, rows = np.zeros(len(symbols)), np.arange(len(symbols))
-        state, asking, keys = np.zeros(len(symbols), np.int64), [], []
-        for earlier in grams[1:]:
-            place = positions_in(state * width + earlier[rows], pa.array(self.spelled))
-            known = np.flatnonzero(place >= 0)
-            rows, state = rows[known], self.states[place[known]]
-            lift[rows] += self.backoffs[place[known]]
-            asking.append(rows)
-            keys.append(state * width + symbols[rows])
-        entry = positions_in(np.concatenate(keys), pa.array(self.keys))
-        rows, found = np.concatenate(asking), entry >= 0
-        return lift + np.bincount(rows[found], self.bonuses[entry[found]], len(symbols))
+    def scorer(self, width: int) -> Callable[[list[np.ndarray]], np.ndarray]:
+        """A function from grams to what the branch adds to their tokens' log10 probabilities."""
+        find_context, find_entry = (pd.Index(of).get_indexer for of in (self.spelled, self.keys))
+        bonuses = np.append(self.bonuses, 0)
+
+        def lifts_of(grams: list[np.ndarray]) -> np.ndarray:
+            rows, lifts, state = np.arange(len(grams[0])), np.zeros(len(grams[0])), np.int64(0)
+            for earlier in grams[1:]:
+                place = find_context(state * width + earlier[rows])
+                rows, place = rows[place >= 0], place[place >= 0]
+                state = self.states[place]
+                entry = find_entry(state * width + grams[0][rows])
+                lifts[rows] += self.backoffs[place] + bonuses[entry]
+            return lifts
+
+        return lifts_of

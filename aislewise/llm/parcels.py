@@ -31,9 +31,8 @@ FAN_OUT = 1024
 # So many packed records cost a task about as much as one Spark row.
 RECORDS_PER_ROW = 4
 
-_SENT_AT_ONCE = 2**21
-_READ_AT_ONCE = 2**20
-_TASKS_PER_PARTITION = 4
+_SENT_AT_ONCE = 2**20
+_READ_AT_ONCE = 2**18
 _NUMBERS = (pa.int32(), pa.int64(), pa.float64())
 # A row holds megabytes, and Parquet's defaults would buffer hundreds of rows.
 _WIDE_ROWS = {
@@ -86,9 +85,9 @@ def stage_parcels(df: DataFrame) -> DataFrame:
 
 
 def summed(parts: Iterable[pa.Table], amount: str) -> pa.Table:
-    """The records of one or more tables, merged where they differ only in `amount`."""
+    """One or more records, merged where they differ only in `amount`."""
     total = []
-    for part in parts:
+    for part in _joined(parts, _SENT_AT_ONCE):
         key = [name for name in part.column_names if name != amount]
         groups = pa.concat_tables([*total, part]).group_by(key, use_threads=False)
         sums = groups.aggregate([(amount, "sum")]).rename_columns({f"{amount}_sum": amount})
@@ -136,7 +135,7 @@ def shards_in(batches: Batches) -> Iterator[Shard]:
 
 
 def _tasks(rows: DataFrame, shards: int) -> int:
-    return max(min(shards, _TASKS_PER_PARTITION * shuffle_width(rows.sparkSession)), 1)
+    return max(min(shards, shuffle_width(rows.sparkSession)), 1)
 
 
 def _joined(parts: Iterable[pa.Table], limit: int) -> Iterator[pa.Table]:

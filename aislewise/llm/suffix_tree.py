@@ -21,6 +21,7 @@ from math import ceil, log10
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -47,12 +48,12 @@ from aislewise.llm.symbols import Alphabet, Blocks, Vocabulary
 from aislewise.llm.tables import stage_lean
 from aislewise.llm.trunk import Trunk, grams_of
 from aislewise.operators.skew import MAX_HOT_KEYS, HotKeys
-from aislewise.sources.scratch import discard
+from aislewise.sources.scratch import discard, tidying
 
 # The shards take turns at being shuffled, so that the grams never all lie on disk at once.
 _TURNS = 2
-_COUNTED = """shard long, grams binary, symbols binary, kinds long,
-    frequent array<struct<symbol: int, count: long>>"""
+_COUNTED = f"{PARCELS}, kinds long, frequent array<struct<symbol: int, count: long>>"
+_NOTHING = pa.schema({"symbol": pa.int32(), "count": pa.int64()}).empty_table()
 _GROWN = "shard long, gain double, contexts binary, entries binary"
 _SUMMED = "doc_id long, n_tokens long, n_known long, log_counts double, lift double"
 
@@ -126,15 +127,10 @@ class SuffixTree:
         encoded = vocabulary.encode(blocks)
         discard(blocks.table)
 
-        trunk, levels = _grow_trunk(encoded, vocabulary.alphabet, settings)
-        tables = reduce(DataFrame.union, levels) if levels else None
-        grown = [_grow(tables, trunk.tables, tables, trunk, settings)] if levels else []
-        for turn in _in_turns(trunk.branches):
-            counted = _count(encoded, trunk, turn)
-            grown.append(_grow(counted, turn, tables, trunk, settings))
-            discard(counted)
-        discard(*levels)
-        shards = reduce(DataFrame.union, grown)
+        with tidying(docs.sparkSession) as keep:
+            trunk, tables = _grow_trunk(encoded, vocabulary.alphabet, settings)
+            parts = [keep(part) for part in _grow(encoded, trunk, tables, settings)]
+        shards = reduce(DataFrame.union, parts)
         return cls(vocabulary, trunk, shards, _live(shards, trunk, settings.min_gain)), encoded
 
     def _score(self, encoded: Blocks) -> DataFrame:
@@ -147,7 +143,7 @@ class SuffixTree:
 
         def lifts(turn: range) -> DataFrame:
             asked = deal(blocks, partial(_requests, trunk, self.live & trunk.mask(turn)), len(turn))
-            held = self.shards.where(F.col("shard").between(turn[0], turn[-1]))
+            held = self.shards.where(_among(turn))
             look_up = partial(_look_up, trunk.alphabet.width)
             answers = deal(gather(asked, len(turn), held, hot), look_up, encoded.count)
             return stage_parcels(gather(answers, encoded.count).mapInArrow(_add_lifts, PARCELS))
@@ -169,53 +165,67 @@ def _in_turns(shards: range) -> list[range]:
     return [shards[start : start + size] for start in range(0, len(shards), size)]
 
 
-def _grow_trunk(
-    encoded: Blocks, alphabet: Alphabet, settings: Settings
-) -> tuple[Trunk, list[DataFrame]]:
+def _among(shards: range) -> Column:
+    return F.col("shard").between(shards[0], shards[-1])
+
+
+def _grow_trunk(encoded: Blocks, alphabet: Alphabet, settings: Settings) -> tuple[Trunk, DataFrame]:
     """The frequent contexts and their counted tables. Each length's tables show the next."""
-    by_share = ceil(settings.min_share * alphabet.tokens)
-    size = max(settings.min_count, by_share, shard_size(encoded.table.sparkSession))
+    spark = encoded.table.sparkSession
+    size = max(settings.min_count, ceil(settings.min_share * alphabet.tokens), shard_size(spark))
     trunk, levels, done = Trunk.of(alphabet, size, settings.max_depth), [], 0
+    unreached = np.zeros(0, np.int64)
     while new := trunk.tables[done:]:
-        levels.append(_count(encoded, trunk, new))
-        found = levels[-1].select("shard", "kinds", "frequent").toArrow().sort_by("shard")
-        states, done = trunk.owner(found["shard"].to_numpy()), new.stop
-        kinds = np.bincount(states, found["kinds"].to_numpy(), len(trunk.kinds))
-        trunk = replace(trunk, kinds=trunk.kinds + kinds.astype(np.int64))
+        counted = _count_symbols(encoded, trunk, new)
+        levels.append(counted.select("shard", "parcel"))
+        found = counted.drop("parcel").toArrow().sort_by("shard")
+        shards, kinds = arrays(found, "shard", "kinds")
+        states, done = trunk.owner(shards), new.stop
+        unreached = np.append(unreached, np.setdiff1d(new, shards))
+        kinds = np.bincount(states, kinds, len(trunk.kinds)).astype(np.int64)
+        trunk = replace(trunk, kinds=trunk.kinds + kinds)
         if len(levels) < settings.max_depth:
             rows, frequent = flatten(found["frequent"].combine_chunks())
             trunk = trunk.extended(states[rows], *(of.to_numpy() for of in frequent.flatten()))
-    return trunk, [*levels, _unreached(trunk, levels)] if levels else []
-
-
-def _unreached(trunk: Trunk, levels: list[DataFrame]) -> DataFrame:
-    """The shards of tables that got no symbol. They must still tell others the backoff."""
-    counted = reduce(DataFrame.union, levels)
-    nothing = wrap(pa.schema({"symbol": pa.int32(), "count": pa.int64()}).empty_table())
-    numbers = counted.sparkSession.range(len(trunk.tables)).toDF("shard")
-    missing = numbers.join(counted, "shard", "left_anti")
-    filled = missing.withColumns({"grams": F.lit(nothing), "symbols": F.lit(nothing)})
-    return stage_lean(counted.limit(0).unionByName(filled, allowMissingColumns=True))
+    # A shard that got no symbol must exist all the same, to give its context's backoff.
+    empty = spark.createDataFrame(pa.table({"shard": unreached}))
+    return trunk, reduce(DataFrame.union, levels, empty.withColumn("parcel", F.lit(wrap(_NOTHING))))
 
 
-def _count(encoded: Blocks, trunk: Trunk, shards: range) -> DataFrame:
-    """One row for each of these shards, with the counts of all its grams."""
-    dealt = deal(encoded.table, partial(_counted_grams, trunk, trunk.mask(shards)), len(shards))
+def _count_symbols(encoded: Blocks, trunk: Trunk, shards: range) -> DataFrame:
+    """For each of these shards, one parcel with the symbols of its tokens and their counts."""
+    dealt = deal(encoded.table, partial(_counted_symbols, trunk, trunk.mask(shards)), len(shards))
     add = partial(_add_counts, trunk.shard_size)
     return stage_parcels(gather(dealt, len(shards)).mapInArrow(add, _COUNTED))
 
 
+def _inherited_counts(encoded: Blocks, trunk: Trunk, tables: DataFrame) -> DataFrame:
+    """For each shard below a frequent context, what the tables above have counted of its symbols."""
+    below = trunk.branches[np.count_nonzero(trunk.owner(trunk.branches) == 0) :]
+    asking = tables.union(_count_symbols(encoded, trunk, below).select(tables.columns))
+    asked = deal(asking, partial(_ask_above, trunk), len(trunk.tables))
+    held = tables.withColumnRenamed("parcel", "table")
+    askers = len(trunk.tables) + len(below)
+    told = deal(gather(asked, len(trunk.tables), held), _tell_counts, askers)
+    return stage_parcels(gather(told, askers).mapInArrow(_bundle, "shard long, inherited binary"))
+
+
 def _grow(
-    counted: DataFrame, shards: range, tables: DataFrame | None, trunk: Trunk, settings: Settings
-) -> DataFrame:
-    """Turn counted shards into branches. Each first asks the `tables` above about its symbols."""
-    asking = counted.select("shard", "symbols")
-    inherited = deal(asking, partial(_ask_above, trunk), len(trunk.tables))
-    if tables is not None:
-        asked = gather(inherited, len(trunk.tables), tables.select("shard", "grams"))
-        inherited = deal(asked, _tell_counts, len(shards))
-    informed = gather(inherited, len(shards), counted.select("shard", "grams"))
-    return stage_parcels(informed.mapInArrow(partial(_grow_shards, trunk, settings), _GROWN))
+    encoded: Blocks, trunk: Trunk, tables: DataFrame, settings: Settings
+) -> Iterator[DataFrame]:
+    """The staged shards of the model: those of the tables, and then the branches in turns."""
+    inherited = _inherited_counts(encoded, trunk, tables) if trunk.tables else None
+
+    def grown(grams: DataFrame, shards: range) -> DataFrame:
+        held = inherited.where(_among(shards)) if trunk.tables else None
+        informed = gather(grams, len(shards), held)
+        return stage_parcels(informed.mapInArrow(partial(_grow_shards, trunk, settings), _GROWN))
+
+    if trunk.tables:
+        yield grown(tables, trunk.tables)
+    for turn in _in_turns(trunk.branches):
+        count = partial(_counted_grams, trunk, trunk.mask(turn))
+        yield grown(deal(encoded.table, count, len(turn)), turn)
 
 
 def _live(shards: DataFrame, trunk: Trunk, min_gain: float) -> np.ndarray:
@@ -247,28 +257,36 @@ def _symbols(row: dict) -> np.ndarray:
     return unwrap(row["symbols"])["symbol"].to_numpy()
 
 
+def _learnt_grams(trunk: Trunk, due: np.ndarray, block: dict) -> Iterator[pa.Table]:
+    learn, lengths = arrays(unwrap(block["documents"]), "learn", "n_tokens")
+    return filter(len, _routed(trunk, due, _symbols(block)[np.repeat(learn, lengths)]))
+
+
 def _counted_grams(trunk: Trunk, due: np.ndarray, batches: Batches) -> Iterator[pa.Table]:
     for block in rows_in(batches):
-        learn, lengths = arrays(unwrap(block["documents"]), "learn", "n_tokens")
-        for grams in _routed(trunk, due, _symbols(block)[np.repeat(learn, lengths)]):
-            if len(grams):
-                once = pa.array(np.ones(len(grams), np.int64))
-                yield summed([grams.drop_columns("place").append_column("count", once)], "count")
+        for grams in _learnt_grams(trunk, due, block):
+            once = pa.array(np.ones(len(grams), np.int64))
+            counted = summed([grams.drop_columns("place").append_column("count", once)], "count")
+            yield counted.drop_columns("count").append_column("count", counted["count"].cast("i4"))
+
+
+def _counted_symbols(trunk: Trunk, due: np.ndarray, batches: Batches) -> Iterator[pa.Table]:
+    for block in rows_in(batches):
+        if parts := [part.select(["shard", "symbol"]) for part in _learnt_grams(trunk, due, block)]:
+            groups = pa.concat_tables(parts).group_by(["shard", "symbol"], use_threads=False)
+            yield groups.aggregate([([], "count_all")]).rename_columns({"count_all": "count"})
 
 
 def _add_counts(frequent_from: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     for shard in shards_in(batches):
-        grams = summed(shard.records, "count")
-        symbols = pa.table({"symbol": grams["symbol"].unique()})
-        often = grams.filter(pc.greater_equal(grams["count"], frequent_from))
-        frequent = pa.StructArray.from_arrays(arrays(often, "symbol", "count"), ["symbol", "count"])
+        table = summed(shard.records, "count").sort_by("symbol")
+        frequent = table.filter(pc.greater_equal(table["count"], frequent_from)).to_pylist()
         yield pa.record_batch(
             {
                 "shard": [shard.number],
-                "grams": [wrap(grams)],
-                "symbols": [wrap(symbols)],
-                "kinds": [len(symbols)],
-                "frequent": pa.ListArray.from_arrays([0, len(frequent)], frequent),
+                "parcel": [wrap(table)],
+                "kinds": [len(table)],
+                "frequent": pa.array([frequent], pa.list_(pa.struct(table.schema))),
             }
         )
 
@@ -276,7 +294,7 @@ def _add_counts(frequent_from: int, batches: Batches) -> Iterator[pa.RecordBatch
 def _ask_above(trunk: Trunk, batches: Batches) -> Iterator[pa.Table]:
     for row in rows_in(batches):
         for state in trunk.above(row["shard"]):
-            symbols = _symbols(row)
+            symbols = unwrap(row["parcel"])["symbol"].to_numpy()
             asker, states = (np.full_like(symbols, number) for number in (row["shard"], state))
             columns = [trunk.table_of(state, symbols), asker, states, symbols]
             yield pa.table(columns, ["shard", "asker", "state", "symbol"])
@@ -285,10 +303,15 @@ def _ask_above(trunk: Trunk, batches: Batches) -> Iterator[pa.Table]:
 def _tell_counts(batches: Batches) -> Iterator[pa.Table]:
     for shard in shards_in(batches):
         for asked in shard.records:
-            counts = _counts_of(asked["symbol"].to_numpy(), unwrap(shard.held["grams"]))
+            counts = _counts_of(asked["symbol"].to_numpy(), unwrap(shard.held["table"]))
             yield asked.rename_columns({"asker": "shard"}).append_column("count", pa.array(counts))
 
 
+def _bundle(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for number, _, records in shards_in(batches):
+        yield pa.record_batch({"shard": [number], "inherited": [wrap(pa.concat_tables(records))]})
+
+
 def _counts_of(symbols: np.ndarray, table: pa.Table) -> np.ndarray:
     """Whatever has followed a context has followed its suffixes, so every symbol is found."""
     return table["count"].to_numpy()[positions_in(symbols, table["symbol"].combine_chunks())]
@@ -296,18 +319,17 @@ def _counts_of(symbols: np.ndarray, table: pa.Table) -> np.ndarray:
 
 def _grow_shards(trunk: Trunk, settings: Settings, batches: Batches) -> Iterator[pa.RecordBatch]:
     alphabet = trunk.alphabet
-    for number, held, answers in shards_in(batches):
-        counted, answers = unwrap(held["grams"]), list(answers)
+    for number, held, records in shards_in(batches):
+        counted = pa.concat_tables(list(records) or [_NOTHING]).combine_chunks()
         grams, counts = _grams(counted), counted["count"].to_numpy()
-        coded = pa.array(grams[0]).dictionary_encode()
-        symbols = coded.dictionary.to_numpy()
+        codes, symbols = pd.factorize(grams[0])
         chances = Chances.at_root(alphabet.mass(symbols), alphabet.total_mass)
-        for state in trunk.above(number):
-            told = pa.concat_tables(part.filter(pc.equal(part["state"], state)) for part in answers)
-            sizes = trunk.seen[state], trunk.kinds[state]
-            chances = chances.refined(_counts_of(symbols, told), *sizes)
+        for state in trunk.above(number) if held else ():
+            told = unwrap(held["inherited"])
+            there = _counts_of(symbols, told.filter(pc.equal(told["state"], state)))
+            chances = chances.refined(there, trunk.seen[state], trunk.kinds[state])
 
-        known = counts, chances.take(coded.indices.to_numpy()), alphabet.width
+        known = counts, chances.take(codes), alphabet.width
         if number in trunk.tables:
             state = trunk.owner(number)
             branch, gain = Branch.of_table(grams[0], *known, trunk.seen[state], trunk.kinds[state])
@@ -339,8 +361,9 @@ def _requests(trunk: Trunk, due: np.ndarray, batches: Batches) -> Iterator[pa.Ta
 
 def _look_up(width: int, batches: Batches) -> Iterator[pa.Table]:
     for shard in shards_in(batches):
+        lifts_of = Branch.of_row(shard.held).scorer(width)
         for asked in shard.records:
-            lifts = Branch.of_row(shard.held).lift(_grams(asked), width)
+            lifts = lifts_of(_grams(asked))
             blocks, documents = arrays(asked, "block", "document")
             changes = (blocks[1:] != blocks[:-1]) | (documents[1:] != documents[:-1])
             firsts = np.flatnonzero(np.append(True, changes))
