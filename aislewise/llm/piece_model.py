@@ -3,9 +3,13 @@
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple, Self
+from itertools import pairwise
+from typing import TYPE_CHECKING, NamedTuple, Self
 
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+    from tokenizers.models import Model
+    from tokenizers.normalizers import Normalizer
 
 MARKER = "▁"
 
@@ -72,26 +76,37 @@ class PieceModel:
         new_spaces = bool(self.character_map) and not self.squeezes_spaces
         return self.adds_prefix and not spanning and not new_spaces
 
-    def tokenizer(self) -> Tokenizer:
+    def joined_pairs(self) -> set[tuple[str, str]]:
+        """Every two characters that stand side by side in some piece."""
+        texts = self.ids_of(NORMAL, USER_DEFINED, UNUSED)
+        return {pair for text in texts for pair in pairwise(text)}
+
+    def tokenizer(self) -> "Tokenizer":
         """A tokenizer with the same ids. Control pieces such as "<s>" in a text are plain text."""
+        from tokenizers import Tokenizer, decoders
+
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
         tokenizer.normalizer = self._normaliser()
         spaces = decoders.Metaspace(MARKER, prepend_scheme="never")
-        steps = [spaces, decoders.ByteFallback(), decoders.Fuse()]
+        steps = [decoders.ByteFallback(), decoders.Fuse(), spaces]
         tokenizer.decoder = decoders.Sequence([*steps, decoders.Strip(" ", int(self.adds_prefix))])
         return tokenizer
 
-    def _normaliser(self) -> normalizers.Normalizer:
+    def _normaliser(self) -> "Normalizer":
+        from tokenizers import Regex, normalizers
+
         # The library's own Metaspace step adds no marker to a text that starts with a space.
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
         if self.squeezes_spaces:
-            steps.append(normalizers.Replace(Regex(r"\A +| +\z|(?<= ) +"), ""))
+            steps.append(normalizers.Replace(Regex(rf"\A +|[ {MARKER}]+\z|(?<= ) +"), ""))
         if self.adds_prefix:
             steps.append(normalizers.Prepend(MARKER))
         return normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
 
-    def _unigram(self) -> models.Model:
+    def _unigram(self) -> "Model":
         """The most probable segmentation under the pieces' scores."""
+        from tokenizers import models
+
         lowest = min(piece.score for piece in self.pieces if piece.kind == NORMAL)
 
         def entry(piece: Piece) -> tuple[str, float]:
@@ -106,12 +121,14 @@ class PieceModel:
         (unknown,) = self.ids_of(UNKNOWN).values()
         return models.Unigram(list(map(entry, self.pieces)), unknown, self.byte_fallback)
 
-    def _bpe(self) -> models.Model:
+    def _bpe(self) -> "Model":
         """Merges of any two pieces into a third, ranked by its score.
 
         SentencePiece breaks ties, as among runs of spaces, by merging leftmost first. Ranking the
         longer left part first has the same effect.
         """
+        from tokenizers import models
+
         if self.ids_of(USER_DEFINED, UNUSED):
             raise ValueError("unsupported SentencePiece model: BPE with reserved or unused pieces")
         normal = self.ids_of(NORMAL)

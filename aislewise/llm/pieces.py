@@ -5,13 +5,17 @@ worker rebuilds the tokenizer once, and encodes batches of bounded size on two t
 as `RAYON_NUM_THREADS` says. Nothing is shuffled.
 
 Where no piece of the model spans a space, a text's ids are those of its words end to end. So a
-worker encodes only the words that it does not remember, which leaves time to verify every one.
+worker encodes only the words that it does not remember.
+
+Both libraries need about a hundred bytes of memory for each byte that they handle at once. A long
+text is therefore encoded, decoded and verified in *stretches* that cover all of it. They are cut by
+another rule than the words, and SentencePiece checks each seam, so a wrong cut of either kind shows.
 """
 
 import os
-import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, partial
+from itertools import pairwise
 from operator import eq
 from pathlib import Path
 
@@ -20,49 +24,59 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from pyspark.sql.types import StructType
 
-from aislewise.llm.batches import by_bytes, even_slices, flatten, joined_bytes, positions_in
+from aislewise.llm.batches import by_bytes, even_slices, joined_bytes, positions_in
 from aislewise.llm.piece_model import MARKER, NORMAL, PieceModel
 from aislewise.llm.text import or_empty
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_BATCH_BYTES = 2**21
-_REMEMBERED_BYTES = 2**24
-# The library needs over a hundred bytes of memory for each byte or id that it handles at once.
+_BATCH_BYTES = 2**22
+_REMEMBERED_BYTES = 2**25
 _AT_ONCE = 2**16
+_STRETCH_CHARS = 2**14
+_SEAM_CHARS = 64
 _SPACE = ord(" ")
 _NEVER_IN_UTF8 = 0xFF
-_WORDS = pa.schema({"word": pa.large_binary(), "ids": pa.list_(pa.int32()), "parity": pa.bool_()})
+_WORDS = pa.schema({"word": pa.large_binary(), "ids": pa.list_(pa.int32())})
 
 
 class PieceCodec:
     """The rebuilt tokenizer of a model, beside SentencePiece itself to verify it against."""
 
     def __init__(self, content: bytes) -> None:
+        from sentencepiece import SentencePieceProcessor
+
         self.model = PieceModel.parse(content)
         self._tokenizer = self.model.tokenizer()
         self._original = SentencePieceProcessor(model_proto=content)
         self._splits = self.model.splits_at_spaces()
+        self._joined_pairs = self.model.joined_pairs()
         self._spellings = pa.array([piece.spelling() for piece in self.model.pieces], pa.binary())
         self._remembered = pa.RecordBatch.from_pylist([], _WORDS)
         self._uses = np.zeros(0, np.int64)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        ids, _ = self.encode_verified(pa.array(texts, pa.string()))
-        return ids.to_pylist()
-
-    def encode_verified(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
-        """The ids of each text, and whether SentencePiece gives the same for all of its words."""
-        split = self._words(texts.cast(pa.binary()))
-        rows, words = flatten(split)
-        coded = words.dictionary_encode()
-        found = self._look_up(coded.dictionary).take(coded.indices)
-        parity = np.ones(len(texts), bool)
-        parity[rows[~found["parity"].to_numpy(zero_copy_only=False)]] = False
-        offsets = found["ids"].offsets.take(split.offsets)
-        return pa.ListArray.from_arrays(offsets, found["ids"].values), parity
+        return self._encode_by_words(pa.array(texts, pa.string())).to_pylist()
+
+    def encode_checked(self, texts: list[str]) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+        """The ids of texts of any length, whether they decode to it, and whether both agree."""
+        cut = [list(self._stretches(text)) for text in texts]
+        stretches = [stretch for own in cut for stretch in own]
+        firsts = np.cumsum([0, *map(len, cut)])
+        ids, round_trip, parity = [], [], []
+        for part in even_slices(np.array([*map(len, stretches)]), _BATCH_BYTES):
+            for results, more in zip((ids, round_trip, parity), self._check(stretches[part])):
+                results.extend(more)
+        for later in np.setdiff1d(np.arange(len(stretches)), firsts):
+            end, start = stretches[later - 1][-_SEAM_CHARS:], stretches[later][:_SEAM_CHARS]
+            before, overlap, after = map(self._original.encode, (end, start[0], start))
+            ids[later] = ids[later][len(overlap) :]
+            parity[later] &= self.agrees(end + start[1:], before + after[len(overlap) :])
+        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)[firsts]
+        verdicts = (np.logical_and.reduceat(each, firsts[:-1]) for each in (round_trip, parity))
+        return pa.ListArray.from_arrays(offsets, np.concatenate(ids)), *verdicts
 
     def spell(self, ids: pa.ListArray) -> pa.Array:
         """The UTF-8 bytes that each list of ids stands for: `decode` without a string per id."""
@@ -71,7 +85,7 @@ class PieceCodec:
         return pa.array([text.removeprefix(prefix) for text in texts], pa.binary())
 
     def decode(self, ids: list[list[int]]) -> list[str]:
-        return self._tokenizer.decode_batch(ids, skip_special_tokens=False)
+        return [self._tokenizer.decode(own, skip_special_tokens=False) for own in ids]
 
     def agrees(self, text: str, ids: list[int]) -> bool:
         """Whether SentencePiece gives the same ids."""
@@ -87,6 +101,44 @@ class PieceCodec:
             if not self.agrees(text, ids):
                 raise ValueError(f"the rebuilt tokenizer differs from SentencePiece on {text!r}")
 
+    def _stretches(self, text: str) -> Iterator[str]:
+        """The text in parts, each of which starts with the last character of the one before."""
+        start = 0
+        while True:
+            places = range(start + _STRETCH_CHARS, len(text))
+            end = next((at for at in places if self._can_part(text[at - 1], text[at])), None)
+            yield text[start:end]
+            if end is None:
+                return
+            start = end - 1
+
+    def _can_part(self, left: str, right: str) -> bool:
+        """Whether no piece can span these two characters of a text."""
+        if left in (" ", MARKER):
+            return False
+        if self.model.character_map or not self.model.byte_fallback:
+            return self._splits and right == " "
+        return (left, right.replace(" ", MARKER)) not in self._joined_pairs
+
+    def _check(self, stretches: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """The ids of each stretch, decoded and compared with SentencePiece's in one piece."""
+        texts = pa.array(stretches, pa.string())
+        ids, parity = self._encode_by_words(texts), np.ones(len(texts), bool)
+        spelled = pc.equal(self.spell(ids), texts.cast(pa.binary()))
+        round_trip, offsets = spelled.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+        each = np.split(ids.values.to_numpy(), offsets[1:-1])
+        for part in even_slices(np.diff(offsets), _AT_ONCE):
+            listed = [own.tolist() for own in each[part]]
+            round_trip[part] &= list(map(eq, self.decode(listed), stretches[part]))
+            parity[part] &= list(map(self.agrees, stretches[part], listed))
+        return each, round_trip, parity
+
+    def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
+        split = self._words(texts.cast(pa.binary()))
+        words = split.flatten().dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+
     def _words(self, texts: pa.Array) -> pa.ListArray:
         """Cut the texts at lone spaces. The marker that starts each word stands for the space."""
         data, starts = joined_bytes(texts)
@@ -100,8 +152,8 @@ class PieceCodec:
         whole = pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
         return pc.split_pattern(whole, bytes([_NEVER_IN_UTF8]))
 
-    def _look_up(self, words: pa.Array) -> pa.RecordBatch:
-        """The `ids` and `parity` of distinct words. A full memory keeps its most used half."""
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. A full memory keeps its most used half."""
         places = positions_in(self._remembered["word"], words)
         used = np.flatnonzero(places >= 0)
         entries = np.full(len(words), -1)
@@ -111,7 +163,7 @@ class PieceCodec:
 
         known = pa.concat_batches([self._remembered, *self._encode_words(new)])
         uses = np.append(self._uses + (places >= 0), np.ones(len(new), np.int64))
-        found = known.drop_columns("word").take(entries)
+        found = known["ids"].take(entries)
         while known.nbytes > _REMEMBERED_BYTES:
             kept = np.argsort(-uses, kind="stable")[: len(uses) // 2]
             known, uses = known.take(kept), uses[kept]
@@ -119,13 +171,11 @@ class PieceCodec:
         return found
 
     def _encode_words(self, words: pa.Array) -> Iterator[pa.RecordBatch]:
-        """Encode each word with both libraries."""
         for part in even_slices(pc.binary_length(words).to_numpy(), _AT_ONCE):
             texts = words[part].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             ids = [encoding.ids for encoding in encodings]
-            parity = list(map(eq, ids, self._original.encode(texts, num_threads=1)))
-            yield pa.record_batch([words[part], ids, parity], _WORDS)
+            yield pa.record_batch([words[part], ids], _WORDS)
 
 
 @lru_cache(maxsize=2)
@@ -136,27 +186,27 @@ def _codec(content: bytes) -> PieceCodec:
 
 
 def encode_documents(
-    docs: DataFrame, model_path: str | None = None, verify_one_in: int = 1
+    docs: DataFrame, model_path: str | None = None, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """For each row: `doc_id`, `token_ids`, `n_tokens`, `round_trip` and `parity`.
+    """For each row: `doc_id`, `token_ids`, `n_tokens`, `round_trip`, `parity` and any `carry`.
 
     Every text is encoded whole, without start or end ids. `round_trip` tells if the tokenizer's
     decoder and the pieces' own bytes both give the text back; they cannot where the model
     normalises or the text holds the marker.
 
     The tokenizer is verified against SentencePiece on its whole vocabulary before the job starts.
-    `parity` reports the same comparison for every text, word by word and in one piece. If the
-    caller has only one in `verify_one_in` texts compared in one piece, chosen by checksum, it is
-    null for the others unless one of their words differs.
+    `parity` reports the same comparison for every text, from its first byte to its last.
 
-    Null and empty texts have no tokens. Rows are independent, so ids may be null or repeated.
+    Null and empty texts have no tokens. Rows are independent, so ids may be null or repeated. A very
+    long text takes about ten times its size in memory. Only a run in which pieces could span every
+    two characters, such as one letter repeated, is a single stretch however long it is.
     `model_path` defaults to `piece_bpe_32k.model` in the folder that `TOKENIZER_DIR` names.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    return texts.mapInArrow(
-        partial(_encode, content=_verified_model(model_path), verify_one_in=verify_one_in),
-        "doc_id long, token_ids array<int>, n_tokens long, round_trip boolean, parity boolean",
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"), *carry)
+    schema = "doc_id long, token_ids array<int>, n_tokens long, round_trip boolean, parity boolean"
+    fields = [*StructType.fromDDL(schema), *texts.schema[2:]]
+    encode = partial(_encode, content=_verified_model(model_path))
+    return texts.mapInArrow(encode, StructType(fields))
 
 
 def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -176,29 +226,18 @@ def _verified_model(path: str | None) -> bytes:
     return content
 
 
-def _encode(
-    batches: Iterable[pa.RecordBatch], content: bytes, verify_one_in: int
-) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterable[pa.RecordBatch], content: bytes) -> Iterator[pa.RecordBatch]:
     codec = _codec(content)
     for batch in by_bytes(batches, "text", _BATCH_BYTES):
-        ids, parity = codec.encode_verified(batch["text"])
-        texts = batch["text"].cast(pa.binary())
-        round_trip = pc.equal(codec.spell(ids), texts).to_numpy(zero_copy_only=False)
-        unchecked = np.zeros(len(batch), bool)
-        for row, data in enumerate(texts.to_pylist()):
-            text, own_ids = data.decode(), ids[row].values.to_numpy().tolist()
-            round_trip[row] &= codec.decode([own_ids]) == [text]
-            if zlib.crc32(data) % verify_one_in:
-                unchecked[row] = True
-            else:
-                parity[row] &= codec.agrees(text, own_ids)
+        ids, round_trip, parity = codec.encode_checked(batch["text"].to_pylist())
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "token_ids": ids,
                 "n_tokens": pc.list_value_length(ids).cast(pa.int64()),
                 "round_trip": round_trip,
-                "parity": pa.array(parity, mask=parity & unchecked),
+                "parity": parity,
+                **{name: batch[name] for name in batch.column_names[2:]},
             }
         )
 

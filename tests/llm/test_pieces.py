@@ -1,5 +1,9 @@
 import os
+import re
 import struct
+import sys
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 from pathlib import Path
 from random import Random
 
@@ -16,6 +20,8 @@ from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import documents, odd_rows, prose, read_rows, with_clashing_columns
 from tests.made_up import frame
 
+UNIGRAM_FLAGS = [(True, True, True), (False, True, False), (True, False, True)]
+
 
 @pytest.fixture(scope="module")
 def content() -> bytes:
@@ -69,13 +75,13 @@ def test_every_document_gets_the_ids_that_sentencepiece_gives(spark, medium_dir,
 
 def test_odd_rows_agree_and_decode_to_their_texts(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
-    encoded = pieces.encode_documents(docs, verify_one_in=1)
+    encoded = pieces.encode_documents(docs)
     assert set(rows_of(encoded.select("round_trip", "parity"))) == {(True, True)}
     assert_rows(pieces.decode_documents(encoded), [(row[0], row[1] or "") for row in odd_rows()])
 
 
 def test_the_marker_itself_cannot_come_back(spark):
-    encoded = pieces.encode_documents(documents(spark, [(1, "a▁b")]), verify_one_in=1)
+    encoded = pieces.encode_documents(documents(spark, [(1, "a▁b")]))
     assert_rows(encoded.select("round_trip", "parity"), [(False, True)])
 
 
@@ -90,7 +96,7 @@ def test_null_and_unknown_ids_are_left_out(spark, codec):
 @given(st.lists(st.text(max_size=8) | st.sampled_from([" " * 15, " ", "▁", "<s>", "<0x0A>"])))
 def test_any_text_agrees(codec, parts):
     texts = [*parts, "".join(parts)]
-    ids, parity = codec.encode_verified(pa.array(texts))
+    ids, _, parity = codec.encode_checked(texts)
     assert parity.all() and all(map(codec.agrees, texts, ids.to_pylist()))
     spelled = codec.spell(ids).cast(pa.string()).to_pylist()
     assert codec.decode(ids.to_pylist()) == spelled == [text.replace("▁", " ") for text in texts]
@@ -110,9 +116,9 @@ def test_a_single_wrong_word_breaks_parity_in_every_text_that_holds_it(content):
     # A fault planted for the test: the rebuilt tokenizer takes one letter for another.
     steps = [normalizers.Replace("q", "k"), codec.model.tokenizer().normalizer]
     codec._tokenizer.normalizer = normalizers.Sequence(steps)
-    texts = pa.array(["the quick fox", "the fox", "", "the " * 5_000 + "quick"])
+    texts = ["the quick fox", "the fox", "", "the " * 5_000 + "quick"]
     for _ in range(2):
-        assert codec.encode_verified(texts)[1].tolist() == [False, True, True, False]
+        assert codec.encode_checked(texts)[2].tolist() == [False, True, True, False]
 
 
 def test_a_wrong_cut_or_decoder_shows_in_every_text(spark, content, monkeypatch):
@@ -129,10 +135,45 @@ def test_a_wrong_cut_or_decoder_shows_in_every_text(spark, content, monkeypatch)
     monkeypatch.setattr(type(docs), "mapInArrow", in_this_process)
     encoded = pieces.encode_documents(docs)
     assert encoded["parity"].count(False) == encoded["round_trip"].count(False) == 64
-    assert set(pieces.encode_documents(docs, verify_one_in=4)["parity"]) == {False, None}
 
 
-@pytest.mark.parametrize("flags", [(True, True, True), (False, True, False), (True, False, True)])
+@pytest.mark.parametrize("flags", [None, *UNIGRAM_FLAGS])
+def test_stretches_give_the_ids_of_the_whole_text(content, monkeypatch, flags):
+    monkeypatch.setattr(pieces, "_STRETCH_CHARS", 5)
+    codec, random = pieces.PieceCodec(unigram_file(*flags) if flags else content), Random(4)
+    parts = [*"abc   \né日🙂▁", "the", "aaaaaaaa"]
+    texts = ["".join(random.choices(parts, k=n)) for n in range(200)]
+    ids, _, parity = codec.encode_checked(texts)
+    assert parity.all() and all(map(codec.agrees, texts, ids.to_pylist()))
+    assert len(list(codec._stretches(texts[-1]))) > 10
+
+
+def test_a_wrong_seam_shows(content, monkeypatch):
+    codec = pieces.PieceCodec(content)
+    texts = ["something " * 2_000, "something"]
+    assert codec.encode_checked(texts)[2].tolist() == [True, True]
+    # A fault planted for the test: stretches end in the middle of a piece.
+    monkeypatch.setattr(codec, "_can_part", lambda *_: True)
+    assert codec.encode_checked(texts)[2].tolist() == [False, True]
+
+
+def checked_with_peak_megabytes(content: bytes) -> tuple[int, bool, bool, int]:
+    line = prose(1, 3_000)
+    text = f"{line} " * 1_000 + "".join(line.split()) * 1_300
+    batch = pa.record_batch({"doc_id": [1], "text": [text]})
+    (row,) = pieces._encode([batch], content)
+    peak = re.search(r"VmHWM:\s+(\d+)", Path("/proc/self/status").read_text())
+    return batch.nbytes, row["round_trip"][0].as_py(), row["parity"][0].as_py(), int(peak[1]) >> 10
+
+
+@pytest.mark.skipif(sys.platform != "linux", reason="reads the peak memory from /proc")
+def test_a_text_of_forty_megabytes_is_checked_in_under_a_gigabyte(content):
+    with ProcessPoolExecutor(1, get_context("spawn")) as fresh:
+        size, round_trip, parity, peak = fresh.submit(checked_with_peak_megabytes, content).result()
+    assert size > 40e6 and round_trip and parity and peak < 1_000
+
+
+@pytest.mark.parametrize("flags", UNIGRAM_FLAGS)
 def test_unigram_models_agree_too(flags):
     codec, random = pieces.PieceCodec(unigram_file(*flags)), Random(2)
     codec.verify()
