@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.llm import mixing, passages, pieces, quality, simhash
 from aislewise.llm.queries import SOURCE_WEIGHTS, read_table
-from aislewise.llm.tables import stage_lean
-from aislewise.sources.scratch import discard
+from aislewise.llm.tables import numbered_as_stored, stage_lean
+from aislewise.sources.scratch import discard, tidying
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,14 +29,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its weight. Those without words go."""
+    """The documents that the schedule takes, repeats included, in the order of their slots."""
     mix = mixing.mix_sources(docs, mixing.cycling_weights(SOURCE_WEIGHTS))
     return mixing.mixed_documents(docs, mix)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of token ids for each row of the mix, checked by decoding them again."""
-    return pieces.encode_documents(docs)
+    """Each row of the mix as verified token ids, with its `position` in the order of the slots."""
+    return pieces.encode_documents(numbered_as_stored(docs, "doc_id", "text"), carry=["position"])
 
 
 STAGES = [
@@ -49,10 +49,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents` of a data folder."""
+    """Apply the stages to the table `documents` of a data folder. Only the last output is kept."""
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, apply) in enumerate(STAGES):
-        before, docs = docs, stage_lean(apply(spark, docs, sf_dir))
+        with tidying(spark) as keep:
+            before, docs = docs, keep(stage_lean(apply(spark, docs, sf_dir)))
         if number:
             discard(before)
     return docs
