@@ -2,6 +2,7 @@ import pytest
 
 import corpus_pipeline
 from aislewise.llm import pieces, queries
+from aislewise.sources import scratch
 from aislewise.sources.scratch import stage
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import data_folder, documents, odd_rows, prose, with_clashing_columns
@@ -31,11 +32,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert passage in dict(cut)[22] and passage not in dict(cut)[23]
     assert mixed.count((23, dict(cut)[23])) == 3
     assert_rows(pieces.decode_documents(tables[-1]), mixed)
+    scheduled = rows_of(corpus_pipeline.mix_sources(spark, tables[3], "").select("doc_id"))
+    in_order = [(position, doc_id) for position, (doc_id,) in enumerate(scheduled)]
+    assert_rows(tables[-1].select("position", "doc_id"), in_order)
 
 
-def test_the_whole_run_gives_ids_that_decode(spark, small_dir):
+def test_the_last_stage_also_takes_rows_that_are_not_stored(spark):
+    docs = with_clashing_columns(documents(spark, [(7, "a"), (None, None), (3, "")]))
+    encoded = corpus_pipeline.encode(spark, docs.selectExpr("*", "1 _metadata", "9 position"), "")
+    assert_rows(encoded.select("position", "doc_id"), [(0, 7), (1, None), (2, 3)])
+
+
+def test_the_whole_run_gives_ids_that_decode_and_leaves_only_them(spark, small_dir):
+    before = set(scratch._own_folders)
     encoded = corpus_pipeline.run(spark, small_dir).drop("token_ids").collect()
-    assert len(encoded) > 100
+    assert len(encoded) > 100 and len(scratch._own_folders - before) == 1
+    assert sorted(row.position for row in encoded) == list(range(len(encoded)))
     assert all(row.round_trip and row.parity is not False and row.n_tokens for row in encoded)
 
 
