@@ -15,7 +15,7 @@ another rule than the words, and SentencePiece checks each seam, so a wrong cut
 import os
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import chain, pairwise
 from operator import eq
 from pathlib import Path
 
@@ -37,6 +37,7 @@ _REMEMBERED_BYTES = 2**25
 _AT_ONCE = 2**16
 _STRETCH_CHARS = 2**14
 _SEAM_CHARS = 64
+_WORDS_PER_PHRASE = 128
 _SPACE = ord(" ")
 _NEVER_IN_UTF8 = 0xFF
 _WORDS = pa.schema({"word": pa.large_binary(), "ids": pa.list_(pa.int32())})
@@ -54,6 +55,10 @@ class PieceCodec:
         self._splits = self.model.splits_at_spaces()
         self._joined_pairs = self.model.joined_pairs()
         self._spellings = pa.array([piece.spelling() for piece in self.model.pieces], pa.binary())
+        self._opens_word = np.array([piece.text.startswith(MARKER) for piece in self.model.pieces])
+        self._marks_words = (
+            self._splits and MARKER in self.model.ids_of(NORMAL) and not self.model.character_map
+        )
         self._remembered = pa.RecordBatch.from_pylist([], _WORDS)
         self._uses = np.zeros(0, np.int64)
 
@@ -172,11 +177,28 @@ class PieceCodec:
 
     def _encode_words(self, words: pa.Array) -> Iterator[pa.RecordBatch]:
         for part in even_slices(pc.binary_length(words).to_numpy(), _AT_ONCE):
-            texts = words[part].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
+            texts = words[part].cast(pa.string())
+            unbroken = pc.match_substring_regex(texts, f"^[^ {MARKER}]+$")
+            is_plain = unbroken.to_numpy(zero_copy_only=False) & self._marks_words
+            listed = texts.to_numpy(zero_copy_only=False)
+            plain = self._encode_as_phrases(listed[is_plain].tolist())
+            others = pa.array(self._encode_batch(listed[~is_plain].tolist()), plain.type)
+            places = np.argsort(np.argsort(is_plain, kind="stable"))
+            ids = pa.concat_arrays([others, plain]).take(places)
             yield pa.record_batch([words[part], ids], _WORDS)
 
+    def _encode_as_phrases(self, words: list[str]) -> pa.ListArray:
+        """Encode words many to a text, which takes half the time, and part them at the markers."""
+        starts = range(0, len(words), _WORDS_PER_PHRASE)
+        phrases = [" ".join(words[start : start + _WORDS_PER_PHRASE]) for start in starts]
+        ids = np.fromiter(chain.from_iterable(self._encode_batch(phrases)), np.int32)
+        firsts = np.append(np.flatnonzero(self._opens_word[ids]), len(ids))
+        return pa.ListArray.from_arrays(firsts.astype(np.int32), ids)
+
+    def _encode_batch(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
 
 @lru_cache(maxsize=2)
 def _codec(content: bytes) -> PieceCodec:
