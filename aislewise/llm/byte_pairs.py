@@ -12,24 +12,25 @@ import json
 import os
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions import ColumnOrName, as_column
-from aislewise.llm.batches import cut_bytes, in_blocks, joined_bytes, positions_in
+from aislewise.llm.batches import cut_bytes, even_slices, in_blocks, joined_bytes, positions_in
 from aislewise.llm.byte_words import split_words
 from aislewise.llm.pair_index import Merges, PairIndex
 from aislewise.llm.text import or_empty
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_BLOCK_BYTES = 2**23
+_BLOCK_BYTES = 2**22
+_DECODED_AT_ONCE = 2**20
 # The bytes that a tokenizer file writes as themselves. The others follow in order from U+0100.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -77,27 +78,48 @@ class BytePairCodec:
         independent, so ids may be null or repeated. An added token such as "<|endoftext|>" gets its
         own id wherever a text spells it; without `match_added` it is ordinary text.
         """
+        encode = partial(self._encode_blocks, match_added=match_added)
+        return _texts(docs).mapInArrow(encode, "doc_id long, token_ids array<int>")
 
-        def encode_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in in_blocks(batches, "text", _BLOCK_BYTES):
-                ids = self.encode_texts(block["text"], match_added)
-                yield pa.record_batch({"doc_id": block["doc_id"], "token_ids": ids})
-
-        text = F.make_valid_utf8(or_empty("text")).alias("text")
-        texts = docs.select(F.col("doc_id").cast("long"), text)
-        return texts.mapInArrow(encode_partition, "doc_id long, token_ids array<int>")
-
-    def decoded(self, token_ids: ColumnOrName) -> Column:
-        """The text of a list of ids, added tokens included.
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """For each row: `doc_id`, and the `text` of its `token_ids`, added tokens included.
 
         A null list is empty, null and unknown ids are left out, and a broken character is U+FFFD.
         """
 
-        @F.arrow_udf("string")
-        def decode(ids: pa.Array) -> pa.Array:
-            return self.decode_ids(ids)
+        def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                lengths = pc.list_value_length(batch["token_ids"]).to_numpy()
+                for part in even_slices(lengths, _DECODED_AT_ONCE):
+                    texts = self.decode_ids(batch["token_ids"][part])
+                    yield pa.record_batch({"doc_id": batch["doc_id"][part], "text": texts})
+
+        ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array()).alias("token_ids")
+        rows = encoded.select(F.col("doc_id").cast("long"), ids)
+        return rows.mapInArrow(decode, "doc_id long, text string")
 
-        return decode(_or_no_ids(token_ids))
+    def round_trip(self, docs: DataFrame, match_added: bool = True) -> DataFrame:
+        """`encode` and `decode` in one worker: `doc_id`, `n_tokens`, `packed_ids` and `decoded`.
+
+        The ids are little-endian 32-bit integers, as training shards hold them.
+        """
+
+        def there_and_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for encoded in self._encode_blocks(batches, match_added):
+                ids = encoded["token_ids"]
+                data = ids.values.to_numpy().astype("<u4").view(np.uint8)
+                edges = ids.offsets.to_numpy().astype(np.int64)
+                yield pa.record_batch(
+                    {
+                        "doc_id": encoded["doc_id"],
+                        "n_tokens": np.diff(edges),
+                        "packed_ids": cut_bytes(data, 4 * edges[:-1]).cast(pa.binary()),
+                        "decoded": self.decode_ids(ids),
+                    }
+                )
+
+        schema = "doc_id long, n_tokens long, packed_ids binary, decoded string"
+        return _texts(docs).mapInArrow(there_and_back, schema)
 
     def encode_texts(self, texts: pa.Array, match_added: bool = True) -> pa.ListArray:
         """The ids of each text of one block."""
@@ -122,21 +144,17 @@ class BytePairCodec:
         texts = pc.binary_join(lists, b"").to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-
-def packed_ids(token_ids: ColumnOrName) -> Column:
-    """Ids as little-endian 32-bit integers, as training shards hold them. A null id is all ones."""
-
-    @F.arrow_udf("binary")
-    def pack(ids: pa.Array) -> pa.Array:
-        data = ids.flatten().fill_null(-1).to_numpy().astype("<u4").view(np.uint8)
-        starts = ids.offsets.to_numpy().astype(np.int64)
-        return cut_bytes(data, 4 * (starts[:-1] - starts[0])).cast(pa.binary())
-
-    return pack(_or_no_ids(token_ids))
+    def _encode_blocks(
+        self, batches: Iterable[pa.RecordBatch], match_added: bool
+    ) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, "text", _BLOCK_BYTES):
+            ids = self.encode_texts(block["text"], match_added)
+            yield pa.record_batch({"doc_id": block["doc_id"], "token_ids": ids})
 
 
-def _or_no_ids(token_ids: ColumnOrName) -> Column:
-    return F.coalesce(as_column(token_ids).cast("array<int>"), F.array())
+def _texts(docs: DataFrame) -> DataFrame:
+    text = F.make_valid_utf8(or_empty("text")).alias("text")
+    return docs.select(F.col("doc_id").cast("long"), text)
 
 
 def _require_plain_bytes(settings: dict) -> None:

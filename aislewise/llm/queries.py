@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.llm import infilling, mixing, neighbours, passages, pieces, quality, simhash, urls
-from aislewise.llm.byte_pairs import BytePairCodec, packed_ids
+from aislewise.llm.byte_pairs import BytePairCodec
 from aislewise.llm.divergence import SourceProfiles
 from aislewise.llm.suffix_tree import SuffixTree
 from aislewise.llm.toxicity import ClassifierChain
@@ -193,12 +193,12 @@ QUALIFY row_number() OVER (PARTITION BY serial ORDER BY length(rule) DESC) = 1
 
 def byte_pair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level BPE ids, with digests of them and of their decoding."""
-    codec = BytePairCodec.load()
-    return codec.encode(read_table(spark, data_dir, "documents")).select(
+    encoded = BytePairCodec.load().round_trip(read_table(spark, data_dir, "documents"))
+    return encoded.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(codec.decoded("token_ids"), 256).alias("decoded_sha256"),
+        "n_tokens",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from aislewise.llm import queries
-from aislewise.llm.byte_pairs import DEFAULT_TOKENIZER, BytePairCodec, packed_ids
+from aislewise.llm.byte_pairs import DEFAULT_TOKENIZER, BytePairCodec
 from aislewise.llm.byte_words import split_words
 from aislewise.llm.pair_index import Merges, PairIndex
 from tests.compare import assert_rows, plan_of
@@ -57,10 +57,8 @@ def test_the_query_gives_the_digests_of_the_librarys_ids(spark, medium_dir, libr
 def test_odd_rows_agree_and_decode_to_their_texts(spark, codec, library):
     rows = [*odd_rows(), (10, f"a {END_OF_TEXT}'s"), (11, END_OF_TEXT[:6]), (12, END_OF_TEXT[6:])]
     encoded = codec.encode(with_clashing_columns(documents(spark, rows)).coalesce(1))
-    assert_rows(
-        encoded.withColumn("text", codec.decoded("token_ids")),
-        [(row[0], ids_of(library, row[1]), row[1] or "") for row in rows],
-    )
+    assert_rows(encoded, [(row[0], ids_of(library, row[1])) for row in rows])
+    assert_rows(codec.decode(encoded), [(row[0], row[1] or "") for row in rows])
 
 
 @settings(deadline=None, max_examples=500)
@@ -77,7 +75,7 @@ def test_any_texts_have_the_librarys_words_and_ids(codec, library, texts):
 def test_a_text_longer_than_a_block_is_encoded_whole(spark, codec, library):
     line, copies = f"{prose(1, 2_000)}\n", 700
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.repeat(F.lit(line), copies))
-    encoded = codec.encode(docs.toDF("doc_id", "text")).select(F.sha2(packed_ids("token_ids"), 256))
+    encoded = codec.round_trip(docs.toDF("doc_id", "text")).select(F.sha2("packed_ids", 256))
     assert_rows(encoded, [(sha256(np.array(ids_of(library, line) * copies, "<u4")).hexdigest(),)])
 
 
@@ -104,7 +102,7 @@ def test_missing_ids_and_broken_characters(spark, codec, library):
     rows = [(1, None), (2, [None, -7, *ids_of(library, "the end"), 10**6]), (3, half)]
     encoded = frame(spark, rows, "doc_id long, token_ids array<int>")
     expected = [(1, ""), (2, "the end"), (3, library.decode(half))]
-    assert_rows(encoded.select("doc_id", codec.decoded("token_ids")), expected)
+    assert_rows(codec.decode(encoded), expected)
 
     # Made up for the test: bytes that are not UTF-8.
     corrupt = spark.sql("SELECT 1 AS doc_id, string(x'61ff62') AS text")
