@@ -1,6 +1,6 @@
 """Customer segments by activity, generosity of rating and length of writing.
 
-This is k-means, with first centres drawn as in k-means++ (Arthur and Vassilvitskii, 2007). The draws
+This is k-means, with first centres drawn as in k-means++ (Arthur and Vassilvitskii, 2007). Draws
 are hashes of the reviewers' keys and the means are sums of decimals, so neither depends on how the
 rows are partitioned. Each step is one aggregation that returns a row per centre.
 """

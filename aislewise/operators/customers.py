@@ -73,15 +73,15 @@ def first_purchase_effect(
     only groups with both kinds count, and both means weigh each group by all its customers. Those
     who began in `before_year` or later have not had the time, and are left out like the unrated.
     """
-    time, happy, purchases = F.col("unixReviewTime"), F.col("happy"), F.col("purchases")
+    time, happy, purchases = F.col("unixReviewTime"), is_positive(), F.col("purchases")
     dated = filter_identified(deduped).where(has_time())
     reviews = stage(dated.select(*KEY, "unixReviewTime", "review_id", "overall"))
-    first = F.min(F.struct(time.alias("began"), "review_id", "asin", is_positive().alias("happy")))
+    first = F.min(F.struct(time.alias("began"), "review_id", "asin", "overall"))
     customers = (
         reviews.groupBy(*REVIEWER)
         .agg(first.alias("first"))
-        .select(*REVIEWER, "first.began", "first.asin", "first.happy")
-        .where(happy.isNotNull() & (utc_year("began") < before_year))
+        .select(*REVIEWER, "first.began", "first.asin", "first.overall")
+        .where(F.isnotnull("overall") & (utc_year("began") < before_year))
     )
     kinds = {"happy": happy, "unhappy": ~happy}
     groups = (
