@@ -19,7 +19,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.llm.batches import by_bytes, flatten, positions_in, regroup
@@ -49,20 +49,18 @@ class ClassifierChain:
         labels: DataFrame,
         categories: Sequence[str],
         max_labelled: int = 30_000,
-        max_terms: int | None = None,
         folds: int = 4,
         penalty: float = 0.3,
     ) -> Self:
         """Learn the `categories`, 0/1 columns of `labels`, in the order given.
 
         It learns from the whole texts of at most `max_labelled` documents, chosen by a hash of
-        `doc_id`, which bounds what is collected. Each model uses every term with `MIN_EVIDENCE`,
-        unless the caller asks for a smaller one of the `max_terms` strongest. A null label leaves
-        the document out of that category only. Null ids are left out, and a repeated id counts
-        once, with its highest labels and its least text.
+        `doc_id`, which bounds what is collected. Each model uses every term with `MIN_EVIDENCE`.
+        A null label leaves the document out of that category only. Null ids are left out, and a
+        repeated id counts once, with its highest labels and its least text.
         """
         sample = stage_lean(_labelled_sample(docs, labels, categories, max_labelled, folds))
-        chosen = _telling_terms(sample, len(categories), folds, max_terms).toArrow()
+        chosen = _telling_terms(sample, len(categories), folds).toArrow()
         terms = pc.unique(chosen["term"]).sort()
         collected = sample.mapInArrow(
             partial(_sample_features, terms=terms),
@@ -139,9 +137,7 @@ def _labelled_sample(
     )
 
 
-def _telling_terms(
-    sample: DataFrame, categories: int, folds: int, max_terms: int | None
-) -> DataFrame:
+def _telling_terms(sample: DataFrame, categories: int, folds: int) -> DataFrame:
     """For each `category` and fold `left_out`, the terms overrepresented among its positives.
 
     Leaving out the fold numbered `folds`, which does not exist, gives the terms of the final model.
@@ -168,12 +164,7 @@ def _telling_terms(
 
     tests = [test(category, fold) for category in range(categories) for fold in range(folds + 1)]
     tested = counts.select("term", F.inline(F.array(*tests)))
-    telling = tested.where(F.col("evidence") >= MIN_EVIDENCE)
-    if max_terms is None:
-        return telling
-    strongest = Window.partitionBy("category", "left_out").orderBy(F.desc("evidence"), "term")
-    ranked = telling.withColumn("rank", F.row_number().over(strongest))
-    return ranked.where(F.col("rank") <= max_terms)
+    return tested.where(F.col("evidence") >= MIN_EVIDENCE)
 
 
 def _g_statistic(holding: list[Column], sizes: list[int]) -> Column:

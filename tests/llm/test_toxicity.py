@@ -1,6 +1,9 @@
 """The "offensive" words in these tests are made up, and so are the labels given to them."""
 
+from collections import Counter
+from math import log
 from random import Random
+from string import punctuation
 
 import numpy as np
 import pytest
@@ -16,6 +19,61 @@ from tests.made_up import frame
 LABELS = "doc_id long, insult int, threat int"
 
 
+def plain_terms(text: str | None) -> Counter:
+    found = Counter()
+    for word in (text or "").split():
+        bare = word.lower().strip(punctuation)
+        found.update([("ending", word[-2:]), *[("word", bare)] * bool(bare)])
+        found.update(("stem", bare[:n]) for n in range(3, 9) if len(bare) >= n)
+    return found
+
+
+def plain_scores(counts: list[Counter], earlier: list, labels: dict[int, int]) -> np.ndarray:
+    """Choose terms and fit on the rows in `labels`, by dense Newton steps; then score all."""
+    sizes = Counter(labels.values())
+
+    def is_telling(term: tuple) -> bool:
+        held = Counter(label for row, label in labels.items() if term in counts[row])
+        g = 2 * sum(n * log(n * len(labels) / held.total() / sizes[of]) for of, n in held.items())
+        return g >= 15 and held[1] * sizes[0] > held[0] * sizes[1]
+
+    terms = filter(is_telling, set().union(*(counts[row] for row in labels)))
+    columns = [[1 + log(own[term]) if term in own else 0 for own in counts] for term in terms]
+    matrix = np.column_stack([*columns, *earlier, np.ones(len(counts))])
+    known, answers = matrix[list(labels)], np.array(list(labels.values()))
+    prior, weights = log((sizes[1] + 0.5) / (sizes[0] + 0.5)), np.zeros(matrix.shape[1])
+    for _ in range(60):
+        chances = 1 / (1 + np.exp(-prior - known @ weights))
+        curvature = known.T * (chances * (1 - chances)) @ known + 0.3 * np.eye(len(weights))
+        weights += np.linalg.solve(curvature, known.T @ (answers - chances) - 0.3 * weights) / 2
+    return 1 / (1 + np.exp(-prior - matrix @ weights))
+
+
+def test_the_chain_matches_brute_force_on_odd_rows_too(spark):
+    random, rows, answers = Random(5), [], []
+    for number in range(100, 400):
+        rude, menacing = random.random() < 0.4, random.random() < 0.5
+        text = f"{prose(number, 4)} {'Zorq! ' * rude * (number % 3)}{'jyxv' * (rude and menacing)}"
+        rows.append((number, text))
+        noisy = (int(truth != (random.random() < 0.1)) for truth in (rude, rude and menacing))
+        answers.append((number, *noisy))
+    docs = documents(spark, rows + odd_rows())
+    chain = ClassifierChain.fit(docs, frame(spark, answers, LABELS), ["insult", "threat"])
+
+    # The labelled texts come twice: to learn from, and again among those to score.
+    counts = [plain_terms(row[1]) for row in rows + rows + odd_rows()]
+    folds = np.array(rows_of(docs.selectExpr("pmod(xxhash64(doc_id), 4)")))[: len(rows), 0]
+    insults, threats = ({i: row[column] for i, row in enumerate(answers)} for column in (1, 2))
+    first = plain_scores(counts, [], insults)
+    for fold in range(4):
+        others = {row: label for row, label in insults.items() if folds[row] != fold}
+        unseen = np.flatnonzero(folds == fold)
+        first[unseen] = plain_scores(counts, [], others)[unseen]
+    expected = np.column_stack([first, plain_scores(counts, [first], threats)])[len(rows) :]
+    found = np.array(rows_of(chain.predict(docs).drop("doc_id")))
+    assert found == pytest.approx(expected, abs=1e-3)
+
+
 def test_held_out_documents_are_classified(spark, medium_dir, tmp_path):
     docs, labels = (queries.read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 4 == 0
@@ -31,7 +89,7 @@ def test_a_later_category_learns_from_an_earlier_one_what_its_own_labels_do_not_
     insults = ["zorq", "jyxv", "", ""]
     docs = documents(spark, [(i, f"{prose(i, 10)} {insults[i % 4]} end") for i in range(400)])
     rows = [(i, int(i % 4 < 2), None if i % 4 == 1 else int(i % 4 == 0)) for i in range(400)]
-    chain = ClassifierChain.fit(docs, frame(spark, rows, LABELS), ["insult", "threat"], max_terms=8)
+    chain = ClassifierChain.fit(docs, frame(spark, rows, LABELS), ["insult", "threat"])
     assert chain.models[1].weights[-1] > 0
 
     new = documents(spark, [(1, "you JYXV!"), (2, f"{prose(1, 20_000)} zorq"), (3, "hello")])
@@ -53,7 +111,7 @@ def test_later_models_are_trained_on_predictions_for_unseen_texts(spark, monkeyp
 
     monkeypatch.setattr(Logistic, "fit", recording)
     labels = frame(spark, [(i, label, label) for i, label in enumerate(noise)], LABELS)
-    chain = ClassifierChain.fit(docs, labels, ["insult", "threat"], max_terms=10_000)
+    chain = ClassifierChain.fit(docs, labels, ["insult", "threat"])
     memorised, passed_on = chain.models[0].predict(offered[0]), offered[-1].values[-200:]
     assert np.corrcoef(memorised, noise)[0, 1] > 0.95
     assert abs(np.corrcoef(passed_on, noise)[0, 1]) < 0.25

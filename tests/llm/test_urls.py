@@ -1,5 +1,8 @@
 """The addresses here are made up for the tests."""
 
+import re
+from random import Random
+
 import pytest
 
 from aislewise.llm import queries
@@ -72,3 +75,30 @@ def test_without_rules_the_default_holds_and_a_bad_rule_is_an_error(spark):
     assert_rows(verdicts, [(1, "a.test", "/", None, "block")])
     with pytest.raises(Exception, match="needs a host and allow or block"):
         judge_urls(pages, frame(spark, [(None, "a.test", "/")], RULES))
+
+
+def test_random_urls_get_the_verdict_of_trying_every_rule(spark):
+    random = Random(1)
+
+    def made_up(parts: list[str], most: int) -> str:
+        return "".join(random.choices(parts, k=random.randint(0, most)))
+
+    places = {(made_up(["a.", "b.", "ab."], 2) + "b", made_up([*"/xé"], 3)) for _ in range(60)}
+    rules = [(random.choice(["allow", "block"]), *place) for place in sorted(places)]
+    urls = [None, "", "b/x", "://b/" + "x" * 100_000]
+    urls += [
+        f"s://{made_up(['a.', 'B.', 'a', '.'], 3)}b{made_up(['/', '/', 'x', 'é', '?', '#'], 5)}"
+        for _ in range(2_000)
+    ]
+    pages, expected = [(number % 500 or None, url) for number, url in enumerate(urls)], []
+    for page_id, url in pages:
+        found = re.search(r"://([^/?#]*)([^?#]*)", url or "")
+        host, path = (found[1].lower(), found[2]) if found else ("", "")
+        fitting = [
+            (len(suffix + prefix), verdict, len(suffix), suffix + prefix)
+            for verdict, suffix, prefix in rules
+            if f".{host}".endswith(f".{suffix}") and path.startswith(prefix)
+        ]
+        _, verdict, _, rule = max(fitting, default=(0, "allow", 0, None))
+        expected.append((page_id, host, path, rule, verdict))
+    assert_rows(judge_urls(frame(spark, pages, PAGES), frame(spark, rules, RULES)), expected)

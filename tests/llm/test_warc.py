@@ -2,6 +2,7 @@
 
 import gzip
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,3 +81,15 @@ def test_damage_is_an_error(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record(b"", b"0123456789")[:-7])
     with pytest.raises(Exception, match="incomplete WARC record"):
         Archive.of_files(spark, str(tmp_path))
+
+
+def test_odd_pages_are_archived_as_by_going_through_them_in_order(spark, tmp_path):
+    responses, expected = {}, []
+    for page_id, _, html in sorted(ODD_PAGES, key=lambda page: (page[0] is None, page[0] or 0)):
+        payload = (html or "").encode()
+        revisits = len(payload) >= 100 and payload in responses
+        kind = ("revisit", responses[payload]) if revisits else ("response", None)
+        expected.append((page_id, len(payload), sha256(payload).hexdigest(), *kind))
+        responses.setdefault(payload, page_id)
+    folder = data_folder(tmp_path, pages=frame(spark, ODD_PAGES, PAGES))
+    assert_rows(queries.archived_pages(spark, folder), expected)
