@@ -1,7 +1,7 @@
 """Learning and using one shard of a suffix tree.
 
 The grams of a branch hold every occurrence of its contexts, so these can be counted, smoothed and
-tested without looking at any other branch. A shard of a frequent context's table is held in the same
+tested without looking at any other branch. A shard of a frequent context's table has the same
 form, as a branch of that one context.
 """
 

@@ -39,7 +39,7 @@ class Mix(NamedTuple):
     """A planned mix.
 
     `documents` has one row per input row: `doc_id`, `source`, `size`, `source_size`, the source's
-    `target`, the words `taken`, repeats counted, and the `first_slot` and `last_slot` that hold any.
+    `target`, the words `taken`, repeats counted, and their `first_slot` and `last_slot`.
     `pieces` is the training order: in each `slot`, from `offset` on, stand `words` words of a
     document from its `first_word`, in pass `epoch`. There are `slots` slots of `block_words` words.
     Those that a source wins after its last pass stay empty.
@@ -74,7 +74,7 @@ def mix_sources(
 
     Null is a source like any other. Null and empty texts have size 0 and are never taken, nor is a
     source whose weight is null or not positive. Repeated rows and null ids are separate documents.
-    A very long text fills many blocks; counting its words takes ten times its size of the heap.
+    A very long text fills many blocks. While they are counted, all its words are on the heap.
     """
     spark = docs.sparkSession
     sizes = docs.select(

@@ -1,7 +1,7 @@
 """Shuffling one small record per token, as compressed *parcels* of thousands to a row.
 
 As Spark rows, such records would take several times the size of their texts. So a task sorts its
-records by the *shard* that they are due at, and wraps each shard's as a small Parquet value. Callers
+records by the *shard* they are due at, and wraps each shard's as a small Parquet value. Callers
 choose the number of shards from the size of their data, which bounds what any task has to hold.
 
 With very many shards a task would have few records for each. They then travel in hops of at most

@@ -9,13 +9,13 @@ worker encodes only the words that it does not remember.
 
 Both libraries need about a hundred bytes of memory for each byte that they handle at once. A long
 text is therefore encoded, decoded and verified in *stretches* that cover all of it. They are cut by
-another rule than the words, and SentencePiece checks each seam, so a wrong cut of either kind shows.
+another rule than the words, and SentencePiece checks each seam, so any wrong cut shows.
 """
 
 import os
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, partial
-from itertools import chain, pairwise
+from itertools import chain
 from operator import eq
 from pathlib import Path
 
@@ -219,7 +219,7 @@ def encode_documents(
     The tokenizer is verified against SentencePiece on its whole vocabulary before the job starts.
     `parity` reports the same comparison for every text, from its first byte to its last.
 
-    Null and empty texts have no tokens. Rows are independent, so ids may be null or repeated. A very
+    Null and empty texts have no tokens. Rows are independent, so ids may be null or repeated. A
     long text takes about ten times its size in memory. Only a run in which pieces could span every
     two characters, such as one letter repeated, is a single stretch however long it is.
     `model_path` defaults to `piece_bpe_32k.model` in the folder that `TOKENIZER_DIR` names.

@@ -93,7 +93,7 @@ def judge_quality(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Null is a language and a source like any other. Repeated rows each count and get one verdict.
     Null and empty texts have no words and fail the base rules. A very long text is measured whole,
-    and takes about forty times its size of the JVM's heap meanwhile.
+    with all its words and five-word windows on the heap at once.
     """
     return _verdicts(docs, policy).drop(*DOCUMENT, "group")
 

@@ -218,7 +218,8 @@ def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 INFILLING_EXAMPLES_SQL = """
 WITH drawn AS (
     SELECT doc_id, coalesce(text, '') AS body, length(body) AS n,
-        [('0x' || substr(sha256(concat('1:', doc_id)), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h
+        [('0x' || substr(sha256(concat('1:', doc_id)), 8 * i + 1, 8))::BIGINT
+            FOR i IN range(4)] AS h
     FROM documents
 ), cut AS (
     SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,

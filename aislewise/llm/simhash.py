@@ -67,8 +67,8 @@ def near_duplicates(
     """For each row: `doc_id`, `fingerprint`, and `component_id`, the least id that it reaches.
 
     Texts without words share the fingerprint 0 and link like any others. Repeated rows get the same
-    result. A row with a null id links too, but its component is null only if all its ids are. A very
-    long text is hashed whole, and takes about twenty times its size of the JVM's heap meanwhile.
+    result. A row with a null id links too, but its component is null only if all its ids are. A
+    very long text is hashed whole, with all its words and their hashes on the heap at once.
     """
     return _components(docs, shingle_words, max_distance).select(
         "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")

@@ -200,7 +200,7 @@ def _count_symbols(encoded: Blocks, trunk: Trunk, shards: range) -> DataFrame:
 
 
 def _inherited_counts(encoded: Blocks, trunk: Trunk, tables: DataFrame) -> DataFrame:
-    """For each shard below a frequent context, what the tables above have counted of its symbols."""
+    """For each shard below a frequent context, the counts of its symbols in the tables above."""
     below = trunk.branches[np.count_nonzero(trunk.owner(trunk.branches) == 0) :]
     asking = tables.union(_count_symbols(encoded, trunk, below).select(tables.columns))
     asked = deal(asking, partial(_ask_above, trunk), len(trunk.tables))

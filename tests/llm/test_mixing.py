@@ -48,7 +48,7 @@ def shuffle_key(doc_id: int | None, text: str) -> int:
 
 
 def plain_mix(rows: list[tuple], block_words: int) -> tuple[list[tuple], list[tuple]]:
-    """For rows of (id, text, source): each one's plan, and the (id, words) of the passes in order."""
+    """For rows of (id, text, source): each one's plan, and each pass's (id, words) in order."""
     sizes = sizes_by_source([row[1:] for row in rows])
     targets = reshared_targets(sizes)
     sources = sorted(targets, key=lambda source: (source is not None, source))
