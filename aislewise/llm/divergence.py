@@ -37,7 +37,7 @@ SCALE = 10**9
 
 _GROUP = ["lang", "source"]
 _PAIR = [*_GROUP, "other"]
-_BLOCK_BYTES = 2**24
+_BLOCK_BYTES = 2**23
 _CELLS_PER_TREE = 2**19
 _PARTNERS_AT_ONCE = 64
 # Each byte as it stands in a term, or a space if it parts terms.
@@ -107,7 +107,7 @@ class SourceProfiles:
     def distances(self) -> DataFrame:
         """For each group and each `other` source of its language: their `distance` and its `rank`.
 
-        The farthest source ranks first, and ties go by name. Without kept terms all distances are 0.
+        The farthest source ranks first; ties go by name. Without kept terms all distances are 0.
         """
         parts = self._against_floors().unionByName(self._corrections())
         ways = F.expr("inline(array(struct(source, other), struct(other source, source other)))")
