@@ -85,7 +85,7 @@ def first_purchase_effect(
     )
     kinds = {"happy": happy, "unhappy": ~happy}
     groups = (
-        salted_join(reviews.drop("asin"), customers, REVIEWER)
+        salted_join(reviews.drop("asin", "overall"), customers, REVIEWER)
         .groupBy(*customers.columns)
         .agg(F.count_if((time - F.col("began")).between(1, days * DAY_SECONDS)).alias("purchases"))
         .groupBy(*PRODUCT, utc_year("began"))
