@@ -24,6 +24,7 @@ from aislewise.streaming.runtime import (
     new_rows,
     thinned,
     with_first_sightings,
+    with_keyed_state,
 )
 
 _RANK = ("written", "delivery_id")
@@ -72,11 +73,8 @@ class LiveScorecard(StreamJob):
             *(F.zeroifnull(of.cast("long")).alias(name) for name, of in zip(_AMOUNTS, amounts)),
         )
         schema = versions.select("category", *_AMOUNTS).schema.toNullable()
-        changes = (
-            thinned(versions, KEY, greatest=_RANK)
-            .groupBy(*KEY)
-            .transformWithState(_Supersede(), schema, outputMode="Update", timeMode="None")
-        )
+        latest = thinned(versions, KEY, greatest=_RANK)
+        changes = with_keyed_state(latest, KEY, _Supersede(), schema)
         newcomers = first_seen(feed.select(*REVIEWER).dropna())
         newcomers = newcomers.select("category", F.lit(1).alias("reviewer_count"))
         stream = changes.unionByName(newcomers, allowMissingColumns=True).fillna(0)

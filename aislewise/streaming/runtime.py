@@ -3,13 +3,16 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
+from inspect import getmodule
 from threading import Lock
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+from pyspark.sql.types import StructType
 
 from aislewise.session import is_local, with_defaults
 from aislewise.sources.versioned import VersionedTable
@@ -122,6 +125,15 @@ def _stream_defaults(spark: SparkSession) -> AbstractContextManager[None]:
     return with_defaults(spark, defaults)
 
 
+def with_keyed_state(
+    stream: DataFrame, key: Sequence[str], processor: StatefulProcessor, schema: StructType | str
+) -> DataFrame:
+    """What a processor emits for the rows of each key, in update mode and without timers."""
+    # Spark first loads the processor in a helper process, which does not get any `--py-files`.
+    cloudpickle.register_pickle_by_value(getmodule(processor))
+    return stream.groupBy(*key).transformWithState(processor, schema, "Update", timeMode="None")
+
+
 def thinned(stream: DataFrame, key: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
     """Of the rows of a key that a task reads together, only one: any, or the `greatest` in order.
 

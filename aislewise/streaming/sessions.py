@@ -13,7 +13,7 @@ from aislewise.concurrency import side_by_side
 from aislewise.functions.dates import DAY_SECONDS, has_time, utc_day
 from aislewise.operators.customers import SESSION_GAP_SECONDS, reviewer_sessions
 from aislewise.sources.scratch import staged
-from aislewise.streaming.runtime import ChangeLog, StreamJob, thinned
+from aislewise.streaming.runtime import ChangeLog, StreamJob, thinned, with_keyed_state
 
 MAX_HELD_MESSAGES = 256
 
@@ -106,15 +106,11 @@ class ReviewerSessions(StreamJob):
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start on a stream of feed messages."""
         dated = feed.where(has_time() & F.col("reviewerID").isNotNull())
-        changes = (
-            thinned(dated.select("reviewerID", utc_day().alias("day"), *_MESSAGE), ["delivery_id"])
-            .groupBy("reviewerID", "day")
-            .transformWithState(
-                _DaySessions(self.gap_seconds, self.max_held),
-                f"reviewerID string, session {_SESSION_TYPE}, message {_MESSAGE_TYPE}",
-                outputMode="Update",
-                timeMode="None",
-            )
+        changes = with_keyed_state(
+            thinned(dated.select("reviewerID", utc_day().alias("day"), *_MESSAGE), ["delivery_id"]),
+            ["reviewerID", "day"],
+            _DaySessions(self.gap_seconds, self.max_held),
+            f"reviewerID string, session {_SESSION_TYPE}, message {_MESSAGE_TYPE}",
         )
         return self._launch(changes, self._store, [self._sessions, self._messages])
 
