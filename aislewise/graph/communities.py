@@ -4,6 +4,9 @@ Communities are grown by raising bipartite modularity (Barber and Clark, 2009):
 community only as far as they exceed what chance would give, so a bestseller that everybody buys
 does not swallow its category. Moving single members gets stuck on many small communities, so after
 each sweep every community may also join a larger one. All categories are worked on at once.
+
+The links are bucketed once by each side, so a sweep shuffles only members and partial counts. The
+shared folder holds the best partition and the latest one, however many sweeps there are.
 """
 
 import logging
@@ -18,7 +21,7 @@ from aislewise.operators.prepare import filter_identified
 from aislewise.operators.scorecard import voted_figures
 from aislewise.operators.skew import HotKeys
 from aislewise.schema import KEY, PRODUCT
-from aislewise.sources.scratch import discard, stage
+from aislewise.sources.scratch import discard, stage, tidying
 
 # The search ends when a sweep adds less than this to the sum of the categories' modularities.
 TOLERANCE = 0.005
@@ -41,10 +44,11 @@ def find_communities(
 ) -> Communities:
     """Sweep until neither merging communities nor moving members gains `tolerance` any more."""
     alone = graph.products.withColumn("community", F.xxhash64(*PRODUCT))
-    found, modularity = _Search(graph).run(alone, tolerance, max_sweeps)
-    members = alone.join(found.selectExpr("product", "community AS found"), "product", "left")
-    members = members.withColumn("community", F.coalesce("found", "community")).drop("found")
-    return Communities(stage(members), modularity)
+    with tidying(alone.sparkSession) as keep:
+        found, modularity = _Search(graph).run(alone, tolerance, max_sweeps)
+        members = alone.join(found.selectExpr("product", "community AS found"), "product", "left")
+        members = members.withColumn("community", F.coalesce("found", "community")).drop("found")
+        return Communities(keep(stage(members)), modularity)
 
 
 def taste_communities(measured: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -96,15 +100,16 @@ class _Search:
         regulars = graph.reviewers.where("degree > 1")
         totals = regulars.groupBy("category").agg(F.sum("degree").alias("all_links"))
         edges = graph.join(regulars.join(F.broadcast(totals), "category"), REVIEWER_NUMBER)
-        self.edges = stage(edges.select("reviewer", "product", "degree", "all_links"))
+        self.edges = graph.subset(edges.select("reviewer", "product", "degree", "all_links"))
+        self.edges.bucket_sides()
 
     def run(self, start: DataFrame, tolerance: float, max_sweeps: int) -> Communities:
         """From a `start`, the best communities of the products that share a reviewer with another.
 
         Simultaneous merges can overshoot. Once they gain nothing, members alone move on from there.
         """
-        linked = degrees(self.edges, ("product", "all_links"), "links")
-        products = best = linked.join(start.select("product", "community"), "product")
+        linked = degrees(self.edges.table, ("product", "all_links"), "links")
+        products = best = stage(linked.join(start.select("product", "community"), "product"))
         history, merging = [], True
         for _ in range(max_sweeps):
             audiences = stage(self._audiences(products))
@@ -113,12 +118,13 @@ class _Search:
             modularity = moved.agg(F.sum("modularity")).first()[0] or 0.0
             gain = modularity - max(history, default=-inf)
             history.append(modularity)
+            held = {audiences, moved, products, best}
             best = moved if gain > 0 else best
             if gain < tolerance and not merging:
                 break
             merging = merging and gain >= tolerance
             products = stage(self._merge(moved, audiences)) if merging else best
-            discard(audiences)
+            discard(*held - {products, best})
         else:
             _log.warning("communities have not settled after %d sweeps", max_sweeps)
         return Communities(best, history)
@@ -127,13 +133,12 @@ class _Search:
         """Move the reviewers, then count each product's reviewers in each community."""
         sized = self.large.join(products.drop("all_links"), _volumes(products), _COMMUNITY)
         options = (
-            self.graph.join(sized, PRODUCT_NUMBER, rows=self.edges)
+            self.edges.join(sized, PRODUCT_NUMBER)
             .groupBy("reviewer", "community", "degree", "volume", "all_links")
             .agg(F.count("*").alias("links"))
         )
         homes = _favourites(options, REVIEWER_NUMBER).select("reviewer", "community")
-        reached = self.graph.join(homes, REVIEWER_NUMBER, rows=self.edges)
-        return degrees(reached, ("product", "community"), "links")
+        return degrees(self.edges.join(homes, REVIEWER_NUMBER), ("product", "community"), "links")
 
     def _move_products(self, products: DataFrame, audiences: DataFrame) -> DataFrame:
         sized = self.large.join(audiences, _volumes(audiences), _COMMUNITY)

@@ -1,8 +1,10 @@
 """Reviewer-product links, set up for passing values from one side to the other many times."""
 
 from collections.abc import Sequence
+from copy import copy
 from functools import partial
 from math import ceil
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +52,12 @@ class Links:
         self._hot = dict(zip(sides, side_by_side(links.sparkSession, *searches)))
         self._bucketed: dict[Side, DataFrame] = {}
 
+    def subset(self, links: DataFrame) -> Self:
+        """Stage some of these links, with any further columns. Their hot keys are already known."""
+        part = copy(self)
+        part.table, part._bucketed = stage(links), {}
+        return part
+
     def bucket_sides(self) -> None:
         """Store the links salted and bucketed by each side, so that joins move only the values.
 

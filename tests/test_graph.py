@@ -2,7 +2,9 @@
 
 from collections import Counter, defaultdict
 from itertools import permutations
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -14,10 +16,11 @@ from aislewise.graph.co_review import co_reviewed_products
 from aislewise.graph.communities import TOLERANCE, find_communities, taste_communities
 from aislewise.graph.components import audience_components
 from aislewise.graph.core import dense_core
-from aislewise.graph.links import PRODUCT_NUMBER, REVIEWER_NUMBER, Graph, distinct_links
+from aislewise.graph.links import PRODUCT_NUMBER, REVIEWER_NUMBER, Graph, Links, distinct_links
 from aislewise.graph.rings import reviewer_rings
 from aislewise.operators.features import measure_reviews
 from aislewise.plans.index import QUERIES
+from aislewise.sources.scratch import shared_folder
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.made_up import review, table, write_tables
 
@@ -168,6 +171,28 @@ def test_communities_settle_and_say_so_if_they_were_not_allowed_to(spark, caplog
     assert "not settled" in caplog.text
 
 
+def test_sweeps_leave_the_links_in_place_and_only_the_result_behind(spark, strained, monkeypatch):
+    def communities_in(session):
+        graph = Graph(distinct_links(reviews_of(session, skewed_links(seed=3))))
+        shared = Path(urlparse(shared_folder(session)).path)
+        before = set(shared.iterdir())
+        members = find_communities(graph, max_sweeps=2).members
+        assert len(set(shared.iterdir()) - before) == 1
+        return members.select("category", "asin", "community")
+
+    def join(self, values, side, how="inner", rows=None):
+        joined = Links.join(self, values, side, how, rows)
+        if rows is None and "all_links" in self.table.columns:
+            scan = joined._jdf.queryExecution().executedPlan().toString().partition("FileScan")
+            in_place.append("Exchange" not in scan[0] and "Bucketed: true" in scan[2])
+        return joined
+
+    expected, in_place = rows_of(communities_in(spark)), []
+    monkeypatch.setattr(Graph, "join", join)
+    assert_rows(communities_in(strained), expected)
+    assert in_place == [True] * 4
+
+
 def count_rows_from(monkeypatch, module, *names: str) -> list[int]:
     """A list to which each call of these functions adds the number of rows that it returns."""
     sizes = []
