@@ -23,21 +23,29 @@ from aislewise.llm.small_world import SmallWorld
 from aislewise.llm.tables import stage_lean
 
 _BLOCK_QUERIES = 4096
+_BLOCK_BYTES = 2**23
 _SEARCHED_AT_ONCE = 128
 _INDEX = """shard int, dimension int, degree int, vectors binary, links array<int>,
     ids array<long>, copies array<long>"""
 
 
 def build_index(
-    embeddings: DataFrame, shard_rows: int = 10_000, degree: int = 16, beam: int = 80
+    embeddings: DataFrame,
+    shard_rows: int = 10_000,
+    degree: int = 16,
+    beam: int = 80,
+    shard_bytes: int = 2**25,
 ) -> DataFrame:
-    """Index every usable (`vec_id`, `embedding`), in shards of about `shard_rows` vectors.
+    """Index every usable (`vec_id`, `embedding`), in shards that fit a task's memory.
+
+    A shard holds about `shard_bytes` of vectors in double precision at most, and about `shard_rows`
+    at most. More rows mean fewer shards to visit, but need a wider search for the same recall.
 
     A row holds the shard's distinct `vectors`, its flat `links`, and the `ids` of the `copies` of
     each vector. A node has `degree` links in the upper layers and twice as many in the lowest,
     chosen from the `beam` nearest that were found when it was inserted.
     """
-    shards = max(ceil(embeddings.count() / shard_rows), 1)
+    shards = _parts(embeddings, shard_rows, shard_bytes)
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
 
     def build(rows: pa.Table) -> pa.Table:
@@ -56,7 +64,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int | None
     """
     queries = stage_lean(_usable(queries))
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(max(ceil(queries.count() / _BLOCK_QUERIES), 1)))
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(_parts(queries, _BLOCK_QUERIES, _BLOCK_BYTES)))
     visits = (
         queries.groupBy("dimension", block.alias("block"))
         .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
@@ -78,6 +86,12 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return marked.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
 
+def _parts(vectors: DataFrame, max_rows: int, max_bytes: int) -> int:
+    """Into how many even parts to deal the vectors so that they keep within both limits."""
+    rows, components = vectors.agg(F.count("*"), F.sum(F.array_size("embedding"))).first()
+    return max(ceil(rows / max_rows), ceil(8 * (components or 0) / max_bytes), 1)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < inf)
     not_zero = F.exists("embedding", lambda value: value != 0)

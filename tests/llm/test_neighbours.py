@@ -54,6 +54,18 @@ def test_shards_are_merged_despite_crowds_of_copies_and_near_copies(strained):
     assert measured >= 0.95 and neighbours.recall(found, exact) == pytest.approx(measured)
 
 
+def test_wide_vectors_get_more_shards_and_query_blocks(spark, monkeypatch):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(500, 512)).tolist()))
+    embeddings = frame(spark, rows, EMBEDDINGS)
+    index = neighbours.build_index(embeddings, shard_bytes=2**19)
+    sizes = [size for (size,) in rows_of(index.selectExpr("length(vectors)"))]
+    assert len(sizes) == 4 and sum(sizes) == 500 * 512 * 8 and max(sizes) < 1.25 * 2**19
+
+    monkeypatch.setattr(neighbours, "_BLOCK_BYTES", 3 * 512 * 8)
+    found = neighbours.search_index(index, embeddings.where("vec_id % 50 = 0"), 5)
+    assert_rows(found, brute_force(rows))
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [-inf, 1.0]]
     rows = [
