@@ -6,10 +6,14 @@ from typing import NamedTuple, Self
 import numpy as np
 
 _TOLERANCE = 1e-7
+_CELLS_AT_ONCE = 2**17
 
 
 class Sparse(NamedTuple):
-    """A matrix as the row, column and value of each cell that is not zero."""
+    """A matrix as the row, column and value of each cell that is not zero.
+
+    Derived matrices keep the number types, and products widen only a block of cells at a time.
+    """
 
     rows: np.ndarray
     columns: np.ndarray
@@ -17,7 +21,12 @@ class Sparse(NamedTuple):
     shape: tuple[int, int]
 
     def times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+        product = np.zeros(self.shape[0])
+        for start in range(0, len(self.values), _CELLS_AT_ONCE):
+            cells = slice(start, start + _CELLS_AT_ONCE)
+            terms = self.values[cells] * vector.take(self.columns[cells])
+            product += np.bincount(self.rows[cells], terms, len(product))
+        return product
 
     def transposed(self) -> Self:
         return Sparse(self.columns, self.rows, self.values, self.shape[::-1])
@@ -25,16 +34,16 @@ class Sparse(NamedTuple):
     def only(self, rows: np.ndarray, columns: np.ndarray) -> Self:
         """Just the rows of one mask, with the columns outside the other set to zero."""
         kept = rows[self.rows] & columns[self.columns]
-        renumbered = (np.cumsum(rows) - 1)[self.rows[kept]]
+        renumbered = (np.cumsum(rows, dtype=self.rows.dtype) - 1)[self.rows[kept]]
         shape = (int(rows.sum()), self.shape[1])
         return Sparse(renumbered, self.columns[kept], self.values[kept], shape)
 
     def with_column(self, values: np.ndarray) -> Self:
         height, width = self.shape
         return Sparse(
-            np.append(self.rows, np.arange(height)),
-            np.append(self.columns, np.full(height, width)),
-            np.append(self.values, values),
+            np.append(self.rows, np.arange(height, dtype=self.rows.dtype)),
+            np.append(self.columns, np.full(height, width, self.columns.dtype)),
+            np.append(self.values, values.astype(self.values.dtype)),
             (height, width + 1),
         )
 

@@ -62,18 +62,8 @@ class ClassifierChain:
         sample = stage_lean(_labelled_sample(docs, labels, categories, max_labelled, folds))
         chosen = _telling_terms(sample, len(categories), folds).toArrow()
         terms = pc.unique(chosen["term"]).sort()
-        collected = sample.mapInArrow(
-            partial(_sample_features, terms=terms),
-            "doc_id long, fold long, labels array<int>, columns array<int>, values array<float>",
-        ).toArrow()
+        fold, answers, features = _training_rows(sample, terms, len(categories))
         discard(sample)
-        _, fold, answers, columns, values = (
-            column.combine_chunks() for column in collected.sort_by("doc_id").columns
-        )
-        fold, (rows, columns) = fold.to_numpy(), flatten(columns)
-        shape = (len(fold), len(terms))
-        features = Sparse(rows, columns.to_numpy(), values.flatten().to_numpy(), shape)
-        answers = answers.flatten().to_numpy().reshape(-1, len(categories))
 
         def fit_without(left_out: int, category: int, features: Sparse) -> Logistic:
             own = (pc.field("category") == category) & (pc.field("left_out") == left_out)
@@ -137,6 +127,21 @@ def _labelled_sample(
     )
 
 
+def _training_rows(
+    sample: DataFrame, terms: pa.Array, categories: int
+) -> tuple[np.ndarray, np.ndarray, Sparse]:
+    """Collect the sample's folds, labels and features in the order of ids, at 12 bytes a cell."""
+    featured = sample.mapInArrow(
+        partial(_sample_features, terms=terms),
+        "doc_id long, fold long, labels array<int>, columns array<int>, values array<float>",
+    )
+    _, fold, answers, columns, values = featured.toArrow().sort_by("doc_id").columns
+    rows = np.arange(len(fold), dtype=np.int32).repeat(pc.list_value_length(columns).to_numpy())
+    answers, columns, values = (pc.list_flatten(a).to_numpy() for a in (answers, columns, values))
+    features = Sparse(rows, columns, values, (len(fold), len(terms)))
+    return fold.to_numpy(), answers.reshape(-1, categories), features
+
+
 def _telling_terms(sample: DataFrame, categories: int, folds: int) -> DataFrame:
     """For each `category` and fold `left_out`, the terms overrepresented among its positives.
 

@@ -144,3 +144,14 @@ def test_the_fit_reaches_the_minimum():
     model = Logistic.fit(features, labels, penalty=2.0)
     slope = dense.T @ (labels - model.predict(features)) - 2.0 * model.weights
     assert slope == pytest.approx(0, abs=1e-3)
+
+
+def test_a_narrow_matrix_stays_narrow_and_multiplies_in_blocks():
+    random = np.random.default_rng(5)
+    dense = random.random((3_000, 100), np.float32)
+    rows, columns = (index.astype(np.int32) for index in dense.nonzero())
+    kept, extra, vector = np.arange(3_000) % 7 > 0, np.ones(3_000), random.normal(size=101)
+    matrix = Sparse(rows, columns, dense[rows, columns], dense.shape).with_column(extra)
+    matrix = matrix.only(kept, np.ones(101, bool))
+    assert sum(part.itemsize for part in matrix[:3]) == 12
+    assert matrix.times(vector) == pytest.approx(np.column_stack([dense, extra])[kept] @ vector)
