@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.llm.tables import DOCUMENT, document_key, pack, stage_lean, unpack
-from aislewise.llm.text import first_words, indices, words
+from aislewise.llm.text import first_words, indices, word_count
 from aislewise.operators.skew import salted_join, shuffle_width
 from aislewise.sources.scratch import tidying
 
@@ -74,7 +74,7 @@ def mix_sources(
 
     Null is a source like any other. Null and empty texts have size 0 and are never taken, nor is a
     source whose weight is null or not positive. Repeated rows and null ids are separate documents.
-    A very long text fills many blocks. While they are counted, all its words are on the heap.
+    A very long text fills many blocks, and is counted and cut a stretch at a time.
     """
     spark = docs.sparkSession
     sizes = docs.select(
@@ -82,7 +82,7 @@ def mix_sources(
         F.monotonically_increasing_id().alias("serial"),
         "doc_id",
         F.struct("source").alias("origin"),
-        F.size(words("text")).cast("long").alias("size"),
+        word_count("text").alias("size"),
     )
     # Buckets are the leading bits of the shuffle key, so their number does not affect the order.
     bits = (_BUCKETS_PER_PARTITION * shuffle_width(spark)).bit_length()

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from aislewise.functions import ColumnOrName
 
 WORD = r"[^\x20\x09-\x0D]+"
-_WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
+STRETCH_CHARS = 2**16
+
+_SPACE, _NOT_SPACE = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
+_WORD_END = f"(?<={_NOT_SPACE})(?={_SPACE})"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -34,9 +37,47 @@ def words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 
 
+def stretches(text: ColumnOrName, ahead: int = 0) -> Column:
+    """The text cut between words, as structs of a stretch's `own` text and the words `ahead` of it.
+
+    An array of words takes over ten times their size on the heap, so a long text is best split a
+    stretch at a time. End to end the stretches are the text, and only the last may lack a word.
+    """
+    text = or_empty(text)
+    own = f"{_SPACE}*+.{{0,{STRETCH_CHARS}}}+{_NOT_SPACE}*+"
+    pattern = F.lit(f"(?s)(?=.){own}(?=((?:{_SPACE}++{_NOT_SPACE}++){{0,{ahead}}}))")
+
+    def stretch(own: Column, ahead: Column) -> Column:
+        return F.struct(own.alias("own"), ahead.alias("ahead"))
+
+    cut = F.zip_with(*(F.regexp_extract_all(text, pattern, group) for group in (0, 1)), stretch)
+    whole = F.array(stretch(text, F.lit("")))
+    return F.when(F.octet_length(text) > STRETCH_CHARS, cut).otherwise(whole)
+
+
+def line_stretches(text: ColumnOrName) -> Column:
+    """The text cut into stretches of whole lines."""
+    return F.regexp_extract_all(or_empty(text), F.lit(f"(?s).{{1,{STRETCH_CHARS}}}+[^\\n]*+"), 0)
+
+
+def word_count(text: ColumnOrName) -> Column:
+    zero = F.lit(0).cast("long")
+    return F.aggregate(stretches(text), zero, lambda n, part: n + F.size(words(part["own"])))
+
+
 def first_words(text: ColumnOrName, count: Column) -> Column:
     """The text up to the end of its `count`-th word, with its white space unchanged."""
-    return F.array_join(F.slice(F.split(text, _WORD_END), 1, count.cast("int")), "")
+
+    def progress(left: Column, taken: Column) -> Column:
+        return F.struct(F.greatest(left, F.lit(0)).alias("left"), taken.alias("taken"))
+
+    def take(so_far: Column, stretch: Column) -> Column:
+        left, own = so_far["left"], stretch["own"]
+        head = F.array_join(F.slice(F.split(own, _WORD_END), 1, left), "")
+        return progress(left - F.size(words(own)), F.concat(so_far["taken"], F.array(head)))
+
+    start = progress(count.cast("int"), F.array(F.lit("")))
+    return F.array_join(F.aggregate(stretches(text), start, take)["taken"], "")
 
 
 def indices(count: Column) -> Column:
