@@ -22,7 +22,7 @@ from aislewise.graph.components import connected_groups
 from aislewise.llm.batches import even_slices, flatten
 from aislewise.llm.key_filter import may_match
 from aislewise.llm.tables import DOCUMENT, document_key, pack, stage_lean, unpack
-from aislewise.llm.text import ascii_lower, indices, let, shingle, words
+from aislewise.llm.text import ascii_lower, indices, let, shingle, stretches, words
 from aislewise.operators.skew import HotKeys, salted_join
 from aislewise.sources.scratch import discard, tidying
 
@@ -42,11 +42,13 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     A-Z count as lower case. A text of fewer words is one shingle, and one without words gives 0.
     """
 
-    def hashes(tokens: Column) -> Column:
-        shingles = F.greatest(F.size(tokens) - shingle_words + 1, F.least(F.size(tokens), F.lit(1)))
-        return F.transform(
-            indices(shingles), lambda start: F.xxhash64(shingle(tokens, start, shingle_words))
-        )
+    def hashes(stretch: Column, number: Column) -> Column:
+        def of_words(tokens: Column) -> Column:
+            at_least = F.least(F.size(tokens), (number == 0).cast("int"))
+            starts = indices(F.greatest(F.size(tokens) - shingle_words + 1, at_least))
+            return F.transform(starts, lambda at: F.xxhash64(shingle(tokens, at, shingle_words)))
+
+        return let(words(ascii_lower(F.concat(stretch["own"], stretch["ahead"]))), of_words)
 
     def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,7 +58,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     hashed = docs.select(
         *document_key(),
         F.col("doc_id").cast("long"),
-        let(words(ascii_lower("text")), hashes).alias("hashes"),
+        F.flatten(F.transform(stretches("text", shingle_words - 1), hashes)).alias("hashes"),
     )
     return hashed.mapInArrow(vote, "doc long, doc_hash long, doc_id long, fingerprint long")
 
@@ -68,7 +70,7 @@ def near_duplicates(
 
     Texts without words share the fingerprint 0 and link like any others. Repeated rows get the same
     result. A row with a null id links too, but its component is null only if all its ids are. A
-    very long text is hashed whole, with all its words and their hashes on the heap at once.
+    very long text is split into words a stretch at a time, and only its hashes are held together.
     """
     return _components(docs, shingle_words, max_distance).select(
         "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
