@@ -23,15 +23,27 @@ from pyspark.sql import functions as F
 
 from aislewise.llm.key_filter import may_match
 from aislewise.llm.tables import DOCUMENT, document_key, pack, stage_lean, unpack
-from aislewise.llm.text import WORD, indices, let, or_empty, shingle, words
+from aislewise.llm.text import (
+    WORD,
+    indices,
+    let,
+    line_stretches,
+    or_empty,
+    shingle,
+    stretches,
+    words,
+)
+from aislewise.operators.dedupe import sum_per_key
 from aislewise.operators.joins import join_on_key
-from aislewise.operators.skew import salted_join
+from aislewise.operators.skew import salted_join, shuffle_width
 from aislewise.sources.scratch import tidying
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
-SYMBOL = "[#*$%&|<>]"
+SYMBOLS = "#*$%&|<>"
+# The words and windows of a text take some thirty times its size if they are held in one row.
+BYTES_IN_ONE_ROW = 2**22
 
 SKETCH_ERROR = 0.005
 _BUCKET_RATIO = (1 + SKETCH_ERROR) / (1 - SKETCH_ERROR)
@@ -92,8 +104,8 @@ def judge_quality(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """For each row its `quality_signals`, the names of the `broken` rules, and if it is `kept`.
 
     Null is a language and a source like any other. Repeated rows each count and get one verdict.
-    Null and empty texts have no words and fail the base rules. A very long text is measured whole,
-    with all its words and five-word windows on the heap at once.
+    Null and empty texts have no words and fail the base rules. A very long text is measured whole
+    and exactly, by many tasks.
     """
     return _verdicts(docs, policy).drop(*DOCUMENT, "group")
 
@@ -110,31 +122,25 @@ def keep_quality(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return unpack(cleared).union(unpack(rows.where(~suspect)))
 
 
-def quality_signals(docs: DataFrame, *more: Column) -> DataFrame:
+def quality_signals(
+    docs: DataFrame, *more: Column, bytes_in_one_row: int = BYTES_IN_ONE_ROW
+) -> DataFrame:
     """`doc_id`, `lang`, `source`, counts over the whole text, and `base_failed`.
 
     A text fails the base rules if it has under ten words, or if over a fifth of them lie in
-    five-word windows that it holds more than once.
+    five-word windows that it holds more than once. The lines and windows of a text of more than
+    `bytes_in_one_row` become rows of their own, which Spark can spill. No count depends on that.
     """
-    text = or_empty("text")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-
-    def counts(tokens: Column, lines: Column) -> Column:
-        found = {
-            "n_words": F.size(tokens),
-            "word_chars": F.length(F.array_join(tokens, "")),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_lines": F.size(lines),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _repeated_words(tokens),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_stutters": F.size(F.filter(tokens, lambda word, i: word == F.get(tokens, i - 1))),
-        }
-        return F.array(F.struct(*(n.cast("long").alias(name) for name, n in found.items())))
-
-    measured = let(words(text), lambda tokens: let(lines, lambda bound: counts(tokens, bound)))
+    rows = docs.select(F.struct("doc_id", *_GROUP, *more), or_empty("text")).toDF("row", "text")
+    text = F.col("text")
+    is_long = F.octet_length(text) > bytes_in_one_row
+    counted = rows.where(~is_long).select("row", F.inline(_counts_in_one_row(text)))
+    with tidying(docs.sparkSession) as keep:
+        long = stage_lean(rows.where(is_long).withColumn("serial", F.monotonically_increasing_id()))
+        if not long.isEmpty():
+            counted = counted.unionByName(keep(stage_lean(_counts_over_rows(long))))
     n_words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    return docs.select("doc_id", "lang", "source", *more, F.inline(measured)).withColumn(
+    return counted.select("row.*", *counted.columns[1:]).withColumn(
         "base_failed", (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * n_words)
     )
 
@@ -249,6 +255,101 @@ def _group(lang: str, source: str) -> Column:
     return F.struct(F.col(lang).alias("lang"), F.col(source).alias("source"))
 
 
+def _lines(text: Column) -> Column:
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+
+
+def _additive_counts(text: Column, tokens: Column) -> dict[str, Column]:
+    """The counts of a text that are the sums of its stretches', but for stutters between two."""
+
+    def characters(among: str) -> Column:
+        return F.length(F.regexp_replace(text, f"[^{among}]+", ""))
+
+    return {
+        "n_words": F.size(tokens),
+        "word_chars": F.length(F.array_join(tokens, "")),
+        "n_symbols": characters(SYMBOLS),
+        "n_capitals": characters(r"\p{Lu}"),
+        "n_stutters": F.size(F.filter(tokens, lambda word, i: word == F.get(tokens, i - 1))),
+    }
+
+
+def _counts_in_one_row(text: Column) -> Column:
+    """All counts of a text, as an array of one struct."""
+
+    def counts(tokens: Column, lines: Column) -> Column:
+        found = _additive_counts(text, tokens) | {
+            "n_lines": F.size(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_repeat_words": _repeated_words(tokens),
+        }
+        return F.array(F.struct(*(n.cast("long").alias(name) for name, n in found.items())))
+
+    return let(words(text), lambda tokens: let(_lines(text), lambda lines: counts(tokens, lines)))
+
+
+def _counts_over_rows(texts: DataFrame) -> DataFrame:
+    """Each `row` with the same counts, from its text's stretches. `serial` tells the rows apart."""
+    width = shuffle_width(texts.sparkSession)
+    own, tokens, ahead = F.col("col.own"), F.col("tokens"), F.col("ahead")
+    additive = _additive_counts(own, tokens)
+    stutters_on = F.get(tokens, F.size(tokens) - 1) == F.get(ahead, 0)
+    additive["n_stutters"] += F.when(stutters_on, 1).otherwise(0)
+    words_so_far = F.sum("n_words").over(Window.partitionBy("serial").orderBy("pos"))
+    parts = stage_lean(
+        texts.select("serial", F.posexplode(stretches("text", REPEAT_WINDOW - 1)))
+        .repartition(width, "serial", "pos")
+        .withColumns({"tokens": words(own), "ahead": words("col.ahead")})
+        .withColumns(additive)
+        .select("serial", "pos", *additive, F.concat(own, "col.ahead").alias("text"))
+    )
+    firsts = parts.select("serial", "pos", (words_so_far - F.col("n_words")).alias("first"))
+    lines = (
+        texts.select("serial", F.posexplode(line_stretches("text")))
+        .repartition(width, "serial", "pos")
+        .select("serial", F.explode(_lines(F.col("col"))).alias("line"))
+        .groupBy("serial")
+        .agg(F.count("*").alias("n_lines"), F.count_distinct("line").alias("distinct_lines"))
+    )
+    counted = (
+        texts.select("serial", "row")
+        .join(sum_per_key(parts.select("serial", *additive), ["serial"]), "serial")
+        .join(lines, "serial", "left")
+        .join(_unrepeated_words(parts.join(firsts, ["serial", "pos"])), "serial", "left")
+        .fillna(0)
+    )
+    repeats = {
+        "n_dup_lines": F.col("n_lines") - F.col("distinct_lines"),
+        "n_repeat_words": F.col("n_words") - F.col("unrepeated"),
+    }
+    return counted.withColumns(repeats).drop("serial", "distinct_lines", "unrepeated")
+
+
+def _unrepeated_words(parts: DataFrame) -> DataFrame:
+    """For each `serial`, how many words lie only in windows that occur once.
+
+    Counting these needs no join with the frequent windows, which shrink before the shuffle. One
+    window starts at every word; the last four of a text are shorter, and so occur once.
+    """
+
+    def windows(tokens: Column) -> Column:
+        return F.transform(indices(F.col("n_words")), lambda at: shingle(tokens, at, REPEAT_WINDOW))
+
+    start, in_order = F.col("start"), Window.partitionBy("serial").orderBy("start")
+    follows_four = start - F.lag(start, REPEAT_WINDOW - 1).over(in_order) == REPEAT_WINDOW - 1
+    opens_text = F.row_number().over(in_order) == start + 1
+    return (
+        parts.repartition(shuffle_width(parts.sparkSession), "serial", "first")
+        .select("serial", "first", F.posexplode(let(words("text"), windows)))
+        .groupBy("serial", "col")
+        .agg(F.count("*").alias("count"), F.min(F.col("first") + F.col("pos")).alias("start"))
+        .where("count = 1")
+        .select("serial", (follows_four | opens_text).alias("is_unrepeated"))
+        .groupBy("serial")
+        .agg(F.count_if("is_unrepeated").alias("unrepeated"))
+    )
+
+
 def _repeated_words(tokens: Column) -> Column:
     """How many words lie in windows that occur more than once, the first occurrence included."""
     starts = indices(F.size(tokens) - REPEAT_WINDOW + 1)
