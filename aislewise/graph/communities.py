@@ -5,8 +5,10 @@ community only as far as they exceed what chance would give, so a bestseller tha
 does not swallow its category. Moving single members gets stuck on many small communities, so after
 each sweep every community may also join a larger one. All categories are worked on at once.
 
-The links are bucketed once by each side, so a sweep shuffles only members and partial counts. The
-shared folder holds the best partition and the latest one, however many sweeps there are.
+The links are bucketed once by reviewer, and each sweep sends the products' communities to them, so
+it shuffles only members and partial counts. If the products are too many for that, the links are
+bucketed by product too, and cross over to their reviewers once in a sweep. The shared folder holds
+the best partition and the latest one, however many sweeps there are.
 """
 
 import logging
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.graph.links import PRODUCT_NUMBER, REVIEWER_NUMBER, Graph, Side, degrees
+from aislewise.operators.joins import fits_broadcast
 from aislewise.operators.prepare import filter_identified
 from aislewise.operators.scorecard import voted_figures
 from aislewise.operators.skew import HotKeys
@@ -96,12 +99,14 @@ class _Search:
     def __init__(self, graph: Graph) -> None:
         self.graph = graph
         self.large = HotKeys()
+        self.few_communities = graph.few_products
         # A reviewer of one product says nothing about which products go together.
         regulars = graph.reviewers.where("degree > 1")
         totals = regulars.groupBy("category").agg(F.sum("degree").alias("all_links"))
-        edges = graph.join(regulars.join(F.broadcast(totals), "category"), REVIEWER_NUMBER)
+        edges = graph.detailed.where("degree > 1").join(F.broadcast(totals), "category")
         self.edges = graph.subset(edges.select("reviewer", "product", "degree", "all_links"))
-        self.edges.bucket_sides()
+        sides = [REVIEWER_NUMBER] if graph.few_products else [REVIEWER_NUMBER, PRODUCT_NUMBER]
+        self.edges.bucket_sides(*sides)
 
     def run(self, start: DataFrame, tolerance: float, max_sweeps: int) -> Communities:
         """From a `start`, the best communities of the products that share a reviewer with another.
@@ -113,66 +118,93 @@ class _Search:
         history, merging = [], True
         for _ in range(max_sweeps):
             audiences = stage(self._audiences(products))
-            self.large = HotKeys.find(audiences, _COMMUNITY)
-            moved = stage(self._move_products(products, audiences))
+            volumes = self._measure(audiences)
+            moved = stage(self._move_products(products, audiences, volumes))
             modularity = moved.agg(F.sum("modularity")).first()[0] or 0.0
             gain = modularity - max(history, default=-inf)
             history.append(modularity)
-            held = {audiences, moved, products, best}
+            held = {audiences, volumes, moved, products, best}
             best = moved if gain > 0 else best
             if gain < tolerance and not merging:
                 break
             merging = merging and gain >= tolerance
-            products = stage(self._merge(moved, audiences)) if merging else best
+            products = stage(self._merge(moved, audiences, volumes)) if merging else best
             discard(*held - {products, best})
         else:
             _log.warning("communities have not settled after %d sweeps", max_sweeps)
         return Communities(best, history)
 
+    def _measure(self, audiences: DataFrame) -> DataFrame:
+        """Stage the `volume` of each community's reviewers, and choose how to join communities."""
+        volume, size = F.sum("links").cast("double").alias("volume"), F.count("*").alias("size")
+        volumes = stage(audiences.groupBy("community").agg(volume, size))
+        if not self.graph.few_products:
+            self.large = HotKeys.among(volumes, _COMMUNITY)
+            self.few_communities = fits_broadcast(volumes)
+        return volumes
+
+    def _join(self, rows: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows with the `values` of their community, which is among those last measured."""
+        if self.few_communities:
+            return rows.join(F.broadcast(values), "community", how)
+        return self.large.join(rows, values, _COMMUNITY, how)
+
     def _audiences(self, products: DataFrame) -> DataFrame:
         """Move the reviewers, then count each product's reviewers in each community."""
-        sized = self.large.join(products.drop("all_links"), _volumes(products), _COMMUNITY)
-        options = (
-            self.edges.join(sized, PRODUCT_NUMBER)
-            .groupBy("reviewer", "community", "degree", "volume", "all_links")
-            .agg(F.count("*").alias("links"))
+        placed, volumes = products.select("product", "community"), _volumes(products)
+        if self.graph.few_products:
+            sized = placed.join(F.broadcast(volumes), "community")
+            visits = self.graph.with_products(sized, self.edges.gathered(REVIEWER_NUMBER))
+        else:
+            sized = self.large.join(placed, volumes, _COMMUNITY)
+            visits = self.edges.gathered(REVIEWER_NUMBER, self.edges.join(sized, PRODUCT_NUMBER))
+        options = degrees(
+            visits, ("reviewer", "community", "degree", "volume", "all_links"), "links"
         )
         homes = _favourites(options, REVIEWER_NUMBER).select("reviewer", "community")
-        return degrees(self.edges.join(homes, REVIEWER_NUMBER), ("product", "community"), "links")
-
-    def _move_products(self, products: DataFrame, audiences: DataFrame) -> DataFrame:
-        sized = self.large.join(audiences, _volumes(audiences), _COMMUNITY)
+        # The links compress so well that Spark would take them for small, and broadcast them.
+        housed = self.edges.join(homes.hint("merge"), REVIEWER_NUMBER)
+        return degrees(housed, ("product", "community"), "links")
+
+    def _move_products(
+        self, products: DataFrame, audiences: DataFrame, volumes: DataFrame
+    ) -> DataFrame:
+        sized = self._join(audiences, volumes.drop("size"))
         own = products.select("product", F.col("links").alias("degree"), "all_links")
-        return _favourites(self.graph.join(own, PRODUCT_NUMBER, rows=sized), PRODUCT_NUMBER)
+        return _favourites(self.graph.with_products(own, sized), PRODUCT_NUMBER)
 
-    def _merge(self, products: DataFrame, audiences: DataFrame) -> DataFrame:
+    def _merge(self, products: DataFrame, audiences: DataFrame, volumes: DataFrame) -> DataFrame:
         """Let each community join the larger one to which it has the most links beyond chance."""
         sizes = (
             _volumes(products, "products")
-            .join(_volumes(audiences, "reviewers"), "community")
+            .join(volumes.selectExpr("community", "volume AS reviewers"), "community")
             .select("community", F.struct("products", "reviewers", "community").alias("size"))
         )
-        sellers = self.large.join(products, sizes, _COMMUNITY).select(
-            "product", "all_links", F.col("size").alias("other")
-        )
-        buyers = self.large.join(audiences, sizes, _COMMUNITY)
-        small, large = F.col("small"), F.col("large")
-        by_chance = small.products * large.reviewers + large.products * small.reviewers
-        targets = (
-            self.graph.join(sellers, PRODUCT_NUMBER, rows=buyers)
-            .where(F.col("size") != F.col("other"))
+        sellers = products.selectExpr("product", "all_links", "community AS other")
+        pairs = (
+            self.graph.with_products(sellers, audiences)
+            .where("community <> other")
             .groupBy(
-                F.least("size", "other").alias("small"),
-                F.greatest("size", "other").alias("large"),
+                F.least("community", "other").alias("community"),
+                F.greatest("community", "other").alias("other"),
                 "all_links",
             )
             .agg(F.sum("links").alias("links"))
+        )
+        turned = self._join(pairs, sizes).selectExpr(
+            "other AS community", "size AS other", "all_links", "links"
+        )
+        small, large = F.col("small"), F.col("large")
+        by_chance = small.products * large.reviewers + large.products * small.reviewers
+        targets = (
+            self._join(turned, sizes)
+            .withColumns({"small": F.least("size", "other"), "large": F.greatest("size", "other")})
             .withColumn("gain", F.col("links") - by_chance / F.col("all_links"))
             .where("gain > 0")
             .groupBy(small.community.alias("community"))
             .agg(F.max_by(large.community, F.struct("gain", large)).alias("target"))
         )
-        return self.large.join(products, targets, _COMMUNITY, "left").select(
+        return self._join(products, targets, "left").select(
             "product",
             "links",
             "all_links",

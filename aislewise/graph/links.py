@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.concurrency import side_by_side
+from aislewise.operators.joins import fits_broadcast
 from aislewise.operators.prepare import filter_identified
 from aislewise.operators.skew import HotKeys, rows_per_task, shuffle_width
 from aislewise.schema import KEY, PRODUCT, REVIEWER
@@ -58,31 +59,46 @@ class Links:
         part.table, part._bucketed = stage(links), {}
         return part
 
-    def bucket_sides(self) -> None:
-        """Store the links salted and bucketed by each side, so that joins move only the values.
+    def bucket_sides(self, *sides: Side) -> None:
+        """Store the links bucketed by these sides, or by each, so that joins move only the values.
 
-        Two writes replace a shuffle in every iteration. Links that fit one task are left alone.
+        The writes replace a shuffle in every iteration. Links that fit one task are left alone.
         """
         spark = self.table.sparkSession
         buckets = min(ceil(self.table.count() / rows_per_task(spark)), shuffle_width(spark))
 
         def store(side: Side) -> DataFrame:
-            salted, _ = self._hot[side].salt(self.table, self.table, side, "_salt")
-            folder, by = new_folder(spark, "links"), [*side, "_salt"]
-            bucketed.write(salted, folder, buckets, by)
-            return bucketed.read(spark, folder, salted.schema, buckets, by)
+            rows, by = self.table, list(side)
+            if self._hot[side]:
+                rows, _ = self._hot[side].salt(rows, rows, side, "_salt")
+                by.append("_salt")
+            folder = new_folder(spark, "links")
+            bucketed.write(rows, folder, buckets, by)
+            return bucketed.read(spark, folder, rows.schema, buckets, by)
 
         if buckets > 1:
-            self._bucketed = {side: store(side) for side in self._hot}
+            self._bucketed = {side: store(side) for side in sides or self._hot}
 
     def join(
         self, values: DataFrame, side: Side, how: str = "inner", rows: DataFrame | None = None
     ) -> DataFrame:
         """The links, or `rows` derived from them, with the `values` of their end on one side."""
-        if rows is None and side in self._bucketed:
+        if rows is None and side in self._bucketed and self._hot[side]:
             _, copied = self._hot[side].salt(self.table, values, side, "_salt")
             return self._bucketed[side].join(copied, [*side, "_salt"], how).drop("_salt")
-        return self._hot[side].join(self.table if rows is None else rows, values, side, how)
+        if rows is None:
+            rows = self._bucketed.get(side, self.table)
+        return self._hot[side].join(rows, values, side, how)
+
+    def gathered(self, side: Side, rows: DataFrame | None = None) -> DataFrame:
+        """The links, or `rows` derived from them, dealt once for all groupings within a member.
+
+        A side with hot keys is left as it lies, so that partial aggregates cut those down first.
+        """
+        if rows is None and side in self._bucketed and not self._hot[side]:
+            return self._bucketed[side]
+        rows = self.table if rows is None else rows
+        return rows if self._hot[side] else rows.repartition(*side)
 
 
 class Graph(Links):
@@ -91,15 +107,18 @@ class Graph(Links):
     Numbering costs two joins and makes each later one about four times cheaper than on names.
     `reviewers` and `products` lead back to the names and hold each member's `degree`. The numbers
     differ from run to run, so no result may depend on their order.
+
+    `detailed` is the table with each link's `category` and its reviewer's `degree` as well.
+    `few_products` says whether a row for each product is small enough to broadcast.
     """
 
     def __init__(
         self, links: DataFrame, reviewer_key: Side = REVIEWER, keep: Sequence[str] = ()
     ) -> None:
-        named = Links(links, [reviewer_key, PRODUCT])
+        named = stage(links)
 
         def members(key: Side, number: Side) -> DataFrame:
-            counted = degrees(named.table, key)
+            counted = degrees(named, key)
             return stage(counted.withColumn(*number, F.monotonically_increasing_id()))
 
         self.reviewers, self.products = side_by_side(
@@ -107,8 +126,31 @@ class Graph(Links):
             partial(members, reviewer_key, REVIEWER_NUMBER),
             partial(members, PRODUCT, PRODUCT_NUMBER),
         )
-        edges = named.join(self.reviewers.drop("degree"), reviewer_key)
-        edges = named.join(self.products.drop("degree"), PRODUCT, rows=edges)
-        sides = [REVIEWER_NUMBER, PRODUCT_NUMBER]
-        super().__init__(edges.select("reviewer", "product", *keep), sides)
-        discard(named.table)
+        self.few_products, prolific, bestsellers, *hot_numbers = side_by_side(
+            links.sparkSession,
+            partial(fits_broadcast, self.products),
+            partial(_hot_members, self.reviewers, reviewer_key),
+            partial(_hot_members, self.products, PRODUCT),
+            partial(_hot_members, self.reviewers, REVIEWER_NUMBER),
+            partial(_hot_members, self.products, PRODUCT_NUMBER),
+        )
+        numbers = self.products.drop("degree")
+        if self.few_products:
+            edges = named.join(F.broadcast(numbers), list(PRODUCT))
+        else:
+            edges = bestsellers.join(named, numbers, PRODUCT)
+        edges = prolific.join(edges, self.reviewers, reviewer_key)
+        self.detailed = stage(edges.select("reviewer", "product", "category", "degree", *keep))
+        self.table = self.detailed.drop("category", "degree")
+        self._hot, self._bucketed = dict(zip([REVIEWER_NUMBER, PRODUCT_NUMBER], hot_numbers)), {}
+        discard(named)
+
+    def with_products(self, values: DataFrame, rows: DataFrame) -> DataFrame:
+        """Rows derived from the links, with the `values` of their product: a few numbers each."""
+        if self.few_products:
+            return rows.join(F.broadcast(values), "product")
+        return self.join(values, PRODUCT_NUMBER, rows=rows)
+
+
+def _hot_members(members: DataFrame, key: Side) -> HotKeys:
+    return HotKeys.among(members.withColumnRenamed("degree", "size"), key)

@@ -9,16 +9,16 @@ decide how many themes there are. A category in which no term stands out has non
 """
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.text import terms
 from aislewise.functions.votes import is_positive, is_voted, percentage, total_votes
 from aislewise.graph.communities import find_communities
-from aislewise.graph.links import PRODUCT_NUMBER, Graph
+from aislewise.graph.links import Graph
 from aislewise.operators.dedupe import top_per_key
 from aislewise.operators.ordering import with_row_index
-from aislewise.operators.skew import salted_join
+from aislewise.operators.skew import lookup_join, rows_per_task
 from aislewise.schema import PRODUCT
 from aislewise.sources.scratch import discard, stage
 
@@ -42,18 +42,18 @@ def review_topics(deduped: DataFrame) -> DataFrame:
             *PRODUCT,
             "overall",
             is_voted(total_votes()).alias("voted"),
-            F.coalesce(F.array_distinct(terms()), F.array()).alias("terms"),
+            _without_stop_words(F.coalesce(F.array_distinct(terms()), F.array())),
         )
     )
     mentions = reviews.select("review_id", "category", F.explode("terms").alias("term"))
     # In the graph, reviews take the place of reviewers, and terms that of products.
-    links = salted_join(mentions, telling_terms(reviews), _TERM).selectExpr(
+    links = lookup_join(mentions, telling_terms(reviews), _TERM).selectExpr(
         "category", "review_id AS reviewerID", "term AS asin", "review_id"
     )
     graph = Graph(links, keep=["review_id"])
     vocabulary = find_communities(graph).members
     strongest = (
-        graph.join(vocabulary.select("product", "community"), PRODUCT_NUMBER)
+        graph.with_products(vocabulary.select("product", "community"), graph.table)
         .groupBy("review_id", "community")
         .count()
         .groupBy("review_id")
@@ -81,15 +81,17 @@ def telling_terms(reviews: DataFrame) -> DataFrame:
     1987). Its threshold follows the category's degrees of freedom (Laurent and Massart, 2000), with
     an allowance for the lumpy counts of rare terms.
     """
-    mentions = reviews.dropna(subset=["asin"]).select(*PRODUCT, F.explode("terms").alias("term"))
-    is_stop_word = F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english"))
-    cells = stage(mentions.where(~is_stop_word).groupBy(*PRODUCT, "term").count())
+    said = reviews.dropna(subset=["asin"]).select(*PRODUCT, _without_stop_words(F.col("terms")))
     count, size, weight = F.col("count").cast("double"), F.col("size"), F.col("weight")
-    sizes = stage(cells.groupBy(*PRODUCT).agg(F.sum(count).alias("size")))
+    mentions = F.sum(F.array_size("terms")).cast("double")
+    sizes = stage(said.groupBy(*PRODUCT).agg(mentions.alias("size")).where(size > 0))
     # Small products weigh less than in a chi-square, so that a coincidence in one proves nothing.
     typical = sizes.groupBy("category").agg(F.avg(size).alias("typical"))
-    products = sizes.join(F.broadcast(typical), "category").withColumn(
-        "weight", 1 / (size + F.col("typical"))
+    products, cells = (
+        rows.join(F.broadcast(typical), "category").withColumn(
+            "weight", 1 / (size + F.col("typical"))
+        )
+        for rows in (sizes, _cells(said, sizes))
     )
     categories = products.groupBy("category", "typical").agg(
         F.sum(weight * size**2).alias("exposure"),
@@ -97,8 +99,7 @@ def telling_terms(reviews: DataFrame) -> DataFrame:
         F.max(weight * size).alias("heaviest"),
     )
     usage = (
-        salted_join(cells, products.drop("typical"), PRODUCT)
-        .groupBy(*_TERM)
+        cells.groupBy(*_TERM)
         .agg(
             F.sum(weight * size * count).alias("uses"),
             F.sum(weight * count * (count - 1)).alias("coincidences"),
@@ -111,10 +112,50 @@ def telling_terms(reviews: DataFrame) -> DataFrame:
     tail = F.sqrt(SURPRISE * F.col("freedom")) + SURPRISE * F.col("heaviest")
     luck = 2 * rate * tail + SURPRISE / F.col("typical")
     telling = stage(usage.where(excess >= luck).select(*_TERM))
-    discard(cells, sizes)
+    discard(sizes)
     return telling
 
 
+def _without_stop_words(words: Column) -> Column:
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    return F.filter(words, lambda word: ~word.isin(stop_words)).alias("terms")
+
+
+def _cells(said: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The `count` of each `term` in each product's reviews, beside the product's `size`.
+
+    Few of a small product's terms repeat within a task, so a row for each would mostly carry copies
+    of the product's key. They travel as lists instead, and are counted as runs once sorted. A
+    product with too many for one list repeats them often, and is counted where its reviews lie.
+    """
+    size, words, ends = F.col("size"), F.col("terms"), F.col("ends")
+    large = sizes.where(size > rows_per_task(said.sparkSession))
+    marked = lookup_join(said, large, PRODUCT, "left")
+    counted = (
+        marked.where(size.isNotNull())
+        .select(*PRODUCT, size, F.explode(words).alias("term"))
+        .groupBy(*PRODUCT, "size", "term")
+        .count()
+    )
+
+    def ends_run(place: Column) -> Column:
+        return ~F.get(words, place - 1).eqNullSafe(F.get(words, place))
+
+    def run(end: Column, number: Column) -> Column:
+        start = F.coalesce(F.get(ends, number - 1), F.lit(0))
+        return F.struct(F.get(words, start).alias("term"), (end - start).alias("count"))
+
+    listed = (
+        marked.where(size.isNull())
+        .groupBy(*PRODUCT)
+        .agg(F.sort_array(F.flatten(F.collect_list(words))).alias("terms"))
+        .withColumn("size", F.array_size(words))
+        .withColumn("ends", F.filter(F.sequence(F.lit(1), size), ends_run))
+        .select(*PRODUCT, size, F.inline(F.transform(ends, run)))
+    )
+    return counted.unionByName(listed)
+
+
 def _themes(vocabulary: DataFrame) -> DataFrame:
     """The `topic` number and the `top_terms` of each community of terms."""
     shown = F.sort_array(F.collect_list(F.struct("position", "asin")))["asin"]

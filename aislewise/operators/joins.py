@@ -28,16 +28,20 @@ def join_on_key(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table of short strings and numbers: whether every executor can hold all of it."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + _ROW_OVERHEAD_BYTES
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Measure a table of keys, and mark it for broadcast if it fits; otherwise it is shuffled.
 
     Spark estimates a few columns from the size of whole files, text included. It would shuffle a
     huge stored table to meet keys that could easily have been sent to it.
     """
-    limit = int(keys.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES
-    size = keys.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(keys) if size <= limit else keys
+    return F.broadcast(keys) if fits_broadcast(keys) else keys
 
 
 def with_packed_key(df: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.operators.joins import fits_broadcast
+
 ROWS_PER_TASK_SETTING = "spark.aislewise.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 200_000
 
@@ -40,6 +42,9 @@ class HotKeys:
 
     hashes_by_parts: Mapping[int, Sequence[int]] = field(default_factory=dict)
 
+    def __bool__(self) -> bool:
+        return bool(self.hashes_by_parts)
+
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> Self:
         """Count the rows per key, in one pass that shuffles only hashes and partial counts."""
@@ -95,6 +100,15 @@ def salted_join(
     return HotKeys.find(rows, key).join(rows, lookup, key, how)
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Send a staged `lookup` to the rows if it fits; otherwise join them as `salted_join` does."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return salted_join(rows, lookup, key, how)
+
+
 def grid_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """An inner join of staged tables in which a key may be hot on either side, or on both."""
     hot_left, hot_right = HotKeys.find(left, key), HotKeys.find(right, key)

@@ -20,8 +20,8 @@ from aislewise.graph.links import PRODUCT_NUMBER, REVIEWER_NUMBER, Graph, Links,
 from aislewise.graph.rings import reviewer_rings
 from aislewise.operators.features import measure_reviews
 from aislewise.plans.index import QUERIES
-from aislewise.sources.scratch import shared_folder
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from aislewise.sources.scratch import shared_folder, stage
+from tests.compare import assert_matches_sql, assert_rows, rows_of, shuffled_columns
 from tests.made_up import review, table, write_tables
 
 
@@ -193,6 +193,29 @@ def test_sweeps_leave_the_links_in_place_and_only_the_result_behind(spark, strai
     assert in_place == [True] * 4
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "crossings"), [(2**20, 0), (0, 1)])
+def test_a_sweep_shuffles_the_links_once_at_most_and_not_if_the_products_are_few(
+    spark, monkeypatch, broadcast_bytes, crossings
+):
+    def communities_in(session):
+        graph = Graph(distinct_links(reviews_of(session, skewed_links(seed=3))))
+        return find_communities(graph, max_sweeps=2).members.select("asin", "community")
+
+    def watched(rows):
+        if rows.columns == ["product", "community", "links"]:
+            shuffles.append(shuffled_columns(rows).count("degree"))
+        return stage(rows)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.aislewise.rowsPerTask", "200")
+    session.conf.set("spark.aislewise.broadcastBytes", str(broadcast_bytes))
+    expected, shuffles = rows_of(communities_in(spark)), []
+    monkeypatch.setattr("aislewise.graph.communities.stage", watched)
+    assert_rows(communities_in(session), expected)
+    assert shuffles == [crossings] * 2
+
+
 def count_rows_from(monkeypatch, module, *names: str) -> list[int]:
     """A list to which each call of these functions adds the number of rows that it returns."""
     sizes = []

@@ -11,7 +11,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from aislewise.functions.text import terms, word_count
-from aislewise.models import ratings, sentiment
+from aislewise.models import ratings, sentiment, topics
 from aislewise.models.forecast import forecast_review_volume
 from aislewise.models.helpfulness import predict_helpfulness
 from aislewise.models.holdout import hold_out_latest
@@ -405,6 +405,22 @@ def test_noise_has_no_themes_and_a_large_vocabulary_is_kept_whole(spark):
     assert_rows(telling_terms(reviews).groupBy("category").count(), [("a", 1_200)])
 
 
+def test_terms_are_counted_exactly_in_small_products_and_in_large_ones(strained):
+    random = Random(5)
+    said = [("wordless", []), ("one word", ["é"]), ("at the bound", ["x", "y z", ""] * 4)]
+    said += [("beyond it", ["x"] * 13)]
+    said += [(f"p{n}", random.sample("abcdefg", 3)) for n in range(9) for _ in range(n)]
+    rows = strained.createDataFrame(said, "asin string, terms array<string>")
+    rows = rows.withColumn("category", F.lit("a"))
+    sizes = rows.groupBy("category", "asin").agg(F.sum(F.array_size("terms")).alias("size"))
+    totals = Counter(asin for asin, used in said for _ in used)
+    counts = Counter((asin, term) for asin, used in said for term in used)
+    assert_rows(
+        topics._cells(rows, sizes).select("asin", "size", "term", "count"),
+        [(asin, totals[asin], term, count) for (asin, term), count in counts.items()],
+    )
+
+
 def test_repeat_buyers_are_predicted_without_a_look_at_the_year_or_the_votes(spark, medium_dir):
     reviews = inputs.kept(spark, medium_dir)
     predicted = predict_repeat_buyers(reviews)
