@@ -8,6 +8,7 @@ bought directly before or after it. That is a Markov chain with one step per pur
 A product scores the highest chance that it has on the customer's home shelf or on that of their
 latest purchase. A shelf has the same order for all its customers. So one who owns k products need
 only be offered the first n + k of each, and their best n are exact without scoring the catalogue.
+Customers fetch those by the page, and only the shelves that they visit are put in order.
 """
 
 from collections.abc import Sequence
@@ -16,17 +17,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.graph.communities import find_communities
-from aislewise.graph.links import Graph, degrees, distinct_links
+from aislewise.graph.links import Graph, Links, degrees, distinct_links
 from aislewise.models.holdout import REGULAR_REVIEWS, hold_out_latest
 from aislewise.operators.dedupe import top_per_key
 from aislewise.operators.ordering import with_previous, with_row_index
 from aislewise.operators.prepare import filter_identified
-from aislewise.operators.skew import salted_join
+from aislewise.operators.skew import lookup_join, rows_per_task, salted_join
 from aislewise.schema import KEY, PRODUCT
 from aislewise.sources.scratch import stage
 
 # On each shelf, the sales of the whole shop weigh as much as this many purchases.
 SHOP_PRIOR = 20
+# This many neighbouring places of a shelf travel as one row. No result depends on it.
+PAGE_SIZE = 32
 
 _WHOLE_SHOP = "shop"
 _PERSON = ("reviewerID",)
@@ -50,48 +53,88 @@ def recommend_for(
     `order_by` puts each reviewer's purchases in order, without ties. Without it only tastes count.
     """
     purchases = stage(filter_identified(purchases).select(*KEY, *order_by))
-    links = stage(distinct_links(purchases))
+    links = Links(distinct_links(purchases), [_PERSON])
     homes = stage(_homes(links))
-    placed = stage(salted_join(links, homes, _PERSON).select("shelf", "asin"))
     profiles = _profiles(purchases, homes, order_by).join(customers, "reviewerID", "left_semi")
-    bought = salted_join(links, stage(profiles), _PERSON).drop("category")
-    bought = stage(with_row_index(bought, ["asin"], by=_PERSON))
+    profiles = stage(profiles)
 
-    index = F.col("row_index")
-    places = F.sequence(F.when(index == 1, 1).otherwise(index + n), index + n)
     visited = F.array(
         F.struct("shelf", "weight"),
         F.struct(F.lit(_WHOLE_SHOP).alias("shelf"), "weight"),
         F.struct(_shelf("product", F.col("latest")), F.lit(1.0).alias("weight")),
     )
-    offers = bought.select("reviewerID", index, F.inline(visited))
-    offers = offers.withColumn("row_index", F.explode(places))
-    shelves = _taste_shelves(placed)
+    depth = (F.col("purchases") + n).alias("depth")
+    visits = profiles.select("reviewerID", depth, F.inline(visited))
+    depths = stage(visits.groupBy("shelf").agg(F.max("depth").alias("depth")))
+    shelves = lookup_join(_taste_shelves(links.join(homes, _PERSON)), depths, ["shelf"])
     if order_by:
-        shelves = shelves.unionByName(_product_shelves(purchases, order_by))
-    ranked = with_row_index(shelves, [F.desc("score"), "asin"], by=["shelf"])
-    scored = salted_join(offers, ranked, ["shelf", "row_index"])
+        shelves = shelves.unionByName(_product_shelves(purchases, order_by, depths))
+
+    offers = _offers(visits, stage(shelves))
+    bought = links.join(profiles.select("reviewerID"), _PERSON).select("reviewerID", "asin")
+    deepest = depths.agg(F.max("depth")).first()[0] or 0
+    choose = _best_of_lists if deepest <= rows_per_task(depths.sparkSession) else _best_of_rows
+    return choose(offers.unionByName(bought, allowMissingColumns=True), n)
+
+
+def _best_of_lists(entries: DataFrame, n: int) -> DataFrame:
+    """Each customer's `n` best products among the pages `offered`, less each `asin` they own."""
+    ranking = F.sort_array(F.flatten(F.collect_list("offered")))["asin"]
+    # Of a product on several shelves, this keeps the first place, which has its highest score.
+    new = F.array_except(ranking, F.collect_list("asin"))
+    return (
+        entries.groupBy("reviewerID")
+        .agg(F.slice(new, 1, n).alias("best"))
+        .select("reviewerID", F.posexplode_outer("best").alias("place", "asin"))
+        .dropna(subset=["place"])
+        .selectExpr("reviewerID", "bigint(place + 1) AS position", "asin")
+    )
 
-    # What a customer owns enters without a score, which rules it out.
+
+def _best_of_rows(entries: DataFrame, n: int) -> DataFrame:
+    """The same with a row for each offer, which spreads a very long history over many tasks."""
+    # What a customer owns enters without a cost, which rules it out.
     candidates = (
-        scored.selectExpr("reviewerID", "asin", "score * weight AS score")
-        .unionByName(bought.select("reviewerID", "asin"), allowMissingColumns=True)
-        .groupBy("reviewerID", "asin")
-        .agg(F.max("score").alias("score"), (F.count("score") == F.count("*")).alias("is_new"))
+        entries.select("reviewerID", F.col("asin").alias("owned"), F.inline_outer("offered"))
+        .groupBy("reviewerID", F.coalesce("asin", "owned").alias("asin"))
+        .agg(F.min("cost").alias("cost"), (F.count("cost") == F.count("*")).alias("is_new"))
         .where("is_new")
     )
-    best = top_per_key(candidates, ["reviewerID"], [F.desc("score"), "asin"], n)
+    best = top_per_key(candidates, ["reviewerID"], ["cost", "asin"], n)
     return best.select("reviewerID", "position", "asin")
 
 
 def _shelf(kind: str, name: Column) -> Column:
-    return F.concat(F.lit(f"{kind} "), name.cast("string")).alias("shelf")
+    # The name leads, as Spark sorts fastest when the first bytes tell rows apart.
+    return F.concat(name.cast("string"), F.lit(f" {kind}")).alias("shelf")
+
 
+def _offers(visits: DataFrame, shelves: DataFrame) -> DataFrame:
+    """For each visit, the pages `offered`: the first `depth` products of its shelf.
 
-def _homes(links: DataFrame) -> DataFrame:
+    A product's `cost` is its weighted score negated, so that the best offers sort first.
+    """
+    ranked = with_row_index(shelves, [F.desc("score"), "asin"], by=["shelf"])
+    pages = (
+        ranked.where("row_index <= depth")
+        .groupBy("shelf", F.expr(f"(row_index - 1) DIV {PAGE_SIZE}").alias("page"))
+        .agg(F.sort_array(F.collect_list(F.struct("row_index", "asin", "score"))).alias("places"))
+    )
+    wanted = visits.withColumn("page", F.expr(f"explode(sequence(0, (depth - 1) DIV {PAGE_SIZE}))"))
+    within_depth = F.expr(f"slice(places, 1, least(depth - page * {PAGE_SIZE}, {PAGE_SIZE}))")
+    offered = F.transform(
+        within_depth,
+        lambda at: F.struct((-at.score * F.col("weight")).alias("cost"), at.asin.alias("asin")),
+    )
+    fetched = salted_join(wanted, pages, ["shelf", "page"])
+    return fetched.select("reviewerID", offered.alias("offered"))
+
+
+def _homes(links: Links) -> DataFrame:
     """For each reviewer their `purchases`, and as `shelf` the sub-market that has most of them."""
-    products = find_communities(Graph(links)).members
-    visits = degrees(salted_join(links, products, PRODUCT), (*_PERSON, "community"), "visits")
+    products = find_communities(Graph(links.table)).members.select(*PRODUCT, "community")
+    placed = links.gathered(_PERSON, lookup_join(links.table, products, PRODUCT))
+    visits = degrees(placed, (*_PERSON, "community"), "visits")
     favourite = F.max_by("community", F.struct("visits", "community"))
     return visits.groupBy("reviewerID").agg(
         _shelf("taste", favourite), F.sum("visits").alias("purchases")
@@ -99,41 +142,47 @@ def _homes(links: DataFrame) -> DataFrame:
 
 
 def _profiles(purchases: DataFrame, homes: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Each reviewer's home `shelf`, the `weight` of a sale there, and their `latest` product."""
+    """The homes, with the `weight` of a sale there and each reviewer's `latest` product."""
     weights = homes.groupBy("shelf").agg((1 / (F.sum("purchases") + SHOP_PRIOR)).alias("weight"))
     latest = F.max_by("asin", F.struct(*order_by)) if order_by else F.lit(None).cast("string")
-    return salted_join(homes.drop("purchases"), weights, ["shelf"]).join(
+    return lookup_join(homes, stage(weights), ["shelf"]).join(
         purchases.groupBy("reviewerID").agg(latest.alias("latest")), "reviewerID"
     )
 
 
 def _taste_shelves(placed: DataFrame) -> DataFrame:
     """As `score`, each product's sales and prior in each sub-market, and its prior in the shop."""
-    prior = F.count("*") * SHOP_PRIOR / max(placed.count(), 1)
-    shop = placed.groupBy("asin").agg(prior.alias("score"))
-    tastes = salted_join(degrees(placed, ("shelf", "asin"), "sales"), shop, ["asin"])
+    sales = stage(degrees(placed, ("shelf", "asin"), "sales"))
+    prior = F.sum("sales") * SHOP_PRIOR / (sales.agg(F.sum("sales")).first()[0] or 1)
+    shop = stage(sales.groupBy("asin").agg(prior.alias("score")))
+    tastes = lookup_join(sales, shop, ["asin"])
     return tastes.selectExpr("shelf", "asin", "score + sales AS score").unionByName(
         shop.withColumn("shelf", F.lit(_WHOLE_SHOP))
     )
 
 
-def _product_shelves(purchases: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """As `score`, the chance that a step from the shelf's product leads to `asin`.
+def _product_shelves(purchases: DataFrame, order_by: Sequence[str], depths: DataFrame) -> DataFrame:
+    """As `score`, the chance that a step from the product of a shelf in `depths` leads to `asin`.
 
     A step that was taken only once is mostly chance, so all are discounted by the leave-one-out
     estimate of Ney, Essen and Kneser (1994). A product with few steps says little, so each has the
     median product's number added to its own. Both come from the purchases given.
     """
     this, before = F.col("asin"), F.col("previous.asin")
+    ordered = with_previous(purchases.drop("category"), _PERSON, order_by, ["asin"])
+    taken = ordered.where(this != before).select(
+        F.least(this, before).alias("one"), F.greatest(this, before).alias("other")
+    )
+    # A step counts in both directions, so each pair of products is counted once and then mirrored.
+    pairs = stage(degrees(taken, ("one", "other"), "steps"))
     both_ways = [
-        F.struct(_shelf("product", start), end.alias("asin"))
-        for start, end in ((before, this), (this, before))
+        F.struct(_shelf("product", F.col(start)), F.col(end).alias("asin"))
+        for start, end in (("one", "other"), ("other", "one"))
     ]
-    ordered = with_previous(purchases.drop("category"), _PERSON, order_by, ["asin"])
-    taken = ordered.where(this != before).select(F.inline(F.array(*both_ways)))
-    steps = stage(degrees(taken, ("shelf", "asin"), "steps"))
-    totals = steps.groupBy("shelf").agg(F.sum("steps").alias("total"))
-    once, twice = steps.agg(*(F.count_if(F.col("steps") == times) for times in (1, 2))).first()
+    steps = pairs.select(F.inline(F.array(*both_ways)), "steps")
+    totals = stage(steps.groupBy("shelf").agg(F.sum("steps").alias("total")))
+    once, twice = pairs.agg(*(F.count_if(F.col("steps") == times) for times in (1, 2))).first()
     usual = totals.agg(F.zeroifnull(F.median("total"))).first()[0]
     chance = (F.col("steps") - once / max(once + 2 * twice, 1)) / (F.col("total") + usual)
-    return salted_join(steps, totals, ["shelf"]).select("shelf", "asin", chance.alias("score"))
+    visited = lookup_join(steps, stage(totals.join(depths, "shelf")), ["shelf"])
+    return visited.select("shelf", "asin", chance.alias("score"), "depth")

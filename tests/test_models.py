@@ -11,7 +11,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from aislewise.functions.text import terms, word_count
-from aislewise.models import ratings, sentiment, topics
+from aislewise.models import ratings, recommend, sentiment, topics
 from aislewise.models.forecast import forecast_review_volume
 from aislewise.models.helpfulness import predict_helpfulness
 from aislewise.models.holdout import hold_out_latest
@@ -253,6 +253,29 @@ def test_a_customer_who_has_nearly_everything_gets_all_that_is_left(strained):
     assert_rows(found, [("u", 1, "niche"), ("v", 1, "p39"), ("v", 2, "niche")])
 
 
+def test_shelves_are_fetched_by_the_page_and_give_the_same_as_place_by_place(spark, monkeypatch):
+    def counted(rows, lookup, key):
+        if key[0] == "shelf":
+            requests.append(rows.count())
+        return join(rows, lookup, key)
+
+    random = Random(8)
+    rows = [
+        review(f"u{number}", f"p{number % 2 * 80 + product}", unixReviewTime=day)
+        for number in range(20)
+        for day, product in enumerate(random.sample(range(90), 40), 1)
+    ]
+    join, requests = recommend.salted_join, []
+    monkeypatch.setattr(recommend, "salted_join", counted)
+    by_page = rows_of(recommend_products(table(spark, "reviews", rows)))
+    # Each customer looks 49 places deep into three shelves, which is two pages of each.
+    assert len(by_page) == 200 and max(requests) == 20 * 3 * 2
+
+    monkeypatch.setattr(recommend, "PAGE_SIZE", 1)
+    monkeypatch.setattr(recommend, "rows_per_task", lambda _: 48)
+    assert_rows(recommend_products(table(spark, "reviews", rows)), by_page)
+
+
 def test_segments_are_tight_ordered_by_size_and_repeatable(spark, medium_dir):
     reviews = inputs.kept(spark, medium_dir, text_length=F.length("reviewText"))
     segments = reviewer_segments(reviews)
